@@ -23,12 +23,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def children(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it is not there."""
+    return sorted(match.getPath().getName() for match in _glob(spark, parent, "*"))
+
+
 def subfolders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in `parent` that hold a file called `marker`."""
+    return sorted(_folder_name(match) for match in _glob(spark, parent, f"*/{marker}"))
+
+
+def marker_times(spark: SparkSession, parent: str, marker: str) -> dict[str, float]:
+    """Like `subfolders_with`, with the time in seconds at which each marker was last touched."""
+    matches = _glob(spark, parent, f"*/{marker}")
+    return {_folder_name(match): match.getModificationTime() / 1000 for match in matches}
+
+
+def _glob(spark: SparkSession, parent: str, pattern: str):
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
-    filesystem, pattern = _resolve(spark, f"{literal}/*/{marker}")
-    matches = filesystem.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+    filesystem, location = _resolve(spark, f"{literal}/{pattern}")
+    return filesystem.globStatus(location) or []
+
+
+def _folder_name(status) -> str:
+    return status.getPath().getParent().getName()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -44,6 +62,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, or renew its time."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.create(location).close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears under its name only once it is complete."""
     partial = f"{path}.partial"
@@ -71,7 +95,8 @@ class WorkFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self._path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self._path = f"{parent}/{self.name}"
 
     @property
     def path(self) -> str:

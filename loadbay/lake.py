@@ -17,11 +17,14 @@ class Lake:
         store: The prefix that turns `<bucket>/<key>` into a URI: `s3://` for an object store,
             or a folder with one subfolder per bucket.
         database: The catalog database that the curated tables are registered in.
+        buckets: The buckets whose raw zones are listed for waiting files. If none is named,
+            every subfolder of the store is one.
     """
 
     root: str
     store: str
     database: str = "shop"
+    buckets: tuple[str, ...] = ()
 
     @property
     def processed(self) -> str:

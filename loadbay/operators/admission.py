@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, TimestampType
 
 from loadbay import verdicts
 from loadbay.datasets import DATASETS, Dataset
@@ -13,6 +14,22 @@ from loadbay.operators.joins import as_of_join
 from loadbay.sources.headers import scan_headers
 from loadbay.sources.parts import spread
 
+# What a saved manifest keeps of each file that `inspect_files` has judged.
+INSPECTED_COLUMNS = {
+    "file_id": LongType(),
+    "bucket": StringType(),
+    "object_key": StringType(),
+    "uploaded_at": TimestampType(),
+    "path": StringType(),
+    "size_bytes": LongType(),
+    "dataset": StringType(),
+    "format": StringType(),
+    "header": ArrayType(StringType()),
+    "body_start": LongType(),
+    "verdict": StringType(),
+    "cause": StringType(),
+}
+
 _ENVELOPE = """
     event struct<detail: struct<bucket: struct<name: variant>, object: struct<key: variant>>>,
     complete boolean
@@ -86,6 +103,13 @@ def named_uploads(arrivals: DataFrame, uploads: DataFrame) -> DataFrame:
     return uploads.join(arrivals.select("file_id").distinct(), "file_id", "left_semi")
 
 
+def with_arrival_time(files: DataFrame) -> DataFrame:
+    """Add the `arrived_at` by which files take effect: the upload time, unless one is given."""
+    if "arrived_at" in files.columns:
+        return files
+    return files.withColumn("arrived_at", F.col("uploaded_at"))
+
+
 def check_headers(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Add the required columns `missing` from each header. Order, case and extras don't matter."""
     required = required_columns(F.col("dataset"), datasets)

@@ -102,7 +102,7 @@ def precedence(rows: DataFrame) -> list[Column]:
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int
 ) -> DataFrame:
     """Keep the first `limit` rows of each group and number them in `rank`.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.datasets import Dataset
-from loadbay.operators.cleaning import latest_per_key, lineage_of
+from loadbay.operators.cleaning import lineage_of, precedence
 
 
 class SchemaMismatch(ValueError):
@@ -37,20 +37,39 @@ def enforce_schema(batch: DataFrame, schema: StructType) -> DataFrame:
     return batch.select(*allowed)
 
 
+def unmatched(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The rows of `target` that upserting `source` leaves as they are."""
+    return target.join(source.select(key), key, "left_anti").select(*target.columns)
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Replace matched rows whole, nulls included, insert new keys and keep all other rows."""
-    return target.join(source.select(key), key, "left_anti").unionByName(source)
+    return unmatched(target, source, key).unionByName(source)
 
 
-def upsert_latest(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Like `upsert`, but a stored row stays if its delivery is the later one.
+def effective_changes(
+    target: DataFrame, source: DataFrame, dataset: Dataset, *, by_lineage: bool
+) -> DataFrame:
+    """The rows of `source` to upsert. Both frames have the same lineage columns and unique keys.
 
-    The result is the same whatever order batches come in, and however often one is repeated.
-    A stored row without lineage is older than any delivery.
+    With `by_lineage`, a row is dropped unless its delivery is later than the stored row's; a
+    stored row of unknown origin is older than any delivery. In a partitioned table, `touches`
+    holds the partition that a row enters and the one that it leaves.
     """
-    keys = source.select(key)
-    contested = target.join(keys, key, "left_semi").unionByName(source)
-    return target.join(keys, key, "left_anti").unionByName(latest_per_key(contested, key))
+    key, by = dataset.key, dataset.partition_by
+    standing = F.struct(*precedence(source))
+    # An outer join cannot broadcast a small batch, and would shuffle the whole table's keys.
+    matches = target.join(source.select(key), key, "left_semi").select(
+        key, standing.alias("stored_standing"), *([F.col(by).alias("stored_in")] if by else [])
+    )
+    is_new = F.col("stored_standing").isNull()
+    changes = source.join(matches, key, "left")
+    if by_lineage:
+        changes = changes.where(is_new | (standing > F.col("stored_standing")))
+    if not by:
+        return changes.select(*source.columns)
+    leaves = F.when(is_new, F.col(by)).otherwise(F.col("stored_in"))
+    return changes.select(*source.columns, F.array(F.col(by), leaves).alias("touches"))
 
 
 def preview_upsert(target: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:

@@ -4,6 +4,8 @@ The effect is that of one run per file in event order. All files are loaded in o
 table sizes after each of them come from running totals.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -11,12 +13,16 @@ from pyspark.sql.types import LongType, StringType
 from loadbay.datasets import DATASETS, PRODUCTS, schema_of
 from loadbay.functions.object_keys import object_uri
 from loadbay.lake import RAW_ZONE, Lake
-from loadbay.operators.cleaning import union_by_name
+from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.history import file_order, first_deliveries
 from loadbay.operators.sequencing import scan_in_order
+from loadbay.plans.gate import admitted_log
 from loadbay.plans.ingest import ingest, outcome_log
+from loadbay.plans.loads import Loader
 from loadbay.scratch import cut_lineage
-from loadbay.sources.logs import BatchLog, history_log, new_batch_id
+from loadbay.session import run_together
+from loadbay.sources import catalog
+from loadbay.sources.logs import BatchLog
 from loadbay.verdicts import LOADED
 
 NOTICE_SCHEMA = schema_of(
@@ -42,34 +48,44 @@ def notice_log(spark: SparkSession, lake: Lake) -> BatchLog:
     return BatchLog(spark, lake.notices, NOTICE_SCHEMA, "json")
 
 
-def dispatch(admitted: DataFrame, uploads: DataFrame, lake: Lake) -> DataFrame:
+def dispatch(spark: SparkSession, lake: Lake) -> DataFrame:
     """Ingest each raw upload at its earliest admitted event, and return the new notices."""
-    spark = admitted.sparkSession
-    earliest = F.min(F.struct(F.col("event_time").alias("arrived_at"), "event_id"))
-    starts = admitted.groupBy("file_id").agg(earliest.alias("start")).select("file_id", "start.*")
-    raw_uploads = uploads.where(F.col("object_key").startswith(RAW_ZONE))
-    ingest(spark, lake, raw_uploads.join(starts, "file_id"))
-
-    log, batch_id = notice_log(spark, lake), new_batch_id()
-    dispatched = _with_table_sizes(spark, lake).where(F.col("event_id").isNotNull())
-    log.add(_notices(dispatched.join(log.read(), "file_id", "left_anti")), batch_id)
-    return log.read([batch_id])
-
-
-def _with_table_sizes(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All outcomes so far, with one column per table for its size after the file."""
-    inserted = union_by_name(
-        [
-            first_deliveries(history_log(spark, dataset, lake.processed).read(), dataset)
-            for dataset in DATASETS
-        ]
+    admitted = admitted_log(spark, lake).read().where(F.col("object_key").startswith(RAW_ZONE))
+    starts = admitted.withColumnRenamed("event_time", "arrived_at").drop("payload")
+    ingest(spark, lake, top_per_group(starts, ["file_id"], ["arrived_at", "event_id"], 1))
+
+    # A batch of notices is named after the last run that it covers, so none is lost or repeated.
+    notices, outcomes = notice_log(spark, lake), outcome_log(spark, lake)
+    covered = max(notices.batch_ids(), default="")
+    run_ids = [run_id for run_id in outcomes.batch_ids() if run_id > covered]
+    if run_ids:
+        runs = _with_table_sizes(outcomes.read(run_ids), lake, run_ids)
+        notices.add(_notices(runs.where(F.col("event_id").isNotNull())), run_ids[-1])
+    return notices.read(run_ids[-1:])
+
+
+def _with_table_sizes(outcomes: DataFrame, lake: Lake, run_ids: list[str]) -> DataFrame:
+    """Add one column per table for its size after each file: today's, less the later inserts."""
+    spark = outcomes.sparkSession
+    loaders = [Loader(spark, dataset, lake.processed, lake.rejected) for dataset in DATASETS]
+    inserted = union_by_name([_inserted_keys(loader, run_ids) for loader in loaders])
+    files, sizes = run_together(
+        spark,
+        partial(cut_lineage, outcomes.join(inserted, "file_id", "left").fillna(0, "inserted")),
+        lambda: dict(catalog.record_counts(spark, lake).collect()),
     )
-    runs = outcome_log(spark, lake).read().join(inserted, "file_id", "left").fillna(0, "inserted")
-    sizes = {
+    own = {
         dataset.table: F.when(F.col("dataset") == dataset.name, F.col("inserted")).otherwise(0)
         for dataset in DATASETS
     }
-    return scan_in_order(cut_lineage(runs), [], file_order(runs), totals=sizes)
+    backwards = scan_in_order(files, [], [F.desc(name) for name in file_order(files)], totals=own)
+    return backwards.withColumns({name: sizes[name] - F.col(name) + own[name] for name in own})
+
+
+def _inserted_keys(loader: Loader, run_ids: list[str]) -> DataFrame:
+    recorded = set(loader.recorded_batches())
+    recent, earlier = sorted(recorded & set(run_ids)), sorted(recorded - set(run_ids))
+    return first_deliveries(loader.history(recent), loader.history(earlier), loader.dataset)
 
 
 def _notices(runs: DataFrame) -> DataFrame:

@@ -1,22 +1,29 @@
 """The load of one dataset: read files, set keyless rows aside and upsert the curated table."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
-
-from loadbay.datasets import ORDER_ITEMS, ORDERS, PRODUCTS, Dataset, schema_of
-from loadbay.operators.admission import inspect_files
-from loadbay.operators.cleaning import COUNT_COLUMNS, batch_counts, current_rows, rejected_rows
-from loadbay.plans.upserts import create_or_upsert
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+
+from loadbay.datasets import LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset, schema_of
+from loadbay.operators.admission import inspect_files, with_arrival_time
+from loadbay.operators.cleaning import (
+    COUNT_COLUMNS,
+    batch_counts,
+    current_rows,
+    rejected_rows,
+    union_by_name,
+)
+from loadbay.plans.upserts import merge_while_locked, table_lock
 from loadbay.scratch import materialize, scratch_folder
 from loadbay.session import run_together
-from loadbay.sources.deliveries import read_files
+from loadbay.sources import deliveries
 from loadbay.sources.landing import list_files
-from loadbay.sources.logs import BatchLog, history_log, new_batch_id, write_rejects
+from loadbay.sources.logs import BatchLog, new_batch_id, write_rejects
 from loadbay.verdicts import ADMITTED
 
 logger = logging.getLogger(__name__)
@@ -27,18 +34,18 @@ LOAD_LOG_SCHEMA = schema_of(
     cause=StringType(),
     logged_at=TimestampType(),
 )
-_MERGED = "_MERGED"
+_RECORDED, _MERGED = "_RECORDED", "_MERGED"
 
 
 class Loader:
     """Loads one dataset, in two steps that can each be repeated safely.
 
     Recording adds a batch to the table's history, its keyless rows to the reject log and its
-    counts to the load log. It only appends, so any number of runs may record at once.
-    Merging upserts whatever has been recorded since the last merge, one writer at a time.
+    counts to the load log. It only appends, so any number of runs record at once. Merging
+    upserts whatever has been recorded since the last merge. Runs take turns at that, and those
+    that queue up behind a merge are served together by the next one.
 
     Attributes:
-        history: Every row recorded so far, as delivered. Time travel reads it.
         log: Per file, its row counts or the `cause` of its failure. An error that stopped a
             whole step is logged without a `file_id`.
     """
@@ -48,13 +55,14 @@ class Loader:
         self.dataset = dataset
         self.processed = processed
         self.rejected = rejected
-        self.history = history_log(spark, dataset, processed)
         self.log = BatchLog(spark, f"{processed}/_loads/{dataset.table}", LOAD_LOG_SCHEMA, "json")
+        schema = StructType([*LINEAGE, *dataset.delivered_schema, deliveries.CAUSE])
+        self._batches = BatchLog(spark, f"{processed}/_history/{dataset.table}", schema)
 
     def load_files(self, files: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Check the headers of a manifest's files, load the good ones and return the log."""
         batch_id = batch_id or new_batch_id()
-        routed = files.withColumn("dataset", F.lit(self.dataset.name))
+        routed = with_arrival_time(files).withColumn("dataset", F.lit(self.dataset.name))
         with scratch_folder(self.spark, "manifest") as scratch:
             with self._logging_errors("inspecting"):
                 inspected = materialize(inspect_files(routed, [self.dataset]), scratch)
@@ -65,47 +73,73 @@ class Loader:
     def load_rows(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Load rows that were already read, with their lineage, and return the log."""
         batch_id = batch_id or new_batch_id()
-        with self._logging_errors("recording"):
-            self._record(rows, batch_counts(rows, self.dataset), batch_id)
+        if not self._batches.has(batch_id, _RECORDED):
+            with self._logging_errors("recording"):
+                run_together(
+                    self.spark,
+                    partial(self._batches.add, rows, batch_id),
+                    partial(self._account, rows, batch_counts(rows, self.dataset), batch_id),
+                )
+            self._batches.mark(batch_id, _RECORDED)
         self.merge_recorded()
         return self.log.read([batch_id])
 
     def record_files(self, files: DataFrame, batch_id: str) -> None:
-        """Record a manifest of inspected files. Refused and damaged ones are only logged."""
-        if self.history.has(batch_id) and self.log.has(batch_id):
+        """Record a manifest of inspected files. Refused and damaged ones are only logged.
+
+        The files are decoded once, straight into the history, and are not needed afterwards.
+        """
+        if self._batches.has(batch_id, _RECORDED):
             return
-        if "arrived_at" not in files.columns:
-            files = files.withColumn("arrived_at", F.col("uploaded_at"))
-        with self._logging_errors("recording"), scratch_folder(self.spark, "decoded") as scratch:
-            admitted = files.where(F.col("verdict") == ADMITTED)
-            rows, failures = read_files(admitted, self.dataset.delivered_schema, scratch)
+        with self._logging_errors("recording"):
+            if not self._batches.has(batch_id):
+                self._decode(files.where(F.col("verdict") == ADMITTED), batch_id)
+            delivery = self._batches.read([batch_id])
+            rows = deliveries.data_rows(delivery)
             counts = batch_counts(rows, self.dataset)
-            self._record(rows, _account_for(files, failures, counts), batch_id)
+            entries = _log_entries(files, deliveries.failures(delivery), counts)
+            self._account(rows, entries, batch_id)
+        self._batches.mark(batch_id, _RECORDED)
 
     def merge_recorded(self) -> None:
-        """Upsert all batches that have been recorded but not merged."""
-        waiting = sorted(set(self.history.batch_ids()) - set(self.history.batch_ids(_MERGED)))
-        if not waiting:
-            return
-        with self._logging_errors("merging"):
-            batch = current_rows(self.history.read(waiting), self.dataset)
-            create_or_upsert(batch, self.dataset, self.processed)
-        for batch_id in waiting:
-            self.history.mark(batch_id, _MERGED)
+        """Upsert all batches that have been recorded but not merged, whichever run they are from."""
+        with table_lock(self.spark, self.dataset, self.processed):
+            waiting = sorted(set(self.recorded_batches()) - set(self._batches.batch_ids(_MERGED)))
+            if not waiting:
+                return
+            with self._logging_errors("merging"):
+                batch = current_rows(self.history(waiting), self.dataset)
+                merge_while_locked(batch, self.dataset, self.processed)
+            for batch_id in waiting:
+                self._batches.mark(batch_id, _MERGED)
         logger.info("%s: merged %d batches", self.dataset.table, len(waiting))
 
-    def snapshot(self) -> DataFrame:
-        """The table with everything recorded so far. No later load or merge disturbs it."""
-        return current_rows(self.history.read(), self.dataset).select(*self.dataset.columns)
+    def recorded_batches(self) -> list[str]:
+        """The sorted ids of all completely recorded batches."""
+        return self._batches.batch_ids(_RECORDED)
 
-    def _record(self, rows: DataFrame, entries: DataFrame, batch_id: str) -> None:
-        # A batch may have no rejects to show for itself, so its log entries vouch for them.
-        def rejects_then_log() -> None:
-            write_rejects(rejected_rows(rows, self.dataset), self.dataset, self.rejected, batch_id)
-            self._add_to_log(entries, batch_id)
+    def history(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all so far, as delivered. Time travel reads this."""
+        batch_ids = self.recorded_batches() if batch_ids is None else batch_ids
+        return deliveries.data_rows(self._batches.read(batch_ids))
 
-        run_together(self.spark, lambda: self.history.add(rows, batch_id), rejects_then_log)
-        logger.info("%s: recorded batch %s", self.dataset.table, batch_id)
+    def snapshot(self) -> DataFrame:
+        """The table that all recorded batches amount to. No later load or merge disturbs it."""
+        return current_rows(self.history(), self.dataset).select(*self.dataset.columns)
+
+    def _decode(self, files: DataFrame, batch_id: str) -> None:
+        schema = self.dataset.delivered_schema
+        with scratch_folder(self.spark, "parts") as scratch:
+            self._batches.put(deliveries.read_files(files, schema, work_folder=scratch), batch_id)
+
+    def _account(self, rows: DataFrame, entries: DataFrame, batch_id: str) -> None:
+        rejects = rejected_rows(rows, self.dataset)
+        run_together(
+            self.spark,
+            partial(write_rejects, rejects, self.dataset, self.rejected, batch_id),
+            partial(self._add_to_log, entries, batch_id),
+        )
+        logger.info("%s: counts of batch %s are in %s", self.dataset.table, batch_id, self.log.path)
 
     def _add_to_log(self, entries: DataFrame, batch_id: str) -> None:
         self.log.add(entries.withColumn("logged_at", F.current_timestamp()), batch_id)
@@ -116,23 +150,21 @@ class Loader:
             yield
         except Exception as error:
             logger.error("%s: %s failed: %s", self.dataset.table, step, error)
-            entry = self.spark.range(1).select(F.lit(f"{step} failed: {error}").alias("cause"))
+            cause = F.lit(f"{step} failed: {error}").alias("cause")
+            entry = self.spark.range(1, numPartitions=1).select(cause)
             self._add_to_log(entry, f"{new_batch_id()}-error")
             raise
 
 
-def _account_for(files: DataFrame, failures: DataFrame, counts: DataFrame) -> DataFrame:
+def _log_entries(files: DataFrame, failures: DataFrame, counts: DataFrame) -> DataFrame:
     """One log entry per file: why it was not loaded, or its counts, which are 0 without rows."""
-    entries = (
-        files.select("file_id", F.col("cause").alias("refusal"))
-        .join(failures, "file_id", "left")
-        .withColumn("cause", F.coalesce("refusal", "cause"))
-        .join(counts, "file_id", "left")
-    )
-    loaded = F.col("cause").isNull()
-    return entries.withColumns(
-        {name: F.when(loaded, F.coalesce(name, F.lit(0))) for name in COUNT_COLUMNS}
-    )
+    cause = F.max("cause")
+    totals = [
+        F.when(cause.isNull(), F.coalesce(F.sum(name), F.lit(0))).alias(name)
+        for name in COUNT_COLUMNS
+    ]
+    facts = union_by_name([files.select("file_id", "cause"), failures, counts])
+    return facts.groupBy("file_id").agg(*totals, cause.alias("cause"))
 
 
 def load_dataset(

@@ -1,66 +1,70 @@
 """Merging a batch into a stored table.
 
-Parquet has no row-level update, so a merge computes the new content of the partitions that it
-affects, stages that beside the table and then lets Spark overwrite just those partitions. If it
-is interrupted while publishing, the next merge finishes the job from the staged copy.
-
-A table has one merging writer at a time. `loadbay.plans.loads` shows how many runs can feed it.
+Parquet has no row-level update, so a merge stages the new content of the partitions that it
+affects beside the table and then lets Spark overwrite just those partitions. If it is interrupted
+while publishing, the next merge finishes the job from the staged copy.
 """
 
 import json
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay import folders
 from loadbay.datasets import Dataset
-from loadbay.operators.merging import SchemaMismatch, upsert, upsert_latest
-from loadbay.scratch import materialize, scratch_folder
+from loadbay.locks import exclusive
+from loadbay.operators.merging import SchemaMismatch, effective_changes, unmatched
+from loadbay.scratch import materialize
 from loadbay.session import run_together
 from loadbay.sources import tables
 
-# A staged merge is complete once it has the list of partitions that it replaces.
-_PLAN = "partitions.json"
+# A staged merge is the rows that change, the rows that stay beside them and, written last, the
+# list of partitions that the two replace.
+_CHANGES, _KEPT, _PLAN = "changes", "kept", "partitions.json"
 _PUBLISHED = "published"
 
 
+def table_lock(spark: SparkSession, dataset: Dataset, processed: str) -> AbstractContextManager:
+    """The lock under which a table's writers take turns, whichever application they run in."""
+    return exclusive(spark, f"{processed}/_locks/{dataset.table}")
+
+
 def create_or_upsert(source: DataFrame, dataset: Dataset, processed: str) -> set[str] | None:
     """Create the table from a batch with one row per key, or merge the batch into it.
 
     A batch without lineage replaces the rows that it matches. With lineage, the later delivery
-    wins, so batches may come in any order. A batch that does not fit the table's schema raises
-    `SchemaMismatch` before anything is written.
+    wins, so batches may come in any order and a repeated one rewrites nothing. A batch that does
+    not fit the table's schema raises `SchemaMismatch` before any row is written.
 
-    Returns the partitions that were rewritten, or None if the whole table was.
+    Returns the partitions that were rewritten, or None if the table was created.
     """
+    with table_lock(source.sparkSession, dataset, processed):
+        return merge_while_locked(source, dataset, processed)
+
+
+def merge_while_locked(source: DataFrame, dataset: Dataset, processed: str) -> set[str] | None:
+    """`create_or_upsert` for a caller that already holds the `table_lock`."""
     spark = source.sparkSession
     batch = tables.stored_form(source, dataset)
-    finish_interrupted_merges(spark, dataset, processed)
+    _finish_interrupted_merges(spark, dataset, processed)
     if not folders.exists(spark, tables.table_path(dataset, processed)):
         tables.replace_table(batch, dataset, processed)
         return None
-    with scratch_folder(spark, "batch") as scratch:
-        source = materialize(source, scratch)
-        if dataset.partition_by:
-            return upsert_partitioned(source, dataset, processed)
-        stored = tables.read_table(spark, dataset, processed, lineage=True)
-        _replace(_merged(stored, source, dataset), set(), dataset, processed)
-        return None
-
 
-def upsert_partitioned(source: DataFrame, dataset: Dataset, processed: str) -> set[str]:
-    """Merge into an existing table, rewriting only the partitions that rows enter or leave.
-
-    Rows match on the key alone, so finding the partitions scans the table's key column.
-    """
-    key, by = dataset.key, dataset.partition_by
-    stored = tables.read_table(source.sparkSession, dataset, processed, lineage=True)
-    matched = stored.join(source.select(key), key, "left_semi")
-    partitions = tables.partitions_of(matched.select(by).unionByName(source.select(by)), by)
+    stored = tables.read_table(spark, dataset, processed, lineage=True)
+    changes = effective_changes(stored, batch, dataset, by_lineage="arrived_at" in source.columns)
+    staged = folders.WorkFolder(spark, _staging_path(dataset, processed), "merge")
+    try:
+        partitions = _stage(stored, changes, dataset, staged.path)
+    except Exception:
+        staged.discard(first=_PLAN)
+        raise
     if partitions:
-        affected = stored.where(tables.in_partitions(by, partitions))
-        _replace(_merged(affected, source, dataset), partitions, dataset, processed)
+        _publish(spark, staged.path, dataset, processed)
+    staged.discard(first=_PLAN)
     return partitions
 
 
@@ -82,36 +86,31 @@ def offer_batches(
     )
 
 
-def finish_interrupted_merges(spark: SparkSession, dataset: Dataset, processed: str) -> None:
-    """Publish what an earlier run staged completely but did not live to publish."""
-    staging = _staging_path(dataset, processed)
-    published = folders.subfolders_with(spark, staging, _PUBLISHED)
-    for name in folders.subfolders_with(spark, staging, _PLAN):
-        if name not in published:
-            _publish(spark, f"{staging}/{name}", dataset, processed)
-            folders.write_text(spark, f"{staging}/{name}/{_PUBLISHED}", "")
-
-
 def _staging_path(dataset: Dataset, processed: str) -> str:
     return f"{processed}/_staging/{dataset.table}"
 
 
-def _merged(stored: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:
-    merge = upsert_latest if "arrived_at" in source.columns else upsert
-    return merge(stored, tables.stored_form(source, dataset), dataset.key)
+def _stage(stored: DataFrame, changes: DataFrame, dataset: Dataset, staged: str) -> set[str]:
+    """Save the new content of the partitions that rows enter or leave, and name those.
 
-
-def _replace(rows: DataFrame, partitions: set[str], dataset: Dataset, processed: str) -> None:
-    spark = rows.sparkSession
-    staged = folders.WorkFolder(spark, _staging_path(dataset, processed), "merge")
-    tables.cluster_for_writing(rows, dataset.partition_by).write.parquet(f"{staged.path}/rows")
-    folders.write_text(spark, f"{staged.path}/{_PLAN}", json.dumps(sorted(partitions)))
-    _publish(spark, staged.path, dataset, processed)
-    staged.discard(first=_PLAN)
+    Rows match on the key alone, so finding the changes reads the whole table's key and lineage
+    columns. Its other columns are read only in the affected partitions.
+    """
+    changes, by = materialize(changes, f"{staged}/{_CHANGES}"), dataset.partition_by
+    if by:
+        partitions = tables.partitions_of(changes.select(F.explode("touches").alias(by)), by)
+        stored = stored.where(tables.in_partitions(by, partitions))
+    else:
+        partitions = set() if changes.isEmpty() else {tables.WHOLE_TABLE}
+    if partitions:
+        unmatched(stored, changes, dataset.key).write.parquet(f"{staged}/{_KEPT}")
+        folders.write_text(stored.sparkSession, f"{staged}/{_PLAN}", json.dumps(sorted(partitions)))
+    return partitions
 
 
 def _publish(spark: SparkSession, staged: str, dataset: Dataset, processed: str) -> None:
-    rows = spark.read.schema(dataset.stored_schema).parquet(f"{staged}/rows")
+    reader = spark.read.schema(dataset.stored_schema)
+    rows = reader.parquet(f"{staged}/{_CHANGES}", f"{staged}/{_KEPT}")
     path, by = tables.table_path(dataset, processed), dataset.partition_by
     if not by:
         tables.write_table(rows, path)
@@ -121,6 +120,15 @@ def _publish(spark: SparkSession, staged: str, dataset: Dataset, processed: str)
         partial(tables.overwrite_partitions, rows, path, by),
         partial(tables.partitions_of, rows, by),
     )
-    # Spark leaves a partition alone if no row is written to it, even if all its rows moved away.
-    for emptied in set(json.loads(folders.read_text(spark, f"{staged}/{_PLAN}"))) - filled:
-        tables.write_table(rows.drop(by).limit(0), f"{path}/{by}={emptied}")
+    for partition in set(json.loads(folders.read_text(spark, f"{staged}/{_PLAN}"))) - filled:
+        tables.empty_partition(spark, dataset, processed, partition)
+
+
+def _finish_interrupted_merges(spark: SparkSession, dataset: Dataset, processed: str) -> None:
+    """Publish what an earlier run staged completely but did not live to publish."""
+    staging = _staging_path(dataset, processed)
+    published = folders.subfolders_with(spark, staging, _PUBLISHED)
+    for name in folders.subfolders_with(spark, staging, _PLAN):
+        if name not in published:
+            _publish(spark, f"{staging}/{name}", dataset, processed)
+            folders.touch(spark, f"{staging}/{name}/{_PUBLISHED}")

@@ -26,7 +26,7 @@ def orders_as_of(
     lake = new_lake(spark)
     loader = Loader(spark, ORDERS, lake.processed, lake.rejected)
     loader.load_rows(delivered(spark, data_dir, ORDERS))
-    recorded = loader.history.read()
+    recorded = loader.history()
     return union_by_name(
         [
             history.table_as_of(recorded, ORDERS, instant).select(

@@ -15,8 +15,8 @@ from loadbay.operators import admission
 from loadbay.operators.cleaning import COUNT_COLUMNS, union_by_name
 from loadbay.plans import loads
 from loadbay.plans.dispatch import dispatch
-from loadbay.plans.gate import admitted_log, gate
-from loadbay.plans.ingest import MERGED, RECORDED, admit_files, ingest, outcome_log
+from loadbay.plans.gate import gate
+from loadbay.plans.ingest import MERGED, RECORDED, ingest, outcome_log
 from loadbay.queries.workspace import landed
 from loadbay.scratch import materialize
 from loadbay.session import run_together
@@ -75,8 +75,8 @@ def ingest_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass all events through the gate and the dispatcher, and return the notices sent."""
     lake, uploads = landed(extracts.uploads(spark, data_dir))
-    gate(extracts.events(spark, data_dir), uploads, lake)
-    return dispatch(admitted_log(spark, lake).read(), uploads, lake)
+    gate(extracts.events(spark, data_dir), lake, uploads)
+    return dispatch(spark, lake)
 
 
 def landing_to_department_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,9 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if stops.get(dataset) == step:
             raise _Interrupted
 
-    for stops in ({PRODUCTS: MERGED, ORDERS: RECORDED, ORDER_ITEMS: RECORDED}, {ORDER_ITEMS: MERGED}):
+    before_merging = {PRODUCTS: MERGED, ORDERS: RECORDED, ORDER_ITEMS: RECORDED}
+    while_archiving = {ORDER_ITEMS: MERGED}
+    for stops in (before_merging, while_archiving):
         with suppress(_Interrupted):
             ingest(spark, lake, uploads, on_step=partial(stop_at, stops))
     ingest(spark, lake, uploads)
@@ -137,17 +139,16 @@ def _stocktake(spark: SparkSession, lake: Lake) -> DataFrame:
 def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the announced order files through several runs at once, and return the stored table.
 
-    The runs share the files between them and record them without waiting for each other.
-    Meanwhile `Loader.snapshot` shows readers each run's rows entirely or not at all. One merge
-    then brings the stored table up to date, with the result of loading the files in turn.
+    Each run is a complete load of its share of the files, and knows nothing of the others. They
+    decode side by side and take turns at the table, which ends as if the files had been loaded
+    in upload order. Meanwhile `Loader.snapshot` shows readers each run entirely or not at all.
     """
     lake, uploads = landed(_raw_uploads(spark, data_dir, ORDERS))
     arrivals = admission.parse_arrivals(extracts.events(spark, data_dir)).drop("payload")
-    announced = admission.named_uploads(admission.match_uploads(arrivals, uploads), uploads)
-    files = materialize(admit_files(announced))
-
-    loader = loads.Loader(spark, ORDERS, lake.processed, lake.rejected)
-    shares = files.randomSplit([1.0] * CONCURRENT_RUNS, seed=0)
-    run_together(spark, *[partial(loader.record_files, share, new_batch_id()) for share in shares])
-    loader.merge_recorded()
+    files = materialize(admission.named_uploads(admission.match_uploads(arrivals, uploads), uploads))
+    runs = [
+        partial(loads.load_orders, spark, share, lake.processed, lake.rejected)
+        for share in files.randomSplit([1.0] * CONCURRENT_RUNS, seed=0)
+    ]
+    run_together(spark, *runs)
     return read_table(spark, ORDERS, lake.processed)

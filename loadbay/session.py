@@ -1,5 +1,7 @@
 """Spark sessions, and running independent jobs side by side in one of them."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,8 +18,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An ingestion run compiles several hundred stages, and the next run needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+_HOLDERS: Counter[tuple] = Counter()
+_DISPLACED: dict[tuple, dict[str, str | None]] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs in any other."""
@@ -27,18 +35,32 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply SQL settings for the length of a block, then put the caller's back.
+
+    Threads that ask for the same settings may overlap: the last one to leave restores them.
+    """
+    request = (id(spark), *settings.items())
+    with _SETTINGS_LOCK:
+        if not _HOLDERS[request]:
+            _DISPLACED[request] = {name: spark.conf.get(name, None) for name in settings}
+            _apply(spark, settings)
+        _HOLDERS[request] += 1
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            _HOLDERS[request] -= 1
+            if not _HOLDERS[request]:
+                del _HOLDERS[request]
+                _apply(spark, _DISPLACED.pop(request))
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from loadbay.datasets import DATASETS, Dataset
 from loadbay.lake import Lake
 from loadbay.operators.cleaning import union_by_name
 from loadbay.session import run_together, session_settings
-from loadbay.sources.tables import NULL_PARTITION, partitions_of, read_table, table_path
+from loadbay.sources.tables import NULL_PARTITION, stored_partitions, table_path
 
 # Standard SQL, as analysts write it for other engines: "name" is an identifier, times are UTC.
 ANALYST_SETTINGS = {
@@ -62,8 +62,9 @@ def _register(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
 def _sync_partitions(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
     """List exactly the partitions that hold rows. A folder that a merge emptied is not one."""
     name, by = table_name(lake, dataset), dataset.partition_by
-    stored = partitions_of(read_table(spark, dataset, lake.processed), by)
-    listed = partitions_of(listed_partitions(spark, lake, dataset), by)
+    stored = stored_partitions(spark, dataset, lake.processed)
+    as_named = F.coalesce(F.col(by).cast("string"), F.lit(NULL_PARTITION))
+    listed = {row[0] for row in listed_partitions(spark, lake, dataset).select(as_named).collect()}
     if added := stored - listed:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(_specs(by, added))}")
     if emptied := listed - stored:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -10,29 +10,26 @@ from loadbay.datasets import schema_of
 from loadbay.functions.headers import normalize_headers
 from loadbay.sources.headers import describe_fault
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
-from loadbay.sources.parts import PART_BYTES, part_columns, split_into_parts
+from loadbay.sources.parts import part_columns
 
 _LINE = schema_of(row_no=LongType(), cause=StringType(), line=StringType())
 
 
-def scan_csv(
-    files: DataFrame, columns: Sequence[str], *, by_name: bool = True, part_bytes: int = PART_BYTES
-) -> DataFrame:
-    """One row of text per record, for a manifest of CSV files whose headers were scanned.
-
-    `row_no` counts within a part; a part that cannot be read gives one row with a `cause`.
-    Fields are bound to `columns` through each file's own header, or else by position.
-    """
+def field_positions(columns: Sequence[str], by_name: bool) -> Column:
+    """Where each column is in a file's records, from 1; 0 for one that its `header` lacks."""
+    if not by_name:
+        return F.sequence(F.lit(1), F.lit(len(columns)))
     header = normalize_headers(F.col("header"))
-    positions = [
-        F.array_position(header, name).cast("int") if by_name else F.lit(number)
-        for number, name in enumerate(columns, 1)
-    ]
-    files = files.withColumn("positions", F.array(*positions))
-    width = files.agg(F.max(F.array_max("positions"))).first()[0] or 0
+    return F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name).cast("int"))
+
 
-    kept = part_columns(files)
-    parts = split_into_parts(files, part_bytes)
+def scan_csv(parts: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    """One row of text per record, for parts of CSV files with their columns' `positions`.
+
+    No position is beyond `width`. `row_no` counts within a part; a part that cannot be read
+    gives one row with a `cause`.
+    """
+    kept = part_columns(parts)
     lines = map_files(parts, _read_lines, _LINE, [*kept, "positions"])
     # An empty field 0 is put in front: it is the value of columns that the header lacks.
     record = F.from_csv(

@@ -1,83 +1,103 @@
-"""Reading many delivered files, of either format, as one batch of rows."""
+"""Reading many delivered files, of either format, as one batch of rows.
 
-from typing import NamedTuple
+The readers return a delivery: every row of every intact file with its lineage, where `row_no`
+counts a file's rows from 1. A file that cannot be read to its end gives none of its rows, but
+exactly one row with a `cause`, so it stops no other file.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from loadbay.operators.cleaning import apply_schema, union_by_name
+from loadbay.operators.cleaning import apply_schema, lineage_of, union_by_name
+from loadbay.operators.joins import lookup
 from loadbay.scratch import materialize, new_folder
-from loadbay.sources.csv_files import scan_csv
-from loadbay.sources.parts import PART_BYTES
+from loadbay.sources.csv_files import field_positions, scan_csv
+from loadbay.sources.parts import PART_BYTES, count_parts, split_into_parts
 from loadbay.sources.workbooks import scan_xlsx
 
-
-class Delivery(NamedTuple):
-    """What a set of files held.
-
-    Attributes:
-        rows: The rows of all intact files, with lineage. `row_no` counts a file's rows from 1.
-        failures: The `file_id` and `cause` of each file that could not be read to its end.
+CAUSE = StructField("cause", StringType())
+
+
+def read_files(
+    files: DataFrame,
+    schema: StructType,
+    *,
+    csv_by_name: bool = True,
+    part_bytes: Mapping[str, int] = PART_BYTES,
+    work_folder: str | None = None,
+) -> DataFrame:
+    """Read a manifest of files whose headers were scanned, under a declared schema.
+
+    Args:
+        files: The manifest. Each file is read as its `format` says.
+        schema: The columns to return. Absent ones and unreadable values are null, other columns
+            are dropped, and nothing is trimmed or inferred.
+        csv_by_name: Whether CSV fields bind through the header, as sheets do, or by position.
+        part_bytes: Per format, the size above which a file is shared among several tasks.
+        work_folder: Where such files' parts are kept until the delivery has been used.
     """
-
-    rows: DataFrame
-    failures: DataFrame
+    columns = schema.fieldNames()
+    files = count_parts(files, part_bytes).withColumns(
+        {"positions": field_positions(columns, csv_by_name), "is_cut": F.col("part_count") > 1}
+    )
+    kinds = files.groupBy("format", "is_cut").agg(
+        F.sum("size_bytes").alias("total_bytes"), F.max(F.array_max("positions")).alias("width")
+    )
+    scans = [files.select(*lineage_of(files), F.lit(None).cast("long").alias("row_no")).limit(0)]
+    # At most four kinds, and only those that occur cost a stage.
+    for file_format, is_cut, total_bytes, width in kinds.collect():
+        members = files.where((F.col("format") == file_format) & (F.col("is_cut") == is_cut))
+        parts = split_into_parts(members, total_bytes)
+        scan = scan_csv(parts, columns, width) if file_format == "csv" else scan_xlsx(parts, columns)
+        if is_cut:
+            work_folder = work_folder or new_folder(files.sparkSession, "parts")
+            scan = _join_parts(scan, f"{work_folder}/{file_format}")
+        scans.append(scan)
+    return apply_schema(union_by_name(scans), StructType([*schema, CAUSE]))
 
 
-def read_csv(
-    files: DataFrame, schema: StructType, *, by_name: bool = True, part_bytes: int = PART_BYTES
-) -> Delivery:
-    """Read CSV files, whose headers were scanned, under a declared schema.
+def read_csv(files: DataFrame, schema: StructType, *, by_name: bool = True) -> DataFrame:
+    """Read a manifest's CSV files. Short records are padded with null and long ones are cut."""
+    return read_files(files.where(F.col("format") == "csv"), schema, csv_by_name=by_name)
 
-    Short records are padded with null, long ones are cut, and nothing is trimmed or inferred.
-    """
-    scan = scan_csv(files, schema.fieldNames(), by_name=by_name, part_bytes=part_bytes)
-    return _assemble(scan, schema)
 
+def read_xlsx(files: DataFrame, schema: StructType) -> DataFrame:
+    """Read all sheets of a manifest's workbooks, each through its own header."""
+    return read_files(files.where(F.col("format") == "xlsx"), schema)
 
-def read_xlsx(files: DataFrame, schema: StructType, *, part_bytes: int = PART_BYTES) -> Delivery:
-    """Read all sheets of workbooks under a declared schema."""
-    return _assemble(scan_xlsx(files, schema.fieldNames(), part_bytes=part_bytes), schema)
 
+def data_rows(delivery: DataFrame) -> DataFrame:
+    """The rows of a delivery's intact files."""
+    return delivery.where(F.col("cause").isNull()).drop("cause")
 
-def read_files(files: DataFrame, schema: StructType, work_folder: str | None = None) -> Delivery:
-    """Read admitted files of both formats under a declared schema, binding columns by name.
 
-    The files are decoded once, into `work_folder`; the result stays valid after they have moved.
-    """
-    scans = [
-        scan_csv(files.where(F.col("format") == "csv"), schema.fieldNames()),
-        scan_xlsx(files.where(F.col("format") == "xlsx"), schema.fieldNames()),
-    ]
-    return _assemble(union_by_name(scans), schema, work_folder)
+def failures(delivery: DataFrame) -> DataFrame:
+    """The `file_id` and `cause` of each of a delivery's other files."""
+    return delivery.where(F.col("cause").isNotNull()).select("file_id", "cause")
 
 
-def _assemble(scan: DataFrame, schema: StructType, work_folder: str | None = None) -> Delivery:
-    """Join the parts of each file up again: number rows across them and drop damaged files."""
-    work_folder = work_folder or new_folder(scan.sparkSession, "delivery")
+def _join_parts(scan: DataFrame, work_folder: str) -> DataFrame:
+    """Number rows across the parts of each file, and drop them all if any part failed."""
     decoded = materialize(scan, f"{work_folder}/rows")
-
-    # Only damaged files and those cut into several parts need anything done to their rows.
+    origin = [name for name in lineage_of(decoded) if name != "row_no"]
+    # These windows hold one row per part of a file.
     file = Window.partitionBy("file_id")
     earlier = file.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
-    exceptions = materialize(
-        decoded.where(F.col("cause").isNotNull() | (F.col("part_count") > 1))
-        .groupBy("file_id", "part_no")
+    parts = materialize(
+        decoded.groupBy(*origin, "part_no")
         .agg(F.count("row_no").alias("rows"), F.min("cause").alias("cause"))
-        .select(
-            "file_id",
-            "part_no",
-            F.sum("rows").over(earlier).alias("rows_before"),
-            F.min("cause").over(file).alias("cause"),
-        ),
-        f"{work_folder}/exceptions",
+        .withColumns({"rows_before": F.sum("rows").over(earlier), "cause": F.min("cause").over(file)}),
+        f"{work_folder}/parts",
     )
-    rows = (
-        decoded.drop("cause")
-        .join(exceptions, ["file_id", "part_no"], "left")
-        .where(F.col("cause").isNull())
-        .withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0)))
+    part = F.concat_ws("/", "file_id", "part_no").alias("part")
+    offsets = parts.where(F.col("cause").isNull()).select(part, "rows_before").fillna(0)
+    intact = lookup(decoded.select("*", part), offsets, "part", "inner")
+    return union_by_name(
+        [
+            intact.withColumn("row_no", F.col("row_no") + F.col("rows_before")),
+            parts.where(F.col("cause").isNotNull()).select(*origin, "cause").distinct(),
+        ]
     )
-    failures = exceptions.where(F.col("cause").isNotNull()).select("file_id", "cause").distinct()
-    return Delivery(apply_schema(rows, schema), failures)

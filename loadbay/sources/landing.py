@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 from loadbay.datasets import schema_of
 from loadbay.folders import qualify
 from loadbay.functions.object_keys import object_uri, split_uri
-from loadbay.lake import RAW_ZONE
+from loadbay.lake import RAW_ZONE, Lake
 from loadbay.operators.cleaning import union_by_name
 from loadbay.scratch import materialize
 from loadbay.session import parallelism
@@ -29,18 +29,18 @@ def qualify_store(spark: SparkSession, store: str) -> str:
     return store if "://" in store else qualify(spark, store)
 
 
-def list_landing(spark: SparkSession, store: str, buckets: list[str] | None = None) -> DataFrame:
-    """The manifest of everything waiting in the buckets' raw zones.
+def list_landing(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The manifest of everything waiting in the raw zones of a lake's buckets.
 
-    Without `buckets`, every subfolder of the store is one. Where the store keeps an inventory,
-    pass that to the jobs instead: it saves the listing and has lasting upload ids.
+    Where the store keeps an inventory, pass that to the jobs instead: it saves the listing and
+    has lasting upload ids.
     """
-    store = qualify_store(spark, store)
-    if buckets is None:
+    store = qualify_store(spark, lake.store)
+    if lake.buckets:
+        names = _paths(spark, list(lake.buckets))
+    else:
         names = _entries(_paths(spark, [store])).where("is_folder")
         names = names.select(F.substring_index("path", "/", -1).alias("path"))
-    else:
-        names = _paths(spark, buckets)
     files = _walk(names.select(object_uri(F.col("path"), F.lit(RAW_ZONE), store).alias("path")))
     return files.select("*", F.inline(F.array(split_uri(F.col("path"), store))))
 

@@ -45,9 +45,9 @@ class BatchLog:
     schema: StructType
     file_format: str = "parquet"
 
-    def has(self, batch_id: str) -> bool:
-        """Whether this batch is completely written."""
-        return folders.exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
+    def has(self, batch_id: str, marker: str = _MARKER) -> bool:
+        """Whether this batch is completely written, or was given a `marker`."""
+        return folders.exists(self.spark, f"{self._folder(batch_id)}/{marker}")
 
     def batch_ids(self, marker: str = _MARKER) -> list[str]:
         """The sorted ids of all complete batches, or of those that were given a `marker`."""
@@ -56,7 +56,7 @@ class BatchLog:
 
     def mark(self, batch_id: str, marker: str) -> None:
         """Note that a consumer is done with a batch. Markers start with an underscore."""
-        folders.write_text(self.spark, f"{self._folder(batch_id)}/{marker}", "")
+        folders.touch(self.spark, f"{self._folder(batch_id)}/{marker}")
 
     def add(self, rows: DataFrame, batch_id: str) -> None:
         """Write a batch, unless it is already there."""
@@ -94,9 +94,3 @@ def write_rejects(rejects: DataFrame, dataset: Dataset, rejected: str, batch_id:
     """Add a batch's rejects to the dataset's log. Nothing is written if there are none."""
     if not rejects.isEmpty():
         reject_log(rejects.sparkSession, dataset, rejected).add(rejects, batch_id)
-
-
-def history_log(spark: SparkSession, dataset: Dataset, processed: str) -> BatchLog:
-    """Every row that was ever loaded for a table, as delivered and with lineage."""
-    schema = StructType([*LINEAGE, *dataset.delivered_schema])
-    return BatchLog(spark, f"{processed}/_history/{dataset.table}", schema)

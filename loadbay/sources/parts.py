@@ -1,6 +1,7 @@
 """Dealing files out to tasks, so that neither one huge file nor many tiny ones hold up a job."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from loadbay.operators.cleaning import lineage_of
 from loadbay.session import parallelism
 from loadbay.sources.objects import with_source
 
-PART_BYTES = 32 << 20
+# Larger files are cut into parts: a CSV file by bytes, a workbook, which is compressed, by sheets.
+PART_BYTES = {"csv": 32 << 20, "xlsx": 4 << 20}
+MAX_TASK_BYTES = 32 << 20
 MIN_TASK_BYTES = 128 << 10
 
 
@@ -22,24 +25,30 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(parallelism(spark))
 
 
-def split_into_parts(files: DataFrame, part_bytes: int) -> DataFrame:
+def count_parts(files: DataFrame, part_bytes: Mapping[str, int] = PART_BYTES) -> DataFrame:
+    """Add each file's `part_count`, by its `format`. Files given by `content` stay in one part."""
+    if "content" in files.columns:
+        return files.withColumn("part_count", F.lit(1).cast("long"))
+    limit = F.coalesce(*[F.when(F.col("format") == name, size) for name, size in part_bytes.items()])
+    return files.withColumn("part_count", F.greatest(F.ceil(F.col("size_bytes") / limit), F.lit(1)))
+
+
+def split_into_parts(files: DataFrame, total_bytes: int | None = None) -> DataFrame:
     """One row per part of a file, with its `source` and its `part_no` out of `part_count`.
 
-    The number of tasks follows the total size. Files given by `content` stay in one part.
+    The number of tasks follows the files' `total_bytes`, which are summed unless they are given.
     """
+    part_no = F.explode(F.sequence(F.lit(0), F.col("part_count") - 1))
     if "content" in files.columns:
-        return with_source(spread(files)).withColumns({"part_no": F.lit(0), "part_count": F.lit(1)})
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+        return with_source(spread(files)).withColumn("part_no", part_no)
+    if total_bytes is None:
+        total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total_bytes / PART_BYTES), min(cores, 1 + total_bytes // MIN_TASK_BYTES))
-    return (
-        with_source(files)
-        .withColumn("part_count", F.greatest(F.ceil(F.col("size_bytes") / part_bytes), F.lit(1)))
-        .withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)))
-        .repartition(tasks)
-    )
+    busy_cores = min(cores, 1 + total_bytes // MIN_TASK_BYTES)
+    tasks = max(math.ceil(total_bytes / MAX_TASK_BYTES), busy_cores)
+    return with_source(files).withColumn("part_no", part_no).repartition(tasks)
 
 
 def part_columns(files: DataFrame) -> list[str]:
     """The columns that tie a decoded row to its file and part."""
-    return [*lineage_of(files), "part_no", "part_count"]
+    return [*lineage_of(files), "part_no"]

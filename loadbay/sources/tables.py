@@ -9,9 +9,16 @@ from pyspark.sql.types import StructType
 from loadbay import folders
 from loadbay.datasets import LINEAGE, Dataset
 from loadbay.operators.merging import enforce_schema
+from loadbay.session import session_settings
 
 # The folder name that Spark and Hive give the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What the only partition of an unpartitioned table is called.
+WHOLE_TABLE = "*"
+
+_EMPTIED = "_EMPTIED"
+# Opening a file costs more than writing a small partition, so even those are dealt to all cores.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def table_path(dataset: Dataset, processed: str) -> str:
@@ -43,11 +50,6 @@ def stored_form(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumns(unknown).select(*dataset.stored_schema.fieldNames())
 
 
-def cluster_for_writing(rows: DataFrame, by: str | None) -> DataFrame:
-    """Arrange rows so that each partition gets few files, yet a large one gets many tasks."""
-    return rows.hint("rebalance", by).sortWithinPartitions(by) if by else rows.hint("rebalance")
-
-
 def write_table(rows: DataFrame, path: str) -> None:
     """Make `rows` the whole content of an unpartitioned table."""
     rows.write.mode("overwrite").parquet(path)
@@ -55,14 +57,33 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 def write_partitioned(rows: DataFrame, path: str, by: str) -> None:
     """Make `rows` the whole content of a table partitioned by one column, nulls included."""
-    writer = cluster_for_writing(rows, by).write.partitionBy(by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    _write_by_partition(rows, path, by, "static")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, by: str) -> None:
     """Make `rows` the whole content of the partitions that they fall into."""
-    writer = rows.write.partitionBy(by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _write_by_partition(rows, path, by, "dynamic")
+
+
+def _write_by_partition(rows: DataFrame, path: str, by: str, overwrite_mode: str) -> None:
+    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+    writer = rows.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
+
+
+def empty_partition(spark: SparkSession, dataset: Dataset, processed: str, partition: str) -> None:
+    """Overwrite a partition with no rows, which `overwrite_partitions` cannot express."""
+    path = f"{table_path(dataset, processed)}/{dataset.partition_by}={partition}"
+    write_table(no_rows(spark, dataset.stored_schema).drop(dataset.partition_by), path)
+    folders.touch(spark, f"{path}/{_EMPTIED}")
+
+
+def stored_partitions(spark: SparkSession, dataset: Dataset, processed: str) -> set[str]:
+    """The partitions of a table that hold rows, told from its folders without reading a file."""
+    path, prefix = table_path(dataset, processed), f"{dataset.partition_by}="
+    names = set(folders.children(spark, path)) - set(folders.subfolders_with(spark, path, _EMPTIED))
+    return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
 
 def replace_table(rows: DataFrame, dataset: Dataset, processed: str) -> None:

@@ -10,7 +10,7 @@ from loadbay.datasets import schema_of
 from loadbay.scratch import materialize
 from loadbay.sources.headers import describe_fault
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
-from loadbay.sources.parts import PART_BYTES, part_columns, split_into_parts
+from loadbay.sources.parts import count_parts, part_columns, split_into_parts
 from loadbay.sources.xlsx import DAMAGE, Workbook
 
 _SHEET_ROW = schema_of(
@@ -23,37 +23,38 @@ _SHEET_ROW = schema_of(
 )
 
 
-def scan_xlsx(
-    files: DataFrame, columns: Sequence[str], *, part_bytes: int = PART_BYTES
-) -> DataFrame:
-    """One row of text per data row of every sheet, for a manifest of workbooks.
+def scan_xlsx(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row of text per data row of every sheet, for parts of workbooks.
 
     Each sheet binds to `columns` through its own lower-cased header: the first of a repeated
-    name counts and absent columns are null. `row_no` counts within a part; a part that cannot
-    be read ends in a row with a `cause`.
+    name counts and absent columns are null. `row_no` counts within a part. A part that cannot
+    be read ends in a row with a `cause`, which is its only row if it is the whole workbook.
     """
 
-    def read_part(source: str | bytes, part_no: int, part_count: int) -> Iterator[tuple]:
+    def bound_rows(source: str | bytes, part_no: int, part_count: int) -> Iterator[tuple]:
         row_no = 0
+        for _, _, rows in _sheets(source, part_no, part_count):
+            _, header = next(rows)
+            first_place = {name.lower(): col_no for col_no, name in reversed(header.items())}
+            places = [first_place.get(name) for name in columns]
+            for _, cells in rows:
+                row_no += 1
+                yield row_no, None, *map(cells.get, places)
+
+    def read_part(source: str | bytes, part_no: int, part_count: int) -> Iterator[tuple]:
+        rows = bound_rows(source, part_no, part_count)
         try:
-            for _, _, rows in _sheets(source, part_no, part_count):
-                _, header = next(rows)
-                first_place = {name.lower(): col_no for col_no, name in reversed(header.items())}
-                places = [first_place.get(name) for name in columns]
-                for _, cells in rows:
-                    row_no += 1
-                    yield row_no, None, *map(cells.get, places)
+            # A workbook in one part is small enough to hold back until it has proved intact.
+            yield from list(rows) if part_count == 1 else rows
         except (*UNAVAILABLE, *DAMAGE) as error:
             yield None, describe_fault(error), *[None] * len(columns)
 
     texts = dict.fromkeys(columns, StringType())
     returns = schema_of(row_no=LongType(), cause=StringType(), **texts)
-    return map_files(split_into_parts(files, part_bytes), read_part, returns, part_columns(files))
+    return map_files(parts, read_part, returns, part_columns(parts))
 
 
-def scan_sheets(
-    files: DataFrame, keep: Sequence[str] = ("file_id",), *, part_bytes: int = PART_BYTES
-) -> DataFrame:
+def scan_sheets(files: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per sheet row, with the `values` and `col_nos` of its non-null cells.
 
     Every sheet has a row 1, so empty sheets show. Damage gives a row with a `cause`.
@@ -67,7 +68,7 @@ def scan_sheets(
         except (*UNAVAILABLE, *DAMAGE) as error:
             yield None, None, None, None, None, describe_fault(error)
 
-    return map_files(split_into_parts(files, part_bytes), read_part, _SHEET_ROW, keep)
+    return map_files(_parts(files), read_part, _SHEET_ROW, keep)
 
 
 def read_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +82,11 @@ def read_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def find_damage(files: DataFrame) -> DataFrame:
     """Read workbooks to their end, now, and return the `cause` for each that is damaged."""
-    return _failures(scan_xlsx(files, []))
+    return _failures(scan_xlsx(_parts(files), []))
+
+
+def _parts(files: DataFrame) -> DataFrame:
+    return split_into_parts(count_parts(files.withColumn("format", F.lit("xlsx"))))
 
 
 def _failures(rows: DataFrame) -> DataFrame:

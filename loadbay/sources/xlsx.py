@@ -37,7 +37,9 @@ MISSING_MARKERS = frozenset(
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _CHARACTER_ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_CHUNK_BYTES = 1 << 18
+# Small chunks keep few elements alive, which spares the garbage collector most of its work.
+_CHUNK_BYTES = 1 << 13
+_CHECK_BYTES = 1 << 18
 
 
 class Workbook:
@@ -48,12 +50,14 @@ class Workbook:
         main = self._links("")["officeDocument"]
         links = self._links(main)
         book = self._parse(main)
-        self._ns = book.tag.removesuffix("workbook")
         sheets = book.findall("{*}sheets/{*}sheet")
         if not sheets:
             raise ValueError("the workbook has no sheets")
         self.sheet_names = [sheet.get("name") for sheet in sheets]
         self._sheet_parts = [links.get(_link_id(sheet)) for sheet in sheets]
+        namespace = book.tag.removesuffix("workbook")
+        self._value_tag, self._inline_tag = f"{namespace}v", f"{namespace}is"
+        self._text_tag, self._run_tag = f"{namespace}t", f"{namespace}r"
         options = book.find("{*}workbookPr")
         self._from_1904 = options is not None and options.get("date1904") in ("1", "true")
         self._date_styles = _date_styles(self._parse(links["styles"])) if "styles" in links else ()
@@ -63,7 +67,10 @@ class Workbook:
     def header(self) -> dict[int, str]:
         """Row 1 of the first sheet. The rest of that sheet is checked, but not decoded."""
         with self._archive.open(self._sheet_parts[0]) as part:
-            expat.ParserCreate().ParseFile(part)
+            checker = expat.ParserCreate()
+            while chunk := part.read(_CHECK_BYTES):
+                checker.Parse(chunk)
+            checker.Parse(b"", True)
         return next(self.rows(0))[1]
 
     def rows(self, sheet: int) -> Iterator[tuple[int, dict[int, str]]]:
@@ -77,7 +84,7 @@ class Workbook:
             cells, col_no = {}, 0
             for cell in row:
                 address = cell.get("r")
-                col_no = _column_number(address) if address else col_no + 1
+                col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
                 text = self._cell_text(cell)
                 if text not in MISSING_MARKERS:
                     cells[col_no] = text
@@ -92,9 +99,9 @@ class Workbook:
     def _cell_text(self, cell: Element) -> str:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            item = cell.find(f"{self._ns}is")
+            item = cell.find(self._inline_tag)
             return "" if item is None else self._rich_text(item)
-        value = cell.findtext(f"{self._ns}v")
+        value = cell.findtext(self._value_tag)
         if not value or kind == "e":
             return ""
         if kind == "s":
@@ -107,9 +114,10 @@ class Workbook:
         return _moment_text(datetime.fromisoformat(value)) if kind == "d" else _unescape(value)
 
     def _rich_text(self, item: Element) -> str:
-        plain = item.findtext(f"{self._ns}t", "")
-        runs = [run.findtext(f"{self._ns}t", "") for run in item.findall(f"{self._ns}r")]
-        return _unescape(plain + "".join(runs))
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
+        return _unescape(text)
 
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))
@@ -153,11 +161,9 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - 64
-    return number
+def _column_number(letters: str) -> int:
+    last = ord(letters[-1]) - ord("A") + 1
+    return last if len(letters) == 1 else 26 * _column_number(letters[:-1]) + last
 
 
 def _unescape(text: str) -> str:

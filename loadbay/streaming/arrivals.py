@@ -44,7 +44,7 @@ def stream_ingest(
     spark = arrivals.sparkSession
 
     def ingest_batch(batch: DataFrame, epoch: int) -> None:
-        uploads = inventory() if inventory else list_landing(spark, lake.store)
+        uploads = inventory() if inventory else list_landing(spark, lake)
         with scratch_folder(spark, "arrivals") as scratch:
             named = named_uploads(match_uploads(batch, uploads), uploads)
             ingest(spark, lake, materialize(named, scratch))
