@@ -1,6 +1,7 @@
-"""Suggest products that a customer has not bought, from what similar customers bought."""
+"""Suggest products that a customer has not bought, from what is ordered with their own."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from loadbay.operators.sequencing import scan_in_order
 from loadbay.scratch import materialize
 from loadbay.session import run_together
 
-# A rule needs this many common buyers, and must raise the chance of a purchase by this much.
-MIN_COMMON_BUYERS = 3
+# A rule needs this many common orders, and must raise the chance of a purchase by this much.
+MIN_COMMON_ORDERS = 3
 MIN_GAIN = 0.05
-# Imagined buyers without a common purchase, which temper the rules of rarely bought products.
+# Imagined orders without a common purchase, which temper the rules of rarely bought products.
 SHRINKAGE = 10
-_RANKS_PER_ROW = 1000
+_PLACES_PER_ROW = 1000
 
 
 def recommend_products(items: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
@@ -28,45 +29,59 @@ def recommend_products(items: DataFrame, cutoff: date, limit: int = 10) -> DataF
     alone, so the best of them are found without scoring every user against every product.
     """
     spark = items.sparkSession
-    owned = basket_lines(items.where(F.col("date") < cutoff), "user_id", "product_id")
-    users = materialize(owned.groupBy("basket").agg(F.count("*").alias("owned")))
-    user_count = users.count()
-    rules, popular = run_together(
-        spark,
-        lambda: materialize(_rules(owned, user_count)),
-        lambda: materialize(_popularity(owned, user_count)),
+    history = items.where(F.col("date") < cutoff).select("user_id", "order_id", "product_id")
+    history = materialize(history.dropna(subset=["user_id", "product_id"]))
+    rules, (owned, users, popular) = run_together(
+        spark, partial(_rules, history), partial(_ownership, history)
     )
 
-    reached = owned.join(rules, "product").select("basket", F.col("target").alias("product"), "gain")
-    fallbacks = _ranks_to_try(users, limit).join(popular, "place").select("basket", "product")
+    rules = lookup(rules, popular.select(F.col("product").alias("target"), "popularity"), "target")
+    reached = (
+        lookup(owned, users, "user_id")
+        .join(rules, "product")
+        .withColumns({"product": F.col("target"), "gain": F.col("gain") / F.sqrt("owned")})
+    )
+    fallbacks = _places_to_try(users, limit).join(popular, "place")
+    score = F.max("popularity") + F.coalesce(F.sum("gain"), F.lit(0.0))
     candidates = (
         union_by_name([reached, fallbacks, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("basket", "product")
-        .agg(F.sum("gain").alias("gain"), F.count("is_owned").alias("times_owned"))
+        .groupBy("user_id", F.col("product").alias("product_id"))
+        .agg(score.alias("score"), F.count("is_owned").alias("times_owned"))
         .where(F.col("times_owned") == 0)
-        .fillna(0.0, "gain")
-    )
-    score = F.col("popularity") + F.col("gain") / F.sqrt("owned")
-    scored = lookup(lookup(candidates, popular, "product"), users, "basket").select(
-        F.col("basket").alias("user_id"), F.col("product").alias("product_id"), score.alias("score")
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), F.col("product_id")], limit)
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], limit)
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _rules(owned: DataFrame, user_count: int) -> DataFrame:
-    """The `gain` in the chance of buying `target` that having bought `product` brings."""
-    expected = F.col("baskets_a") / user_count * F.col("baskets_b")
+def _rules(history: DataFrame) -> DataFrame:
+    """The `gain` in the chance that an order holds `target`, given that it holds `product`.
+
+    Rules are learned from orders, not from users, whose ranges of products grow without end.
+    """
+    lines = basket_lines(history, "order_id", "product_id")
+    order_count = lines.agg(F.count_distinct("basket")).scalar()
+    expected = F.col("baskets_a") / order_count * F.col("baskets_b")
     directions = [
         F.struct(
             F.col(f"product_{one}").alias("product"),
             F.col(f"product_{other}").alias("target"),
-            ((F.col("together") - expected) / (F.col(f"baskets_{one}") + SHRINKAGE)).alias("gain"),
+            (F.col("surplus") / (F.col(f"baskets_{one}") + SHRINKAGE)).alias("gain"),
         )
         for one, other in ("ab", "ba")
     ]
-    rules = frequent_pairs(owned, MIN_COMMON_BUYERS).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("gain") >= MIN_GAIN)
+    return materialize(
+        frequent_pairs(lines, MIN_COMMON_ORDERS)
+        .withColumn("surplus", F.col("together") - expected)
+        .select(F.inline(F.array(*directions)))
+        .where(F.col("gain") >= MIN_GAIN)
+    )
+
+
+def _ownership(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Who has bought what, how many products each user has `owned`, and how popular each is."""
+    owned = basket_lines(history, "user_id", "product_id").withColumnRenamed("basket", "user_id")
+    users = materialize(owned.groupBy("user_id").agg(F.count("*").alias("owned")))
+    return owned, users, materialize(_popularity(owned, users.count()))
 
 
 def _popularity(owned: DataFrame, user_count: int) -> DataFrame:
@@ -76,9 +91,10 @@ def _popularity(owned: DataFrame, user_count: int) -> DataFrame:
     return scan_in_order(products, [], order, totals={"place": F.lit(1)})
 
 
-def _ranks_to_try(users: DataFrame, limit: int) -> DataFrame:
+def _places_to_try(users: DataFrame, limit: int) -> DataFrame:
     """Enough of the top places to leave `limit` products after the user's own are taken out."""
     last = F.col("owned") + limit
-    stretches = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-    places = F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_ROW - 1))
-    return stretches.select("basket", F.explode(places).alias("place"))
+    firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
+    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
+    stretches = users.withColumn("first", F.explode(firsts))
+    return stretches.select("user_id", F.explode(places).alias("place"))

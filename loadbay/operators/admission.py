@@ -22,6 +22,7 @@ INSPECTED_COLUMNS = {
     "uploaded_at": TimestampType(),
     "path": StringType(),
     "size_bytes": LongType(),
+    "modified_micros": LongType(),
     "dataset": StringType(),
     "format": StringType(),
     "header": ArrayType(StringType()),

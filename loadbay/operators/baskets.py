@@ -3,7 +3,8 @@
 The input is `lines`: distinct (`basket`, `product`) rows. Expanding a basket into its pairs is
 quadratic, and one guest account or wholesale order can hold most of the range. So:
 
-1. Products in fewer than `min_baskets` baskets are removed; they are in no frequent set.
+1. Products in fewer than `min_baskets` baskets are removed; they are in no frequent set. The
+   others are numbered, rarest first, so that the counting moves integers instead of ids.
 2. Each product defers its `min_baskets - 1` largest oversized baskets. A frequent pair must still
    meet in a basket that neither product deferred, which makes it a candidate (prefix filtering:
    Chaudhuri, Ganti and Kaushik, ICDE 2006). Deferred lines are never expanded, only looked up
@@ -12,6 +13,7 @@ quadratic, and one guest account or wholesale order can hold most of the range.
    holds a whole large basket.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,13 +22,13 @@ from pyspark.sql import functions as F
 from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.joins import lookup
 from loadbay.scratch import cut_lineage, materialize
-from loadbay.session import parallelism
+from loadbay.session import parallelism, run_together
 
 BLOCK_SIZE = 256
 
 
 class _Pairs(NamedTuple):
-    """Pairs of members `a` < `b`. A member is a struct of a product's `baskets` and its id."""
+    """Pairs of members `a` < `b`: the `frequent` ones, and their `meetings` in each basket."""
 
     frequent: DataFrame
     meetings: DataFrame
@@ -43,11 +45,13 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = BLOCK_S
 
     `baskets_a` and `baskets_b` count the baskets of each product alone.
     """
-    pairs = _find_pairs(lines, min_baskets, block_size).frequent
-    in_order = F.col("a.product") < F.col("b.product")
-    first = F.when(in_order, F.col("a")).otherwise(F.col("b"))
-    second = F.when(in_order, F.col("b")).otherwise(F.col("a"))
-    return pairs.select(
+    members, pairs = _find_pairs(lines, min_baskets, block_size)
+    named = pairs.frequent
+    for side in "ab":
+        details = F.struct("product", "baskets").alias(f"of_{side}")
+        named = lookup(named, members.select(F.col("member").alias(side), details), side)
+    first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    return named.select(
         first["product"].alias("product_a"),
         second["product"].alias("product_b"),
         "together",
@@ -63,14 +67,14 @@ def frequent_sets(lines: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
     the products that can still extend it in a basket. Those are all frequent partners of the
     prefix, which keeps branches short, and equal branches are merged into one with a `weight`.
     """
-    pairs = _find_pairs(lines, min_baskets, block_size)
+    members, pairs = _find_pairs(lines, min_baskets, block_size)
     frequent = materialize(pairs.frequent)
-    found = [frequent.select(F.array("a.product", "b.product").alias("products"), "together")]
+    found = [frequent.select(F.array("a", "b").alias("members"), "together")]
     branches = (
         pairs.meetings.join(frequent, ["a", "b"], "left_semi")
-        .groupBy("basket", F.array("a.product").alias("prefix"))
-        .agg(F.sort_array(F.collect_list("b"))["product"].alias("extensions"))
-        .withColumn("weight", F.lit(1))
+        .groupBy("basket", "a")
+        .agg(F.sort_array(F.collect_list("b")).alias("extensions"))
+        .select(F.array("a").alias("prefix"), "extensions", F.lit(1).alias("weight"))
     )
     while not (branches := cut_lineage(_grow(branches))).isEmpty():
         sets = materialize(
@@ -83,14 +87,18 @@ def frequent_sets(lines: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
         )
         found.append(
             sets.select("prefix", F.inline("endings")).select(
-                F.array_append("prefix", F.col("last")).alias("products"), "together"
+                F.array_append("prefix", F.col("last")).alias("members"), "together"
             )
         )
         branches = branches.join(sets, "prefix").withColumn(
             "extensions", F.array_intersect("extensions", "endings.last")
         )
-    return union_by_name(found).select(
-        F.sort_array("products").alias("products"), F.col("together").alias("basket_count")
+    entries = union_by_name(found).withColumn("member", F.explode("members"))
+    return (
+        lookup(entries, members, "member")
+        .groupBy("members", F.col("together").alias("basket_count"))
+        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .select("products", "basket_count")
     )
 
 
@@ -107,26 +115,39 @@ def _grow(branches: DataFrame) -> DataFrame:
     )
 
 
-def _find_pairs(lines: DataFrame, min_baskets: int, block_size: int) -> _Pairs:
+def _find_pairs(lines: DataFrame, min_baskets: int, block_size: int) -> tuple[DataFrame, _Pairs]:
+    """The frequent products with their `baskets` and `member` number, and their pairs."""
     supports = lines.groupBy("product").agg(F.count("*").alias("baskets"))
-    members = lookup(lines, supports.where(F.col("baskets") >= min_baskets), "product", "inner")
-    members = members.select("basket", F.struct("baskets", "product").alias("member"))
+    numbered = (
+        supports.where(F.col("baskets") >= min_baskets)
+        .orderBy("baskets", "product")
+        .withColumn("member", F.monotonically_increasing_id())
+    )
     sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > block_size))
+    members, oversized = run_together(
+        lines.sparkSession,
+        partial(materialize, numbered),
+        partial(materialize, sizes.where(F.col("size") > block_size)),
+    )
+    holdings = lookup(lines, members, "product", "inner").select("basket", "member")
+    return members, _pair_up(holdings, oversized, min_baskets, block_size)
+
+
+def _pair_up(holdings: DataFrame, oversized: DataFrame, min_baskets: int, block_size: int) -> _Pairs:
     most_deferred = oversized.limit(min_baskets).count()
     if not most_deferred:
-        meetings = _within_blocks(_blocks(members, "basket"))
+        meetings = _within_blocks(_blocks(holdings, "basket"))
         return _Pairs(_count(meetings, min_baskets), meetings)
 
-    large = cut_lineage(members.join(oversized, "basket"))
+    large = cut_lineage(holdings.join(oversized, "basket"))
     deferred = top_per_group(large, ["member"], [F.desc("size"), F.col("basket")], min_baskets - 1)
     large_blocks = _blocks(
         large.join(deferred, ["basket", "member"], "left_anti")
         .withColumn("blocks", F.ceil(F.col("size") / block_size))
-        .withColumn("block", F.pmod(F.xxhash64("member.product"), F.col("blocks"))),
+        .withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks"))),
         *("basket", "blocks", "block"),
     )
-    small_blocks = _blocks(members.join(oversized, "basket", "left_anti"), "basket")
+    small_blocks = _blocks(holdings.join(oversized, "basket", "left_anti"), "basket")
     meetings = _within_blocks(union_by_name([small_blocks, large_blocks])).unionByName(
         _across_blocks(large_blocks)
     )
@@ -147,9 +168,9 @@ def _count(meetings: DataFrame, at_least: int) -> DataFrame:
     return counts.where(F.col("together") >= at_least)
 
 
-def _blocks(members: DataFrame, *keys: str) -> DataFrame:
+def _blocks(holdings: DataFrame, *keys: str) -> DataFrame:
     # A fixed task count, because blocks are much smaller than the work that they stand for.
-    spread = members.repartition(parallelism(members.sparkSession), *keys)
+    spread = holdings.repartition(parallelism(holdings.sparkSession), *keys)
     return spread.groupBy(*keys).agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 

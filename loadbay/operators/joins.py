@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.cleaning import union_by_name
 from loadbay.operators.sequencing import MAX_GROUP_ROWS, scan_in_order
+from loadbay.scratch import cut_lineage
 
+# The most versions of one key that an as-of join carries along with each of the key's probes.
+MAX_LISTED_VERSIONS = 100
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join facts to a dimension that has one row per `key`, a string or whole number.
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join facts to a dimension with one row per key. Key columns are strings or whole numbers.
 
     Spark broadcasts the dimension if it measures small, and otherwise splits the facts of hot
     keys over several tasks. It can only split a join that has a shuffle of its own on both
-    sides, which a dimension just grouped by `key` would not get. Comparing the keys as bytes
+    sides, which a dimension just grouped by its key would not get. Comparing the keys as bytes
     gives it one.
     """
-    as_bytes = F.col(key).cast("string").cast("binary")
-    dimension = dimension.withColumn("_key_bytes", as_bytes).drop(key)
-    return facts.join(dimension, as_bytes == F.col("_key_bytes"), how).drop("_key_bytes")
+    keys = [on] if isinstance(on, str) else list(on)
+    as_bytes = {f"_{key}_bytes": F.col(key).cast("string").cast("binary") for key in keys}
+    same_key = [value == F.col(name) for name, value in as_bytes.items()]
+    return facts.join(dimension.withColumns(as_bytes).drop(*keys), same_key, how).drop(*as_bytes)
 
 
 def as_of_join(
@@ -31,6 +38,7 @@ def as_of_join(
     since: str,
     tie_break: Column,
     match: Column,
+    max_listed: int = MAX_LISTED_VERSIONS,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Give each probe a `match` from its key's latest version with `since` not after `at`.
@@ -38,25 +46,41 @@ def as_of_join(
     Among versions of the same instant the greatest `tie_break` wins. `match` must be a struct,
     so that it is null only where there is no such version.
 
-    Both sides are put on one timeline and each probe takes the last version before it. The work
-    is linear in probes plus versions, where a range join would multiply them.
+    The versions are counted at once. If no key has more than `max_listed`, each probe looks up
+    its key's list of them. Otherwise both sides are put on one timeline, where each probe takes
+    the last version before it. Either way the work is linear; a range join's would be quadratic.
     """
-    version_marks = versions.dropna(subset=[*keys, since]).select(
-        *keys,
-        F.col(since).alias("_time"),
-        F.lit(False).alias("_is_probe"),
-        tie_break.alias("_tie_break"),
-        match.alias("_version"),
+    marks = versions.dropna(subset=[*keys, since]).select(
+        *keys, F.col(since).alias("_time"), tie_break.alias("_tie_break"), match.alias("_version")
     )
+    if marks.groupBy(*keys).count().where(F.col("count") > max_listed).isEmpty():
+        matched = _match_from_lists(probes, marks, keys, at)
+    else:
+        matched = _match_on_timeline(cut_lineage(probes), marks, keys, at, max_group_rows)
+    return matched.select(*probes.columns, "match")
+
+
+def _match_from_lists(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], at: str
+) -> DataFrame:
+    listed = F.collect_list(F.struct("_time", "_tie_break", "_version"))
+    lists = marks.groupBy(*keys).agg(F.sort_array(listed, asc=False).alias("_versions"))
+    latest = F.get(F.filter("_versions", lambda version: version["_time"] <= F.col(at)), 0)
+    return lookup(probes, lists, keys).withColumn("match", latest["_version"])
+
+
+def _match_on_timeline(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], at: str, max_group_rows: int
+) -> DataFrame:
     # The hash lets a crowd of probes at one instant be split over several tasks.
     probe_marks = probes.withColumns(
         {"_time": F.col(at), "_is_probe": F.lit(True), "_spread": F.hash(*probes.columns)}
     )
     timeline = scan_in_order(
-        union_by_name([probe_marks, version_marks]),
+        union_by_name([probe_marks, marks.withColumn("_is_probe", F.lit(False))]),
         keys,
         ["_time", "_is_probe", "_tie_break", "_spread"],
         previous={"match": F.col("_version")},
         max_group_rows=max_group_rows,
     )
-    return timeline.where("_is_probe").select(*probes.columns, "match")
+    return timeline.where("_is_probe")

@@ -1,11 +1,17 @@
 """Sales by department. An item belongs to the department of its product."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.datasets import PRODUCTS
 from loadbay.functions.money import finite
-from loadbay.operators.cleaning import current_rows, keyed_rows, precedence, top_per_group
+from loadbay.operators.cleaning import (
+    current_rows,
+    keyed_rows,
+    precedence,
+    top_per_group,
+    union_by_name,
+)
 from loadbay.operators.joins import as_of_join, lookup
 from loadbay.scratch import cut_lineage
 
@@ -19,32 +25,52 @@ def with_department(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Items, distinct orders and distinct buyers per department and day, department, and in all."""
-    # Lines of one order collapse before the rollup multiplies the rows.
-    visits = with_department(items, products).groupBy("department", "date", "order_id", "user_id")
-    level = (
-        F.when(F.grouping("department") == 1, "total")
-        .when(F.grouping("date") == 1, "department")
-        .otherwise("day")
-    )
-    measures = ["item_count", "order_count", "buyer_count"]
-    groups = (
-        visits.count()
-        .rollup("department", "date")
+    """Items, distinct orders and distinct buyers per department and day, department, and in all.
+
+    A rollup with two distinct counts would shuffle every line nine times. Instead, each order's
+    and each buyer's visits to a department and day are found once, and the first visit to a
+    department and the first of all are flagged. The flags add up on every level.
+    """
+    visitors = F.create_map(F.lit("order"), F.col("order_id"), F.lit("buyer"), F.col("user_id"))
+    # A visitor has at most one row here for each row of the result, however many lines it has.
+    visits = Window.partitionBy("kind", "visitor").orderBy("department", "date")
+    here, before = F.struct("department"), F.lag(F.struct("department")).over(visits)
+    known = F.col("visitor").isNotNull()
+    days = (
+        with_department(items, products)
+        .select("department", "date", F.explode(visitors).alias("kind", "visitor"))
+        .groupBy("kind", "visitor", "department", "date")
+        .agg(F.count("*").alias("items"))
+        .withColumns({"opens": ~before.eqNullSafe(here), "is_first": before.isNull()})
+        .groupBy("kind", "department", "date")
         .agg(
-            level.alias("level"),
-            F.sum("count").alias("item_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("user_id").alias("buyer_count"),
+            F.sum("items").alias("items"),
+            F.count_if(known).alias("per_day"),
+            F.count_if(known & F.col("opens")).alias("per_department"),
+            F.count_if(known & F.col("is_first")).alias("per_total"),
         )
     )
-    # A rollup of no rows has no grand total, so one of zeros is added in.
+
+    def on_level(level: str, *keys: str) -> Column:
+        place = [F.when(F.lit(key in keys), F.col(key)).alias(key) for key in ("department", "date")]
+        return F.struct(F.lit(level).alias("level"), *place, F.col(f"per_{level}").alias("visitors"))
+
+    def total(kind: str, measure: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(measure)).otherwise(0))
+
+    levels = F.array(
+        on_level("day", "department", "date"), on_level("department", "department"), on_level("total")
+    )
+    # An empty row keeps the grand total in the rollup of no items.
     nothing = items.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     return (
-        groups.unionByName(nothing, allowMissingColumns=True)
-        .fillna(0, measures)
+        union_by_name([days.select("kind", "items", F.inline(levels)), nothing])
         .groupBy("level", "department", "date")
-        .agg(*[F.sum(name).alias(name) for name in measures])
+        .agg(
+            total("order", "items").alias("item_count"),
+            total("order", "visitors").alias("order_count"),
+            total("buyer", "visitors").alias("buyer_count"),
+        )
     )
 
 
@@ -106,7 +132,7 @@ def department_at_order_time(items: DataFrame, product_history: DataFrame) -> Da
     """Each item with its product's department when the order was placed, and today."""
     versions = keyed_rows(product_history, PRODUCTS)
     lines = as_of_join(
-        cut_lineage(items.select("id", "product_id", "order_timestamp")),
+        items.select("id", "product_id", "order_timestamp"),
         versions,
         ["product_id"],
         at="order_timestamp",

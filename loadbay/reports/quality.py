@@ -69,19 +69,44 @@ def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
 def reconcile_orders_and_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order id in either table: do the lines agree with the order and fill its cart?"""
     heads = orders.select("order_id", F.struct("user_id", "date").alias("order"))
-    lines = lookup(items.where(F.col("order_id").isNotNull()), heads, "order_id")
-    item_count, position = F.count("id"), F.col("add_to_cart_order")
+    # Cart positions become bits of 64-bit words, so an ordinary order's lines collapse into one
+    # row before the join, and a huge order's words still spread over many tasks.
+    position = F.when(F.col("add_to_cart_order") >= 1, F.col("add_to_cart_order"))
+    words = (
+        items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "user_id", "date", F.shiftright(position, 6).alias("word_no"))
+        .agg(
+            F.count("*").alias("items"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)).alias("bits"),
+            F.max(position).alias("last_position"),
+        )
+    )
+
+    def items_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("items")).otherwise(0))
+
+    counts = {
+        "item_count": items_where(F.col("items").isNotNull()),
+        "user_mismatches": items_where(F.col("user_id") != F.col("order.user_id")),
+        "date_mismatches": items_where(F.col("date") != F.col("order.date")),
+    }
     # As many distinct positions from 1 up as there are items, and none beyond: exactly 1 to n.
-    all_distinct = F.count_distinct(F.when(position >= 1, position)) == item_count
+    item_count = F.sum("item_count")
+    complete = (F.sum("positions") == item_count) & (F.max("last_position") == item_count)
     return (
-        union_by_name([lines, heads])
+        union_by_name([lookup(words, heads, "order_id"), heads])
+        .groupBy("order_id", "word_no")
+        .agg(
+            F.count("order").alias("heads"),
+            *[count.alias(name) for name, count in counts.items()],
+            F.bit_count(F.bit_or("bits")).alias("positions"),
+            F.max("last_position").alias("last_position"),
+        )
         .groupBy("order_id")
         .agg(
-            (F.count("order") > 0).alias("has_order"),
-            item_count.alias("item_count"),
-            F.count_if(F.col("user_id") != F.col("order.user_id")).alias("user_mismatches"),
-            F.count_if(F.col("date") != F.col("order.date")).alias("date_mismatches"),
-            (all_distinct & F.max(position).eqNullSafe(item_count)).alias("cart_complete"),
+            (F.sum("heads") > 0).alias("has_order"),
+            *[F.sum(name).alias(name) for name in counts],
+            complete.eqNullSafe(True).alias("cart_complete"),
         )
     )
 

@@ -41,7 +41,7 @@ def reconcile_uploads_and_events(uploads: DataFrame, events: DataFrame) -> DataF
     arrivals = parse_arrivals(events).select("event_id", "event_time", *place).dropna().distinct()
     sightings = union_by_name(
         [
-            match_uploads(cut_lineage(arrivals), uploads),
+            match_uploads(arrivals, uploads),
             uploads.select(*place, F.col("file_id").alias("upload_id")),
         ]
     )

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from loadbay import folders
 from loadbay.datasets import DATASETS, Dataset
@@ -21,6 +21,7 @@ ANALYST_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -119,9 +120,15 @@ def run_sql(spark: SparkSession, text: str, database: str | None = None) -> Data
 
 
 def export_result(result: DataFrame, path: str) -> DataFrame:
-    """Save a result in a new folder, as CSV files with a header, and return it as read back."""
-    result.write.options(**_CSV_OPTIONS).csv(path)
-    return read_result(result.sparkSession, path, result.schema)
+    """Save a result in a new folder, as CSV files with a header, and return it as read back.
+
+    Nested values are saved as JSON text, and a repeated column name gets its position added.
+    """
+    flat = _flattened(result)
+    # A lone null would be an empty line, which is no record.
+    null_text = '""' if len(flat.columns) == 1 else ""
+    flat.write.options(**_CSV_OPTIONS, nullValue=null_text).csv(path)
+    return read_result(result.sparkSession, path, flat.schema)
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -129,6 +136,18 @@ def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)
 
 
+def _flattened(result: DataFrame) -> DataFrame:
+    lowered = [name.lower() for name in result.columns]
+    result = result.toDF(
+        *[
+            f"{name}_{index + 1}" if name.lower() in lowered[:index] else name
+            for index, name in enumerate(result.columns)
+        ]
+    )
+    nested = [field.name for field in result.schema if isinstance(field.dataType, _NESTED_TYPES)]
+    return result.withColumns({name: F.to_json(_identifier(name)) for name in nested})
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

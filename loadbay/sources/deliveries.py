@@ -92,9 +92,8 @@ def _join_parts(scan: DataFrame, work_folder: str) -> DataFrame:
         .withColumns({"rows_before": F.sum("rows").over(earlier), "cause": F.min("cause").over(file)}),
         f"{work_folder}/parts",
     )
-    part = F.concat_ws("/", "file_id", "part_no").alias("part")
-    offsets = parts.where(F.col("cause").isNull()).select(part, "rows_before").fillna(0)
-    intact = lookup(decoded.select("*", part), offsets, "part", "inner")
+    offsets = parts.where(F.col("cause").isNull()).select("file_id", "part_no", "rows_before")
+    intact = lookup(decoded, offsets.fillna(0), ["file_id", "part_no"], "inner")
     return union_by_name(
         [
             intact.withColumn("row_no", F.col("row_no") + F.col("rows_before")),

@@ -66,6 +66,7 @@ def _walk(folders: DataFrame) -> DataFrame:
         F.timestamp_micros("modified_micros").alias("uploaded_at"),
         "path",
         "size_bytes",
+        "modified_micros",
     )
 
 

@@ -2,8 +2,10 @@
 
 import csv
 import io
+import os
 import zipfile
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -77,6 +79,16 @@ def _links(links: Sequence[tuple[str, str, str]]) -> str:
     return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
 
+def put(folder: Path | str, name: str, content: bytes, uploaded_at: datetime | None = None) -> Path:
+    """Write a file below a folder, as if it had been uploaded at the given time."""
+    path = Path(folder) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    if uploaded_at:
+        os.utime(path, (uploaded_at.timestamp(), uploaded_at.timestamp()))
+    return path
+
+
 def files_below(folder: Path | str, pattern: str = "*") -> dict[str, bytes]:
     """The content of all matching files below a folder, by relative path."""
     folder = Path(str(folder).removeprefix("file:"))
