@@ -104,7 +104,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _query_list() -> str:
     return "\n".join(
-        f"  {name:32}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()
+        f"  {name:32}{inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
     )
 
 

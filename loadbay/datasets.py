@@ -67,7 +67,9 @@ class Dataset:
         """The types that rows have between reading and validation."""
         return StructType(
             [
-                StructField(field.name, StringType()) if field.name in self.converted_late else field
+                StructField(field.name, StringType())
+                if field.name in self.converted_late
+                else field
                 for field in self.schema
             ]
         )

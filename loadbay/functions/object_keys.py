@@ -43,7 +43,7 @@ def object_uri(bucket: Column, key: Column, store: str = DEFAULT_STORE) -> Colum
 
 
 def split_uri(uri: Column, store: str = DEFAULT_STORE) -> Column:
-    """The inverse of `object_uri`: a struct of `bucket` and `object_key`, null outside the store."""
+    """The inverse of `object_uri`: a struct of `bucket` and `object_key`, if within the store."""
     prefix = _prefix(store)
     parts = F.split(F.substr(uri, F.lit(len(prefix) + 1)), "/", 2)
     place = F.struct(F.get(parts, 0).alias("bucket"), F.get(parts, 1).alias("object_key"))

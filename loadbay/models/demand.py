@@ -13,7 +13,11 @@ WEEKLY_DECAY = 0.8
 
 
 def forecast_demand(
-    items: DataFrame, products: DataFrame, cutoff: date, history_weeks: int = 4, horizon_days: int = 7
+    items: DataFrame,
+    products: DataFrame,
+    cutoff: date,
+    history_weeks: int = 4,
+    horizon_days: int = 7,
 ) -> DataFrame:
     """The `forecast` items of each department and day from `cutoff` on, beside the `actual` ones.
 

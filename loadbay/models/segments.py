@@ -13,6 +13,7 @@ from loadbay.session import run_together
 
 RESTARTS = 4
 CELLS_PER_DEVIATION = 32
+_CONVERGENCE = {"tol": 0.01, "maxIter": 50}
 _AXES = {"frequency": "order_count", "value": "average_amount"}
 
 
@@ -34,7 +35,7 @@ def segment_customers(orders: DataFrame, segments: int = 4) -> DataFrame:
     points = _standardise(users)
     training = assembler.transform(_condense(points, at_least=25 * segments))
     learners = [
-        KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", tol=0.01, maxIter=50)
+        KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", **_CONVERGENCE)
         for seed in range(RESTARTS)
     ]
     models = run_together(orders.sparkSession, *[partial(each.fit, training) for each in learners])
@@ -61,5 +62,6 @@ def _condense(points: DataFrame, at_least: int) -> DataFrame:
     """
     users = F.count("*").alias("users")
     cell = [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in _AXES]
-    cells = cut_lineage(points.groupBy(*cell).agg(users, *[F.avg(axis).alias(axis) for axis in _AXES]))
+    means = [F.avg(axis).alias(axis) for axis in _AXES]
+    cells = cut_lineage(points.groupBy(*cell).agg(users, *means))
     return cells if cells.count() >= at_least else cut_lineage(points.groupBy(*_AXES).agg(users))

@@ -133,7 +133,9 @@ def _find_pairs(lines: DataFrame, min_baskets: int, block_size: int) -> tuple[Da
     return members, _pair_up(holdings, oversized, min_baskets, block_size)
 
 
-def _pair_up(holdings: DataFrame, oversized: DataFrame, min_baskets: int, block_size: int) -> _Pairs:
+def _pair_up(
+    holdings: DataFrame, oversized: DataFrame, min_baskets: int, block_size: int
+) -> _Pairs:
     most_deferred = oversized.limit(min_baskets).count()
     if not most_deferred:
         meetings = _within_blocks(_blocks(holdings, "basket"))

@@ -91,6 +91,34 @@ def change_feed(history: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def reversions(history: DataFrame, dataset: Dataset) -> DataFrame:
+    """Updates that bring back values which a key has had before, as a re-sent file does.
+
+    `undone_file_id` is the file that was overwritten, and `restored_file_id` the one that last
+    introduced the returning values.
+    """
+    values = F.struct(*dataset.value_columns)
+    before = F.col("previous").dropFields("file_id")
+    changes = cut_lineage(
+        successive_versions(history, dataset)
+        .where(~values.eqNullSafe(before))
+        .select(
+            dataset.key,
+            "file_id",
+            F.col("previous.file_id").alias("undone_file_id"),
+            "version_no",
+            values.alias("values"),
+        )
+    )
+    returns = scan_in_order(
+        changes,
+        [dataset.key, "values"],
+        ["version_no"],
+        previous={"restored_file_id": F.col("file_id")},
+    )
+    return returns.dropna(subset="restored_file_id").drop("version_no", "values")
+
+
 def validity_intervals(history: DataFrame, dataset: Dataset) -> DataFrame:
     """A slowly changing dimension: each key's values from `valid_from` up to `valid_to`."""
     key, values = dataset.key, F.struct(*dataset.value_columns)

@@ -102,7 +102,7 @@ class Loader:
         self._batches.mark(batch_id, _RECORDED)
 
     def merge_recorded(self) -> None:
-        """Upsert all batches that have been recorded but not merged, whichever run they are from."""
+        """Upsert all batches that any run has recorded, but none has merged."""
         with table_lock(self.spark, self.dataset, self.processed):
             waiting = sorted(set(self.recorded_batches()) - set(self._batches.batch_ids(_MERGED)))
             if not waiting:

@@ -29,7 +29,9 @@ def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by their number of lines."""
-    return sales.basket_sizes(current(spark, data_dir, ORDERS), current(spark, data_dir, ORDER_ITEMS))
+    return sales.basket_sizes(
+        current(spark, data_dir, ORDERS), current(spark, data_dir, ORDER_ITEMS)
+    )
 
 
 def department_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,11 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stale_overwrites(delivered(spark, data_dir, ORDERS))
 
 
+def undone_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that a later file undid by bringing an order's old values back."""
+    return history.reversions(delivered(spark, data_dir, ORDERS), ORDERS)
+
+
 def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's orders took to arrive."""
     return freshness.arrival_lag(delivered(spark, data_dir, ORDERS))

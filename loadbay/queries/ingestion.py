@@ -21,7 +21,7 @@ from loadbay.queries.workspace import landed
 from loadbay.scratch import materialize
 from loadbay.session import run_together
 from loadbay.sources import catalog, extracts
-from loadbay.sources.logs import new_batch_id, reject_log
+from loadbay.sources.logs import reject_log
 from loadbay.sources.tables import read_table
 
 CONCURRENT_RUNS = 4
@@ -145,7 +145,8 @@ def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, uploads = landed(_raw_uploads(spark, data_dir, ORDERS))
     arrivals = admission.parse_arrivals(extracts.events(spark, data_dir)).drop("payload")
-    files = materialize(admission.named_uploads(admission.match_uploads(arrivals, uploads), uploads))
+    matched = admission.match_uploads(arrivals, uploads)
+    files = materialize(admission.named_uploads(matched, uploads))
     runs = [
         partial(loads.load_orders, spark, share, lake.processed, lake.rejected)
         for share in files.randomSplit([1.0] * CONCURRENT_RUNS, seed=0)

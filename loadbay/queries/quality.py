@@ -57,6 +57,11 @@ def conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_dataset(spark, data_dir, quality.conversion_losses, [ORDERS, ORDER_ITEMS])
 
 
+def lookalike_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that a merge keeps apart although they are probably one key, spelled differently."""
+    return _per_dataset(spark, data_dir, quality.lookalike_keys, DATASETS)
+
+
 def _per_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -89,6 +94,16 @@ def reconcile_orders_and_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misdated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue stored under another date than the day they were placed."""
+    return quality.misdated_orders(current(spark, data_dir, ORDERS))
+
+
+def mislabelled_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose department name disagrees with their department id."""
+    return quality.mislabelled_products(current(spark, data_dir, PRODUCTS))
+
+
 def profile_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and skew in each column of the curated items."""
     return quality.profile_columns(current(spark, data_dir, ORDER_ITEMS), ORDER_ITEMS.columns)

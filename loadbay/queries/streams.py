@@ -21,10 +21,10 @@ def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest uploads as their events stream in, and return where each stored row came from."""
     lake, uploads = landed(extracts.uploads(spark, data_dir))
     progress = new_folder(spark, "progress")
-    replay(
-        lambda events: arrivals.stream_ingest(route_arrivals(events), lake, progress, lambda: uploads),
-        extracts.events(spark, data_dir),
+    start = partial(
+        arrivals.stream_ingest, lake=lake, checkpoint=progress, inventory=lambda: uploads
     )
+    replay(lambda events: start(route_arrivals(events)), extracts.events(spark, data_dir))
     tables = [
         read_table(spark, dataset, lake.processed, lineage=True).withColumns(
             {"dataset": F.lit(dataset.name), "record_key": F.col(dataset.key)}

@@ -107,7 +107,10 @@ def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_orders_by_date(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 3, 24), last: date = date(2025, 3, 30)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2025, 3, 24),
+    last: date = date(2025, 3, 30),
 ) -> DataFrame:
     """Store the orders by date, then read a range of days from their partitions alone."""
     lake = _lake_with_stored(spark, data_dir, ORDERS)

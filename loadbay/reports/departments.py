@@ -18,6 +18,9 @@ from loadbay.scratch import cut_lineage
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
 
+# The levels of the sales rollup, each with the columns that it is grouped by.
+_LEVELS = {"day": ("department", "date"), "department": ("department",), "total": ()}
+
 
 def with_department(items: DataFrame, products: DataFrame) -> DataFrame:
     """Add each item's `department`, which is null for an unknown product."""
@@ -52,15 +55,14 @@ def sales_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     def on_level(level: str, *keys: str) -> Column:
-        place = [F.when(F.lit(key in keys), F.col(key)).alias(key) for key in ("department", "date")]
-        return F.struct(F.lit(level).alias("level"), *place, F.col(f"per_{level}").alias("visitors"))
+        place = [F.when(F.lit(key in keys), F.col(key)).alias(key) for key in _LEVELS["day"]]
+        counted = F.col(f"per_{level}").alias("visitors")
+        return F.struct(F.lit(level).alias("level"), *place, counted)
 
     def total(kind: str, measure: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col(measure)).otherwise(0))
 
-    levels = F.array(
-        on_level("day", "department", "date"), on_level("department", "department"), on_level("total")
-    )
+    levels = F.array(*[on_level(level, *keys) for level, keys in _LEVELS.items()])
     # An empty row keeps the grand total in the rollup of no items.
     nothing = items.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     return (

@@ -59,7 +59,9 @@ def bundles(items: DataFrame, min_baskets: int = 10) -> DataFrame:
     return sets.select("products", F.size("products").alias("set_size"), "basket_count")
 
 
-def copurchase_groups(items: DataFrame, min_baskets: int = 5, min_overlap: float = 0.1) -> DataFrame:
+def copurchase_groups(
+    items: DataFrame, min_baskets: int = 5, min_overlap: float = 0.1
+) -> DataFrame:
     """Families of products connected by strong links, each named after its least product.
 
     Two products are linked if at least `min_baskets` orders hold both, and these are at least

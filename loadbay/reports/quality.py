@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.datasets import ORDERS, Dataset
+from loadbay.functions.money import revenue
 from loadbay.functions.parsing import parse_as
+from loadbay.functions.times import utc_day
 from loadbay.operators.cleaning import keyed_rows, union_by_name
 from loadbay.operators.history import successive_versions
 from loadbay.operators.joins import lookup
@@ -34,8 +36,9 @@ def conversion_losses(history: DataFrame, dataset: Dataset) -> DataFrame:
     """The delivered texts that conversion turns into null, with how often and since when."""
 
     def loss(name: str) -> Column:
-        lost = F.col(name).isNotNull() & parse_as(F.col(name), dataset.schema[name].dataType).isNull()
-        return F.when(lost, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")))
+        text = F.col(name)
+        lost = text.isNotNull() & parse_as(text, dataset.schema[name].dataType).isNull()
+        return F.when(lost, F.struct(F.lit(name).alias("column_name"), text.alias("raw_value")))
 
     losses = F.inline(F.array(*[loss(name) for name in dataset.converted_late]))
     return (
@@ -72,12 +75,13 @@ def reconcile_orders_and_items(orders: DataFrame, items: DataFrame) -> DataFrame
     # Cart positions become bits of 64-bit words, so an ordinary order's lines collapse into one
     # row before the join, and a huge order's words still spread over many tasks.
     position = F.when(F.col("add_to_cart_order") >= 1, F.col("add_to_cart_order"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
     words = (
         items.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "user_id", "date", F.shiftright(position, 6).alias("word_no"))
         .agg(
             F.count("*").alias("items"),
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)).alias("bits"),
+            F.bit_or(bit).alias("bits"),
             F.max(position).alias("last_position"),
         )
     )
@@ -111,6 +115,48 @@ def reconcile_orders_and_items(orders: DataFrame, items: DataFrame) -> DataFrame
     )
 
 
+def lookalike_keys(history: DataFrame, dataset: Dataset) -> DataFrame:
+    """Keys that differ only in outer spaces, case, leading zeros or a trailing `.0`.
+
+    Spreadsheets make such changes unasked. A merge compares keys exactly, so a correction that
+    is spelled differently adds a second row instead of replacing the first.
+    """
+    bare = F.regexp_replace(F.lower(F.trim("record_key")), r"\A0*(\d+?)(?:\.0+)?\z", "$1")
+    keys = keyed_rows(history, dataset).select(F.col(dataset.key).alias("record_key")).distinct()
+    keys = keys.withColumn("plain_key", bare)
+    shared = keys.groupBy("plain_key").agg(F.count("*").alias("spellings"))
+    return lookup(keys, shared.where(F.col("spellings") > 1), "plain_key", "inner")
+
+
+def misdated_orders(orders: DataFrame) -> DataFrame:
+    """Orders stored under another `date` than the UTC `order_day` on which they were placed.
+
+    The table is partitioned by the delivered date, so a reader of that day does not find them.
+    """
+    return (
+        orders.groupBy("date", utc_day(F.col("order_timestamp")).alias("order_day"))
+        .agg(F.count("*").alias("order_count"), revenue(F.col("total_amount")).alias("revenue"))
+        .where(F.col("order_day").isNotNull() & ~F.col("date").eqNullSafe(F.col("order_day")))
+    )
+
+
+def mislabelled_products(products: DataFrame) -> DataFrame:
+    """Products whose department name is not the `usual_department` of their department id.
+
+    Reports group by the name, so each of these is counted under a department of its own.
+    """
+    usual = (
+        products.dropna(subset="department")
+        .groupBy("department_id", "department")
+        .count()
+        .groupBy("department_id")
+        .agg(F.min(F.struct(-F.col("count"), "department"))["department"].alias("usual_department"))
+    )
+    labels = products.select("product_id", "department_id", "department")
+    differs = ~F.col("department").eqNullSafe(F.col("usual_department"))
+    return lookup(labels, usual, "department_id", "inner").where(differs)
+
+
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its rows, nulls, distinct values and the rows of its most frequent value.
 

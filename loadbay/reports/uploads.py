@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.headers import normalize_headers, required_columns
+from loadbay.functions.times import seconds_between, utc_day
 from loadbay.operators.admission import detect_format, match_uploads, parse_arrivals, route_files
 from loadbay.operators.cleaning import union_by_name
 from loadbay.operators.joins import lookup
@@ -53,6 +54,27 @@ def reconcile_uploads_and_events(uploads: DataFrame, events: DataFrame) -> DataF
     )
 
 
+def notice_delays(uploads: DataFrame, events: DataFrame) -> DataFrame:
+    """Per UTC day and dataset, how long uploads waited for the first event that named them.
+
+    Nothing is loaded before that event, so this is the floor under the tables' freshness.
+    """
+    arrivals = parse_arrivals(events).select("event_time", "bucket", "object_key")
+    notices = match_uploads(arrivals, uploads).groupBy("file_id")
+    delay = seconds_between(F.col("uploaded_at"), F.col("noticed_at"))
+    return (
+        route_files(uploads)
+        .join(notices.agg(F.min("event_time").alias("noticed_at")), "file_id", "left")
+        .groupBy(utc_day(F.col("uploaded_at")).alias("upload_day"), "dataset")
+        .agg(
+            F.count("*").alias("upload_count"),
+            F.count_if(delay.isNull()).alias("unannounced_uploads"),
+            F.avg(delay).alias("mean_seconds"),
+            F.max(delay).alias("max_seconds"),
+        )
+    )
+
+
 def sheet_layouts(uploads: DataFrame) -> DataFrame:
     """How every sheet of the loadable workbooks departs from its dataset's declared columns.
 

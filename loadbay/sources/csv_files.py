@@ -20,7 +20,7 @@ def field_positions(columns: Sequence[str], by_name: bool) -> Column:
     if not by_name:
         return F.sequence(F.lit(1), F.lit(len(columns)))
     header = normalize_headers(F.col("header"))
-    return F.transform(F.lit(list(columns)), lambda name: F.array_position(header, name).cast("int"))
+    return F.array(*[F.array_position(header, name) for name in columns]).cast("array<int>")
 
 
 def scan_csv(parts: DataFrame, columns: Sequence[str], width: int) -> DataFrame:

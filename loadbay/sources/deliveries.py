@@ -51,7 +51,8 @@ def read_files(
     for file_format, is_cut, total_bytes, width in kinds.collect():
         members = files.where((F.col("format") == file_format) & (F.col("is_cut") == is_cut))
         parts = split_into_parts(members, total_bytes)
-        scan = scan_csv(parts, columns, width) if file_format == "csv" else scan_xlsx(parts, columns)
+        is_csv = file_format == "csv"
+        scan = scan_csv(parts, columns, width) if is_csv else scan_xlsx(parts, columns)
         if is_cut:
             work_folder = work_folder or new_folder(files.sparkSession, "parts")
             scan = _join_parts(scan, f"{work_folder}/{file_format}")
@@ -89,7 +90,8 @@ def _join_parts(scan: DataFrame, work_folder: str) -> DataFrame:
     parts = materialize(
         decoded.groupBy(*origin, "part_no")
         .agg(F.count("row_no").alias("rows"), F.min("cause").alias("cause"))
-        .withColumns({"rows_before": F.sum("rows").over(earlier), "cause": F.min("cause").over(file)}),
+        .withColumn("rows_before", F.sum("rows").over(earlier))
+        .withColumn("cause", F.min("cause").over(file)),
         f"{work_folder}/parts",
     )
     offsets = parts.where(F.col("cause").isNull()).select("file_id", "part_no", "rows_before")

@@ -4,21 +4,22 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
+from loadbay import folders
 from loadbay.datasets import schema_of
-from loadbay.folders import qualify
 from loadbay.functions.object_keys import object_uri, split_uri
 from loadbay.lake import RAW_ZONE, Lake
-from loadbay.operators.cleaning import union_by_name
 from loadbay.scratch import materialize
-from loadbay.session import parallelism
 from loadbay.sources.objects import locate, map_files, object_path, versioned_key
 from loadbay.sources.parts import spread
 
+# A raw zone has a folder per dataset, and often one per day within that.
+FAN_OUT_LEVELS = 2
+
 _ENTRY = schema_of(
     path=StringType(), is_folder=BooleanType(), size_bytes=LongType(), modified_micros=LongType()
 )
@@ -26,7 +27,7 @@ _ENTRY = schema_of(
 
 def qualify_store(spark: SparkSession, store: str) -> str:
     """A store prefix that means the same to tasks as it does to Spark."""
-    return store if "://" in store else qualify(spark, store)
+    return store if "://" in store else folders.qualify(spark, store)
 
 
 def list_landing(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -36,52 +37,60 @@ def list_landing(spark: SparkSession, lake: Lake) -> DataFrame:
     has lasting upload ids.
     """
     store = qualify_store(spark, lake.store)
-    if lake.buckets:
-        names = _paths(spark, list(lake.buckets))
-    else:
-        names = _entries(_paths(spark, [store])).where("is_folder")
-        names = names.select(F.substring_index("path", "/", -1).alias("path"))
-    files = _walk(names.select(object_uri(F.col("path"), F.lit(RAW_ZONE), store).alias("path")))
-    return files.select("*", F.inline(F.array(split_uri(F.col("path"), store))))
+    buckets = list(lake.buckets) or folders.children(spark, store)
+    zone = object_uri(F.col("path"), F.lit(RAW_ZONE), store)
+    zones = _paths(spark, buckets).withColumn("path", zone)
+    return _walk(zones).select("*", F.inline(F.array(split_uri(F.col("path"), store))))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The manifest of one file, or of all files below a folder. Their paths serve as keys."""
-    return _walk(_paths(spark, [qualify(spark, path)])).withColumn("object_key", F.col("path"))
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(path)
+    files = _walk(_paths(spark, [folders.qualify(spark, path)]))
+    return files.withColumn("object_key", F.col("path"))
 
 
 def _paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(paths)).alias("path"))
-
-
-def _walk(folders: DataFrame) -> DataFrame:
-    """List a tree on executors, one level of folders per Spark job."""
-    levels = []
-    while not levels or not folders.isEmpty():
-        entries = materialize(_entries(folders.repartition(parallelism(folders.sparkSession))))
-        levels.append(entries.where(~F.col("is_folder")))
-        folders = entries.where("is_folder")
-    return union_by_name(levels).select(
-        F.xxhash64("path", "modified_micros", "size_bytes").alias("file_id"),
-        F.timestamp_micros("modified_micros").alias("uploaded_at"),
-        "path",
-        "size_bytes",
-        "modified_micros",
+    listed = F.lit(paths).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("path"))
+
+
+def _walk(roots: DataFrame) -> DataFrame:
+    """List trees on executors, now. The top levels fan out, and each subtree goes to one task."""
+    entries = roots.withColumn("is_folder", F.lit(True)).to(_ENTRY)
+    for _ in range(FAN_OUT_LEVELS):
+        entries = spread(_open_folders(entries, recursive=False))
+    files = _open_folders(entries, recursive=True).where(~F.col("is_folder"))
+    return materialize(
+        files.select(
+            F.xxhash64("path", "modified_micros", "size_bytes").alias("file_id"),
+            F.timestamp_micros("modified_micros").alias("uploaded_at"),
+            "path",
+            "size_bytes",
+            "modified_micros",
+        )
     )
 
 
-def _entries(folders: DataFrame) -> DataFrame:
-    def list_one(path: str) -> Iterator[tuple]:
-        filesystem, inner = locate(path)
-        entry = filesystem.get_file_info(inner)
-        if entry.is_file:
-            yield path, False, entry.size, entry.mtime_ns // 1000
-            return
-        for entry in filesystem.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True)):
-            child = posixpath.join(path, entry.base_name)
-            yield child, not entry.is_file, entry.size, (entry.mtime_ns or 0) // 1000
+def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+    """Replace each folder by its contents. Files are passed on."""
 
-    return map_files(folders, list_one, _ENTRY, keep=[])
+    def open_one(
+        path: str, is_folder: bool, size_bytes: int | None, modified_micros: int | None
+    ) -> Iterator[tuple]:
+        if not is_folder:
+            yield path, False, size_bytes, modified_micros
+            return
+        uri = path.rstrip("/")
+        filesystem, inner = locate(uri)
+        itself = filesystem.get_file_info(inner)
+        contents = FileSelector(inner, allow_not_found=True, recursive=recursive)
+        for found in [itself] if itself.is_file else filesystem.get_file_info(contents):
+            place = uri + found.path.removeprefix(inner)
+            yield place, not found.is_file, found.size, (found.mtime_ns or 0) // 1000
+
+    return map_files(entries, open_one, _ENTRY, keep=[])
 
 
 def restore_uploads(uploads: DataFrame, store: str) -> DataFrame:

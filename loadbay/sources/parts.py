@@ -29,7 +29,7 @@ def count_parts(files: DataFrame, part_bytes: Mapping[str, int] = PART_BYTES) ->
     """Add each file's `part_count`, by its `format`. Files given by `content` stay in one part."""
     if "content" in files.columns:
         return files.withColumn("part_count", F.lit(1).cast("long"))
-    limit = F.coalesce(*[F.when(F.col("format") == name, size) for name, size in part_bytes.items()])
+    limit = F.when(F.col("format") == "csv", part_bytes["csv"]).otherwise(part_bytes["xlsx"])
     return files.withColumn("part_count", F.greatest(F.ceil(F.col("size_bytes") / limit), F.lit(1)))
 
 

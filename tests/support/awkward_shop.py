@@ -1,4 +1,4 @@
-"""A small data folder in which nearly every value is awkward. All of it is made up for the tests."""
+"""A small data folder in which nearly every value is awkward. It is made up for the tests."""
 
 import json
 import random
@@ -99,7 +99,8 @@ def _uploads(rng: random.Random) -> list[tuple]:
         names, folder = dataset.columns, f"raw/{dataset.name}"
         jumbled = ["Till", *[name.upper() for name in reversed(names)], dataset.key]
         good = csv_file(*table(names))
-        later_sheets = [sheet(*table(jumbled)), "", sheet(*table(names[1:])), sheet(["Notes"], ["x"])]
+        notes = sheet(["Notes"], ["x"])
+        later_sheets = [sheet(*table(jumbled)), "", sheet(*table(names[1:])), notes]
         files += [
             (f"{folder}/same.csv", good),
             (f"{folder}/same.csv", good),

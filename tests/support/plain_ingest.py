@@ -191,7 +191,7 @@ class Upload:
                 places.setdefault(name.lower(), place)
             for number in sorted(rows.keys() - {1}):
                 cells = rows[number]
-                records.append({name: cells.get(places.get(name)) for name in COLUMNS[self.dataset]})
+                records.append({it: cells.get(places.get(it)) for it in COLUMNS[self.dataset]})
         return records
 
     @property

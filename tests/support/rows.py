@@ -32,10 +32,13 @@ def frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | st
 
 def orders(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Curated orders, each given as its id, its amount and its day in April."""
-    return frame(spark, [(1, key, "u", None, sum_, april(day)) for key, sum_, day in rows], ORDERS.schema)
+    records = [(1, key, "u", None, amount, april(day)) for key, amount, day in rows]
+    return frame(spark, records, ORDERS.schema)
 
 
-def delivered_orders(spark: SparkSession, file_id: int, *rows: tuple, first_row: int = 1) -> DataFrame:
+def delivered_orders(
+    spark: SparkSession, file_id: int, *rows: tuple, first_row: int = 1
+) -> DataFrame:
     """Orders given as for `orders`, as rows of a file that arrived `file_id` hours into April."""
     records = [
         (hour(file_id), None, file_id, row_no, 1, key, "u", None, amount, day and str(april(day)))
@@ -46,7 +49,8 @@ def delivered_orders(spark: SparkSession, file_id: int, *rows: tuple, first_row:
 
 def orders_csv(*rows: tuple) -> bytes:
     """Orders given as for `orders`, as a delivered file."""
-    return csv_file(ORDERS.columns, *[(1, key, "u", "", sum_, april(day)) for key, sum_, day in rows])
+    records = [(1, key, "u", "", amount, april(day)) for key, amount, day in rows]
+    return csv_file(ORDERS.columns, *records)
 
 
 def summary(table: DataFrame) -> list[tuple]:
@@ -57,4 +61,5 @@ def summary(table: DataFrame) -> list[tuple]:
 
 def events(spark: SparkSession, keys: dict[int, str], bucket: str = "drop") -> DataFrame:
     """Arrival events by id, each raised as many hours into April as its id says."""
-    return frame(spark, [(n, hour(n), payload(bucket, key)) for n, key in keys.items()], EVENT_SCHEMA)
+    records = [(number, hour(number), payload(bucket, key)) for number, key in keys.items()]
+    return frame(spark, records, EVENT_SCHEMA)

@@ -67,6 +67,7 @@ def test_a_basket_of_the_whole_range_counts_without_being_expanded(spark):
 def test_components_follow_paths_of_any_length(spark):
     nodes = random.Random(4).sample(range(400), 400)
     chain, star, ring = nodes[:200], nodes[200:390], nodes[390:]
-    links = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(ring, ring[1:] + ring)]
+    links = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring)]
+    links += [(star[0], leaf) for leaf in star]
     expected = [(node, min(it)) for it in (chain, star, ring) for node in it if node != min(it)]
     assert_same_rows(connected_components(frame(spark, links, "a int, b int"), "a", "b"), expected)

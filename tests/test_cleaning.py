@@ -63,18 +63,21 @@ def test_products_report_every_keyless_row_and_orders_one_per_file(spark):
         cleaning.rejected_rows(products, PRODUCTS).select("row_no", "rejection_reason"),
         [(row_no, "product_id is null") for row_no in (2, 3, 4)],
     )
-    keyless = cleaning.rejected_rows(delivered_orders(spark, 1, *[(k, 1.0, 1) for k in keys]), ORDERS)
+    delivered = delivered_orders(spark, 1, *[(key, 1.0, 1) for key in keys])
+    keyless = cleaning.rejected_rows(delivered, ORDERS)
     assert_same_rows(keyless.select("row_no", "rejection_reason"), [(2, "order_id is null")])
 
 
 def test_a_split_loses_no_row_whose_validity_is_unknown(spark):
-    valid, rest = cleaning.split_rejects(frame(spark, [(1,), (0,), (None,)], "n int"), F.col("n") > 0)
+    rows = frame(spark, [(1,), (0,), (None,)], "n int")
+    valid, rest = cleaning.split_rejects(rows, F.col("n") > 0)
     assert_same_rows(valid, [(1,)])
     assert_same_rows(rest, [(0,), (None,)])
 
 
 def test_a_schema_is_applied_by_name(spark):
-    rows = frame(spark, [("x", "a", "2.5", "7.0")], "till string, order_id string, total_amount string, order_num string")
+    columns = "till string, order_id string, total_amount string, order_num string"
+    rows = frame(spark, [("x", "a", "2.5", "7.0")], columns)
     typed = cleaning.apply_schema(rows, ORDERS.schema)
     assert typed.schema == ORDERS.schema
     assert_same_rows(typed, [(None, "a", None, None, 2.5, None)])

@@ -30,7 +30,8 @@ def run(spark, lake, monkeypatch, capsys):
 def delivery(lake, tmp_path):
     """One waiting file, and the folder of the event that announces it."""
     put(lake.store, "drop/raw/orders/a.csv", orders_csv(("a", 2.5, 1)), hour(0))
-    event = {"event_id": 1, "event_time": hour(1).isoformat(), "payload": payload("drop", "raw/orders/a.csv")}
+    notice = payload("drop", "raw/orders/a.csv")
+    event = {"event_id": 1, "event_time": hour(1).isoformat(), "payload": notice}
     return put(tmp_path, "events/1.json", json.dumps(event).encode()).parent
 
 

@@ -30,15 +30,19 @@ def ask(duck):
 @pytest.fixture
 def purchases(ask) -> tuple[set, set]:
     """The pairs of user and product before the cutoff, and those of the week after it."""
-    rows = [row for row in ask("SELECT user_id, product_id, date FROM current_items") if None not in row]
-    return {row[:2] for row in rows if row[2] < CUTOFF}, {row[:2] for row in rows if row[2] in TEST_WEEK}
+    rows = complete(ask("SELECT user_id, product_id, date FROM current_items"))
+    history = {row[:2] for row in rows if row[2] < CUTOFF}
+    return history, {row[:2] for row in rows if row[2] in TEST_WEEK}
+
+
+def complete(rows: list[tuple]) -> list[tuple]:
+    return [row for row in rows if None not in row]
 
 
 def test_active_buyers(spark, data_dir, ask):
     buyers = defaultdict(list)
-    for row in ask("SELECT department, date, user_id FROM department_items"):
-        if None not in row:
-            buyers[row[:2]].append(row[2])
+    for row in complete(ask("SELECT department, date, user_id FROM department_items")):
+        buyers[row[:2]].append(row[2])
 
     result = analytics.approx_active_buyers(spark, data_dir).collect()
 
@@ -51,26 +55,27 @@ def test_active_buyers(spark, data_dir, ask):
 
 
 def test_order_value_percentiles(spark, data_dir, ask):
-    amounts = dict(
-        ask("SELECT date, list(amount ORDER BY amount) FROM order_amounts WHERE amount NOTNULL GROUP BY date")
-    )
+    finite = "FROM order_amounts WHERE amount NOTNULL GROUP BY date"
+    amounts = dict(ask(f"SELECT date, list(amount ORDER BY amount) {finite}"))
     result = analytics.approx_order_value_percentiles(spark, data_dir).collect()
 
     assert_same_rows([row[:2] for row in result], [(day, len(it)) for day, it in amounts.items()])
     for day, count, *estimates in result:
         assert estimates == sorted(estimates)
         for estimate, quantile in zip(estimates, (0.5, 0.9, 0.99)):
-            first, last = bisect_left(amounts[day], estimate) + 1, bisect_right(amounts[day], estimate)
+            first = bisect_left(amounts[day], estimate) + 1
+            last = bisect_right(amounts[day], estimate)
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
 def test_best_sellers(spark, data_dir, ask):
-    counts = dict(ask("SELECT product_id, count(*) FROM current_items WHERE product_id NOTNULL GROUP BY 1"))
+    counts = Counter(key for (key,) in complete(ask("SELECT product_id FROM current_items")))
     total = sum(counts.values())
     result = analytics.approx_best_sellers(spark, data_dir).collect()
 
-    assert {row.product_id for row in result} >= {key for key, n in counts.items() if n >= 0.002 * total}
+    certain = {key for key, count in counts.items() if count >= 0.002 * total}
+    assert {row.product_id for row in result} >= certain
     for product, estimate, total_items in result:
         assert total_items == total and counts[product] >= 0.001 * total
         assert abs(estimate - counts[product]) <= 0.0005 * total
@@ -101,7 +106,8 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, purchases):
     assert set(suggested) <= users
     for user in users:
         eligible = [product for product in popular if (user, product) not in history]
-        products, scores = {row.product_id for row in suggested[user]}, [row.score for row in suggested[user]]
+        products = {row.product_id for row in suggested[user]}
+        scores = [row.score for row in suggested[user]]
         assert [row.rank for row in suggested[user]] == list(range(1, len(eligible[:10]) + 1))
         assert len(products) == len(scores) and products <= set(eligible)
         assert all(map(math.isfinite, scores)) and scores == sorted(scores, reverse=True)
@@ -115,10 +121,12 @@ def test_segments_are_compact(spark, data_dir, ask):
     result = learning.segment_customers(spark, data_dir).collect()
 
     paid = "FROM order_amounts WHERE user_id NOTNULL AND amount > 0 GROUP BY user_id"
-    assert_same_rows([row[:3] for row in result], ask(f"SELECT user_id, count(*), avg(amount) {paid}"))
+    users = ask(f"SELECT user_id, count(*), avg(amount) {paid}")
+    assert_same_rows([row[:3] for row in result], users)
     assert {row.segment for row in result} <= {0, 1, 2, 3}
     if len({row[1:3] for row in result}) >= 50:
-        points, segments = np.log([row[1:3] for row in result]), np.array([row.segment for row in result])
+        points = np.log([row[1:3] for row in result])
+        segments = np.array([row.segment for row in result])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
         distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -127,7 +135,7 @@ def test_segments_are_compact(spark, data_dir, ask):
 
 
 def test_the_forecast_is_close(spark, data_dir, ask):
-    sales = Counter(row for row in ask("SELECT department, date FROM department_items") if None not in row)
+    sales = Counter(complete(ask("SELECT department, date FROM department_items")))
     history = {key: count for key, count in sales.items() if date(2025, 3, 31) <= key[1] < CUTOFF}
     result = learning.forecast_department_demand(spark, data_dir).collect()
 
@@ -142,7 +150,8 @@ def test_the_forecast_is_close(spark, data_dir, ask):
 
 
 def test_no_model_peeks_past_its_cutoff(spark, awkward_dir):
-    items, products = current(spark, awkward_dir, ORDER_ITEMS), current(spark, awkward_dir, PRODUCTS)
+    items = current(spark, awkward_dir, ORDER_ITEMS)
+    products = current(spark, awkward_dir, PRODUCTS)
     for model in (
         lambda rows: predict_reorders(rows, CUTOFF).drop("bought_again"),
         lambda rows: recommend_products(rows, CUTOFF),

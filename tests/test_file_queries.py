@@ -83,7 +83,8 @@ def test_union_order_sheets(spark, data_dir):
     expected = []
     for upload in admitted(data_dir, "orders"):
         for number, row in enumerate(upload.rows, 1):
-            numbers = {name: plain.convert(name, row[name]) for name in ("order_num", "total_amount")}
+            numeric = ("order_num", "total_amount")
+            numbers = {name: plain.convert(name, row[name]) for name in numeric}
             expected.append((upload.file_id, number, *(row | numbers).values()))
     assert_same_rows(landing.union_order_sheets(spark, data_dir), expected)
 
@@ -95,7 +96,7 @@ def test_sheet_layout_drift(spark, data_dir):
         for sheet_no, (_, rows) in enumerate(upload.sheets, 1):
             header = [name.lower() for name in rows.get(1, {}).values()]
             missing = sum(name not in header for name in required)
-            extra = sum(name not in required or name in header[:at] for at, name in enumerate(header))
+            extra = sum(it not in required or it in header[:at] for at, it in enumerate(header))
             counts = (len(rows.keys() - {1}), missing, extra)
             expected.append((upload.file_id, sheet_no, upload.dataset, *counts, header == required))
     assert_same_rows(landing.sheet_layout_drift(spark, data_dir), expected)
@@ -172,7 +173,8 @@ def test_dispatch_arrivals(spark, data_dir):
         if upload.intact:
             keys[upload.dataset] |= set(upload.keys) - {None}
             sizes = (len(keys["products"]), len(keys[upload.dataset]))
-            report = ("succeeded", upload.destination, *sizes, f"Successfully processed file: {uri}")
+            message = f"Successfully processed file: {uri}"
+            report = ("succeeded", upload.destination, *sizes, message)
         expected[upload] = (upload.file_id, event.event_id, upload.dataset, uri, *report)
 
     notices = ingestion.dispatch_arrivals(spark, data_dir)

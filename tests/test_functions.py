@@ -54,7 +54,8 @@ def test_the_first_known_folder_between_slashes_routes_a_key(spark):
 
 
 def test_the_suffix_gives_the_format(spark):
-    expected = {"a.csv": "csv", "a.csv.xlsx": "xlsx", "a.XLSX": None, "a.csv.bak": None, "csv": None}
+    expected = {"a.csv": "csv", "a.csv.xlsx": "xlsx"}
+    expected |= dict.fromkeys(["a.XLSX", "a.csv.bak", "csv"])
     assert_maps(spark, object_keys.format_of, expected)
 
 

@@ -62,7 +62,9 @@ def test_as_of_join(spark, limits):
     rng = random.Random(2)
     instants = [None, *range(20)]
     probes = [(n, rng.choice([*KEYS, "unknown"]), rng.choice(instants)) for n in range(800)]
-    versions = [(n, rng.choice(KEYS), rng.choice(instants), rng.choice([None, n])) for n in range(60)]
+    versions = [
+        (n, rng.choice(KEYS), rng.choice(instants), rng.choice([None, n])) for n in range(60)
+    ]
 
     def match(key, at):
         known = [

@@ -61,9 +61,11 @@ def test_a_mixed_folder_ends_up_the_same_wherever_the_run_stopped(spark, lake, b
         "rejected/invalid_schema/short.csv",
         "rejected/processing_error/empty.csv",
     ]
-    refusals = ["failed", "invalid_schema", "processing_error", "unsupported_format", "unknown_folder"]
+    refusals = ["failed", "invalid_schema", "processing_error"]
+    refusals += ["unsupported_format", "unknown_folder"]
+    outcomes = outcome_log(spark, lake).read()
     assert_same_rows(
-        outcome_log(spark, lake).read().select("outcome", "rows_read", "record_count", "move_error"),
+        outcomes.select("outcome", "rows_read", "record_count", "move_error"),
         [("loaded", 3, 1, None), *[(outcome, None, None, None) for outcome in refusals]],
     )
     assert summary(spark.table(catalog.table_name(lake, ORDERS))) == [("a", 1.0, 1)]
@@ -119,8 +121,9 @@ def test_one_run_per_file_can_load_at_once_while_a_reader_looks_on(spark, lake,
         put(tmp_path, f"{n}.csv", orders_csv((f"own {n}", 1.0, n), ("shared", 1.0, n)), hour(n))
         for n in days
     ]
-    runs = [partial(loads.load_orders, spark, str(it), lake.processed, lake.rejected) for it in files]
-    reader, done, seen = loads.Loader(spark, ORDERS, lake.processed, lake.rejected), threading.Event(), []
+    zones = (lake.processed, lake.rejected)
+    runs = [partial(loads.load_orders, spark, str(file), *zones) for file in files]
+    reader, done, seen = loads.Loader(spark, ORDERS, *zones), threading.Event(), []
 
     def load():
         try:

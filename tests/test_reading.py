@@ -73,6 +73,7 @@ def test_files_give_all_their_rows_in_order_or_none(spark, tmp_path, part_bytes)
 
 def test_a_listing_misses_no_file_in_the_raw_zones(spark, tmp_path):
     keys = ["raw/orders/_first.csv", "raw/orders/day/[1] 100%+é*.csv", "raw/.empty"]
+    keys += [f"raw/{'deeper/' * depth}{n}.csv" for depth in range(5) for n in range(20)]
     for key in [*keys, "archived/raw/orders/old.csv"]:
         put(tmp_path / "drop", key, b"")
     put(tmp_path / "other", "raw/a.csv", b"abc")

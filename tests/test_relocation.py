@@ -27,7 +27,7 @@ def test_equal_names_never_overwrite_each_other(spark, lake):
     stored = files_below(bucket)
     assert sorted(stored.values()) == [b"first", b"later", b"other"]
     assert stored["rejected/invalid_schema/a.csv"] == b"first"
-    assert all(key.startswith("rejected/invalid_schema/a") and key.endswith(".csv") for key in stored)
+    assert all(Path(key).match("rejected/invalid_schema/a*.csv") for key in stored)
 
 
 def test_a_repeated_move_finds_its_files_where_it_put_them(spark, lake):

@@ -48,7 +48,8 @@ def test_cell_text(cell, text):
 
 
 def test_dates_may_count_from_1904():
-    assert rows_in('<row><c s="1"><v>44286</v></c></row>', date1904=True) == [(1, {1: "2025-04-01"})]
+    rows = rows_in('<row><c s="1"><v>44286</v></c></row>', date1904=True)
+    assert rows == [(1, {1: "2025-04-01"})]
 
 
 def test_cells_are_placed_by_their_address():
@@ -74,7 +75,8 @@ def test_damage_far_down_the_first_sheet_makes_the_header_unreadable():
 def test_every_truncation_and_flipped_byte_is_read_or_reported_as_damage():
     content = workbook(sheet(["id", "name"], [1, "tea"]), shared=SHARED)
     variants = [content[:length] for length in range(0, len(content), 7)]
-    variants += [content[:at] + bytes([content[at] ^ 0xFF]) + content[at + 1 :] for at in range(len(content))]
+    for at, byte in enumerate(content):
+        variants.append(content[:at] + bytes([byte ^ 0xFF]) + content[at + 1 :])
     for variant in variants:
         try:
             rows = list(Workbook(io.BytesIO(variant)).rows(0))
