@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.scratch import cut_lineage
+from loadbay.scratch import cut_lineage, materialize
 
 # The largest group that is left to a single task.
 MAX_GROUP_ROWS = 250_000
@@ -35,13 +35,21 @@ def scan_in_order(
             `lit(1)` is the row number.
         previous: New columns that hold a value's last non-null occurrence before the current
             row. For a struct, which is never null, that is the previous row's.
-        max_group_rows: If no group is larger, a plain window does the work in one shuffle.
+        max_group_rows: Groups up to this size are left to a plain window, in one shuffle.
     """
     totals, previous = totals or {}, previous or {}
     rows = rows.withColumns({**totals, **previous})
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).isEmpty():
-        return _scan_groups(rows, keys, order, list(totals), list(previous))
-    return _scan_slices(rows, keys, order, list(totals), list(previous))
+    scan = (keys, order, list(totals), list(previous))
+    if not keys:
+        return _scan_slices(rows, *scan)
+    # Null keys form a group too, and structs compare equal in them.
+    group = F.struct(*keys)
+    sizes = rows.groupBy(*keys).count()
+    hot = materialize(sizes.where(F.col("count") > max_group_rows).select(group.alias("_hot")))
+    if hot.isEmpty():
+        return _scan_groups(rows, *scan)
+    ordinary, crowded = [rows.join(hot, group == hot["_hot"], how) for how in ("anti", "semi")]
+    return _scan_groups(ordinary, *scan).unionByName(_scan_slices(crowded, *scan))
 
 
 def _scan_groups(

@@ -53,8 +53,18 @@ def merge_while_locked(source: DataFrame, dataset: Dataset, processed: str) -> s
     if not folders.exists(spark, tables.table_path(dataset, processed)):
         tables.replace_table(batch, dataset, processed)
         return None
+    return upsert_partitioned(source, dataset, processed)
 
+
+def upsert_partitioned(source: DataFrame, dataset: Dataset, processed: str) -> set[str]:
+    """Merge into an existing, locked table, rewriting the partitions that rows enter or leave.
+
+    Rows match on the key alone, so finding the changes reads the whole table's key and lineage
+    columns. Its other columns are read only in the affected partitions.
+    """
+    spark = source.sparkSession
     stored = tables.read_table(spark, dataset, processed, lineage=True)
+    batch = tables.stored_form(source, dataset)
     changes = effective_changes(stored, batch, dataset, by_lineage="arrived_at" in source.columns)
     staged = folders.WorkFolder(spark, _staging_path(dataset, processed), "merge")
     try:
@@ -91,11 +101,7 @@ def _staging_path(dataset: Dataset, processed: str) -> str:
 
 
 def _stage(stored: DataFrame, changes: DataFrame, dataset: Dataset, staged: str) -> set[str]:
-    """Save the new content of the partitions that rows enter or leave, and name those.
-
-    Rows match on the key alone, so finding the changes reads the whole table's key and lineage
-    columns. Its other columns are read only in the affected partitions.
-    """
+    """Save the new content of the affected partitions, and name those."""
     changes, by = materialize(changes, f"{staged}/{_CHANGES}"), dataset.partition_by
     if by:
         partitions = tables.partitions_of(changes.select(F.explode("touches").alias(by)), by)

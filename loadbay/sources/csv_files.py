@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from loadbay.datasets import schema_of
 from loadbay.functions.headers import normalize_headers
@@ -12,7 +12,9 @@ from loadbay.sources.headers import describe_fault
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
 from loadbay.sources.parts import part_columns
 
-_LINE = schema_of(row_no=LongType(), cause=StringType(), line=StringType())
+# Lines leave Python in blocks, so that no Python code runs per line.
+_BLOCK_LINES = 1000
+_BLOCK = schema_of(first_row_no=LongType(), cause=StringType(), lines=ArrayType(StringType()))
 
 
 def field_positions(columns: Sequence[str], by_name: bool) -> Column:
@@ -30,7 +32,11 @@ def scan_csv(parts: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     gives one row with a `cause`.
     """
     kept = part_columns(parts)
-    lines = map_files(parts, _read_lines, _LINE, [*kept, "positions"])
+    lines = (
+        map_files(parts, _read_lines, _BLOCK, [*kept, "positions"])
+        .select("*", F.posexplode_outer("lines").alias("offset", "line"))
+        .withColumn("row_no", F.col("first_row_no") + F.col("offset"))
+    )
     # An empty field 0 is put in front: it is the value of columns that the header lacks.
     record = F.from_csv(
         F.concat(F.lit(","), "line"),
@@ -67,6 +73,7 @@ def _read_lines(
     except UNAVAILABLE as error:
         yield None, describe_fault(error), None
         return
-    lines = data.decode(errors="replace").replace("\r\n", "\n").split("\n")
-    for row_no, line in enumerate(filter(None, lines), 1):
-        yield row_no, None, line
+    text = data.decode(errors="replace").replace("\r\n", "\n")
+    lines = list(filter(None, text.split("\n")))
+    for before in range(0, len(lines), _BLOCK_LINES):
+        yield before + 1, None, lines[before : before + _BLOCK_LINES]
