@@ -64,11 +64,18 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The task count for steps whose cost Spark cannot see from the size of their input."""
+    """The task count for shuffles whose cost Spark cannot see from the size of their input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def core_count(spark: SparkSession) -> int:
+    """The tasks that can run at once. An elastic cluster only grows if it is given more."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return parallelism(spark)
+    return spark.sparkContext.defaultParallelism
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once and return their results in order.
 

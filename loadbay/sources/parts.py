@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.cleaning import lineage_of
-from loadbay.session import parallelism
+from loadbay.session import core_count
 from loadbay.sources.objects import with_source
 
 # Larger files are cut into parts: a CSV file by bytes, a workbook, which is compressed, by sheets.
@@ -18,11 +18,10 @@ MIN_TASK_BYTES = 128 << 10
 
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files. Their `content` is shuffled only if it is too little to split."""
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = core_count(files.sparkSession)
     if "content" in files.columns and len(files.inputFiles()) >= cores:
         return files
-    return files.repartition(parallelism(spark))
+    return files.repartition(cores)
 
 
 def count_parts(files: DataFrame, part_bytes: Mapping[str, int] = PART_BYTES) -> DataFrame:
@@ -43,8 +42,7 @@ def split_into_parts(files: DataFrame, total_bytes: int | None = None) -> DataFr
         return with_source(spread(files)).withColumn("part_no", part_no)
     if total_bytes is None:
         total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, 1 + total_bytes // MIN_TASK_BYTES)
+    busy_cores = min(core_count(files.sparkSession), 1 + total_bytes // MIN_TASK_BYTES)
     tasks = max(math.ceil(total_bytes / MAX_TASK_BYTES), busy_cores)
     return with_source(files).withColumn("part_no", part_no).repartition(tasks)
 

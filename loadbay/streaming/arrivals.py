@@ -16,7 +16,7 @@ from loadbay.scratch import materialize, scratch_folder
 from loadbay.sources.extracts import EVENT_SCHEMA
 from loadbay.sources.landing import list_landing
 from loadbay.sources.logs import BatchLog, epoch_id
-from loadbay.streaming.runner import start_batches
+from loadbay.streaming.runner import start_batches, start_stateful
 
 ARRIVAL_COUNT_SCHEMA = schema_of(
     hour_start=TimestampType(), route=StringType(), event_count=LongType()
@@ -66,7 +66,7 @@ def stream_arrival_counts(arrivals: DataFrame, output: str, checkpoint: str) ->
         .agg(F.count("*").alias("event_count"))
     )
     log = BatchLog(arrivals.sparkSession, output, ARRIVAL_COUNT_SCHEMA)
-    return start_batches(
+    return start_stateful(
         counts, lambda changed, epoch: log.put(changed, epoch_id(epoch)), checkpoint, "update"
     )
 

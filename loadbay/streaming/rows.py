@@ -10,9 +10,9 @@ from loadbay.functions.money import revenue
 from loadbay.functions.times import seconds_between
 from loadbay.operators.cleaning import current_rows, keyed_rows, rejected_rows, union_by_name
 from loadbay.plans.upserts import create_or_upsert
-from loadbay.sources.logs import BatchLog, epoch_id, reject_log
+from loadbay.sources.logs import BatchLog, epoch_id, reject_log, write_rejects
 from loadbay.sources.tables import in_partitions, read_table
-from loadbay.streaming.runner import start_batches
+from loadbay.streaming.runner import start_batches, start_stateful
 
 REVENUE_SCHEMA = schema_of(date=DateType(), order_count=LongType(), revenue=DoubleType())
 FIRST_SEEN_SCHEMA = schema_of(
@@ -39,13 +39,17 @@ def stream_rejects(
     Where only a file's first keyless row is logged, a later batch can bring an earlier row. The
     stream then holds one row per file as state and keeps its one folder of the log equal to it.
     """
-    log = reject_log(rows.sparkSession, dataset, rejected)
+    rejects = rejected_rows(rows, dataset)
+    if dataset.dedup_first:
+        log = reject_log(rows.sparkSession, dataset, rejected)
+        return start_stateful(
+            rejects, lambda all_so_far, _: log.put(all_so_far, "stream"), checkpoint, "complete"
+        )
 
-    def write(rejects: DataFrame, epoch: int) -> None:
-        log.put(rejects, "stream" if dataset.dedup_first else f"stream-{epoch_id(epoch)}")
+    def append(batch: DataFrame, epoch: int) -> None:
+        write_rejects(batch, dataset, rejected, f"stream-{epoch_id(epoch)}")
 
-    mode = "complete" if dataset.dedup_first else "append"
-    return start_batches(rejected_rows(rows, dataset), write, checkpoint, mode)
+    return start_batches(rejects, append, checkpoint)
 
 
 def stream_daily_revenue(
@@ -105,7 +109,7 @@ def stream_first_sightings(
         ]
     )
     log = BatchLog(items.sparkSession, output, FIRST_SEEN_SCHEMA)
-    return start_batches(
+    return start_stateful(
         _earliest(keyed_rows(sightings, ORDERS)),
         lambda changed, epoch: log.put(changed, epoch_id(epoch)),
         checkpoint,

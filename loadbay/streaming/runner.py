@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.session import session_settings
+from loadbay.session import core_count, session_settings
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 # State without a watermark grows with the number of keys, so it lives on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -17,15 +19,25 @@ _STATE_SETTINGS = {
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    output_mode: str = "append",
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call `handle` for every micro-batch, resuming from `checkpoint` if it has progress.
 
     After a failure the last batch is handled again, so `handle` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    with session_settings(stream.sparkSession, _STATE_SETTINGS):
-        return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle).start()
+
+
+def start_stateful(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str
+) -> StreamingQuery:
+    """`start_batches` for a stream that keeps state, with one state store per core.
+
+    Every store is opened and committed in every batch, and Spark cannot coalesce them as it does
+    shuffle partitions. Their number is fixed when the checkpoint is first written.
+    """
+    spark = stream.sparkSession
+    stores = {"spark.sql.shuffle.partitions": str(core_count(spark))}
+    with session_settings(spark, _STATE_SETTINGS | stores):
+        return start_batches(stream, handle, checkpoint, output_mode)
