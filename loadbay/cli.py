@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from loadbay.datasets import DATASETS
 from loadbay.lake import Lake
 from loadbay.operators.cleaning import COUNT_COLUMNS
+from loadbay.plans.answers import answer
 from loadbay.plans.dispatch import dispatch
 from loadbay.plans.gate import gate
 from loadbay.plans.ingest import ingest
@@ -73,8 +75,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer SQL over the curated tables and save the answer as CSV."""
     lake = _lake(args)
     catalog.register_tables(spark, lake)
-    answer = catalog.run_sql(spark, args.text, lake.database)
-    return catalog.export_result(answer, f"{lake.results}/{args.name or new_batch_id()}")
+    return answer(spark, lake, args.text, args.name or new_batch_id(), args.as_of)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,6 +103,11 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _query_list() -> str:
     return "\n".join(
         f"  {name:32}{inspect.getdoc(query).splitlines()[0]}"
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, lake)
     sql.add_argument("text", help="a query over products, orders and order_items")
     sql.add_argument("--name", help="new folder for the answer, within the lake's results")
+    sql.add_argument("--as-of", type=_instant, help="read the tables as they stood then (UTC)")
 
     query = add("query", _query)
     query.epilog = f"queries:\n{_query_list()}"

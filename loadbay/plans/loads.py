@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,14 @@ from loadbay.operators.cleaning import (
     rejected_rows,
     union_by_name,
 )
+from loadbay.operators.history import table_as_of
 from loadbay.plans.upserts import merge_while_locked, table_lock
 from loadbay.scratch import materialize, scratch_folder
 from loadbay.session import run_together
 from loadbay.sources import deliveries
 from loadbay.sources.landing import list_files
 from loadbay.sources.logs import BatchLog, new_batch_id, write_rejects
+from loadbay.sources.parts import gather
 from loadbay.verdicts import ADMITTED
 
 logger = logging.getLogger(__name__)
@@ -65,7 +68,7 @@ class Loader:
         routed = with_arrival_time(files).withColumn("dataset", F.lit(self.dataset.name))
         with scratch_folder(self.spark, "manifest") as scratch:
             with self._logging_errors("inspecting"):
-                inspected = materialize(inspect_files(routed, [self.dataset]), scratch)
+                inspected = materialize(gather(inspect_files(routed, [self.dataset])), scratch)
             self.record_files(inspected, batch_id)
         self.merge_recorded()
         return self.log.read([batch_id])
@@ -123,9 +126,11 @@ class Loader:
         batch_ids = self.recorded_batches() if batch_ids is None else batch_ids
         return deliveries.data_rows(self._batches.read(batch_ids))
 
-    def snapshot(self) -> DataFrame:
-        """The table that all recorded batches amount to. No later load or merge disturbs it."""
-        return current_rows(self.history(), self.dataset).select(*self.dataset.columns)
+    def snapshot(self, as_of: datetime | None = None) -> DataFrame:
+        """The table that the history amounts to, now or at an instant. No merge disturbs it."""
+        history, dataset = self.history(), self.dataset
+        rows = table_as_of(history, dataset, as_of) if as_of else current_rows(history, dataset)
+        return rows.select(*dataset.columns)
 
     def _decode(self, files: DataFrame, batch_id: str) -> None:
         schema = self.dataset.delivered_schema

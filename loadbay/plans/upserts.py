@@ -109,7 +109,7 @@ def _stage(stored: DataFrame, changes: DataFrame, dataset: Dataset, staged: str)
     else:
         partitions = set() if changes.isEmpty() else {tables.WHOLE_TABLE}
     if partitions:
-        unmatched(stored, changes, dataset.key).write.parquet(f"{staged}/{_KEPT}")
+        materialize(unmatched(stored, changes, dataset.key), f"{staged}/{_KEPT}")
         folders.write_text(stored.sparkSession, f"{staged}/{_PLAN}", json.dumps(sorted(partitions)))
     return partitions
 

@@ -26,14 +26,8 @@ def orders_as_of(
     lake = new_lake(spark)
     loader = Loader(spark, ORDERS, lake.processed, lake.rejected)
     loader.load_rows(delivered(spark, data_dir, ORDERS))
-    recorded = loader.history()
     return union_by_name(
-        [
-            history.table_as_of(recorded, ORDERS, instant).select(
-                F.lit(instant).alias("as_of"), *ORDERS.columns
-            )
-            for instant in instants
-        ]
+        [loader.snapshot(as_of).select(F.lit(as_of).alias("as_of"), "*") for as_of in instants]
     )
 
 

@@ -14,13 +14,14 @@ from loadbay.lake import RAW_ZONE, Lake
 from loadbay.operators import admission
 from loadbay.operators.cleaning import COUNT_COLUMNS, union_by_name
 from loadbay.plans import loads
+from loadbay.plans.answers import answer
 from loadbay.plans.dispatch import dispatch
 from loadbay.plans.gate import gate
 from loadbay.plans.ingest import MERGED, RECORDED, ingest, outcome_log
 from loadbay.queries.workspace import landed
 from loadbay.scratch import materialize
 from loadbay.session import run_together
-from loadbay.sources import catalog, extracts
+from loadbay.sources import extracts
 from loadbay.sources.logs import reject_log
 from loadbay.sources.tables import read_table
 
@@ -83,8 +84,7 @@ def landing_to_department_report(spark: SparkSession, data_dir: str) -> DataFram
     """Ingest all uploads, then answer through SQL: daily sales per department, saved as CSV."""
     lake, uploads = landed(extracts.uploads(spark, data_dir))
     ingest(spark, lake, uploads)
-    report = catalog.run_sql(spark, DAILY_DEPARTMENT_REPORT, lake.database)
-    return catalog.export_result(report, f"{lake.results}/daily_department_report")
+    return answer(spark, lake, DAILY_DEPARTMENT_REPORT, "daily_department_report")
 
 
 class _Interrupted(Exception):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.datasets import DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
 from loadbay.lake import Lake
 from loadbay.operators.merging import preview_upsert
+from loadbay.plans.answers import answer
 from loadbay.plans.ingest import check_tables
 from loadbay.plans.loads import Loader
 from loadbay.plans.upserts import create_or_upsert
@@ -138,8 +139,7 @@ def export_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales counts per product, asked in SQL, saved as CSV and read back."""
     lake = _curated_lake(spark, data_dir, [PRODUCTS, ORDER_ITEMS])
     catalog.register_tables(spark, lake, [PRODUCTS, ORDER_ITEMS])
-    answer = catalog.run_sql(spark, PRODUCT_SALES.format(database=lake.database))
-    return catalog.export_result(answer, f"{lake.results}/product_sales")
+    return answer(spark, lake, PRODUCT_SALES.format(database=lake.database), "product_sales")
 
 
 def run_analyst_sql(
@@ -148,8 +148,7 @@ def run_analyst_sql(
     """Run any SQL over `products`, `orders` and `order_items`, and save the answer as CSV."""
     lake = _curated_lake(spark, data_dir, DATASETS)
     catalog.register_tables(spark, lake)
-    answer = catalog.run_sql(spark, text, lake.database)
-    return catalog.export_result(answer, f"{lake.results}/answer")
+    return answer(spark, lake, text, "answer")
 
 
 def _curated_lake(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> Lake:

@@ -8,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.folders import WorkFolder
+from loadbay.session import standard_timestamps
+
+# Parquet options for files that are read once or twice, and so do not repay building dictionaries.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 _SETUP = threading.Lock()
 _LOCAL_FOLDERS: list[tempfile.TemporaryDirectory] = []
@@ -64,5 +68,6 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or new_folder(spark, "table")
-    frame.write.parquet(path)
+    with standard_timestamps(spark):
+        frame.write.options(**SHORT_LIVED).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

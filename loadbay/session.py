@@ -4,7 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -63,6 +63,14 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
             spark.conf.set(name, value)
 
 
+def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write instants to Parquet as microseconds.
+
+    Spark's legacy default is slower and has no statistics, so a filter on time could skip nothing.
+    """
+    return session_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+
+
 def parallelism(spark: SparkSession) -> int:
     """The task count for shuffles whose cost Spark cannot see from the size of their input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

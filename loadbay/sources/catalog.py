@@ -11,7 +11,7 @@ from loadbay import folders
 from loadbay.datasets import DATASETS, Dataset
 from loadbay.lake import Lake
 from loadbay.operators.cleaning import union_by_name
-from loadbay.session import run_together, session_settings
+from loadbay.session import run_together
 from loadbay.sources.tables import NULL_PARTITION, stored_partitions, table_path
 
 # Standard SQL, as analysts write it for other engines: "name" is an identifier, times are UTC.
@@ -108,15 +108,20 @@ def record_counts(
     )
 
 
+def analyst_session(spark: SparkSession, database: str | None = None) -> SparkSession:
+    """A session with the same catalog and tuning, but its own dialect and temporary views."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | ANALYST_SETTINGS).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    if database:
+        session.catalog.setCurrentDatabase(_identifier(database))
+    return session
+
+
 def run_sql(spark: SparkSession, text: str, database: str | None = None) -> DataFrame:
     """Run an analyst's SQL. Table names without a database are looked up in `database`."""
-    previous = spark.catalog.currentDatabase()
-    with session_settings(spark, ANALYST_SETTINGS):
-        spark.catalog.setCurrentDatabase(_identifier(database or previous))
-        try:
-            return spark.sql(text)
-        finally:
-            spark.catalog.setCurrentDatabase(_identifier(previous))
+    return analyst_session(spark, database).sql(text)
 
 
 def export_result(result: DataFrame, path: str) -> DataFrame:

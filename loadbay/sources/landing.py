@@ -15,7 +15,7 @@ from loadbay.functions.object_keys import object_uri, split_uri
 from loadbay.lake import RAW_ZONE, Lake
 from loadbay.scratch import materialize
 from loadbay.sources.objects import locate, map_files, object_path, versioned_key
-from loadbay.sources.parts import spread
+from loadbay.sources.parts import gather, spread
 
 # A raw zone has a folder per dataset, and often one per day within that.
 FAN_OUT_LEVELS = 2
@@ -36,6 +36,8 @@ def list_landing(spark: SparkSession, lake: Lake) -> DataFrame:
     Where the store keeps an inventory, pass that to the jobs instead: it saves the listing and
     has lasting upload ids.
     """
+    if lake.store.endswith("://") and not lake.buckets:
+        raise ValueError(f"name the buckets to list in {lake.store}")
     store = qualify_store(spark, lake.store)
     buckets = list(lake.buckets) or folders.children(spark, store)
     zone = object_uri(F.col("path"), F.lit(RAW_ZONE), store)
@@ -113,11 +115,6 @@ def restore_uploads(uploads: DataFrame, store: str) -> DataFrame:
         filesystem.move(partial, path)
         yield uri, len(content)
 
-    return materialize(
-        map_files(
-            spread(uploads),
-            write_one,
-            schema_of(path=StringType(), size_bytes=LongType()),
-            keep=["file_id", "bucket", "object_key", "uploaded_at"],
-        )
-    )
+    written = schema_of(path=StringType(), size_bytes=LongType())
+    keep = ["file_id", "bucket", "object_key", "uploaded_at"]
+    return materialize(gather(map_files(spread(uploads), write_one, written, keep)))

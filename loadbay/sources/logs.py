@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay import folders
 from loadbay.datasets import LINEAGE, Dataset
+from loadbay.session import standard_timestamps
 from loadbay.sources.tables import no_rows
 
 _MARKER = "_SUCCESS"
@@ -66,7 +67,8 @@ class BatchLog:
     def put(self, rows: DataFrame, batch_id: str) -> None:
         """Write a batch in place of any earlier attempt at it. Absent columns are null."""
         writer = rows.to(self.schema).write.format(self.file_format).options(**_OPTIONS)
-        writer.mode("overwrite").save(self._folder(batch_id))
+        with standard_timestamps(rows.sparkSession):
+            writer.mode("overwrite").save(self._folder(batch_id))
 
     def read(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are complete at this moment."""

@@ -24,6 +24,11 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores)
 
 
+def gather(files: DataFrame) -> DataFrame:
+    """Undo `spread` before a manifest is saved, or it would be one tiny Parquet file per core."""
+    return files.hint("rebalance")
+
+
 def count_parts(files: DataFrame, part_bytes: Mapping[str, int] = PART_BYTES) -> DataFrame:
     """Add each file's `part_count`, by its `format`. Files given by `content` stay in one part."""
     if "content" in files.columns:

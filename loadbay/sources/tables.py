@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from loadbay import folders
 from loadbay.datasets import LINEAGE, Dataset
 from loadbay.operators.merging import enforce_schema
-from loadbay.session import session_settings
+from loadbay.session import session_settings, standard_timestamps
 
 # The folder name that Spark and Hive give the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,7 +52,8 @@ def stored_form(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> None:
     """Make `rows` the whole content of an unpartitioned table."""
-    rows.write.mode("overwrite").parquet(path)
+    with standard_timestamps(rows.sparkSession):
+        rows.write.mode("overwrite").parquet(path)
 
 
 def write_partitioned(rows: DataFrame, path: str, by: str) -> None:
@@ -66,9 +67,10 @@ def overwrite_partitions(rows: DataFrame, path: str, by: str) -> None:
 
 
 def _write_by_partition(rows: DataFrame, path: str, by: str, overwrite_mode: str) -> None:
+    spark = rows.sparkSession
     # Rebalancing gives a small partition one file, and splits a large one over many tasks.
     writer = rows.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
-    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+    with standard_timestamps(spark), session_settings(spark, _WRITE_SETTINGS):
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
 

@@ -1,15 +1,18 @@
 """Feeding a stored table through a streaming job, to backfill the job or to rehearse a restart."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay import folders
-from loadbay.scratch import new_folder
+from loadbay.scratch import SHORT_LIVED, new_folder
+from loadbay.session import run_together, session_settings, standard_timestamps
 
 INSTALMENTS = 3
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(INSTALMENTS + 1)}
 
 
 class Feed:
@@ -21,7 +24,8 @@ class Feed:
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         instalment = F.floor(F.rand(seed=0) * INSTALMENTS)
         writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
-        writer.parquet(self._waiting)
+        with standard_timestamps(self._spark), session_settings(self._spark, _WITHOUT_SORTING):
+            writer.options(**SHORT_LIVED).parquet(self._waiting)
         folders.make_folder(self._spark, self._inbox)
 
     def stream(self) -> DataFrame:
@@ -41,7 +45,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
 
     `start` is given one stream per table and must use the same checkpoint both times.
     """
-    feeds = [Feed(rows) for rows in tables]
+    feeds = run_together(tables[0].sparkSession, *[partial(Feed, rows) for rows in tables])
     for instalments in (range(1), range(1, INSTALMENTS)):
         query = None
         try:

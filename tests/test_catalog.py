@@ -34,7 +34,9 @@ def test_analysts_write_standard_sql_and_leave_the_session_as_it_was(spark, lake
 
     text = f"""SELECT "order_id", hour(a.order_timestamp), TIMESTAMP '2025-04-01 08:00:00'
                FROM "{lake.database}"."orders" AS a JOIN orders USING (order_id)"""
+    spark.range(1).createTempView("orders")
     answer = catalog.run_sql(spark, text, lake.database)
+    spark.catalog.dropTempView("orders")
 
     assert_same_rows(answer, [("a", 23, datetime(2025, 4, 1, 8))])
     assert (spark.catalog.currentDatabase(), spark.conf.getAll) == before

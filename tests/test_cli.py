@@ -51,6 +51,14 @@ def test_ingest_then_sql(lake, run, delivery):
     assert list(files_below(f"{lake.results}/sum", "*.csv").values()) == [b"takings\n2.5\n"]
 
 
+def test_sql_as_of_an_earlier_instant(lake, run, delivery):
+    put(lake.store, "drop/raw/orders/correction.csv", orders_csv(("a", 7.5, 1)), hour(24))
+    run("ingest")
+    question = "SELECT total_amount FROM orders"
+    assert "2.5" in run("sql", question, "--as-of", "2025-04-01T23:59")
+    assert "7.5" in run("sql", question, "--as-of", "2025-04-02")
+
+
 def test_gate_then_dispatch(spark, lake, run, delivery):
     assert "admitted" in run("gate", "--events", delivery)
     assert "succeeded" in run("dispatch")
