@@ -17,8 +17,7 @@ class Lake:
         store: The prefix that turns `<bucket>/<key>` into a URI: `s3://` for an object store,
             or a folder with one subfolder per bucket.
         database: The catalog database that the curated tables are registered in.
-        buckets: The buckets whose raw zones are listed for waiting files. If none is named,
-            every subfolder of the store is one.
+        buckets: The buckets that files are delivered to. If none is named, any in the store.
     """
 
     root: str
@@ -61,6 +60,11 @@ class Lake:
         """What each finished ingestion run did with its files."""
         return f"{self.root}/runs/outcomes"
 
+    @property
+    def locks(self) -> str:
+        """Where two runs of the same job wait for each other."""
+        return f"{self.root}/runs/_locks"
+
     @property
     def notices(self) -> str:
         """Success and failure notices, for a mailer or pager to pick up."""

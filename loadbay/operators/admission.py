@@ -10,8 +10,10 @@ from loadbay import verdicts
 from loadbay.datasets import DATASETS, Dataset
 from loadbay.functions.headers import normalize_headers, required_columns
 from loadbay.functions.object_keys import dataset_of, format_of, object_uri
-from loadbay.operators.joins import as_of_join
+from loadbay.lake import Lake
+from loadbay.operators.joins import as_of_join, lookup
 from loadbay.sources.headers import scan_headers
+from loadbay.sources.landing import find_uploads
 from loadbay.sources.parts import spread
 
 # What a saved manifest keeps of each file that `inspect_files` has judged.
@@ -99,6 +101,20 @@ def match_uploads(arrivals: DataFrame, uploads: DataFrame) -> DataFrame:
     return matched.select(*arrivals.columns, "match.file_id")
 
 
+def locate_uploads(
+    arrivals: DataFrame, lake: Lake, inventory: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The events with the `file_id` of their uploads, and a manifest that holds those.
+
+    An `inventory` knows every version of a key. Without one, an event stands for whatever lies
+    at its place now.
+    """
+    if inventory is not None:
+        return match_uploads(arrivals, inventory), inventory
+    found, place = find_uploads(arrivals, lake), ["bucket", "object_key"]
+    return lookup(arrivals, found.select(*place, "file_id"), place), found
+
+
 def named_uploads(arrivals: DataFrame, uploads: DataFrame) -> DataFrame:
     """The uploads that at least one of the matched events names, once each."""
     return uploads.join(arrivals.select("file_id").distinct(), "file_id", "left_semi")

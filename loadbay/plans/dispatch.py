@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType
 from loadbay.datasets import DATASETS, PRODUCTS, schema_of
 from loadbay.functions.object_keys import object_uri
 from loadbay.lake import RAW_ZONE, Lake
+from loadbay.locks import exclusive
 from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.history import file_order, first_deliveries
 from loadbay.operators.sequencing import scan_in_order
@@ -56,11 +57,12 @@ def dispatch(spark: SparkSession, lake: Lake) -> DataFrame:
 
     # A batch of notices is named after the last run that it covers, so none is lost or repeated.
     notices, outcomes = notice_log(spark, lake), outcome_log(spark, lake)
-    covered = max(notices.batch_ids(), default="")
-    run_ids = [run_id for run_id in outcomes.batch_ids() if run_id > covered]
-    if run_ids:
-        runs = _with_table_sizes(outcomes.read(run_ids), lake, run_ids)
-        notices.add(_notices(runs.where(F.col("event_id").isNotNull())), run_ids[-1])
+    with exclusive(spark, f"{lake.locks}/notices"):
+        covered = max(notices.batch_ids(), default="")
+        run_ids = [run_id for run_id in outcomes.batch_ids() if run_id > covered]
+        if run_ids:
+            runs = _with_table_sizes(outcomes.read(run_ids), lake, run_ids)
+            notices.add(_notices(runs.where(F.col("event_id").isNotNull())), run_ids[-1])
     return notices.read(run_ids[-1:])
 
 

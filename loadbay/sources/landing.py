@@ -20,6 +20,7 @@ from loadbay.sources.parts import gather, spread
 # A raw zone has a folder per dataset, and often one per day within that.
 FAN_OUT_LEVELS = 2
 
+_FILE = schema_of(path=StringType(), size_bytes=LongType(), modified_micros=LongType())
 _ENTRY = schema_of(
     path=StringType(), is_folder=BooleanType(), size_bytes=LongType(), modified_micros=LongType()
 )
@@ -45,6 +46,22 @@ def list_landing(spark: SparkSession, lake: Lake) -> DataFrame:
     return _walk(zones).select("*", F.inline(F.array(split_uri(F.col("path"), store))))
 
 
+def find_uploads(places: DataFrame, lake: Lake) -> DataFrame:
+    """The manifest of the files that lie at the given `bucket` and `object_key` right now."""
+    store = qualify_store(places.sparkSession, lake.store)
+
+    def look_at(bucket: str, object_key: str) -> Iterator[tuple]:
+        uri = object_path(store, bucket, object_key)
+        filesystem, path = locate(uri)
+        if (found := filesystem.get_file_info(path)).is_file:
+            yield uri, found.size, found.mtime_ns // 1000
+
+    places = places.select("bucket", "object_key").dropna().distinct()
+    if lake.buckets:
+        places = places.where(F.col("bucket").isin(*lake.buckets))
+    return _save_manifest(map_files(spread(places), look_at, _FILE, keep=places.columns))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The manifest of one file, or of all files below a folder. Their paths serve as keys."""
     if not folders.exists(spark, path):
@@ -64,15 +81,14 @@ def _walk(roots: DataFrame) -> DataFrame:
     for _ in range(FAN_OUT_LEVELS):
         entries = spread(_open_folders(entries, recursive=False))
     files = _open_folders(entries, recursive=True).where(~F.col("is_folder"))
-    return materialize(
-        files.select(
-            F.xxhash64("path", "modified_micros", "size_bytes").alias("file_id"),
-            F.timestamp_micros("modified_micros").alias("uploaded_at"),
-            "path",
-            "size_bytes",
-            "modified_micros",
-        )
-    )
+    return _save_manifest(files.drop("is_folder"))
+
+
+def _save_manifest(files: DataFrame) -> DataFrame:
+    """An upload gets the same id however it is found, and a new one if its key is used again."""
+    file_id = F.xxhash64("path", "modified_micros", "size_bytes").alias("file_id")
+    uploaded_at = F.timestamp_micros("modified_micros").alias("uploaded_at")
+    return materialize(gather(files.select(file_id, uploaded_at, "*")))
 
 
 def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from loadbay.datasets import schema_of
 from loadbay.functions.times import utc_hour_start
 from loadbay.lake import Lake
-from loadbay.operators.admission import match_uploads, named_uploads, route_arrivals
+from loadbay.operators.admission import locate_uploads, named_uploads, route_arrivals
 from loadbay.plans.ingest import ingest
 from loadbay.scratch import materialize, scratch_folder
 from loadbay.sources.extracts import EVENT_SCHEMA
-from loadbay.sources.landing import list_landing
 from loadbay.sources.logs import BatchLog, epoch_id
 from loadbay.streaming.runner import start_batches, start_stateful
 
@@ -37,16 +36,15 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Ingest each upload once, as soon as any routed arrival names it.
 
-    `inventory` gives the current manifest of uploads; by default the raw zones are listed.
-    The outcome log remembers which uploads are done and the tables' lineage keeps the later
-    upload, so repeated, late and shuffled events need no state in the stream.
+    `inventory` gives the store's current manifest of uploads, if it keeps one. The outcome log
+    remembers which uploads are done and the tables' lineage keeps the later upload, so repeated,
+    late and shuffled events need no state in the stream.
     """
     spark = arrivals.sparkSession
 
     def ingest_batch(batch: DataFrame, epoch: int) -> None:
-        uploads = inventory() if inventory else list_landing(spark, lake)
+        named = named_uploads(*locate_uploads(batch, lake, inventory() if inventory else None))
         with scratch_folder(spark, "arrivals") as scratch:
-            named = named_uploads(match_uploads(batch, uploads), uploads)
             ingest(spark, lake, materialize(named, scratch))
 
     places = arrivals.select("bucket", "object_key", "event_time").dropna()

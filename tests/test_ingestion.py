@@ -87,6 +87,13 @@ def test_a_key_that_is_uploaded_again_is_loaded_again_and_nothing_else_is(spark,
     assert not Path(lake.rejected).exists()
 
 
+def test_overlapping_runs_deal_with_a_file_once(spark, lake, bucket):
+    put(bucket, "raw/products/a.csv", products_csv("1", ""))
+    results = run_together(spark, *[partial(ingest, spark, lake)] * 2)
+    assert sorted(outcomes.count() for outcomes in results) == [0, 1]
+    assert len(json_lines(lake.rejected)) == 1
+
+
 def test_the_dispatcher_carries_on_from_its_earlier_runs(spark, lake, bucket):
     def announce(files: dict[int, tuple[str, bytes]]):
         for key, content in files.values():

@@ -8,10 +8,11 @@ from loadbay.datasets import PRODUCTS
 from loadbay.operators.admission import inspect_files
 from loadbay.scratch import materialize
 from loadbay.sources.deliveries import data_rows, failures, read_csv, read_files, read_xlsx
-from loadbay.sources.landing import list_files, list_landing
+from loadbay.sources.landing import find_uploads, list_files, list_landing
 from loadbay.sources.parts import PART_BYTES
 from tests.support.compare import assert_same_rows
 from tests.support.files import DAMAGED_SHEET, csv_file, put, sheet, workbook
+from tests.support.rows import frame
 
 HEADER = PRODUCTS.columns
 TINY_PARTS = {"csv": 37, "xlsx": 300}
@@ -84,3 +85,16 @@ def test_a_listing_misses_no_file_in_the_raw_zones(spark, tmp_path):
 
     assert_same_rows(listed(), [*[("drop", key, 0) for key in keys], ("other", "raw/a.csv", 3)])
     assert_same_rows(listed("other", "absent"), [("other", "raw/a.csv", 3)])
+
+
+def test_events_find_the_same_uploads_as_a_listing_and_no_others(spark, tmp_path):
+    for name in ("drop/raw/orders/a b.csv", "other/raw/orders/a.csv"):
+        put(tmp_path, name, b"abc")
+    lake = Lake("unused", str(tmp_path), buckets=("drop",))
+    keys = ["raw/orders/a b.csv", "raw/orders", "raw/gone.csv", "../other/raw/orders/a.csv", None]
+    places = [("other", "raw/orders/a.csv"), *[("drop", key) for key in keys * 2]]
+
+    found = find_uploads(frame(spark, places, "bucket string, object_key string"), lake)
+
+    assert found.count() == 1
+    assert_same_rows(found, list_landing(spark, lake).select(*found.columns))
