@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there and holds anything."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location) and filesystem.listStatusIterator(location).hasNext()
+
+
 def children(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of what a folder holds; none if it is not there."""
     return sorted(match.getPath().getName() for match in _glob(spark, parent, "*"))

@@ -28,12 +28,13 @@ def segment_customers(orders: DataFrame, segments: int = 4) -> DataFrame:
             F.count("*").alias("order_count"), F.avg("total_amount").alias("average_amount")
         )
     )
-    if users.isEmpty():
+    points = _standardise(users)
+    condensed = _condense(points, at_least=25 * segments)
+    if condensed.count() < 2:
         return users.withColumn("segment", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    points = _standardise(users)
-    training = assembler.transform(_condense(points, at_least=25 * segments))
+    training = assembler.transform(condensed)
     learners = [
         KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", **_CONVERGENCE)
         for seed in range(RESTARTS)

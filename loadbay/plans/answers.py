@@ -18,11 +18,17 @@ def answer(
     With `as_of`, table names without a database stand for what had arrived by that instant. They
     are then read from the history, which no merge disturbs, however long the query runs.
     """
-    session = catalog.analyst_session(spark, lake.database)
     if as_of:
-        for dataset in DATASETS:
-            loader = Loader(session, dataset, lake.processed, lake.rejected)
-            loader.snapshot(as_of).createTempView(dataset.table)
+        result = _session_as_of(spark, lake, as_of).sql(text)
+    else:
+        result = catalog.run_sql(spark, text, lake.database)
     path = f"{lake.results}/{name}"
-    saved = catalog.export_result(session.sql(text), path)
-    return catalog.read_result(spark, path, saved.schema)
+    return catalog.read_result(spark, path, catalog.export_result(result, path).schema)
+
+
+def _session_as_of(spark: SparkSession, lake: Lake, as_of: datetime) -> SparkSession:
+    session = catalog.analyst_session(spark, lake.database)
+    for dataset in DATASETS:
+        loader = Loader(session, dataset, lake.processed, lake.rejected)
+        loader.snapshot(as_of).createTempView(dataset.table)
+    return session

@@ -50,7 +50,7 @@ def merge_while_locked(source: DataFrame, dataset: Dataset, processed: str) -> s
     spark = source.sparkSession
     batch = tables.stored_form(source, dataset)
     _finish_interrupted_merges(spark, dataset, processed)
-    if not folders.exists(spark, tables.table_path(dataset, processed)):
+    if not folders.has_content(spark, tables.table_path(dataset, processed)):
         tables.replace_table(batch, dataset, processed)
         return None
     return upsert_partitioned(source, dataset, processed)

@@ -50,6 +50,7 @@ def register_tables(
 def _register(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
     name = table_name(lake, dataset)
     path = folders.qualify(spark, table_path(dataset, lake.processed))
+    folders.make_folder(spark, path)
     layout = f"PARTITIONED BY ({_identifier(dataset.partition_by)})" if dataset.partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({dataset.schema.toDDL()}) "

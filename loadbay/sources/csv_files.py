@@ -12,6 +12,8 @@ from loadbay.sources.headers import describe_fault
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
 from loadbay.sources.parts import part_columns
 
+# `from_csv` stops at this character, so it passes through as a line feed, which no line holds.
+_END_OF_RECORD = "\uffff"
 # Lines leave Python in blocks, so that no Python code runs per line.
 _BLOCK_LINES = 1000
 _BLOCK = schema_of(first_row_no=LongType(), cause=StringType(), lines=ArrayType(StringType()))
@@ -39,21 +41,20 @@ def scan_csv(parts: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     )
     # An empty field 0 is put in front: it is the value of columns that the header lacks.
     record = F.from_csv(
-        F.concat(F.lit(","), "line"),
+        F.concat(F.lit(","), F.replace("line", F.lit(_END_OF_RECORD), F.lit("\n"))),
         ", ".join(f"field_{number} string" for number in range(width + 1)),
         {"escape": '"'},
     )
+
+    def bound(index: int) -> Column:
+        field = F.get("fields", F.col("positions")[index])
+        return F.replace(field, F.lit("\n"), F.lit(_END_OF_RECORD))
+
     kept += ["row_no", "cause"]
     return (
         lines.select(*kept, "positions", record.alias("record"))
         .select(*kept, "positions", F.array("record.*").alias("fields"))
-        .select(
-            *kept,
-            *[
-                F.get("fields", F.col("positions")[index]).alias(name)
-                for index, name in enumerate(columns)
-            ],
-        )
+        .select(*kept, *[bound(index).alias(name) for index, name in enumerate(columns)])
     )
 
 

@@ -16,6 +16,7 @@ def test_tables_that_were_never_loaded_count_no_rows(spark, lake):
         catalog.register_tables(spark, lake)
     expected = [("products", 0), ("orders", 0), ("order_items", 0)]
     assert_same_rows(catalog.record_counts(spark, lake), expected)
+    assert create_or_upsert(orders(spark, ("a", 1.0, 1)), ORDERS, lake.processed) is None
 
 
 def test_the_catalog_follows_partitions_that_vanish_and_return(spark, lake):

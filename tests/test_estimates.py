@@ -13,10 +13,12 @@ from loadbay.datasets import ORDER_ITEMS, PRODUCTS
 from loadbay.models.demand import forecast_demand
 from loadbay.models.recommendations import recommend_products
 from loadbay.models.reorders import predict_reorders
+from loadbay.models.segments import segment_customers
 from loadbay.queries import analytics, learning
 from loadbay.queries.definitions import with_shared_views
 from loadbay.sources.extracts import current
 from tests.support.compare import assert_same_rows
+from tests.support.rows import april, frame
 
 CUTOFF = learning.CUTOFF
 TEST_WEEK = [CUTOFF + timedelta(days=days) for days in range(7)]
@@ -149,6 +151,22 @@ def test_the_forecast_is_close(spark, data_dir, ask):
         assert error <= 0.3 * sum(row.actual for row in result)
 
 
+@pytest.mark.parametrize("days", [[25], [1], [1, 25]], ids=["no past", "never again", "always"])
+def test_reorders_with_a_single_kind_of_outcome_to_learn_from(spark, days):
+    rows = [(user, "tea", april(day)) for user in "ab" for day in days]
+    items = frame(spark, rows, "user_id string, product_id string, date date")
+    first, second = predict_reorders(items, CUTOFF).collect()
+    assert 0 <= first.probability == second.probability <= 1
+
+
+@pytest.mark.parametrize("amounts", [[5.0], [0.1] * 3, [0.1, 0.1, 9.0]])
+def test_fewer_kinds_of_customer_than_segments(spark, amounts):
+    rows = [(str(user), amount) for user, amount in enumerate(amounts)]
+    result = segment_customers(frame(spark, rows, "user_id string, total_amount double")).collect()
+    assert len(result) == len(amounts)
+    assert len({row.segment for row in result}) == len(set(amounts))
+
+
 def test_no_model_peeks_past_its_cutoff(spark, awkward_dir):
     items = current(spark, awkward_dir, ORDER_ITEMS)
     products = current(spark, awkward_dir, PRODUCTS)

@@ -30,6 +30,7 @@ def by_name(files, rows):
 
 def test_csv_fields_are_taken_as_written(spark, tmp_path):
     lines = ['007,,"","12"" pan, big"', "", "NA, 1 ", "#8,null,a\\b,x,surplus", '"9",1,T"ea,\\']
+    lines += ["a\uffffb,c\rd,e\0f,g"]
     put(tmp_path, "a.csv", b"\xef\xbb\xbf" + csv_file(HEADER) + "\r\n".join(lines).encode())
     assert_same_rows(
         data_rows(read_csv(manifest(spark, tmp_path), PRODUCTS.schema)).drop("file_id"),
@@ -38,10 +39,17 @@ def test_csv_fields_are_taken_as_written(spark, tmp_path):
             (2, "NA", " 1 ", None, None),
             (3, "#8", "null", "a\\b", "x"),
             (4, "9", "1", 'T"ea', "\\"),
+            (5, "a\uffffb", "c\rd", "e\0f", "g"),
         ],
     )
 
 
+def test_a_long_csv_file_is_numbered_through(spark, tmp_path):
+    put(tmp_path, "a.csv", csv_file(HEADER, *[[number] for number in range(1, 2501)]))
+    rows = read_csv(manifest(spark, tmp_path), PRODUCTS.schema).select("row_no", "product_id")
+    assert_same_rows(rows, [(number, str(number)) for number in range(1, 2501)])
+
+
 def test_each_sheet_binds_through_its_own_header(spark, tmp_path):
     second = sheet(["Department", "till", "PRODUCT_ID", "department"], ["Tea", 4, 2.0, "Pans"])
     put(tmp_path, "a.xlsx", workbook(sheet(HEADER, [1, 5, "N/A", "cup"]), "", second))
@@ -78,6 +86,7 @@ def test_a_listing_misses_no_file_in_the_raw_zones(spark, tmp_path):
     for key in [*keys, "archived/raw/orders/old.csv"]:
         put(tmp_path / "drop", key, b"")
     put(tmp_path / "other", "raw/a.csv", b"abc")
+    put(tmp_path, "no bucket.txt", b"")
 
     def listed(*buckets):
         files = list_landing(spark, Lake("unused", str(tmp_path), buckets=buckets))
