@@ -209,7 +209,7 @@ def _look_up_deferred(candidates: DataFrame, deferred: DataFrame, large: DataFra
     probes = candidates.select("a", "b", F.inline(F.array(*directions)))
     holdings = large.select("basket", F.col("member").alias("partner"))
     return (
-        probes.join(deferred.select("basket", "member"), "member")
+        lookup(probes, deferred.select("basket", "member"), "member", "inner")
         .join(holdings, ["basket", "partner"], "left_semi")
         .select("basket", "a", "b")
         .distinct()

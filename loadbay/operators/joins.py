@@ -16,17 +16,17 @@ MAX_LISTED_VERSIONS = 100
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join facts to a dimension with one row per key. Key columns are strings or whole numbers.
+    """Join facts to a dimension with few rows per key. Keys are strings or whole numbers.
 
     Spark broadcasts the dimension if it measures small, and otherwise splits the facts of hot
     keys over several tasks. It can only split a join that has a shuffle of its own on both
-    sides, which a dimension just grouped by its key would not get. Comparing the keys as bytes
-    gives it one.
+    sides, which a side that was just grouped or joined by the key would not get. Joining on a
+    copy of the key, as bytes, gives it one.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    as_bytes = {f"_{key}_bytes": F.col(key).cast("string").cast("binary") for key in keys}
-    same_key = [value == F.col(name) for name, value in as_bytes.items()]
-    return facts.join(dimension.withColumns(as_bytes).drop(*keys), same_key, how).drop(*as_bytes)
+    copies = {f"_{key}_bytes": F.col(key).cast("string").cast("binary") for key in keys}
+    dimension = dimension.withColumns(copies).drop(*keys)
+    return facts.withColumns(copies).join(dimension, list(copies), how).drop(*copies)
 
 
 def as_of_join(

@@ -88,9 +88,10 @@ def test_as_of_join(spark, limits):
 
 
 @pytest.mark.parametrize("hot_key", ["7", None])
-def test_a_lookup_splits_the_facts_of_a_hot_key(spark, hot_key):
+def test_every_lookup_in_a_chain_splits_the_facts_of_a_hot_key(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise((F.col("id") % 1000).cast("string"))
     facts = spark.range(30_000, numPartitions=8).withColumn("k", key)
     joined = lookup(facts, facts.groupBy("k").count(), "k")
+    joined = lookup(joined, facts.groupBy("k").max("id"), "k")
     assert len(joined.collect()) == 30_000
-    assert "skew=true" in plan_of(joined)
+    assert plan_of(joined).count("skew=true") == 2
