@@ -4,6 +4,7 @@ The effect is that of one run per file in event order. All files are loaded in o
 table sizes after each of them come from running totals.
 """
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from loadbay.plans.loads import Loader
 from loadbay.scratch import cut_lineage
 from loadbay.session import run_together
 from loadbay.sources import catalog
-from loadbay.sources.logs import BatchLog
-from loadbay.verdicts import LOADED
+from loadbay.sources.logs import BatchLog, new_batch_id
+from loadbay.verdicts import LOADED, describe_fault
 
 NOTICE_SCHEMA = schema_of(
     file_id=LongType(),
@@ -38,6 +39,7 @@ NOTICE_SCHEMA = schema_of(
     message=StringType(),
     error=StringType(),
 )
+_STOPPED = "-stopped"
 
 
 def notice_log(spark: SparkSession, lake: Lake) -> BatchLog:
@@ -50,15 +52,23 @@ def notice_log(spark: SparkSession, lake: Lake) -> BatchLog:
 
 
 def dispatch(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Ingest each raw upload at its earliest admitted event, and return the new notices."""
+    """Ingest each raw upload at its earliest admitted event, and return the new notices.
+
+    An error that stops the whole run gets a notice without a file, and is raised. The next call
+    takes the run up again.
+    """
+    notices, outcomes = notice_log(spark, lake), outcome_log(spark, lake)
     admitted = admitted_log(spark, lake).read().where(F.col("object_key").startswith(RAW_ZONE))
     starts = admitted.withColumnRenamed("event_time", "arrived_at").drop("payload")
-    ingest(spark, lake, top_per_group(starts, ["file_id"], ["arrived_at", "event_id"], 1))
+    try:
+        ingest(spark, lake, top_per_group(starts, ["file_id"], ["arrived_at", "event_id"], 1))
+    except Exception as error:
+        notices.add(_stop_notice(spark, error), f"{new_batch_id()}{_STOPPED}")
+        raise
 
     # A batch of notices is named after the last run that it covers, so none is lost or repeated.
-    notices, outcomes = notice_log(spark, lake), outcome_log(spark, lake)
     with exclusive(spark, f"{lake.locks}/notices"):
-        covered = max(notices.batch_ids(), default="")
+        covered = max((it for it in notices.batch_ids() if not it.endswith(_STOPPED)), default="")
         run_ids = [run_id for run_id in outcomes.batch_ids() if run_id > covered]
         if run_ids:
             runs = _with_table_sizes(outcomes.read(run_ids), lake, run_ids)
@@ -90,6 +100,11 @@ def _inserted_keys(loader: Loader, run_ids: list[str]) -> DataFrame:
     return first_deliveries(loader.history(recent), loader.history(earlier), loader.dataset)
 
 
+def _stop_notice(spark: SparkSession, error: Exception) -> DataFrame:
+    document = json.dumps({"cause": describe_fault(error)})
+    return spark.createDataFrame([("failed", document)], "status string, error string").coalesce(1)
+
+
 def _notices(runs: DataFrame) -> DataFrame:
     succeeded = F.col("outcome") == LOADED
     own_size = [F.when(F.col("dataset") == each.name, F.col(each.table)) for each in DATASETS]

@@ -139,9 +139,12 @@ def _stocktake(spark: SparkSession, lake: Lake) -> DataFrame:
 def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the announced order files through several runs at once, and return the stored table.
 
-    Each run is a complete load of its share of the files, and knows nothing of the others. They
-    decode side by side and take turns at the table, which ends as if the files had been loaded
-    in upload order. Meanwhile `Loader.snapshot` shows readers each run entirely or not at all.
+    Each run is a complete load that knows nothing of the others. They decode side by side and
+    take turns at the table, which ends as if the files had been loaded in upload order.
+    Meanwhile `Loader.snapshot` shows readers each run entirely or not at all.
+
+    A run may be given a single file. Here each gets a share of the backlog, since thousands of
+    runs would spend their time starting Spark jobs.
     """
     lake, uploads = landed(_raw_uploads(spark, data_dir, ORDERS))
     arrivals = admission.parse_arrivals(extracts.events(spark, data_dir)).drop("payload")

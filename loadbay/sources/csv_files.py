@@ -8,9 +8,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from loadbay.datasets import schema_of
 from loadbay.functions.headers import normalize_headers
-from loadbay.sources.headers import describe_fault
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
 from loadbay.sources.parts import part_columns
+from loadbay.verdicts import describe_fault
 
 # `from_csv` stops at this character, so it passes through as a line feed, which no line holds.
 _END_OF_RECORD = "\uffff"

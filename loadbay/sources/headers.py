@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from loadbay.datasets import schema_of
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object, with_source
 from loadbay.sources.xlsx import DAMAGE, Workbook
+from loadbay.verdicts import describe_fault
 
 _HEADER = schema_of(header=ArrayType(StringType()), body_start=LongType(), cause=StringType())
 _CSV_FIELD = re.compile(r',(?:"((?:[^"]|"")*)"(?=,|\Z)|([^,]*))')
@@ -29,11 +30,6 @@ def scan_headers(files: DataFrame, only: Column | None = None) -> DataFrame:
     return map_files(with_source(files).withColumn("read_as", wanted), _scan_one, _HEADER, keep)
 
 
-def describe_fault(error: Exception) -> str:
-    """The text that logs and notices give as the cause of a file's failure."""
-    return f"{type(error).__name__}: {error}"
-
-
 def _scan_one(source: str | bytes, read_as: str | None) -> Iterator[tuple]:
     if read_as is None:
         yield None, None, None

@@ -8,10 +8,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
 from loadbay.datasets import schema_of
 from loadbay.scratch import materialize
-from loadbay.sources.headers import describe_fault
 from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
 from loadbay.sources.parts import count_parts, part_columns, split_into_parts
 from loadbay.sources.xlsx import DAMAGE, Workbook
+from loadbay.verdicts import describe_fault
 
 _SHEET_ROW = schema_of(
     sheet_no=IntegerType(),

@@ -66,7 +66,7 @@ class Workbook:
 
     def header(self) -> dict[int, str]:
         """Row 1 of the first sheet. The rest of that sheet is checked, but not decoded."""
-        with self._archive.open(self._sheet_parts[0]) as part:
+        with self._open(self._sheet_parts[0]) as part:
             checker = expat.ParserCreate()
             while chunk := part.read(_CHECK_BYTES):
                 checker.Parse(chunk)
@@ -119,8 +119,16 @@ class Workbook:
             text += run.findtext(self._text_tag, "")
         return _unescape(text)
 
+    def _open(self, part: str) -> BinaryIO:
+        # The format allows no other methods, and their errors would look like a storage outage.
+        member = self._archive.getinfo(part)
+        if member.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+            raise ValueError(f"{part} has compression method {member.compress_type}")
+        return self._archive.open(member)
+
     def _parse(self, part: str) -> Element:
-        return ElementTree.fromstring(self._archive.read(part))
+        with self._open(part) as stream:
+            return ElementTree.fromstring(stream.read())
 
     def _links(self, part: str) -> dict[str, str]:
         """The parts that a part links to, both by link id and by kind."""
@@ -136,7 +144,7 @@ class Workbook:
         builder = ElementTree.TreeBuilder()
         document = builder.start("document", {})
         parser = ElementTree.XMLParser(target=builder)
-        with self._archive.open(part) as stream:
+        with self._open(part) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 parser.feed(chunk)
                 for parent in document.findall(container):

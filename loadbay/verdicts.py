@@ -29,3 +29,8 @@ STATUS_CODES = {
 # Error names of events that cannot be routed.
 MISSING_DETAILS_ERROR = "MissingFileDetailsError"
 UNKNOWN_FOLDER_ERROR = "InvalidFileTypeError"
+
+
+def describe_fault(error: Exception) -> str:
+    """The text that logs and notices give as the cause of a failure."""
+    return f"{type(error).__name__}: {error}"

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from loadbay.datasets import ORDERS, PRODUCTS
 from loadbay.operators import cleaning
+from loadbay.operators.history import table_as_of
 from loadbay.operators.merging import SchemaMismatch, enforce_schema, upsert
+from loadbay.reports.sales import daily_revenue
+from loadbay.session import session_settings
+from loadbay.sources.extracts import delivered
 from tests.support.compare import assert_same_rows, plan_of
-from tests.support.rows import delivered_orders, frame, orders, summary
+from tests.support.rows import delivered_orders, frame, hour, orders, summary
 
 KEYS = st.sampled_from(["", " ", "7", "007", "a", "A"])
 TABLES = st.dictionaries(KEYS, st.none() | st.integers(0, 3))
@@ -52,6 +56,14 @@ def test_a_hot_key_is_thinned_out_before_the_only_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_report_reads_only_the_columns_and_arrivals_that_it_needs(spark, awkward_dir):
+    then = table_as_of(delivered(spark, awkward_dir, ORDERS), ORDERS, hour(200))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        _, scan = plan_of(daily_revenue(then)).split("FileScan")
+    assert "LessThanOrEqual(arrived_at" in scan and "IsNotNull(order_id)" in scan
+    assert "order_timestamp" not in scan and "order_num" not in scan
+
+
 def test_products_report_every_keyless_row_and_orders_one_per_file(spark):
     keys = [" ", None, None, ""]
     products = frame(
@@ -63,8 +75,8 @@ def test_products_report_every_keyless_row_and_orders_one_per_file(spark):
         cleaning.rejected_rows(products, PRODUCTS).select("row_no", "rejection_reason"),
         [(row_no, "product_id is null") for row_no in (2, 3, 4)],
     )
-    delivered = delivered_orders(spark, 1, *[(key, 1.0, 1) for key in keys])
-    keyless = cleaning.rejected_rows(delivered, ORDERS)
+    rows = delivered_orders(spark, 1, *[(key, 1.0, 1) for key in keys])
+    keyless = cleaning.rejected_rows(rows, ORDERS)
     assert_same_rows(keyless.select("row_no", "rejection_reason"), [(2, "order_id is null")])
 
 

@@ -122,6 +122,19 @@ def test_the_dispatcher_carries_on_from_its_earlier_runs(spark, lake, bucket):
     assert notice_log(spark, lake).read().count() == 4
 
 
+def test_a_stopped_dispatch_says_so_and_leaves_its_file(spark, lake, bucket, monkeypatch):
+    put(bucket, "raw/products/a.csv", products_csv("1"))
+    gate(events(spark, {1: "raw/products/a.csv"}), lake)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loads, "merge_while_locked", lambda *_: 1 / 0)
+        dispatch(spark, lake)
+
+    [notice] = json_lines(lake.notices)
+    assert notice["status"] == "failed" and "division by zero" in notice["error"]
+    assert list(files_below(bucket)) == ["raw/products/a.csv"]
+    assert_same_rows(dispatch(spark, lake).select("status", "table_rows"), [("succeeded", 1)])
+
+
 def test_one_run_per_file_can_load_at_once_while_a_reader_looks_on(spark, lake, tmp_path):
     days = (1, 2, 3)
     files = [

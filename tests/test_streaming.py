@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from loadbay.datasets import ORDERS
+from loadbay.datasets import ORDERS, PRODUCTS
 from loadbay.sources.logs import reject_log
 from loadbay.sources.tables import read_table
 from loadbay.streaming import rows
 from tests.support.compare import assert_same_rows
-from tests.support.rows import april, delivered_orders, summary
+from tests.support.rows import april, delivered_orders, frame, summary
 
 
 @pytest.fixture
@@ -63,3 +63,16 @@ def test_a_file_that_spans_batches_is_logged_once(spark, lake, run_every_batch_t
     )
     log = reject_log(spark, ORDERS, lake.rejected).read()
     assert_same_rows(log.select("file_id", "row_no", "total_amount"), [(1, 2, 2.0)])
+
+
+def test_every_keyless_product_is_logged_once(spark, lake, run_every_batch_twice):
+    columns = f"file_id long, row_no long, {PRODUCTS.schema.toDDL()}"
+    run_every_batch_twice(
+        partial(rows.stream_rejects, dataset=PRODUCTS, rejected=lake.rejected),
+        *[
+            frame(spark, [(1, row_no, key, "1", "Tea", "cup")], columns)
+            for row_no, key in enumerate([None, "7", ""], 1)
+        ],
+    )
+    log = reject_log(spark, PRODUCTS, lake.rejected).read()
+    assert_same_rows(log.select("row_no", "product_id"), [(1, None), (3, "")])

@@ -1,6 +1,7 @@
 """What the cells of hand-written sheets stand for. The damaged ones are made up for the tests."""
 
 import io
+import zipfile
 
 import pytest
 
@@ -72,11 +73,12 @@ def test_damage_far_down_the_first_sheet_makes_the_header_unreadable():
         Workbook(io.BytesIO(content)).header()
 
 
-def test_every_truncation_and_flipped_byte_is_read_or_reported_as_damage():
+def test_every_truncation_and_changed_byte_is_read_or_reported_as_damage():
     content = workbook(sheet(["id", "name"], [1, "tea"]), shared=SHARED)
     variants = [content[:length] for length in range(0, len(content), 7)]
     for at, byte in enumerate(content):
-        variants.append(content[:at] + bytes([byte ^ 0xFF]) + content[at + 1 :])
+        for other in (byte ^ 0xFF, zipfile.ZIP_BZIP2):
+            variants.append(content[:at] + bytes([other]) + content[at + 1 :])
     for variant in variants:
         try:
             rows = list(Workbook(io.BytesIO(variant)).rows(0))
