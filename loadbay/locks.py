@@ -5,16 +5,20 @@ is bound to see its claim, so it may go ahead; otherwise it withdraws and tries
 no atomic rename or exclusive create, so it also holds on object stores.
 """
 
+import logging
 import random
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from loadbay import folders
 
+logger = logging.getLogger(__name__)
+
 # A claim that has not been renewed for this long belongs to a run that died, and is ignored.
 LEASE_SECONDS = 120.0
 
@@ -32,7 +36,10 @@ def exclusive(
 
     def renew() -> None:
         while not released.wait(lease_seconds / 4):
-            folders.touch(spark, f"{holder.path}/{_CLAIM}")
+            try:
+                folders.touch(spark, f"{holder.path}/{_CLAIM}")
+            except Py4JJavaError as error:
+                logger.warning("could not renew %s, and will try again: %s", holder.path, error)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()

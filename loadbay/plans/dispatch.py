@@ -102,7 +102,8 @@ def _inserted_keys(loader: Loader, run_ids: list[str]) -> DataFrame:
 
 def _stop_notice(spark: SparkSession, error: Exception) -> DataFrame:
     document = json.dumps({"cause": describe_fault(error)})
-    return spark.createDataFrame([("failed", document)], "status string, error string").coalesce(1)
+    notice = [F.lit("failed").alias("status"), F.lit(document).alias("error")]
+    return spark.range(1, numPartitions=1).select(*notice)
 
 
 def _notices(runs: DataFrame) -> DataFrame:
