@@ -45,9 +45,10 @@ def scan_in_order(
     # Null keys form a group too, and structs compare equal in them.
     group = F.struct(*keys)
     sizes = rows.groupBy(*keys).count()
-    hot = materialize(sizes.where(F.col("count") > max_group_rows).select(group.alias("_hot")))
+    hot = sizes.where(F.col("count") > max_group_rows).select(group.alias("_hot"))
     if hot.isEmpty():
         return _scan_groups(rows, *scan)
+    hot = materialize(hot)
     ordinary, crowded = [rows.join(hot, group == hot["_hot"], how) for how in ("anti", "semi")]
     return _scan_groups(ordinary, *scan).unionByName(_scan_slices(crowded, *scan))
 

@@ -18,8 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # An ingestion run compiles several hundred stages, and the next run needs the same ones.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _SETTINGS_LOCK = threading.Lock()
