@@ -80,7 +80,7 @@ def _run_hashes(words: list[bytes], size: int) -> np.ndarray:
 
 def _anchor_places(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window, and the word at which that anchor starts."""
-    size = max(1, window // 3)
+    size = max(1, 2 * window // 5)
     hashes = _run_hashes(words, size)
     places = sliding_window_view(hashes, window - size + 1).argmin(axis=1)
     places += np.arange(len(places))

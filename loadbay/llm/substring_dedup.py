@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from loadbay.llm.corpus import (
     KEY,
     KEY_SCHEMA,
-    MAX_BROADCAST_BYTES,
     broadcast_if_small,
     document_key,
     id_of,
@@ -30,10 +29,13 @@ from loadbay.session import parallelism
 
 MIN_WORDS = 20
 SHARD_WORDS = 100_000
+MAX_AUTOMATA_BYTES = 64 << 20
 
 _PLACE = [*KEY, "start"]
 _SPAN = f"{KEY_SCHEMA}, start int, stop int"
-_STREAMED_WORDS_PER_TASK = 250_000
+_STREAMED_WORDS_PER_TASK = 400_000
+# What a stored automaton takes at most, with its two states and three moves for each word.
+_AUTOMATON_BYTES_PER_WORD = 80
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -42,15 +44,15 @@ def repeated_spans(
     min_words: int = MIN_WORDS,
     *,
     shard_words: int = SHARD_WORDS,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int = MAX_AUTOMATA_BYTES,
 ) -> DataFrame:
     """`KEY`, `start` and `stop` of spans that cover exactly the words in repeated windows.
 
     A window is `min_words` words, split at ASCII white space. It is repeated if the same words
     start in an earlier document, or earlier in its own. Spans may overlap.
 
-    Automata are broadcast if together they fit into `max_broadcast_bytes`. Otherwise each is
-    copied through a shuffle to just the tasks that stream its passages.
+    Automata are broadcast if together they fit into `max_broadcast_bytes`. Otherwise each shard
+    is copied through a shuffle to just the tasks that stream its passages, and they build it.
     """
     if min_words < 1:
         raise ValueError("a window needs at least one word")
@@ -61,11 +63,13 @@ def repeated_spans(
     passages = passages.select(shard, *_PLACE, "text", "n_words")
 
     originals = passages.groupBy("shard", "text").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    by_shard = originals.select("shard", "place.*", "text").groupBy("shard")
-    automata = settle(by_shard.applyInArrow(_build, "shard long, size long, automaton binary"))
-    if (automata.agg(F.sum("size")).first()[0] or 0) <= max_broadcast_bytes:
-        return _stream_past_broadcast(passages, automata, min_words)
-    return _stream_past_copies(passages, automata, min_words)
+    reference = F.sort_array(F.collect_list(F.struct("place", "text"))).alias("reference")
+    references = settle(originals.groupBy("shard").agg(reference))
+    text_size = F.aggregate("reference.text", F.lit(0), lambda size, text: size + F.length(text))
+    reference_bytes = references.agg(F.sum(text_size)).first()[0] or 0
+    if reference_bytes + words * _AUTOMATON_BYTES_PER_WORD <= max_broadcast_bytes:
+        return _stream_past_broadcast(passages, references, min_words)
+    return _stream_past_copies(passages, references, min_words)
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, **options) -> DataFrame:
@@ -88,10 +92,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, **options
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def _build(key: tuple, originals: pa.Table) -> pa.Table:
-    ordered = sorted(rows_of(originals.select([*_PLACE, "text"])))
-    stored = SuffixAutomaton((row[:-1], row[-1].split()) for row in ordered).to_bytes()
-    return pa.table({"shard": [key[0].as_py()], "size": [len(stored)], "automaton": [stored]})
+def _build(reference: list[dict]) -> SuffixAutomaton:
+    return SuffixAutomaton((tuple(it["place"].values()), it["text"].split()) for it in reference)
 
 
 def _matches(automaton: SuffixAutomaton, place: tuple, text: bytes, min_words: int):
@@ -109,9 +111,14 @@ def _matches(automaton: SuffixAutomaton, place: tuple, text: bytes, min_words: i
         yield doc_no, text_hash, start, stop
 
 
-def _stream_past_broadcast(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
+def _stream_past_broadcast(passages: DataFrame, references: DataFrame, min_words: int) -> DataFrame:
     """Each task goes through its passages shard by shard, with one automaton open at a time."""
-    stored = dict(rows_of(automata.select("shard", "automaton").toArrow()))
+    automata = map_rows(
+        references.repartition(parallelism(references.sparkSession)),
+        lambda shard, reference: [(shard, _build(reference).to_bytes())],
+        "shard long, automaton binary",
+    )
+    stored = dict(rows_of(automata.toArrow()))
     shared, opened = passages.sparkSession.sparkContext.broadcast(stored), {}
 
     def match(shard, doc_no, text_hash, start, text):
@@ -123,17 +130,17 @@ def _stream_past_broadcast(passages: DataFrame, automata: DataFrame, min_words:
     return map_rows(passages.drop("n_words").sortWithinPartitions("shard"), match, _SPAN)
 
 
-def _stream_past_copies(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
+def _stream_past_copies(passages: DataFrame, references: DataFrame, min_words: int) -> DataFrame:
     schema = arrow_schema(_SPAN)
 
     def match(own: pa.Table, stored: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.from_bytes(stored["automaton"][0].as_py())
+        automaton = _build(stored["reference"][0].as_py())
         rows = rows_of(own.select([*_PLACE, "text"]))
         spans = (span for row in rows for span in _matches(automaton, row[:-1], row[-1], min_words))
         return pa.table(batch_of(spans, schema))
 
     load = F.col("n_words") / _STREAMED_WORDS_PER_TASK
-    return meet_shards(passages, automata, load, match, _SPAN)
+    return meet_shards(passages, references, load, match, _SPAN)
 
 
 def _remove(doc_id: int | None, text: bytes, bounds: list[int] | None) -> Iterator[tuple]:

@@ -1,7 +1,6 @@
 """A suffix automaton over words (Blumer et al., 1985) that knows where a match first occurs."""
 
 import pickle
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -25,17 +24,10 @@ class SuffixAutomaton:
             text.append(_BREAK)
             self.places.append(place)
             self.offsets.append(len(text))
-        moves, *tables = _build(text)
-        self.length, self.link, self.first_end = (array("i", table) for table in tables)
-        width = len(self.symbols) + 2
-        self.moves = {
-            state * width + symbol: target
-            for state, targets in enumerate(moves)
-            for symbol, target in targets.items()
-        }
+        self.moves, self.length, self.link, self.first_end = _build(text)
 
     def to_bytes(self) -> bytes:
-        """A form that can be stored and broadcast."""
+        """A form that can be broadcast."""
         return pickle.dumps(vars(self))
 
     @classmethod
@@ -51,12 +43,12 @@ class SuffixAutomaton:
         Earlier is in a passage with a lesser place or, if this one is indexed, earlier in itself.
         """
         moves, length, link, first_end = self.moves, self.length, self.link, self.first_end
-        width, rank = len(self.symbols) + 2, bisect_left(self.places, place)
+        rank = bisect_left(self.places, place)
         horizon, is_indexed = self.offsets[rank], self.places[rank : rank + 1] == [place]
         state = matched = 0
         for symbol in map(self.symbols.get, words, repeat(_UNSEEN)):
             while True:
-                target = moves.get(state * width + symbol)
+                target = moves[state].get(symbol)
                 if target and first_end[target] < horizon:
                     state, matched = target, matched + 1
                     break
