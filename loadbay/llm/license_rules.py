@@ -27,6 +27,7 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 _SHORTHAND = {
     "<license>": "licen[cs]e",
     "<v>": "(?:version |ver |v ?)?",
+    "<-v>": "(?: version | ver | v ?| |v)?",
     "<under>": "(?:licen[cs]ed|released|distributed|published|available|provided|offered) under "
     "(?:the terms of )?(?:the |an? )?",
     "<fsf>": "(?:as published by the free software foundation )?(?:either )?",
@@ -80,31 +81,31 @@ commons-clause  sell           the license does not grant to you the right to se
 
 _NAMES = r"""
 agpl-3.0-or-later  affero      (?:gnu )?affero (?:general public <license>|gpl) <fsf><v>3(?: 0)? <later>
-agpl-3.0-or-later  agpl,agplv3 agpl ?<v>3(?: 0)? <later>
+agpl-3.0-or-later  agpl,agplv3,agpl3  agpl<-v>3(?: 0)? <later>
 agpl-3.0           affero      (?:gnu )?affero (?:general public <license>|gpl) <fsf><v>3(?: 0)?
-agpl-3.0           agpl,agplv3,agpl3  (?:gnu )?agpl ?<v>3(?: 0)?
+agpl-3.0           agpl,agplv3,agpl3  (?:gnu )?agpl<-v>3(?: 0)?
 agpl               affero      (?:gnu )?affero (?:general public <license>|gpl)
 lgpl-3.0-or-later  lesser      (?:gnu )?lesser (?:general public <license>|gpl) <fsf><v>3(?: 0)? <later>
 lgpl-2.1-or-later  lesser      (?:gnu )?lesser (?:general public <license>|gpl) <fsf><v>2 1 <later>
-lgpl-3.0-or-later  lgpl,lgplv3 lgpl ?<v>3(?: 0)? <later>
-lgpl-2.1-or-later  lgpl,lgplv2 lgpl ?<v>2 1 <later>
+lgpl-3.0-or-later  lgpl,lgplv3,lgpl3  lgpl<-v>3(?: 0)? <later>
+lgpl-2.1-or-later  lgpl,lgplv2,lgpl2  lgpl<-v>2 1 <later>
 lgpl-3.0           lesser      (?:gnu )?lesser (?:general public <license>|gpl) <fsf><v>3(?: 0)?
 lgpl-2.1           lesser      (?:gnu )?lesser (?:general public <license>|gpl) <fsf><v>2 1
 lgpl-2.0           library     (?:gnu )?library general public <license>(?: <fsf><v>2(?: 0)?)?
-lgpl-3.0           lgpl,lgplv3,lgpl3  (?:gnu )?lgpl ?<v>3(?: 0)?
-lgpl-2.1           lgpl,lgplv2,lgpl2  (?:gnu )?lgpl ?<v>2 1
+lgpl-3.0           lgpl,lgplv3,lgpl3  (?:gnu )?lgpl<-v>3(?: 0)?
+lgpl-2.1           lgpl,lgplv2,lgpl2  (?:gnu )?lgpl<-v>2 1
 lgpl               lesser      (?:gnu )?lesser (?:general public <license>|gpl)
 gpl-3.0-or-later   general     (?:gnu )?general public <license> <fsf><v>3(?: 0)? <later>
 gpl-2.0-or-later   general     (?:gnu )?general public <license> <fsf><v>2(?: 0)? <later>
-gpl-3.0-or-later   gpl,gplv3   (?:gnu )?gpl ?<v>3(?: 0)? <later>
-gpl-2.0-or-later   gpl,gplv2   (?:gnu )?gpl ?<v>2(?: 0)? <later>
+gpl-3.0-or-later   gpl,gplv3,gpl3  (?:gnu )?gpl<-v>3(?: 0)? <later>
+gpl-2.0-or-later   gpl,gplv2,gpl2  (?:gnu )?gpl<-v>2(?: 0)? <later>
 gpl-3.0            general     (?:gnu )?general public <license> (?:gpl )?<fsf><v>3(?: 0)?
 gpl-2.0            general     (?:gnu )?general public <license> (?:gpl )?<fsf><v>2(?: 0)?
 gpl-1.0            general     (?:gnu )?general public <license> (?:gpl )?<fsf><v>1(?: 0)?
 gpl-3.0            general     version 3 of the gnu general public <license>
 gpl-2.0            general     version 2 of the gnu general public <license>
-gpl-3.0            gpl,gplv3,gpl3  (?:gnu )?gpl ?<v>3(?: 0)?
-gpl-2.0            gpl,gplv2,gpl2  (?:gnu )?gpl ?<v>2(?: 0)?
+gpl-3.0            gpl,gplv3,gpl3  (?:gnu )?gpl<-v>3(?: 0)?
+gpl-2.0            gpl,gplv2,gpl2  (?:gnu )?gpl<-v>2(?: 0)?
 gpl                general     (?:gnu )?general public <license>
 gpl                gpl         gnu gpl
 gpl                publique    licence publique générale(?: gnu)?
@@ -153,7 +154,7 @@ apache-1.1         apache      apache (?:software )?<license> <v>1 1
 apache-1.0         apache      apache (?:software )?<license> <v>1 0
 apache             apache      apache (?:software )?<license>
 mit-0              attribution mit no attribution(?: <license>)?
-mit                license,licence,licensed,lizenz  mit (?:style |x11 |expat )?(?:<license>d?|lizenz)
+mit                license,licence,licensed,licenced,lizenz  mit (?:style |x11 |expat )?(?:<license>d?|lizenz)
 mit                under       <under>mit(?! 0| no attribution)(?: <license>)?
 mit                licence,licencia  (?:sous licence|licencia) mit
 mit                expat       expat <license>
