@@ -80,9 +80,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def unpack_rows(frame: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The columns in `row`, and `results` in place of those with their names or after them."""
-    names = frame.schema["row"].dataType.names
-    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    return frame.select(*(own | {name: made.alias(name) for name, made in results.items()}).values())
+    # Results are computed first, where none of the row's own names can be taken for an input.
+    made = F.struct(*(result.alias(name) for name, result in results.items()))
+    both = frame.select("row", made.alias("made"))
+    columns = {
+        name.lower(): both[source][name].alias(name)
+        for source in both.columns
+        for name in both.schema[source].dataType.names
+    }
+    return both.select(*columns.values())
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
