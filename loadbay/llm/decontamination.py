@@ -8,7 +8,7 @@
    item block, so an equi-join finds every window within the radius.
 3. A candidate is verified by the weighted share of the item's word shingles in its passage.
 
-Words are runs of letters and digits, lower-cased, so case, spacing and punctuation do not count.
+Words are lower-cased and split at spaces and signs, so case, layout and punctuation do not count.
 """
 
 from functools import reduce
@@ -37,11 +37,16 @@ MAX_INDEX_ROWS = 500_000
 # A fingerprint has 63 bits. Their votes are added in nine longs, as seven 9-bit counters each.
 _LANES = 9
 _ONES = sum(1 << bit for bit in range(0, 63, _LANES))
+_EVERY_THIRD = sum(1 << bit for bit in range(0, 63, 3))
 _BLOCKS, _BLOCK_BITS = 4, 16
 _STRIDE = 4
 # Running counts start anew in each stretch of a document, before a counter could overflow.
 _STRETCH_WORDS = 2**_LANES - 1
 _MAX_WINDOW_WORDS = 192
+# All of Latin-1 but its letters and digits, and Unicode's blocks of punctuation and symbols. Listed
+# one by one, the former are a table lookup.
+_LATIN_SIGNS = "".join(f"\\x{code:02X}" for code in range(256) if not chr(code).isalnum())
+_BETWEEN_WORDS = rf"[{_LATIN_SIGNS}\u2000-\u303F]+"
 
 
 def benchmark_matches(
@@ -107,7 +112,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"), "").alias("words")
+    return F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), "").alias("words")
 
 
 def _item(words: Column) -> Column:
@@ -129,13 +134,24 @@ def _no_votes() -> Column:
     return F.array_repeat(F.lit(0).cast("long"), _LANES)
 
 
-def _add_votes(votes: Column, hashes: list[Column]) -> Column:
-    """Lane k counts the bits k, k + 9, k + 18 and so on."""
-    lanes = (
-        sum((F.shiftright(value, lane).bitwiseAND(_ONES) for value in hashes), votes[lane])
-        for lane in range(_LANES)
+def _bits(value: Column, shift: int, mask: int) -> Column:
+    return F.lit(mask).bitwiseAND(F.shiftright(value, shift) if shift else value)
+
+
+def _tally(hashes: list[Column]) -> Column:
+    """The votes of up to seven hashes, in three longs of 3-bit counters."""
+    return F.array(
+        *(
+            reduce(lambda total, votes: votes + total, (_bits(h, k, _EVERY_THIRD) for h in hashes))
+            for k in range(3)
+        )
     )
-    return F.array(*lanes)
+
+
+def _add_votes(votes: Column, tally: Column) -> Column:
+    """Widen a tally's counters and add them. Lane k counts the bits k, k + 9, k + 18 and so on."""
+    widened = (_bits(tally[lane % 3], lane - lane % 3, 7 * _ONES) for lane in range(_LANES))
+    return F.array(*(votes[lane] + added for lane, added in enumerate(widened)))
 
 
 def _majority(lanes: list[Column], n_words: Column) -> Column:
@@ -158,18 +174,20 @@ def _block_key(fingerprint: Column) -> Column:
 def _index(items: DataFrame, stride: int, radius: int) -> DataFrame:
     """Every window of every item, under each `key` near enough to one of its blocks.
 
-    A window is a number of `cells`, each `stride` words long. From 16 cells on, only sizes with
-    four significant bits are used, so that documents need windows of few sizes.
+    A window is a number of `cells`, each `stride` words long. Only sizes with three significant
+    bits are used, so that documents need few of them. A long item is tiled with windows.
     """
     n_words = F.size("words")
     fitting = F.floor(F.least(n_words - stride + 1, F.lit(_MAX_WINDOW_WORDS)) / stride)
-    step = F.pow(2, F.greatest(F.length(F.bin(fitting)) - 4, F.lit(0)))
+    step = F.pow(2, F.greatest(F.length(F.bin(fitting)) - 3, F.lit(0)))
     size = F.col("cells") * stride
     windows = items.withColumn("cells", (F.floor(fitting / step) * step).cast("int"))
     windows = windows.withColumn("offset", F.explode(_upto(n_words - size + 1)))
+    windows = windows.where((F.col("offset") < size) | (F.col("offset") % size < stride))
 
-    hashes = F.transform(F.slice("words", F.col("offset") + 1, size), lambda word: F.xxhash64(word))
-    votes = F.aggregate(hashes, _no_votes(), lambda so_far, value: _add_votes(so_far, [value]))
+    words = F.slice("words", F.col("offset") + 1, size)
+    tallies = F.transform(words, lambda word: _tally([F.xxhash64(word)]))
+    votes = F.aggregate(tallies, _no_votes(), _add_votes)
     fingerprint = _majority([F.col("votes")[lane] for lane in range(_LANES)], size)
     flips = [
         sum(1 << bit for bit in bits)
@@ -198,18 +216,22 @@ def _windows(docs: DataFrame, stride: int, sizes: list[int]) -> DataFrame:
     def hashes_of(cell: Column) -> Column:
         return F.array(*(F.xxhash64(words[cell * stride + place]) for place in range(stride)))
 
-    def extended(totals: Column, hashes: Column) -> Column:
-        last, added = F.element_at(totals, -1), [hashes[place] for place in range(stride)]
-        return F.array_append(totals, _add_votes(last, added))
+    def tally_of(hashes: Column) -> Column:
+        return _tally([hashes[place] for place in range(stride)])
+
+    def extended(totals: Column, tally: Column) -> Column:
+        return F.array_prepend(totals, _add_votes(totals[0], tally))
 
     def running_totals(first: Column) -> Column:
         cells = F.sequence(first, F.least(first + step + sizes[-1], n_cells) - 1)
-        return F.aggregate(F.transform(cells, hashes_of), F.array(_no_votes()), extended)
+        tallies = F.transform(F.transform(cells, hashes_of), tally_of)
+        return F.reverse(F.aggregate(tallies, F.array(_no_votes()), extended))
 
     firsts = F.transform(_upto(F.ceil(n_cells / step)), lambda stretch: stretch * step)
     totals, cell, cells = F.col("totals"), F.col("cell"), F.col("cells")
     votes = [F.get("after", lane) - F.get("before", lane) for lane in range(_LANES)]
-    # Outer explodes keep Spark from computing an array a second time just to see if it is empty.
+    # Outer explodes and a fingerprint that cannot be null keep Spark from adding filters, for
+    # which it would compute both a second time.
     return (
         docs.select(*document_key(), _words())
         .withColumn("stretches", F.transform(firsts, running_totals))
@@ -223,7 +245,7 @@ def _windows(docs: DataFrame, stride: int, sizes: list[int]) -> DataFrame:
             "words",
             "cells",
             ((F.col("stretch") * step + cell) * stride).alias("start"),
-            _majority(votes, cells * stride).alias("fingerprint"),
+            F.coalesce(_majority(votes, cells * stride), F.lit(0)).alias("fingerprint"),
         )
     )
 
@@ -236,37 +258,36 @@ def _candidates(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     margin = 1 + F.floor(F.col("item_words") / 10).cast("int")
     begin = F.greatest(first_word - margin, F.lit(0))
-    passage = F.slice("words", begin + 1, F.col("item_words") + 2 * margin)
+    passage = _spaced(F.slice("words", begin + 1, F.col("item_words") + 2 * margin))
     return blocks.join(F.broadcast(index.drop("cells")), near).select(
         *KEY, "item", first_word.alias("first_word"), passage.alias("passage")
     )
 
 
-def _shingles(words: Column, size: int) -> Column:
-    return F.transform(
-        _upto(F.size(words) - size + 1),
-        lambda start: F.concat_ws(" ", *(words[start + place] for place in range(size))),
-    )
+def _spaced(*words: Column) -> Column:
+    """Words with a space before and after each, so that only whole words can match."""
+    return F.concat_ws(" ", F.lit(""), *words, F.lit(""))
 
 
 def _verify(candidates: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """Add `similarity`: the share of the item's shingle weight that the passage holds."""
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), shingle_words)).alias("text"))
-    counts = shingles.groupBy("item", "text").count()
+    shingles = F.transform(
+        _upto(F.size("words") - shingle_words + 1),
+        lambda start: _spaced(*(F.col("words")[start + place] for place in range(shingle_words))),
+    )
+    counts = items.select("item", F.explode(shingles).alias("text")).groupBy("item", "text").count()
     holders = counts.groupBy("text").agg(F.count("*").alias("holders"))
-    weighted = F.struct("text", (F.col("count") / F.col("holders")).alias("weight"))
-    weights = lookup(counts, holders, "text", "inner").groupBy("item")
-    weights = weights.agg(F.map_from_entries(F.sort_array(F.collect_list(weighted))).alias("weights"))
-    weights = broadcast_if_small(settle(weights), F.octet_length(F.to_json("weights")))
-
-    def total(weight_by_shingle: Column) -> Column:
-        return F.aggregate(F.map_values(weight_by_shingle), F.lit(0.0), lambda a, b: a + b)
-
-    held = F.map_zip_with(
-        "weights",
-        F.map_from_arrays("present", "present"),
-        lambda _, weight, seen: F.when(F.isnotnull(weight) & F.isnotnull(seen), weight).otherwise(0),
+    weight = (F.col("count") / F.col("holders")).alias("weight")
+    weighted = lookup(counts, holders, "text", "inner").groupBy("item").agg(
+        F.collect_list(F.struct("text", weight)).alias("shingles"),
+        F.sum(weight).alias("total"),
+        F.sum(F.octet_length("text") + 40).alias("bytes"),
     )
-    present = F.array_distinct(_shingles(F.col("passage"), shingle_words))
-    joined = candidates.join(weights, "item").withColumn("present", present)
-    return joined.withColumn("similarity", F.round(total(held) / total(F.col("weights")), 9))
+
+    def add_if_held(so_far: Column, shingle: Column) -> Column:
+        is_held = F.col("passage").contains(shingle["text"])
+        return F.when(is_held, so_far + shingle["weight"]).otherwise(so_far)
+
+    share = F.aggregate("shingles", F.lit(0.0), add_if_held) / F.col("total")
+    joined = candidates.join(broadcast_if_small(settle(weighted), F.col("bytes")), "item")
+    return joined.withColumn("similarity", F.round(share, 9))
