@@ -9,6 +9,7 @@ pieces would also happen with nothing else around them.
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -33,13 +34,15 @@ class PieceModel:
     byte_ids: list[int]
     is_bpe: bool
     leading_space: bool
-    _ids: dict[str, int] = field(init=False, repr=False)
-    _stay_apart: dict[int, bool] = field(init=False, repr=False, default_factory=dict)
+    _neighbours: "_Neighbours" = field(init=False, repr=False)
+    _patterns: Patterns = field(init=False, repr=False)
 
     def __post_init__(self):
-        self._ids = {self.surfaces[piece].decode(): piece for piece in self.scores}
-        if any(re.search("[^ ] ", text) for text in self._ids) or len(self.byte_ids) != 256:
+        texts = {piece: self.surfaces[piece].decode() for piece in self.scores}
+        if any(re.search("[^ ] ", text) for text in texts.values()) or len(self.byte_ids) != 256:
             raise ValueError("the model must split at spaces and have byte fallback")
+        self._neighbours = _Neighbours(texts, self.scores)
+        self._patterns = Patterns.of([self.surfaces[piece] for piece in self.scores])
 
     @classmethod
     def read(cls, path: str) -> "PieceModel":
@@ -95,68 +98,104 @@ class PieceModel:
     def _segment(self, words: list[bytes]) -> pa.ListArray:
         """Relax the lattice of some concatenated words, then walk back along the chosen edges.
 
-        A position that no edge reaches is a byte of an unknown character, or the end of a word.
+        A position that no edge reaches is a byte of an unknown character.
         """
         text = SEPARATOR.join([*words, b""])
-        relax = self._relax_by_merges if self.is_bpe else self._relax_by_scores
-        chosen = relax(self._edges(text), len(text))
-        backwards, word_ends, position = [], [], len(text)
-        while position:
-            if (piece := chosen[position]) != _NO_PIECE:
-                backwards.append(piece)
-                position -= len(self.surfaces[piece])
-                continue
-            position -= 1
-            if text[position] == SEPARATOR[0]:
-                word_ends.append(len(backwards))
+        codes = np.frombuffer(text, np.uint8)
+        word_ends = np.flatnonzero(codes == SEPARATOR[0])
+        sizes = np.diff(word_ends, prepend=-1)
+        columns = np.arange(len(text)) - np.repeat(word_ends + 1 - sizes, sizes)
+        chosen = self._relax(self._edges(text, columns), len(text))
+
+        lengths = np.array([*map(len, self.surfaces), 1])
+        is_cut, positions = np.zeros(len(text), bool), word_ends
+        while len(positions):
+            is_cut[positions] = True
+            positions = positions - lengths[chosen[positions]]
+            positions = positions[columns[positions] > 0]
+        cuts = np.flatnonzero(is_cut)
+        as_bytes = np.array(self.byte_ids, np.int32)[codes[cuts - 1]]
+        ids = np.where(chosen[cuts] == _NO_PIECE, as_bytes, chosen[cuts])
+        offsets = np.searchsorted(cuts, np.append(-1, word_ends), "right")
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _edges(self, text: bytes, columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The starts, ends and ids of a text's pieces, by the column of its word where each ends."""
+        starts, found = occurrences(text, self._patterns)
+        ends = starts + self._patterns.lengths[found]
+        pieces = np.fromiter(self.scores, np.int32)[found]
+        end_columns = columns.astype(np.min_scalar_type(columns.max()))[ends]
+        order = np.argsort(end_columns, kind="stable")
+        for first, last in pairwise([0, *np.bincount(end_columns).cumsum().tolist()]):
+            wave = order[first:last]
+            yield starts[wave], ends[wave], pieces[wave]
+
+    def _relax(self, waves: Iterable[tuple[np.ndarray, ...]], size: int) -> np.ndarray:
+        """The last piece of the best path to each position. All words advance together."""
+        chosen, totals = np.full(size, _NO_PIECE, np.int32), np.zeros(size)
+        scores = np.zeros(len(self.surfaces))
+        scores[list(self.scores)] = list(self.scores.values())
+        for starts, ends, pieces in waves:
+            if self.is_bpe:
+                wins = self._neighbours.stay_apart(chosen[starts], pieces)
             else:
-                backwards.append(self.byte_ids[text[position]])
-        offsets = [0, *(len(backwards) - after for after in reversed(word_ends))]
-        return pa.ListArray.from_arrays(offsets, pa.array(backwards[::-1], pa.int32()))
-
-    def _edges(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """The start, end and id of every piece in a text, by end and then longest first."""
-        numbers = np.fromiter(self.scores, np.int32)
-        patterns = Patterns.of([self.surfaces[piece] for piece in self.scores])
-        starts, found = occurrences(text, patterns)
-        ends = starts + patterns.lengths[found]
-        order = np.argsort(ends.astype(np.int64) << 32 | starts)
-        for some in np.array_split(order, 1 + len(order) // 100_000):
-            yield from zip(starts[some].tolist(), ends[some].tolist(), numbers[found[some]].tolist())
-
-    def _relax_by_scores(self, edges: Iterable[tuple[int, int, int]], size: int) -> list[int]:
-        chosen, totals = [_NO_PIECE] * (size + 1), [0.0] * (size + 1)
-        for start, end, piece in edges:
-            total = totals[start] + self.scores[piece]
-            if chosen[end] == _NO_PIECE or total > totals[end]:
-                chosen[end], totals[end] = piece, total
+                reached = totals[starts] + scores[pieces]
+                totals[ends] = -inf
+                np.maximum.at(totals, ends, reached)
+                wins = reached == totals[ends]
+            chosen[ends[wins]] = pieces[wins]
         return chosen
 
-    def _relax_by_merges(self, edges: Iterable[tuple[int, int, int]], size: int) -> list[int]:
-        chosen, stay_apart = [_NO_PIECE] * (size + 1), self._stay_apart
-        if len(stay_apart) > _REMEMBERED_PAIRS:
-            stay_apart.clear()
-        for start, end, piece in edges:
-            if chosen[end] == _NO_PIECE:
-                before = chosen[start]
-                if (pair := before << 32 | piece) not in stay_apart:
-                    both = [piece] if before == _NO_PIECE else [before, piece]
-                    stay_apart[pair] = self._merge_anew(both) == both
-                if stay_apart[pair]:
-                    chosen[end] = piece
-        return chosen
 
-    def _merge_anew(self, pieces: list[int]) -> list[int | None]:
-        """Break pieces into characters and merge those, best score first and then leftmost."""
-        symbols = list(b"".join(self.surfaces[piece] for piece in pieces).decode())
-        while len(symbols) > 1:
-            merged = (self._ids.get(left + right) for left, right in zip(symbols, symbols[1:]))
-            scores = [self.scores.get(piece, -inf) for piece in merged]
-            if (best := max(scores)) == -inf:
-                break
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return [self._ids.get(symbol) for symbol in symbols]
+class _Neighbours(dict):
+    """Remembers for pairs of pieces whether merging their characters gives just those two."""
+
+    def __init__(self, texts: dict[int, str], scores: dict[int, float]):
+        self._texts, self._histories = texts, {_NO_PIECE: [(-inf, "", "")]}
+        self._scores = {text: scores[piece] for piece, text in texts.items()}
+
+    def stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether each piece may follow the one before it."""
+        if len(self) > _REMEMBERED_PAIRS:
+            self.clear()
+        pairs = pa.array(before.astype(np.int64) << 32 | after).dictionary_encode()
+        verdicts = map(self.__getitem__, pairs.dictionary.to_numpy().tolist())
+        return np.fromiter(verdicts, bool)[pairs.indices.to_numpy()]
+
+    def __missing__(self, pair: int) -> bool:
+        self[pair] = self._replay(*divmod(pair, 1 << 32))
+        return self[pair]
+
+    def _replay(self, before: int, after: int) -> bool:
+        """Interleave two pieces' own merges, and see whether one across them would come first."""
+        left, right = iter(self._history(before)), iter(self._history(after))
+        (left_score, _, last), (right_score, first, _) = next(left), next(right)
+        while True:
+            across = self._scores.get(last and last + first, -inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -inf:
+                return first == self._texts[after]
+            if left_score >= right_score:
+                left_score, _, last = next(left)
+            else:
+                right_score, first, _ = next(right)
+
+    def _history(self, piece: int) -> list[tuple[float, str, str]]:
+        """Before each merge within a piece: its score, and the first and the last symbol.
+
+        The best score merges first, and of equal ones the leftmost.
+        """
+        if piece not in self._histories:
+            symbols, history = list(self._texts[piece]), self._histories.setdefault(piece, [])
+            while True:
+                scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
+                history.append((best := max(scores, default=-inf), symbols[0], symbols[-1]))
+                if best == -inf:
+                    break
+                place = scores.index(best)
+                symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        return self._histories[piece]
 
 
 def _split_words(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
