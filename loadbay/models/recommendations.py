@@ -1,4 +1,4 @@
-"""Suggest products that a customer has not bought, from what is ordered with their own."""
+"""Suggest products that a customer has not bought, from what their products' other buyers did."""
 
 from datetime import date
 from functools import partial
@@ -11,41 +11,49 @@ from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.joins import lookup
 from loadbay.operators.sequencing import scan_in_order
 from loadbay.scratch import materialize
-from loadbay.session import run_together
+from loadbay.session import parallelism, run_together
 
-# A rule needs this many common orders, and must raise the chance of a purchase by this much.
-MIN_COMMON_ORDERS = 3
-MIN_GAIN = 0.05
-# Imagined orders without a common purchase, which temper the rules of rarely bought products.
+# Imagined buyers without a common purchase, who temper the rules of rarely bought products.
 SHRINKAGE = 10
 _PLACES_PER_ROW = 1000
 
 
-def recommend_products(items: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
+def recommend_products(
+    items: DataFrame,
+    cutoff: date,
+    limit: int = 10,
+    *,
+    min_common_buyers: int = 3,
+    min_gain: float = 0.1,
+) -> DataFrame:
     """Each user's `limit` best products among those they had not bought before `cutoff`.
 
     A product's score is its share of all buyers, plus the gains of the association rules that
     lead to it from the user's own products. Products that no rule reaches rank by popularity
     alone, so the best of them are found without scoring every user against every product.
+
+    Rules are learned from every user's whole range of products. A rule needs `min_common_buyers`,
+    and must raise the chance of a purchase by `min_gain`. The defaults gave the most hits on a
+    held-out week.
     """
-    spark = items.sparkSession
-    history = items.where(F.col("date") < cutoff).select("user_id", "order_id", "product_id")
-    history = materialize(history.dropna(subset=["user_id", "product_id"]))
-    rules, (owned, users, popular) = run_together(
-        spark, partial(_rules, history), partial(_ownership, history)
+    owned = basket_lines(items.where(F.col("date") < cutoff), "user_id", "product_id")
+    users = materialize(owned.groupBy("basket").agg(F.count("*").alias("owned")))
+    user_count = users.count()
+    rules, popular = run_together(
+        items.sparkSession,
+        partial(_rules, owned, user_count, min_common_buyers, min_gain),
+        partial(_popularity, owned, user_count),
     )
 
     rules = lookup(rules, popular.select(F.col("product").alias("target"), "popularity"), "target")
-    reached = (
-        lookup(owned, users, "user_id")
-        .join(rules, "product")
-        .withColumns({"product": F.col("target"), "gain": F.col("gain") / F.sqrt("owned")})
+    reached = lookup(lookup(owned, users, "basket"), rules, "product", "inner").withColumns(
+        {"product": F.col("target"), "gain": F.col("gain") / F.sqrt("owned")}
     )
-    fallbacks = _places_to_try(users, limit).join(popular, "place")
+    fallbacks = _best_sellers(users, popular, limit)
     score = F.max("popularity") + F.coalesce(F.sum("gain"), F.lit(0.0))
     candidates = (
         union_by_name([reached, fallbacks, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("user_id", F.col("product").alias("product_id"))
+        .groupBy(F.col("basket").alias("user_id"), F.col("product").alias("product_id"))
         .agg(score.alias("score"), F.count("is_owned").alias("times_owned"))
         .where(F.col("times_owned") == 0)
     )
@@ -53,14 +61,9 @@ def recommend_products(items: DataFrame, cutoff: date, limit: int = 10) -> DataF
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    """The `gain` in the chance that an order holds `target`, given that it holds `product`.
-
-    Rules are learned from orders, not from users, whose ranges of products grow without end.
-    """
-    lines = basket_lines(history, "order_id", "product_id")
-    order_count = lines.agg(F.count_distinct("basket")).scalar()
-    expected = F.col("baskets_a") / order_count * F.col("baskets_b")
+def _rules(owned: DataFrame, user_count: int, min_common: int, min_gain: float) -> DataFrame:
+    """The `gain` in the chance that a user buys `target`, given that they bought `product`."""
+    expected = F.col("baskets_a") / user_count * F.col("baskets_b")
     directions = [
         F.struct(
             F.col(f"product_{one}").alias("product"),
@@ -70,31 +73,32 @@ def _rules(history: DataFrame) -> DataFrame:
         for one, other in ("ab", "ba")
     ]
     return materialize(
-        frequent_pairs(lines, MIN_COMMON_ORDERS)
+        frequent_pairs(owned, min_common)
         .withColumn("surplus", F.col("together") - expected)
         .select(F.inline(F.array(*directions)))
-        .where(F.col("gain") >= MIN_GAIN)
+        .where(F.col("gain") >= min_gain)
     )
 
 
-def _ownership(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Who has bought what, how many products each user has `owned`, and how popular each is."""
-    owned = basket_lines(history, "user_id", "product_id").withColumnRenamed("basket", "user_id")
-    users = materialize(owned.groupBy("user_id").agg(F.count("*").alias("owned")))
-    return owned, users, materialize(_popularity(owned, users.count()))
-
-
 def _popularity(owned: DataFrame, user_count: int) -> DataFrame:
     """Each product's share of all buyers and its `place` by that share."""
     products = owned.groupBy("product").agg((F.count("*") / user_count).alias("popularity"))
     order = [F.desc("popularity"), F.col("product")]
-    return scan_in_order(products, [], order, totals={"place": F.lit(1)})
+    return materialize(scan_in_order(products, [], order, totals={"place": F.lit(1)}))
+
 
+def _best_sellers(users: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
+    """Enough of the top places to leave `limit` products after the user's own are taken out.
 
-def _places_to_try(users: DataFrame, limit: int) -> DataFrame:
-    """Enough of the top places to leave `limit` products after the user's own are taken out."""
+    Every user wants the first thousand places, so those are broadcast. The few users who need
+    more get them in stretches of a thousand, which are dealt to different tasks.
+    """
     last = F.col("owned") + limit
     firsts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))
-    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
     stretches = users.withColumn("first", F.explode(firsts))
-    return stretches.select("user_id", F.explode(places).alias("place"))
+    place = F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1)))
+    near = stretches.where("first = 1").select("basket", place.alias("place"))
+    far = stretches.where("first > 1").repartition(parallelism(users.sparkSession))
+    top = F.broadcast(popular.where(F.col("place") <= _PLACES_PER_ROW))
+    rest = far.select("basket", place.alias("place")).join(popular, "place")
+    return near.join(top, "place").unionByName(rest)

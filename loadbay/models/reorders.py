@@ -9,17 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
-from loadbay.scratch import cut_lineage, materialize
+from loadbay.scratch import materialize
 
 HALF_LIFE_DAYS = 21
-# The model's inputs, each with the step below which training does not tell its values apart.
-_FEATURES = {
-    "habit": 0.1,
-    "pair_activity": 0.2,
-    "user_activity": 0.5,
-    "user_absence": 0.5,
-    "product_loyalty": 0.1,
-}
+_FEATURES = ("habit", "pair_activity", "user_activity", "user_absence", "product_loyalty")
 
 
 def predict_reorders(items: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
@@ -37,30 +30,20 @@ def predict_reorders(items: DataFrame, cutoff: date, horizon_days: int = 7) -> D
         .agg(F.collect_set("date").alias("days"))
     )
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    training = _condense(_describe(pairs, cutoff - horizon, horizon))
+    label = F.col("bought_again").cast("double").alias("label")
+    training = materialize(_describe(pairs, cutoff - horizon, horizon).select(label, *_FEATURES))
     current = _describe(pairs, cutoff, horizon)
 
     if training.isEmpty():
         scored = current.withColumn("probability", F.col("habit"))
     else:
-        learner = LogisticRegression(weightCol="pairs", regParam=0.001, tol=1e-4)
+        learner = LogisticRegression(regParam=0.001, tol=1e-4)
         model = learner.fit(assembler.transform(training))
         scored = model.transform(assembler.transform(current))
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
     return scored.select("user_id", "product_id", "probability", "bought_again")
 
 
-def _condense(examples: DataFrame) -> DataFrame:
-    """Merge examples that look alike into one with a weight.
-
-    Every pair counts, but the solver's passes run over a table that hardly grows with them.
-    """
-    label = F.col("bought_again").cast("double").alias("label")
-    cell = [F.floor(F.col(name) / step) for name, step in _FEATURES.items()]
-    means = [F.avg(name).alias(name) for name in _FEATURES]
-    return cut_lineage(examples.groupBy(label, *cell).agg(F.count("*").alias("pairs"), *means))
-
-
 def _describe(pairs: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     """The pairs bought before `cutoff`, with features from then and the outcome after."""
     past = F.filter("days", lambda day: day < cutoff)

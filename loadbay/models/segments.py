@@ -12,7 +12,6 @@ from loadbay.scratch import cut_lineage
 from loadbay.session import run_together
 
 RESTARTS = 4
-CELLS_PER_DEVIATION = 32
 _CONVERGENCE = {"tol": 0.01, "maxIter": 50}
 _AXES = {"frequency": "order_count", "value": "average_amount"}
 
@@ -20,7 +19,8 @@ _AXES = {"frequency": "order_count", "value": "average_amount"}
 def segment_customers(orders: DataFrame, segments: int = 4) -> DataFrame:
     """Cluster users by k-means on their standardised log order count and log mean amount.
 
-    Refunds, free orders and orders without a user are left out.
+    Refunds, free orders and orders without a user are left out. Users with equal points are
+    fitted as one point of their joint weight.
     """
     paid = orders.where(F.col("user_id").isNotNull() & (finite(F.col("total_amount")) > 0))
     users = cut_lineage(
@@ -29,12 +29,12 @@ def segment_customers(orders: DataFrame, segments: int = 4) -> DataFrame:
         )
     )
     points = _standardise(users)
-    condensed = _condense(points, at_least=25 * segments)
-    if condensed.count() < 2:
+    distinct = cut_lineage(points.groupBy(*_AXES).agg(F.count("*").alias("users")))
+    if distinct.count() < 2:
         return users.withColumn("segment", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    training = assembler.transform(condensed)
+    training = assembler.transform(distinct)
     learners = [
         KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", **_CONVERGENCE)
         for seed in range(RESTARTS)
@@ -53,16 +53,3 @@ def _standardise(users: DataFrame) -> DataFrame:
             for (axis, log), (mean, deviation) in zip(logs.items(), moments)
         }
     )
-
-
-def _condense(points: DataFrame, at_least: int) -> DataFrame:
-    """Merge the users in each cell of a fine grid into one weighted point.
-
-    All users count, but the iterations run over a number of points that hardly grows with them.
-    If the grid would leave too few points, only equal ones are merged.
-    """
-    users = F.count("*").alias("users")
-    cell = [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in _AXES]
-    means = [F.avg(axis).alias(axis) for axis in _AXES]
-    cells = cut_lineage(points.groupBy(*cell).agg(users, *means))
-    return cells if cells.count() >= at_least else cut_lineage(points.groupBy(*_AXES).agg(users))
