@@ -21,9 +21,8 @@ DAMAGE = (
     EOFError,
     ElementTree.ParseError,
     expat.ExpatError,
-    ArithmeticError,
-    LookupError,
-    RuntimeError,
+    NotImplementedError,
+    OverflowError,
     ValueError,
 )
 
@@ -36,10 +35,11 @@ MISSING_MARKERS = frozenset(
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
-_CHARACTER_ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_CHARACTER_ESCAPE = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 # Small chunks keep few elements alive, which spares the garbage collector most of its work.
 _CHUNK_BYTES = 1 << 13
 _CHECK_BYTES = 1 << 18
+_ENCRYPTED = 0x1
 
 
 class Workbook:
@@ -47,7 +47,8 @@ class Workbook:
 
     def __init__(self, file: BinaryIO):
         self._archive = zipfile.ZipFile(file)
-        main = self._links("")["officeDocument"]
+        if not (main := self._links("").get("officeDocument")):
+            raise ValueError("the archive holds no document")
         links = self._links(main)
         book = self._parse(main)
         sheets = book.findall("{*}sheets/{*}sheet")
@@ -105,7 +106,9 @@ class Workbook:
         if not value or kind == "e":
             return ""
         if kind == "s":
-            return self._strings[int(value)]
+            if not 0 <= (number := int(value)) < len(self._strings):
+                raise ValueError(f"there is no shared string {number}")
+            return self._strings[number]
         if kind == "n":
             is_date = cell.get("s", "0") in self._date_styles
             return _serial_text(value, self._from_1904) if is_date else _number_text(value)
@@ -120,8 +123,13 @@ class Workbook:
         return _unescape(text)
 
     def _open(self, part: str) -> BinaryIO:
+        try:
+            member = self._archive.getinfo(part)
+        except KeyError:
+            raise ValueError(f"the part {part} is missing") from None
+        if member.flag_bits & _ENCRYPTED:
+            raise ValueError(f"{part} is encrypted")
         # The format allows no other methods, and their errors would look like a storage outage.
-        member = self._archive.getinfo(part)
         if member.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
             raise ValueError(f"{part} has compression method {member.compress_type}")
         return self._archive.open(member)
@@ -135,8 +143,9 @@ class Workbook:
         folder, name = posixpath.split(part)
         links = {}
         for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels")):
-            target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-            links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
+            link_id, kind, target = (_required(link, name) for name in ("Id", "Type", "Target"))
+            target = posixpath.normpath(posixpath.join(folder, target)).lstrip("/")
+            links[link_id] = links[posixpath.basename(kind)] = target
         return links
 
     def _stream(self, part: str, container: str) -> Iterator[Element]:
@@ -155,6 +164,12 @@ class Workbook:
             yield from parent
 
 
+def _required(element: Element, attribute: str) -> str:
+    if (value := element.get(attribute)) is None:
+        raise ValueError(f"{element.tag} has no {attribute}")
+    return value
+
+
 def _link_id(sheet: Element) -> str | None:
     return next((value for name, value in sheet.items() if name.endswith("}id")), None)
 
@@ -164,20 +179,25 @@ def _date_styles(styles: Element) -> set[str]:
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
         code = _FORMAT_LITERALS.sub("", custom.get("formatCode", ""))
-        is_date[int(custom.attrib["numFmtId"])] = bool(re.search("[ymdhs]", code, re.IGNORECASE))
+        is_date[int(_required(custom, "numFmtId"))] = bool(re.search("[ymdhs]", code.lower()))
     formats = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf")]
     return {str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
 def _column_number(letters: str) -> int:
+    if not 0 < len(letters) <= 3:
+        raise ValueError(f"{letters!r} names no column")
     last = ord(letters[-1]) - ord("A") + 1
     return last if len(letters) == 1 else 26 * _column_number(letters[:-1]) + last
 
 
 def _unescape(text: str) -> str:
-    if "_x" not in text:
-        return text
-    return _CHARACTER_ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+    """Decode escapes such as `_x2019_`. Each is a UTF-16 unit, so two can make one character."""
+
+    def decode(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", errors="replace")
+
+    return _CHARACTER_ESCAPE.sub(decode, text) if "_x" in text else text
 
 
 def _number_text(stored: str) -> str:
