@@ -8,14 +8,17 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from loadbay.datasets import schema_of
 from loadbay.functions.headers import normalize_headers
-from loadbay.sources.objects import UNAVAILABLE, map_files, open_object
+from loadbay.sources.objects import UNAVAILABLE, LineTooLong, map_files, open_object, read_line
 from loadbay.sources.parts import part_columns
 from loadbay.verdicts import describe_fault
 
 # `from_csv` stops at this character, so it passes through as a line feed, which no line holds.
 _END_OF_RECORD = "\uffff"
+_FIELD = r',(?:"(?:[^"]++|"")*+)?+[^,]*+'
+_SPARE_FIELDS = 4096
 # Lines leave Python in blocks, so that no Python code runs per line.
 _BLOCK_LINES = 1000
+_SKIP_BYTES = 1 << 20
 _BLOCK = schema_of(first_row_no=LongType(), cause=StringType(), lines=ArrayType(StringType()))
 
 
@@ -40,10 +43,13 @@ def scan_csv(parts: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
         .withColumn("row_no", F.col("first_row_no") + F.col("offset"))
     )
     # An empty field 0 is put in front: it is the value of columns that the header lacks.
+    line = F.concat(F.lit(","), F.replace("line", F.lit(_END_OF_RECORD), F.lit("\n")))
+    # The parser has a limit on fields. A line long enough to reach it loses its surplus ones first.
+    needed = F.regexp_extract(line, rf"\A(?:{_FIELD}){{0,{width}}}+", 0)
     record = F.from_csv(
-        F.concat(F.lit(","), F.replace("line", F.lit(_END_OF_RECORD), F.lit("\n"))),
+        F.when(F.octet_length("line") < _SPARE_FIELDS, line).otherwise(needed),
         ", ".join(f"field_{number} string" for number in range(width + 1)),
-        {"escape": '"'},
+        {"escape": '"', "maxColumns": str(width + _SPARE_FIELDS + 2)},
     )
 
     def bound(index: int) -> Column:
@@ -67,11 +73,13 @@ def _read_lines(
     try:
         with open_object(source) as file:
             file.seek(start - 1)
-            file.readline()
+            while file.tell() < end and (rest := file.readline(_SKIP_BYTES)):
+                if rest.endswith(b"\n"):
+                    break
             data = file.read(max(end - file.tell(), 0))
             if data and not data.endswith(b"\n"):
-                data += file.readline()
-    except UNAVAILABLE as error:
+                data += read_line(file)
+    except (*UNAVAILABLE, LineTooLong) as error:
         yield None, describe_fault(error), None
         return
     text = data.decode(errors="replace").replace("\r\n", "\n")

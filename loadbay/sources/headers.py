@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from loadbay.datasets import schema_of
-from loadbay.sources.objects import UNAVAILABLE, map_files, open_object, with_source
+from loadbay.sources.objects import UNAVAILABLE, map_files, open_object, read_line, with_source
 from loadbay.sources.xlsx import DAMAGE, Workbook
 from loadbay.verdicts import describe_fault
 
@@ -47,7 +47,7 @@ def _scan_one(source: str | bytes, read_as: str | None) -> Iterator[tuple]:
 def _csv_header(file: BinaryIO) -> list[str | None]:
     if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
         file.seek(0)
-    while (line := file.readline()) in (b"\n", b"\r\n"):
+    while (line := read_line(file)) in (b"\n", b"\r\n"):
         pass
     if not line:
         raise ValueError("the file has no header")

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 UNAVAILABLE = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 
 MAX_NAME_BYTES = 255
+MAX_LINE_BYTES = 64 << 20
 ROWS_PER_BATCH = 10_000
 
 _URI = re.compile(r"(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
@@ -70,6 +71,18 @@ def open_object(source: str | bytes) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(path), buffer_size=1 << 16)
 
 
+class LineTooLong(ValueError):
+    """A text file goes on without a line feed for longer than a task can hold."""
+
+
+def read_line(file: BinaryIO) -> bytes:
+    """The rest of the current line, in bounded memory."""
+    line = file.readline(MAX_LINE_BYTES + 1)
+    if len(line) > MAX_LINE_BYTES:
+        raise LineTooLong(f"a line has more than {MAX_LINE_BYTES} bytes")
+    return line
+
+
 def with_source(files: DataFrame) -> DataFrame:
     """Add the `source` column that `open_object` takes."""
     if "content" in files.columns:
