@@ -66,11 +66,13 @@ def revenue_restatements(order_history: DataFrame) -> DataFrame:
         .groupBy("date", "since", "until")
         .agg(F.count("*").alias("order_count"), revenue(F.col("total_amount")).alias("revenue"))
     )
-    known_on = F.col("known_on")
+    days_in_span = F.filter(
+        "delivery_days",
+        lambda day: (day >= F.col("since")) & ~(day >= F.col("until")).eqNullSafe(True),
+    )
     return (
         spans.withColumn("delivery_days", delivery_days)
-        .withColumn("known_on", F.explode("delivery_days"))
-        .where((known_on >= F.col("since")) & ~(known_on >= F.col("until")).eqNullSafe(True))
+        .withColumn("known_on", F.explode(days_in_span))
         .groupBy("known_on", "date")
         .agg(F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue"))
     )
