@@ -15,8 +15,10 @@ from loadbay.operators.cleaning import COUNT_COLUMNS
 from loadbay.plans.answers import answer
 from loadbay.plans.dispatch import dispatch
 from loadbay.plans.gate import gate
-from loadbay.plans.ingest import ingest
-from loadbay.plans.loads import load_dataset
+from loadbay.plans.ingest import check_tables, ingest
+from loadbay.plans.loads import Loader, load_dataset
+from loadbay.plans.maintenance import TARGET_FILE_BYTES, compact_table, roll_back
+from loadbay.plans.notices import send_notices
 from loadbay.queries.index import all_queries
 from loadbay.session import build_session
 from loadbay.sources import catalog
@@ -46,8 +48,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Check, load and archive everything that is waiting in the raw zones."""
-    return _tally(ingest(spark, _lake(args)), "dataset", "outcome")
+    """Check, load and archive what is waiting in the raw zones, and retry what failed before."""
+    outcomes = ingest(spark, _lake(args), retry_damaged=args.retry_damaged)
+    send_notices(spark, _lake(args))
+    return _tally(outcomes, "dataset", "outcome")
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,9 +77,22 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer SQL over the curated tables and save the answer as CSV."""
-    lake = _lake(args)
-    catalog.register_tables(spark, lake)
-    return answer(spark, lake, args.text, args.name or new_batch_id(), args.as_of)
+    return answer(spark, _lake(args), args.text, args.name or new_batch_id(), args.as_of)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite a table's small files into few large ones."""
+    lake, dataset = _lake(args), _DATASETS[args.dataset]
+    partitions = compact_table(spark, dataset, lake.processed, args.target_mb << 20)
+    catalog.register_tables(spark, lake, [dataset])
+    return partitions.orderBy("partition")
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Withdraw the rows that arrived in a period from a table."""
+    lake, dataset = _lake(args), _DATASETS[args.dataset]
+    roll_back(Loader(spark, dataset, lake.processed, lake.rejected), args.start, args.end)
+    return check_tables(spark, lake, [dataset])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,7 +105,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _lake(args: argparse.Namespace) -> Lake:
-    return Lake(args.root, args.store, args.database, tuple(args.bucket))
+    return Lake(args.root, args.store, args.database, tuple(args.bucket), args.inventory)
 
 
 def _tally(files: DataFrame, *keys: str) -> DataFrame:
@@ -124,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--root", required=True, help="folder of the tables, logs and results")
     lake.add_argument("--store", default="s3://", help="URI prefix or folder of the buckets")
     lake.add_argument("--bucket", action="append", default=[], help="bucket to list; may repeat")
+    lake.add_argument("--inventory", help="Parquet folder in which the store lists its uploads")
     lake.add_argument("--database", default=Lake.database, help="catalog database of the tables")
 
     events = argparse.ArgumentParser(add_help=False)
@@ -149,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--processed", required=True, help="folder of the curated tables")
     load.add_argument("--rejected", required=True, help="folder of the reject logs")
 
-    add("ingest", _ingest, lake)
+    add("ingest", _ingest, lake).add_argument(
+        "--retry-damaged", action="store_true", help="read even damaged files again"
+    )
     add("gate", _gate, lake, events)
     add("dispatch", _dispatch, lake)
 
@@ -162,6 +182,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--name", help="new folder for the answer, within the lake's results")
     sql.add_argument("--as-of", type=_instant, help="read the tables as they stood then (UTC)")
 
+    compact = add("compact", _compact, lake)
+    compact.add_argument("dataset", choices=_DATASETS)
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="file size")
+
+    rollback = add("rollback", _roll_back, lake)
+    rollback.add_argument("dataset", choices=_DATASETS)
+    rollback.add_argument("--start", type=_instant, required=True, help="first instant withdrawn")
+    rollback.add_argument("--end", type=_instant, required=True, help="first instant that stays")
+
     query = add("query", _query)
     query.epilog = f"queries:\n{_query_list()}"
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -1,13 +1,19 @@
 """Folder bookkeeping through Hadoop's file system API, so paths mean what they mean to Spark."""
 
+import posixpath
 import re
 import uuid
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 8
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,12 +37,18 @@ def has_content(spark: SparkSession, path: str) -> bool:
 
 def children(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of what a folder holds; none if it is not there."""
-    return sorted(match.getPath().getName() for match in _glob(spark, parent, "*"))
+    return _names(spark, parent, "*")
 
 
 def subfolders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in `parent` that hold a file called `marker`."""
-    return sorted(_folder_name(match) for match in _glob(spark, parent, f"*/{marker}"))
+    return sorted(map(posixpath.dirname, _names(spark, parent, f"*/{marker}")))
+
+
+def data_files(spark: SparkSession, parent: str) -> list[str]:
+    """The relative paths of the files that Spark reads in a folder and its partition folders."""
+    loose = [name for name in _names(spark, parent, "[^_.]*") if "=" not in name]
+    return loose + _names(spark, parent, "*=*/[^_.]*")
 
 
 def marker_times(spark: SparkSession, parent: str, marker: str) -> dict[str, float]:
@@ -51,6 +63,16 @@ def _glob(spark: SparkSession, parent: str, pattern: str):
     return filesystem.globStatus(location) or []
 
 
+def _names(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The matches' paths within `parent`, fetched from the JVM as one text."""
+    if not (matches := _glob(spark, parent, pattern)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\0")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("/\0"))
+
+
 def _folder_name(status) -> str:
     return status.getPath().getParent().getName()
 
@@ -63,27 +85,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is still free."""
-    filesystem, location = _resolve(spark, source)
-    if exists(spark, target) or not filesystem.rename(location, _resolve(spark, target)[1]):
+    filesystem, location = _resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_resolve(spark, source)[1], location):
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, or renew its time."""
-    filesystem, location = _resolve(spark, path)
-    filesystem.create(location).close()
+def move_all(spark: SparkSession, names: Collection[str], source: str, target: str) -> None:
+    """Rename files from one folder into another, where they keep their relative paths."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda name: rename(spark, f"{source}/{name}", f"{target}/{name}"), names))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file, which appears under its name only once it is complete."""
-    partial = f"{path}.partial"
-    filesystem, location = _resolve(spark, partial)
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a marker file, or renew its time and its text."""
+    filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, partial, path)
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).getModificationTime() / 1000
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is complete."""
+    touch(spark, f"{path}.partial", text)
+    rename(spark, f"{path}.partial", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -96,6 +129,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def obstructed(spark: SparkSession, paths: Collection[str]) -> Iterator[None]:
+    """For a drill: let writes below some free paths fail for a block, by putting empty files there.
+
+    Afterwards the files are set aside under a name that ends in `.lifted`.
+    """
+    if taken := [path for path in paths if exists(spark, path)]:
+        raise FileExistsError(taken[0])
+    for path in paths:
+        touch(spark, path)
+    try:
+        yield
+    finally:
+        for path in paths:
+            rename(spark, path, f"{path}.lifted")
+
+
 class WorkFolder:
     """A folder with a new, random name. It is the only thing that the library ever removes."""
 
@@ -109,9 +159,7 @@ class WorkFolder:
         """Where the folder is, once something has been written to it."""
         return self._path
 
-    def discard(self, first: str | None = None) -> None:
-        """Remove the folder, starting with the marker file `first` if readers rely on one."""
+    def discard(self) -> None:
+        """Remove the folder."""
         filesystem, location = _resolve(self._spark, self._path)
-        if first:
-            filesystem.delete(location.suffix(f"/{first}"), False)
         filesystem.delete(location, True)

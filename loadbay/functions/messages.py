@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.functions.object_keys import object_uri
+from loadbay.verdicts import FAILED, LOADED, SUCCEEDED, UNARCHIVED
 
 # The sentence that subscribers of success notices expect, followed by the file's URI.
 SUCCESS_SENTENCE = "Successfully processed file: "
@@ -14,3 +15,9 @@ def outcome_message(bucket: Column, key: Column, cause: Column) -> Column:
     success = F.concat(F.lit(SUCCESS_SENTENCE), object_uri(bucket, key))
     failure = F.to_json(F.struct(bucket.alias("bucket"), key.alias("key"), cause.alias("cause")))
     return F.when(cause.isNull(), success).otherwise(failure)
+
+
+def run_status() -> Column:
+    """How a load ended, by its `outcome` and `move_error`. Success needs an archived file."""
+    archived = F.when(F.isnull("move_error"), SUCCEEDED).otherwise(UNARCHIVED)
+    return F.when(F.col("outcome") == LOADED, archived).otherwise(FAILED)

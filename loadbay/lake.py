@@ -18,12 +18,15 @@ class Lake:
             or a folder with one subfolder per bucket.
         database: The catalog database that the curated tables are registered in.
         buckets: The buckets that files are delivered to. If none is named, any in the store.
+        inventory: A Parquet folder in which the store lists its uploads, if it keeps one. A file
+            that is found under a `path` in it has that upload's id, key and time.
     """
 
     root: str
     store: str
     database: str = "shop"
     buckets: tuple[str, ...] = ()
+    inventory: str | None = None
 
     @property
     def processed(self) -> str:
@@ -50,6 +53,11 @@ class Lake:
         """What the gate decided about each arrival event."""
         return f"{self.root}/runs/verdicts"
 
+    @property
+    def inspections(self) -> str:
+        """What the gate found in each file that it opened."""
+        return f"{self.root}/runs/inspections"
+
     @property
     def manifests(self) -> str:
         """The files that each ingestion run set out to handle."""

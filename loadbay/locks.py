@@ -51,16 +51,31 @@ def exclusive(
         holder.discard()
 
 
+def is_free(spark: SparkSession, path: str) -> bool:
+    """Whether no living run holds a lock."""
+    holder = _try_to_acquire(spark, path, LEASE_SECONDS)
+    if holder:
+        holder.discard()
+    return holder is not None
+
+
 def _acquire(spark: SparkSession, path: str, lease_seconds: float) -> folders.WorkFolder:
     started = time.monotonic()
-    while True:
-        holder = folders.WorkFolder(spark, path, "holder")
-        folders.touch(spark, f"{holder.path}/{_CLAIM}")
-        claims = folders.marker_times(spark, path, _CLAIM)
-        # All times come from the file system's clock, so the machines' clocks need not agree.
-        expiry = claims.pop(holder.name) - lease_seconds
-        if all(renewed_at < expiry for renewed_at in claims.values()):
-            return holder
-        holder.discard()
+    while not (holder := _try_to_acquire(spark, path, lease_seconds)):
         waited = min(time.monotonic() - started, lease_seconds)
-        time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS + waited / 4))
+        time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS + waited / 8))
+    return holder
+
+
+def _try_to_acquire(
+    spark: SparkSession, path: str, lease_seconds: float
+) -> folders.WorkFolder | None:
+    holder = folders.WorkFolder(spark, path, "holder")
+    folders.touch(spark, f"{holder.path}/{_CLAIM}")
+    claims = folders.marker_times(spark, path, _CLAIM)
+    # All times come from the file system's clock, so the machines' clocks need not agree.
+    expiry = claims.pop(holder.name) - lease_seconds
+    if all(renewed_at < expiry for renewed_at in claims.values()):
+        return holder
+    holder.discard()
+    return None

@@ -11,10 +11,11 @@ from loadbay.datasets import DATASETS, Dataset
 from loadbay.functions.headers import normalize_headers, required_columns
 from loadbay.functions.object_keys import dataset_of, format_of, object_uri
 from loadbay.lake import Lake
+from loadbay.operators.cleaning import union_by_name
 from loadbay.operators.joins import as_of_join, lookup
 from loadbay.sources.headers import scan_headers
 from loadbay.sources.landing import find_uploads
-from loadbay.sources.parts import spread
+from loadbay.sources.parts import spread_by_size
 
 # What a saved manifest keeps of each file that `inspect_files` has judged.
 INSPECTED_COLUMNS = {
@@ -25,6 +26,7 @@ INSPECTED_COLUMNS = {
     "path": StringType(),
     "size_bytes": LongType(),
     "modified_micros": LongType(),
+    "digest": StringType(),
     "dataset": StringType(),
     "format": StringType(),
     "header": ArrayType(StringType()),
@@ -43,13 +45,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_arrivals(events: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the `bucket` and `object_key` that each event's JSON payload names.
 
-    Both are null unless the payload is valid JSON and has a string in both places.
+    Both are null unless the payload is exactly one JSON value and has a string in both places.
     """
     # Spark forgives JSON that is cut short or followed by junk. A field after it exposes both.
     envelope = F.concat(F.lit('{"event":'), F.col(payload), F.lit(',"complete":true}'))
     bucket = _json_string(F.col("_parsed.event.detail.bucket.name"))
     key = _json_string(F.col("_parsed.event.detail.object.key"))
-    named = F.col("_parsed.complete") & bucket.isNotNull() & key.isNotNull()
+    # Junk that would pass for further fields of the envelope cannot also stand in an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
+    named = F.col("_parsed.complete") & is_one_value & bucket.isNotNull() & key.isNotNull()
     return (
         events.withColumn("_parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
         .withColumns({"bucket": F.when(named, bucket), "object_key": F.when(named, key)})
@@ -102,17 +106,20 @@ def match_uploads(arrivals: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def locate_uploads(
-    arrivals: DataFrame, lake: Lake, inventory: DataFrame | None = None
+    arrivals: DataFrame, lake: Lake, inventory: DataFrame | None, seen: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The events with the `file_id` of their uploads, and a manifest that holds those.
+    """The events with the `file_id` of their uploads, and a manifest that holds the unseen ones.
 
     An `inventory` knows every version of a key. Without one, an event stands for whatever lies
-    at its place now.
+    at its place now, or else for the last upload that was `seen` there.
     """
     if inventory is not None:
         return match_uploads(arrivals, inventory), inventory
     found, place = find_uploads(arrivals, lake), ["bucket", "object_key"]
-    return lookup(arrivals, found.select(*place, "file_id"), place), found
+    former = seen.join(arrivals.select(*place).distinct(), place, "left_semi")
+    known = union_by_name([found.withColumn("is_there", F.lit(True)), former])
+    latest = F.max_by("file_id", F.struct("is_there", "uploaded_at", "file_id")).alias("file_id")
+    return lookup(arrivals, known.groupBy(*place).agg(latest), place), found
 
 
 def named_uploads(arrivals: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -157,7 +164,8 @@ def inspect_files(
     opened, nor are those that fail the condition `only`.
     """
     routed = F.col("dataset").isNotNull()
-    headers = scan_headers(spread(detect_format(files)), routed if only is None else routed & only)
+    wanted = routed if only is None else routed & only
+    headers = scan_headers(spread_by_size(detect_format(files)), wanted)
     verdict = F.col("verdict")
     lacking = F.concat(F.lit("missing columns: "), F.array_join("missing", ", "))
     cause = F.when(verdict == verdicts.INVALID_SCHEMA, lacking).when(

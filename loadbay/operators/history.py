@@ -135,14 +135,12 @@ def validity_intervals(history: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def first_deliveries(recent: DataFrame, earlier: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per recent file that brought new keys, the number of keys that it `inserted`."""
+def first_deliveries(recent: DataFrame, new_keys: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per recent file that was the first to bring any of `new_keys`, how many it `inserted`."""
     first_file = F.min_by("file_id", F.struct(*file_order(recent))).alias("file_id")
     keys = keyed_rows(recent, dataset).groupBy(dataset.key).agg(first_file)
-    # Filtering the long history first means that only the recurring keys are shuffled.
-    known = earlier.join(keys, dataset.key, "left_semi").select(dataset.key).distinct()
-    new_keys = keys.join(known, dataset.key, "left_anti")
-    return new_keys.groupBy("file_id").agg(F.count("*").alias("inserted"))
+    inserted = keys.join(new_keys, dataset.key, "left_semi")
+    return inserted.groupBy("file_id").agg(F.count("*").alias("inserted"))
 
 
 def merge_counts(history: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,5 +1,7 @@
 """Upserts as DataFrame logic. `loadbay.plans.upserts` applies them to stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,29 +49,18 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return unmatched(target, source, key).unionByName(source)
 
 
-def effective_changes(
-    target: DataFrame, source: DataFrame, dataset: Dataset, *, by_lineage: bool
+def match_keys(
+    target: DataFrame, source: DataFrame, key: str, keep: Sequence[str], *, by_lineage: bool
 ) -> DataFrame:
-    """The rows of `source` to upsert. Both frames have the same lineage columns and unique keys.
+    """The `key` and `keep` columns of target rows that `source` has too, and `is_replaced`.
 
-    With `by_lineage`, a row is dropped unless its delivery is later than the stored row's; a
-    stored row of unknown origin is older than any delivery. In a partitioned table, `touches`
-    holds the partition that a row enters and the one that it leaves.
+    Both frames have the same lineage columns and unique keys. With `by_lineage`, only a later
+    delivery replaces a row; a stored row of unknown origin is older than any delivery.
     """
-    key, by = dataset.key, dataset.partition_by
     standing = F.struct(*precedence(source))
-    # An outer join cannot broadcast a small batch, and would shuffle the whole table's keys.
-    matches = target.join(source.select(key), key, "left_semi").select(
-        key, standing.alias("stored_standing"), *([F.col(by).alias("stored_in")] if by else [])
-    )
-    is_new = F.col("stored_standing").isNull()
-    changes = source.join(matches, key, "left")
-    if by_lineage:
-        changes = changes.where(is_new | (standing > F.col("stored_standing")))
-    if not by:
-        return changes.select(*source.columns)
-    leaves = F.when(is_new, F.col(by)).otherwise(F.col("stored_in"))
-    return changes.select(*source.columns, F.array(F.col(by), leaves).alias("touches"))
+    is_replaced = F.col("offered") > standing if by_lineage else F.lit(True)
+    matched = target.join(source.select(key, standing.alias("offered")), key)
+    return matched.select(key, *keep, is_replaced.alias("is_replaced"))
 
 
 def preview_upsert(target: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:

@@ -3,7 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from loadbay import folders
 from loadbay.datasets import DATASETS
 from loadbay.lake import Lake
 from loadbay.plans.loads import Loader
@@ -13,22 +15,36 @@ from loadbay.sources import catalog
 def answer(
     spark: SparkSession, lake: Lake, text: str, name: str, as_of: datetime | None = None
 ) -> DataFrame:
-    """Run SQL over the registered tables, save the answer as `name` and return it as read back.
+    """Run a query over the tables, save the answer as `name` and return it as read back.
+
+    Loads may go on meanwhile, and the answer shows each merge entirely or not at all. A query
+    first runs without holding anyone up. If a table changed under it, it runs once more, while
+    merges wait with their last step.
 
     With `as_of`, table names without a database stand for what had arrived by that instant. They
-    are then read from the history, which no merge disturbs, however long the query runs.
+    are then read from the history.
     """
-    if as_of:
-        result = _session_as_of(spark, lake, as_of).sql(text)
-    else:
-        result = catalog.run_sql(spark, text, lake.database)
-    path = f"{lake.results}/{name}"
-    return catalog.read_result(spark, path, catalog.export_result(result, path).schema)
-
-
-def _session_as_of(spark: SparkSession, lake: Lake, as_of: datetime) -> SparkSession:
-    session = catalog.analyst_session(spark, lake.database)
-    for dataset in DATASETS:
-        loader = Loader(session, dataset, lake.processed, lake.rejected)
-        loader.snapshot(as_of).createTempView(dataset.table)
-    return session
+
+    def draft_answer() -> StructType:
+        draft.discard()
+        session = catalog.analyst_session(spark, lake.database)
+        for dataset in DATASETS if as_of else ():
+            loader = Loader(session, dataset, lake.processed, lake.rejected)
+            loader.snapshot(as_of).createTempView(dataset.table)
+        return catalog.export_result(catalog.run_query(session, text), draft.path).schema
+
+    draft, path = folders.WorkFolder(spark, lake.results, "_draft"), f"{lake.results}/{name}"
+    versions = catalog.register_tables(spark, lake)
+    try:
+        try:
+            schema = draft_answer()
+        except Exception:
+            if catalog.table_versions(spark, lake) == versions:
+                raise
+        if catalog.table_versions(spark, lake) != versions:
+            with catalog.steady_tables(spark, lake):
+                schema = draft_answer()
+        folders.rename(spark, draft.path, path)
+    finally:
+        draft.discard()
+    return catalog.read_result(spark, path, schema)

@@ -4,120 +4,56 @@ The effect is that of one run per file in event order. All files are loaded in o
 table sizes after each of them come from running totals.
 """
 
-import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from loadbay.datasets import DATASETS, PRODUCTS, schema_of
-from loadbay.functions.object_keys import object_uri
+from loadbay.datasets import DATASETS, PRODUCTS
 from loadbay.lake import RAW_ZONE, Lake
-from loadbay.locks import exclusive
 from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.history import file_order, first_deliveries
 from loadbay.operators.sequencing import scan_in_order
 from loadbay.plans.gate import admitted_log
-from loadbay.plans.ingest import ingest, outcome_log
-from loadbay.plans.loads import Loader
-from loadbay.scratch import cut_lineage
+from loadbay.plans.ingest import check_tables, ingest, loads_of
+from loadbay.plans.notices import send_notices, send_stop_notice
+from loadbay.scratch import materialize
 from loadbay.session import run_together
-from loadbay.sources import catalog
-from loadbay.sources.logs import BatchLog, new_batch_id
-from loadbay.verdicts import LOADED, describe_fault
-
-NOTICE_SCHEMA = schema_of(
-    file_id=LongType(),
-    event_id=LongType(),
-    dataset=StringType(),
-    input_uri=StringType(),
-    status=StringType(),
-    archive_key=StringType(),
-    record_count=LongType(),
-    table_rows=LongType(),
-    message=StringType(),
-    error=StringType(),
-)
-_STOPPED = "-stopped"
-
-
-def notice_log(spark: SparkSession, lake: Lake) -> BatchLog:
-    """One success or failure notice per dispatched file, as JSON lines.
-
-    After the file's load, `table_rows` is the size of its own table and `record_count` that of
-    the products table, which serves as the lake's health check.
-    """
-    return BatchLog(spark, lake.notices, NOTICE_SCHEMA, "json")
 
 
 def dispatch(spark: SparkSession, lake: Lake) -> DataFrame:
     """Ingest each raw upload at its earliest admitted event, and return the new notices.
 
-    An error that stops the whole run gets a notice without a file, and is raised. The next call
-    takes the run up again.
+    An error that stops the whole batch gets a notice without a file, and is raised. The next call
+    takes the batch up again.
     """
-    notices, outcomes = notice_log(spark, lake), outcome_log(spark, lake)
     admitted = admitted_log(spark, lake).read().where(F.col("object_key").startswith(RAW_ZONE))
     starts = admitted.withColumnRenamed("event_time", "arrived_at").drop("payload")
     try:
         ingest(spark, lake, top_per_group(starts, ["file_id"], ["arrived_at", "event_id"], 1))
     except Exception as error:
-        notices.add(_stop_notice(spark, error), f"{new_batch_id()}{_STOPPED}")
+        send_stop_notice(spark, lake, error)
         raise
-
-    # A batch of notices is named after the last run that it covers, so none is lost or repeated.
-    with exclusive(spark, f"{lake.locks}/notices"):
-        covered = max((it for it in notices.batch_ids() if not it.endswith(_STOPPED)), default="")
-        run_ids = [run_id for run_id in outcomes.batch_ids() if run_id > covered]
-        if run_ids:
-            runs = _with_table_sizes(outcomes.read(run_ids), lake, run_ids)
-            notices.add(_notices(runs.where(F.col("event_id").isNotNull())), run_ids[-1])
-    return notices.read(run_ids[-1:])
+    return send_notices(spark, lake, partial(_sizes_after_each_file, lake))
 
 
-def _with_table_sizes(outcomes: DataFrame, lake: Lake, run_ids: list[str]) -> DataFrame:
-    """Add one column per table for its size after each file: today's, less the later inserts."""
-    spark = outcomes.sparkSession
-    loaders = [Loader(spark, dataset, lake.processed, lake.rejected) for dataset in DATASETS]
-    inserted = union_by_name([_inserted_keys(loader, run_ids) for loader in loaders])
+def _sizes_after_each_file(lake: Lake, runs: DataFrame) -> DataFrame:
+    """A table's size after a file is its size now, less the keys that later files inserted."""
+    spark = runs.sparkSession
+    inserted = union_by_name(
+        [
+            first_deliveries(loader.history(ids), loader.inserted_keys(ids), loader.dataset)
+            for loader, ids in loads_of(runs, lake)
+        ]
+    )
     files, sizes = run_together(
         spark,
-        partial(cut_lineage, outcomes.join(inserted, "file_id", "left").fillna(0, "inserted")),
-        lambda: dict(catalog.record_counts(spark, lake).collect()),
+        partial(materialize, runs.join(inserted, "file_id", "left").fillna(0, "inserted")),
+        lambda: dict(check_tables(spark, lake).collect()),
     )
-    own = {
-        dataset.table: F.when(F.col("dataset") == dataset.name, F.col("inserted")).otherwise(0)
-        for dataset in DATASETS
-    }
+    is_of = {dataset.table: F.col("dataset") == dataset.name for dataset in DATASETS}
+    own = {name: F.when(is_of[name], F.col("inserted")).otherwise(0) for name in is_of}
     backwards = scan_in_order(files, [], [F.desc(name) for name in file_order(files)], totals=own)
-    return backwards.withColumns({name: sizes[name] - F.col(name) + own[name] for name in own})
-
-
-def _inserted_keys(loader: Loader, run_ids: list[str]) -> DataFrame:
-    recorded = set(loader.recorded_batches())
-    recent, earlier = sorted(recorded & set(run_ids)), sorted(recorded - set(run_ids))
-    return first_deliveries(loader.history(recent), loader.history(earlier), loader.dataset)
-
-
-def _stop_notice(spark: SparkSession, error: Exception) -> DataFrame:
-    document = json.dumps({"cause": describe_fault(error)})
-    notice = [F.lit("failed").alias("status"), F.lit(document).alias("error")]
-    return spark.range(1, numPartitions=1).select(*notice)
-
-
-def _notices(runs: DataFrame) -> DataFrame:
-    succeeded = F.col("outcome") == LOADED
-    own_size = [F.when(F.col("dataset") == each.name, F.col(each.table)) for each in DATASETS]
-    return runs.select(
-        "file_id",
-        "event_id",
-        "dataset",
-        object_uri(F.col("bucket"), F.col("object_key")).alias("input_uri"),
-        F.when(succeeded, "succeeded").otherwise("failed").alias("status"),
-        F.when(succeeded, F.col("destination")).alias("archive_key"),
-        F.when(succeeded, F.col(PRODUCTS.table)).alias("record_count"),
-        F.when(succeeded, F.coalesce(*own_size)).alias("table_rows"),
-        F.when(succeeded, F.col("message")).alias("message"),
-        F.when(~succeeded, F.col("message")).alias("error"),
-    )
+    after = {name: sizes[name] - F.col(name) + own[name] for name in own}
+    table_rows = F.coalesce(*[F.when(is_of[name], after[name]) for name in own])
+    return backwards.withColumns({"record_count": after[PRODUCTS.table], "table_rows": table_rows})

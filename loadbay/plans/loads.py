@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from loadbay import folders
 from loadbay.datasets import LINEAGE, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset, schema_of
 from loadbay.operators.admission import inspect_files, with_arrival_time
 from loadbay.operators.cleaning import (
@@ -20,13 +21,15 @@ from loadbay.operators.cleaning import (
     union_by_name,
 )
 from loadbay.operators.history import table_as_of
+from loadbay.operators.merging import upsert
 from loadbay.plans.upserts import merge_while_locked, table_lock
-from loadbay.scratch import materialize, scratch_folder
+from loadbay.scratch import materialize, scratch_folder, scratch_scope
 from loadbay.session import run_together
 from loadbay.sources import deliveries
 from loadbay.sources.landing import list_files
 from loadbay.sources.logs import BatchLog, new_batch_id, write_rejects
 from loadbay.sources.parts import gather
+from loadbay.sources.tables import read_table
 from loadbay.verdicts import ADMITTED
 
 logger = logging.getLogger(__name__)
@@ -38,6 +41,7 @@ LOAD_LOG_SCHEMA = schema_of(
     logged_at=TimestampType(),
 )
 _RECORDED, _MERGED = "_RECORDED", "_MERGED"
+_EPOCH, _MICROSECOND = datetime(1970, 1, 1, tzinfo=timezone.utc), timedelta(microseconds=1)
 
 
 class Loader:
@@ -61,17 +65,27 @@ class Loader:
         self.log = BatchLog(spark, f"{processed}/_loads/{dataset.table}", LOAD_LOG_SCHEMA, "json")
         schema = StructType([*LINEAGE, *dataset.delivered_schema, deliveries.CAUSE])
         self._batches = BatchLog(spark, f"{processed}/_history/{dataset.table}", schema)
+        records = self._batches.path
+        self._adopted = BatchLog(spark, f"{records}/_adopted", dataset.stored_schema)
+        keys = StructType([dataset.schema[dataset.key]])
+        self._inserted = BatchLog(spark, f"{records}/_inserted", keys)
+        self._withdrawn = f"{records}/_withdrawn"
 
     def load_files(self, files: DataFrame, batch_id: str | None = None) -> DataFrame:
-        """Check the headers of a manifest's files, load the good ones and return the log."""
+        """Check the headers of a manifest's files, load the good ones and return their log entries.
+
+        Files that an earlier run recorded are not read again, so a rerun repeats no row or reject.
+        """
         batch_id = batch_id or new_batch_id()
-        routed = with_arrival_time(files).withColumn("dataset", F.lit(self.dataset.name))
-        with scratch_folder(self.spark, "manifest") as scratch:
+        earlier = self.log.read(set(self.recorded_batches()) - {batch_id}).where(F.isnull("cause"))
+        new = files.join(earlier.select("file_id"), "file_id", "left_anti")
+        routed = with_arrival_time(new).withColumn("dataset", F.lit(self.dataset.name))
+        with scratch_scope(self.spark, "load"):
             with self._logging_errors("inspecting"):
-                inspected = materialize(gather(inspect_files(routed, [self.dataset])), scratch)
+                inspected = materialize(gather(inspect_files(routed, [self.dataset])))
             self.record_files(inspected, batch_id)
         self.merge_recorded()
-        return self.log.read([batch_id])
+        return self.log.read([batch_id]).unionByName(earlier.join(files, "file_id", "left_semi"))
 
     def load_rows(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Load rows that were already read, with their lineage, and return the log."""
@@ -104,33 +118,66 @@ class Loader:
             self._account(rows, entries, batch_id)
         self._batches.mark(batch_id, _RECORDED)
 
-    def merge_recorded(self) -> None:
-        """Upsert all batches that any run has recorded, but none has merged."""
+    def merge_recorded(self, batch_ids: Sequence[str] | None = None) -> None:
+        """Upsert some recorded batches, by default all, unless a run has merged them already."""
         with table_lock(self.spark, self.dataset, self.processed):
-            waiting = sorted(set(self.recorded_batches()) - set(self._batches.batch_ids(_MERGED)))
+            recent = self._batches.batch_ids(_RECORDED, skip=self.log.summarised_ids())
+            merged = {batch_id for batch_id in recent if self._batches.has(batch_id, _MERGED)}
+            self.log.summarise(merged)
+            waiting = sorted((set(recent) - merged) & set(batch_ids or recent))
             if not waiting:
                 return
             with self._logging_errors("merging"):
                 batch = current_rows(self.history(waiting), self.dataset)
-                merge_while_locked(batch, self.dataset, self.processed)
+                note_inserts = partial(self._inserted.put, batch_id=waiting[-1])
+                merge_while_locked(batch, self.dataset, self.processed, note_inserts)
             for batch_id in waiting:
                 self._batches.mark(batch_id, _MERGED)
         logger.info("%s: merged %d batches", self.dataset.table, len(waiting))
 
     def recorded_batches(self) -> list[str]:
         """The sorted ids of all completely recorded batches."""
-        return self._batches.batch_ids(_RECORDED)
+        summarised = self.log.summarised_ids()
+        return sorted([*summarised, *self._batches.batch_ids(_RECORDED, skip=summarised)])
+
+    def inserted_keys(self, batch_ids: Sequence[str]) -> DataFrame:
+        """The keys that the table lacked before the merges that ended with these batches."""
+        return self._inserted.read(list(filter(self._inserted.has, batch_ids)))
+
+    def adopt_table(self) -> None:
+        """Begin the history with the rows that the table got from elsewhere. This is done once."""
+        with table_lock(self.spark, self.dataset, self.processed):
+            rows = read_table(self.spark, self.dataset, self.processed, lineage=True)
+            self._adopted.add(rows.where(F.isnull("arrived_at")), "table")
+
+    def withdraw(self, start: datetime, end: datetime) -> None:
+        """Hide what arrived from `start` until before `end` from all later reads of the history."""
+        bounds = [(instant.astimezone() - _EPOCH) // _MICROSECOND for instant in (start, end)]
+        folders.touch(self.spark, f"{self._withdrawn}/{bounds[0]}_{bounds[1]}")
 
     def history(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all so far, as delivered. Time travel reads this."""
         batch_ids = self.recorded_batches() if batch_ids is None else batch_ids
-        return deliveries.data_rows(self._batches.read(batch_ids))
+        rows = deliveries.data_rows(self._batches.read(batch_ids))
+        for period in folders.children(self.spark, self._withdrawn):
+            start, end = map(int, period.split("_"))
+            rows = rows.where(~F.unix_micros("arrived_at").between(start, end - 1).eqNullSafe(True))
+        return rows
+
+    def latest_rows(self, keys: DataFrame) -> DataFrame:
+        """For each of some keys that the history knows, its current row with its lineage."""
+        key = self.dataset.key
+        history, adopted = (
+            rows.join(keys.select(key), key, "left_semi")
+            for rows in (self.history(), self._adopted.read())
+        )
+        return upsert(adopted, current_rows(history, self.dataset), key)
 
     def snapshot(self, as_of: datetime | None = None) -> DataFrame:
         """The table that the history amounts to, now or at an instant. No merge disturbs it."""
         history, dataset = self.history(), self.dataset
         rows = table_as_of(history, dataset, as_of) if as_of else current_rows(history, dataset)
-        return rows.select(*dataset.columns)
+        return upsert(self._adopted.read(), rows, dataset.key).select(*dataset.columns)
 
     def _decode(self, files: DataFrame, batch_id: str) -> None:
         schema = self.dataset.delivered_schema

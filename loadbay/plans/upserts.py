@@ -1,12 +1,10 @@
 """Merging a batch into a stored table.
 
-Parquet has no row-level update, so a merge stages the new content of the partitions that it
-affects beside the table and then lets Spark overwrite just those partitions. If it is interrupted
-while publishing, the next merge finishes the job from the staged copy.
+Parquet has no row-level update, so a merge rewrites the files that hold a replaced row, and adds
+files for the new keys. Every row is written once, in its final layout, and all other files stay.
 """
 
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -16,16 +14,11 @@ from pyspark.sql import functions as F
 from loadbay import folders
 from loadbay.datasets import Dataset
 from loadbay.locks import exclusive
-from loadbay.operators.merging import SchemaMismatch, effective_changes, unmatched
-from loadbay.scratch import materialize
+from loadbay.operators.merging import SchemaMismatch, match_keys, unmatched, upsert
+from loadbay.scratch import materialize, scratch_scope
 from loadbay.session import run_together
 from loadbay.sources import tables
 
-# A staged merge is the rows that change, the rows that stay beside them and, written last, the
-# list of partitions that the two replace.
-_CHANGES, _KEPT, _PLAN = "changes", "kept", "partitions.json"
-_PUBLISHED = "published"
-
 
 def table_lock(spark: SparkSession, dataset: Dataset, processed: str) -> AbstractContextManager:
     """The lock under which a table's writers take turns, whichever application they run in."""
@@ -39,43 +32,73 @@ def create_or_upsert(source: DataFrame, dataset: Dataset, processed: str) -> set
     wins, so batches may come in any order and a repeated one rewrites nothing. A batch that does
     not fit the table's schema raises `SchemaMismatch` before any row is written.
 
-    Returns the partitions that were rewritten, or None if the table was created.
+    Returns the partitions that rows entered or left, or None if the table was created.
     """
     with table_lock(source.sparkSession, dataset, processed):
         return merge_while_locked(source, dataset, processed)
 
 
-def merge_while_locked(source: DataFrame, dataset: Dataset, processed: str) -> set[str] | None:
-    """`create_or_upsert` for a caller that already holds the `table_lock`."""
-    spark = source.sparkSession
-    batch = tables.stored_form(source, dataset)
-    _finish_interrupted_merges(spark, dataset, processed)
-    if not folders.has_content(spark, tables.table_path(dataset, processed)):
-        tables.replace_table(batch, dataset, processed)
-        return None
-    return upsert_partitioned(source, dataset, processed)
-
-
-def upsert_partitioned(source: DataFrame, dataset: Dataset, processed: str) -> set[str]:
-    """Merge into an existing, locked table, rewriting the partitions that rows enter or leave.
+def merge_while_locked(
+    source: DataFrame,
+    dataset: Dataset,
+    processed: str,
+    on_inserts: Callable[[DataFrame], None] | None = None,
+) -> set[str] | None:
+    """`create_or_upsert` for a caller that already holds the `table_lock`.
 
-    Rows match on the key alone, so finding the changes reads the whole table's key and lineage
-    columns. Its other columns are read only in the affected partitions.
+    `on_inserts` is given the rows whose keys are new, before any of them shows in the table.
     """
-    spark = source.sparkSession
-    stored = tables.read_table(spark, dataset, processed, lineage=True)
     batch = tables.stored_form(source, dataset)
-    changes = effective_changes(stored, batch, dataset, by_lineage="arrived_at" in source.columns)
-    staged = folders.WorkFolder(spark, _staging_path(dataset, processed), "merge")
-    try:
-        partitions = _stage(stored, changes, dataset, staged.path)
-    except Exception:
-        staged.discard(first=_PLAN)
-        raise
-    if partitions:
-        _publish(spark, staged.path, dataset, processed)
-    staged.discard(first=_PLAN)
-    return partitions
+    table = tables.table_folder(source.sparkSession, dataset, processed)
+    with table.steady():
+        exists = folders.has_content(table.spark, table.path)
+    if exists:
+        return upsert_partitioned(source, dataset, processed, on_inserts)
+
+    def create(path: str) -> None:
+        tables.write_files(batch, dataset, path)
+        if on_inserts:
+            on_inserts(tables.read_files(table.spark, dataset, path))
+
+    table.swap([], create)
+    return None
+
+
+def upsert_partitioned(
+    source: DataFrame,
+    dataset: Dataset,
+    processed: str,
+    on_inserts: Callable[[DataFrame], None] | None = None,
+) -> set[str]:
+    """Merge into an existing, locked table, and name the partitions that rows enter or leave.
+
+    The batch is computed once. Rows match on the key alone, so the whole table's key and lineage
+    columns are read. Its other columns are read only in the files that are rewritten.
+    """
+    spark, key = source.sparkSession, dataset.key
+    table = tables.table_folder(spark, dataset, processed)
+    with scratch_scope(spark, "merge"):
+        batch, stored = run_together(
+            spark,
+            partial(materialize, tables.stored_form(source, dataset)),
+            partial(tables.read_files, spark, dataset, table.path),
+        )
+        by_lineage = "arrived_at" in source.columns
+        matches = materialize(match_keys(stored, batch, key, ["file"], by_lineage=by_lineage))
+        changes = unmatched(batch, matches.where(~F.col("is_replaced")), key)
+        outgoing = tables.files_of(matches.where("is_replaced"))
+        if not outgoing and changes.isEmpty():
+            return set()
+        neighbours = tables.read_files(spark, dataset, table.path, outgoing).drop("file")
+
+        def write(path: str) -> None:
+            jobs = [partial(tables.write_files, upsert(neighbours, changes, key), dataset, path)]
+            if on_inserts:
+                jobs.append(partial(on_inserts, unmatched(batch, matches, key)))
+            run_together(spark, *jobs)
+
+        incoming = table.swap(outgoing, write)
+    return {tables.partition_of(file) for file in [*outgoing, *incoming]}
 
 
 def offer_batches(
@@ -94,47 +117,3 @@ def offer_batches(
     return spark.createDataFrame(
         report, "batch string, accepted boolean, bad_column string, table_rows bigint"
     )
-
-
-def _staging_path(dataset: Dataset, processed: str) -> str:
-    return f"{processed}/_staging/{dataset.table}"
-
-
-def _stage(stored: DataFrame, changes: DataFrame, dataset: Dataset, staged: str) -> set[str]:
-    """Save the new content of the affected partitions, and name those."""
-    changes, by = materialize(changes, f"{staged}/{_CHANGES}"), dataset.partition_by
-    if by:
-        partitions = tables.partitions_of(changes.select(F.explode("touches").alias(by)), by)
-        stored = stored.where(tables.in_partitions(by, partitions))
-    else:
-        partitions = set() if changes.isEmpty() else {tables.WHOLE_TABLE}
-    if partitions:
-        materialize(unmatched(stored, changes, dataset.key), f"{staged}/{_KEPT}")
-        folders.write_text(stored.sparkSession, f"{staged}/{_PLAN}", json.dumps(sorted(partitions)))
-    return partitions
-
-
-def _publish(spark: SparkSession, staged: str, dataset: Dataset, processed: str) -> None:
-    reader = spark.read.schema(dataset.stored_schema)
-    rows = reader.parquet(f"{staged}/{_CHANGES}", f"{staged}/{_KEPT}")
-    path, by = tables.table_path(dataset, processed), dataset.partition_by
-    if not by:
-        tables.write_table(rows, path)
-        return
-    _, filled = run_together(
-        spark,
-        partial(tables.overwrite_partitions, rows, path, by),
-        partial(tables.partitions_of, rows, by),
-    )
-    for partition in set(json.loads(folders.read_text(spark, f"{staged}/{_PLAN}"))) - filled:
-        tables.empty_partition(spark, dataset, processed, partition)
-
-
-def _finish_interrupted_merges(spark: SparkSession, dataset: Dataset, processed: str) -> None:
-    """Publish what an earlier run staged completely but did not live to publish."""
-    staging = _staging_path(dataset, processed)
-    published = folders.subfolders_with(spark, staging, _PUBLISHED)
-    for name in folders.subfolders_with(spark, staging, _PLAN):
-        if name not in published:
-            _publish(spark, f"{staging}/{name}", dataset, processed)
-            folders.touch(spark, f"{staging}/{name}/{_PUBLISHED}")

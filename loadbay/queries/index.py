@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.queries import (
     analytics,
+    drills,
     history,
     ingestion,
     landing,
@@ -16,7 +17,7 @@ from loadbay.queries import (
     tables,
 )
 
-MODULES = (landing, ingestion, quality, tables, history, analytics, learning, streams)
+MODULES = (landing, ingestion, drills, quality, tables, history, analytics, learning, streams)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,8 +1,11 @@
 """Queries that take delivered files all the way into curated tables."""
 
+import threading
 from collections.abc import Callable
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from loadbay.plans.answers import answer
 from loadbay.plans.dispatch import dispatch
 from loadbay.plans.gate import gate
 from loadbay.plans.ingest import MERGED, RECORDED, ingest, outcome_log
+from loadbay.plans.sweep import sweep
 from loadbay.queries.workspace import landed
 from loadbay.scratch import materialize
 from loadbay.session import run_together
@@ -25,7 +29,11 @@ from loadbay.sources import extracts
 from loadbay.sources.logs import reject_log
 from loadbay.sources.tables import read_table
 
-CONCURRENT_RUNS = 4
+TABLE_SIZES = """
+    SELECT 'products' AS name, count(*) AS size, count(DISTINCT product_id) AS keys FROM products
+    UNION ALL SELECT 'orders', count(*), count(DISTINCT order_id) FROM orders
+    UNION ALL SELECT 'order_items', count(*), count(DISTINCT id) FROM order_items
+"""
 
 DAILY_DEPARTMENT_REPORT = """
     SELECT orders.date,
@@ -136,23 +144,64 @@ def _stocktake(spark: SparkSession, lake: Lake) -> DataFrame:
     return union_by_name(entries).groupBy("dataset").agg(*counts)
 
 
-def concurrent_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the announced order files through several runs at once, and return the stored table.
+def sweep_unannounced_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the announced uploads, then list the raw zone and report on the files left over."""
+    lake, uploads = landed(extracts.uploads(spark, data_dir))
+    ingest(spark, lake, _announced(uploads, extracts.events(spark, data_dir)))
+    counts = ["rows_inserted", "rows_updated", "rows_superseded", "rows_rejected"]
+    return sweep(spark, lake).select(
+        "file_id", "bucket", "object_key", "dataset", "outcome", *counts, "destination"
+    )
+
+
+def concurrent_file_loads(
+    spark: SparkSession, data_dir: str, window: timedelta = timedelta(weeks=1)
+) -> DataFrame:
+    """Give each announced file a run, let the runs overlap, and query the tables meanwhile.
 
-    Each run is a complete load that knows nothing of the others. They decode side by side and
-    take turns at the table, which ends as if the files had been loaded in upload order.
-    Meanwhile `Loader.snapshot` shows readers each run entirely or not at all.
+    The runs of files announced within the same `window` share their Spark jobs. All windows start
+    at once, know nothing of each other, and merge into the same three tables. An analyst keeps
+    asking for the tables' sizes, and raises on seeing a key twice or a table shrink.
 
-    A run may be given a single file. Here each gets a share of the backlog, since thousands of
-    runs would spend their time starting Spark jobs.
+    Returns each run's record, with the `rows_current` that the tables end up holding from its file.
     """
-    lake, uploads = landed(_raw_uploads(spark, data_dir, ORDERS))
-    arrivals = admission.parse_arrivals(extracts.events(spark, data_dir)).drop("payload")
-    matched = admission.match_uploads(arrivals, uploads)
-    files = materialize(admission.named_uploads(matched, uploads))
-    runs = [
-        partial(loads.load_orders, spark, share, lake.processed, lake.rejected)
-        for share in files.randomSplit([1.0] * CONCURRENT_RUNS, seed=0)
-    ]
-    run_together(spark, *runs)
-    return read_table(spark, ORDERS, lake.processed)
+    lake, uploads = landed(extracts.uploads(spark, data_dir))
+    files = _announced(uploads, extracts.events(spark, data_dir))
+    period = F.floor(F.unix_seconds("announced_at") / window.total_seconds())
+    periods = [row[0] for row in files.select(period).distinct().collect()]
+    finished = threading.Event()
+
+    def load() -> None:
+        batches = [partial(ingest, spark, lake, files.where(period == each)) for each in periods]
+        try:
+            run_together(spark, *batches)
+        finally:
+            finished.set()
+
+    run_together(spark, load, partial(_watch_table_sizes, spark, lake, finished))
+    rows = [read_table(spark, each, lake.processed, lineage=True) for each in DATASETS]
+    current = union_by_name(rows).groupBy("file_id").agg(F.count("*").alias("rows_current"))
+    runs = outcome_log(spark, lake).read().join(current, "file_id", "left")
+    return runs.fillna(0, "rows_current").select(
+        "run_id", "file_id", "dataset", "outcome", *COUNT_COLUMNS, "rows_current"
+    )
+
+
+def _announced(uploads: DataFrame, events: DataFrame) -> DataFrame:
+    """The uploads in the raw zone that an event names, with the time of the first such event."""
+    matched = admission.match_uploads(admission.parse_arrivals(events).drop("payload"), uploads)
+    firsts = matched.groupBy("file_id").agg(F.min("event_time").alias("announced_at"))
+    raw = uploads.where(F.col("object_key").startswith(RAW_ZONE))
+    return materialize(raw.join(firsts, "file_id"))
+
+
+def _watch_table_sizes(spark: SparkSession, lake: Lake, finished: threading.Event) -> None:
+    sizes: dict[str, int] = {}
+    for number in count():
+        is_last = finished.wait(timeout=1)
+        for name, size, keys in answer(spark, lake, TABLE_SIZES, f"table_sizes/{number}").collect():
+            if size != keys or size < sizes.get(name, 0):
+                raise RuntimeError(f"a reader saw {name} half merged: {size} rows, {keys} keys")
+            sizes[name] = size
+        if is_last:
+            return

@@ -1,5 +1,6 @@
 """Queries that replay whole tables through a streaming job, with a restart on the way."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,17 @@ from pyspark.sql import functions as F
 
 from loadbay.datasets import DATASETS, ORDER_ITEMS, ORDERS
 from loadbay.operators.admission import route_arrivals
-from loadbay.operators.cleaning import union_by_name
+from loadbay.operators.cleaning import top_per_group, union_by_name
+from loadbay.plans.gate import verdict_log
+from loadbay.plans.notices import notice_log
 from loadbay.queries.workspace import landed, new_lake
 from loadbay.scratch import new_folder
 from loadbay.sources import extracts
+from loadbay.sources.landing import restore_uploads
 from loadbay.sources.logs import reject_log
 from loadbay.sources.tables import read_table
 from loadbay.streaming import arrivals, rows
-from loadbay.streaming.replay import replay
+from loadbay.streaming.replay import Feed, drain, replay
 
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,33 @@ def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(tables).select("dataset", "record_key", "file_id", "row_no", "date")
 
 
+def watch_store_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the store's bare events as they stream in: each place's verdict and load notice.
+
+    The store is not versioned here, so each key holds only its last upload.
+    """
+    place, lake, progress = ["bucket", "object_key"], new_lake(spark), new_folder(spark, "progress")
+    newest_first = [F.desc("uploaded_at"), F.desc("file_id")]
+    latest = top_per_group(extracts.uploads(spark, data_dir), place, newest_first, 1)
+    restore_uploads(latest, lake, versioned=False)
+
+    # Documents may span lines, so they are set apart by a line that none of them holds.
+    separator = f"\n--{uuid.uuid4().hex}\n"
+    feed = Feed(extracts.events(spark, data_dir).select("payload"), separator)
+    events = partial(arrivals.stream_arrivals, spark, feed.inbox, separator, unwrap=False)
+    drain(lambda: arrivals.stream_ingest(events(), lake, progress), feed)
+
+    judged = verdict_log(spark, lake).read().groupBy(*place, "verdict", "status_code", "file_id")
+    details = [F.max(name).alias(name) for name in ("status", "archive_key", "message")]
+    notices = notice_log(spark, lake).read().groupBy("file_id")
+    return (
+        judged.agg(F.count("*").alias("event_count"))
+        .join(notices.agg(F.count("*").alias("notice_count"), *details), "file_id", "left")
+        .fillna(0, "notice_count")
+        .drop("file_id")
+    )
+
+
 def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct arrival events per hour and route."""
     output, progress = new_folder(spark, "counts"), new_folder(spark, "progress")

@@ -1,5 +1,6 @@
 """Queries that write, merge into, register and read curated tables."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from functools import partial
@@ -8,19 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.datasets import DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, Dataset
+from loadbay.functions.times import utc_day
 from loadbay.lake import Lake
 from loadbay.operators.merging import preview_upsert
 from loadbay.plans.answers import answer
 from loadbay.plans.ingest import check_tables
 from loadbay.plans.loads import Loader
+from loadbay.plans.maintenance import TARGET_FILE_BYTES, compact_table, file_inventory, roll_back
 from loadbay.plans.upserts import create_or_upsert
 from loadbay.queries.workspace import new_lake
 from loadbay.reports.sales import order_lines
-from loadbay.scratch import cut_lineage
-from loadbay.session import run_together
+from loadbay.scratch import cut_lineage, materialize
+from loadbay.session import parallelism, run_together
 from loadbay.sources import catalog
 from loadbay.sources.extracts import current, delivered, stored
-from loadbay.sources.tables import read_table, replace_table, write_partitioned
+from loadbay.sources.tables import (
+    partition_name,
+    read_table,
+    replace_table,
+    stored_form,
+    table_path,
+    write_files,
+    write_partitioned,
+)
 
 BACKFILL_CUTS = (
     datetime(2025, 4, 21, tzinfo=timezone.utc),
@@ -107,6 +118,66 @@ def sync_catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.unionByName(as_listed("after"))
 
 
+def compact_order_items(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Store the items as daily loads leave them, compact the table and report on each date."""
+    lake = new_lake(spark)
+    _write_day_by_day(materialize(current(spark, data_dir, ORDER_ITEMS)), ORDER_ITEMS, lake)
+    catalog.register_tables(spark, lake, [ORDER_ITEMS])
+    before = compact_table(spark, ORDER_ITEMS, lake.processed, target_bytes)
+    catalog.register_tables(spark, lake, [ORDER_ITEMS])
+
+    partition = partition_name(ORDER_ITEMS)
+    rows = spark.table(catalog.table_name(lake, ORDER_ITEMS)).groupBy(partition)
+    files = file_inventory(spark, ORDER_ITEMS, lake.processed).groupBy("partition")
+    return (
+        read_table(spark, ORDER_ITEMS, lake.processed, lineage=True)
+        .groupBy(partition, "date")
+        .agg(F.count_distinct(utc_day(F.col("arrived_at"))).alias("arrival_days"))
+        .join(rows.agg(F.count("*").alias("row_count")), "partition")
+        .join(before.drop("rewritten"), "partition")
+        .join(files.agg(F.count("*").alias("files_after")), "partition")
+        .join(before.select("partition", "rewritten"), "partition")
+        .drop("partition")
+    )
+
+
+def _write_day_by_day(rows: DataFrame, dataset: Dataset, lake: Lake) -> None:
+    """Write a table in which no file holds rows of two arrival days: each has tasks of its own."""
+    day = utc_day(F.col("arrived_at"))
+    days = [row[0] for row in rows.select(day).distinct().collect()] or [None]
+    tasks_per_day = math.ceil(parallelism(rows.sparkSession) / len(days))
+    first_task = (F.array_position(F.lit(days).cast("array<date>"), day) - 1) * tasks_per_day
+    task = (first_task + F.pmod(F.hash(dataset.key), F.lit(tasks_per_day))).cast("int")
+    dealt = stored_form(rows, dataset).repartitionById(len(days) * tasks_per_day, task)
+    write_files(dealt, dataset, table_path(dataset, lake.processed), rebalance=False)
+
+
+def roll_back_order_loads(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 4, 7, tzinfo=timezone.utc),
+    end: datetime = datetime(2025, 4, 10, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Load all orders, withdraw a period's deliveries, and show what became of each order."""
+    lake = _lake_with_stored(spark, data_dir, ORDERS)
+    loader = Loader(spark, ORDERS, lake.processed, lake.rejected)
+    loader.adopt_table()
+    loader.load_rows(delivered(spark, data_dir, ORDERS))
+
+    def as_stored(origin: str) -> DataFrame:
+        rows = read_table(spark, ORDERS, lake.processed, lineage=True)
+        return rows.withColumn(origin, F.struct("file_id", "row_no"))
+
+    before = materialize(as_stored("old").select("order_id", "old"))
+    roll_back(loader, start, end)
+    action = F.when(F.isnull("new"), "removed").when(F.col("new") == F.col("old"), "kept")
+    return before.join(as_stored("new"), "order_id", "left").select(
+        "order_id", action.otherwise("reverted").alias("action"), *ORDERS.value_columns
+    )
+
+
 def read_orders_by_date(
     spark: SparkSession,
     data_dir: str,
@@ -138,7 +209,6 @@ def post_load_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales counts per product, asked in SQL, saved as CSV and read back."""
     lake = _curated_lake(spark, data_dir, [PRODUCTS, ORDER_ITEMS])
-    catalog.register_tables(spark, lake, [PRODUCTS, ORDER_ITEMS])
     return answer(spark, lake, PRODUCT_SALES.format(database=lake.database), "product_sales")
 
 
@@ -147,7 +217,6 @@ def run_analyst_sql(
 ) -> DataFrame:
     """Run any SQL over `products`, `orders` and `order_items`, and save the answer as CSV."""
     lake = _curated_lake(spark, data_dir, DATASETS)
-    catalog.register_tables(spark, lake)
     return answer(spark, lake, text, "answer")
 
 

@@ -12,10 +12,11 @@ from loadbay.sources.landing import restore_uploads
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared folder, with a store and a database of its own."""
     root = new_folder(spark, "lake")
-    return Lake(root, store=f"{root}/buckets", database=f"shop_{uuid.uuid4().hex}")
+    database = f"shop_{uuid.uuid4().hex}"
+    return Lake(root, f"{root}/buckets", database, inventory=f"{root}/inventory")
 
 
 def landed(uploads: DataFrame) -> tuple[Lake, DataFrame]:
     """A new lake whose store holds these uploads as files, and their manifest."""
     lake = new_lake(uploads.sparkSession)
-    return lake, restore_uploads(uploads, lake.store)
+    return lake, restore_uploads(uploads, lake)

@@ -13,6 +13,7 @@ from loadbay.session import standard_timestamps
 # Parquet options for files that are read once or twice, and so do not repay building dictionaries.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+_SCOPE = "loadbay.scratch.scope"
 _SETUP = threading.Lock()
 _LOCAL_FOLDERS: list[tempfile.TemporaryDirectory] = []
 
@@ -40,8 +41,9 @@ def _local_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh shared folder for output that is still read after its job has returned."""
-    return WorkFolder(spark, shared_folder(spark), label).path
+    """A fresh shared folder. It lasts as long as the `scratch_scope` around it, if there is one."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return WorkFolder(spark, scope or shared_folder(spark), label).path
 
 
 @contextmanager
@@ -54,6 +56,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.discard()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Let all that a block materializes, also in jobs that it runs together, end with it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with scratch_folder(spark, label) as path:
+        context.setLocalProperty(_SCOPE, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, and continue from a reliable checkpoint of it."""
     shared_folder(frame.sparkSession)

@@ -1,18 +1,21 @@
 """The SQL side of a lake: registered tables, analysts' queries and their saved answers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from urllib.parse import unquote
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql import types as T
 
 from loadbay import folders
 from loadbay.datasets import DATASETS, Dataset
 from loadbay.lake import Lake
 from loadbay.operators.cleaning import union_by_name
 from loadbay.session import run_together
-from loadbay.sources.tables import NULL_PARTITION, stored_partitions, table_path
+from loadbay.sources.tables import NULL_PARTITION, stored_partitions, table_folder, table_path
 
 # Standard SQL, as analysts write it for other engines: "name" is an identifier, times are UTC.
 ANALYST_SETTINGS = {
@@ -21,7 +24,15 @@ ANALYST_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-_NESTED_TYPES = (ArrayType, MapType, StructType)
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_CSV_TYPES = (
+    T.StringType,
+    T.NumericType,
+    T.BooleanType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -40,11 +51,43 @@ def table_name(lake: Lake, dataset: Dataset) -> str:
 
 def register_tables(
     spark: SparkSession, lake: Lake, datasets: Sequence[Dataset] = DATASETS
-) -> None:
-    """Make the tables visible to SQL as they are stored now. Safe to repeat after every load."""
+) -> list[str]:
+    """Make the tables visible to SQL as they are stored now, and return their versions.
+
+    Safe to repeat after every load. Raises if a table's name is taken by another lake.
+    """
+    with steady_tables(spark, lake, datasets) as versions:
+        return versions
+
+
+@contextmanager
+def steady_tables(
+    spark: SparkSession, lake: Lake, datasets: Sequence[Dataset] = DATASETS
+) -> Iterator[list[str]]:
+    """`register_tables`, and keep merges from changing their files until a block ends."""
     location = _literal(folders.qualify(spark, lake.processed))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(lake.database)} LOCATION {location}")
-    run_together(spark, *[partial(_register, spark, lake, dataset) for dataset in datasets])
+    with _steady_files(spark, lake, datasets) as versions:
+        run_together(spark, *[partial(_register, spark, lake, dataset) for dataset in datasets])
+        yield versions
+
+
+def table_versions(spark: SparkSession, lake: Lake) -> list[str]:
+    """A value for each table that changes whenever its files do."""
+    with _steady_files(spark, lake, DATASETS) as versions:
+        return versions
+
+
+@contextmanager
+def _steady_files(
+    spark: SparkSession, lake: Lake, datasets: Sequence[Dataset]
+) -> Iterator[list[str]]:
+    """Tables are always taken in the order of their names, so no two jobs wait for each other."""
+    with ExitStack() as held:
+        yield [
+            held.enter_context(table_folder(spark, dataset, lake.processed).steady())
+            for dataset in sorted(datasets, key=lambda dataset: dataset.table)
+        ]
 
 
 def _register(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
@@ -56,6 +99,10 @@ def _register(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
         f"CREATE TABLE IF NOT EXISTS {name} ({dataset.schema.toDDL()}) "
         f"USING parquet {layout} LOCATION {_literal(path)}"
     )
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    registered = next((row.data_type for row in details if row.col_name == "Location"), "no folder")
+    if path not in (folders.qualify(spark, text) for text in (registered, unquote(registered))):
+        raise ValueError(f"{name} stands for {registered}, not {path}; use another database")
     if dataset.partition_by:
         _sync_partitions(spark, lake, dataset)
     spark.catalog.refreshTable(name)
@@ -121,14 +168,25 @@ def analyst_session(spark: SparkSession, database: str | None = None) -> SparkSe
 
 
 def run_sql(spark: SparkSession, text: str, database: str | None = None) -> DataFrame:
-    """Run an analyst's SQL. Table names without a database are looked up in `database`."""
-    return analyst_session(spark, database).sql(text)
+    """Run an analyst's query. Table names without a database are looked up in `database`."""
+    return run_query(analyst_session(spark, database), text)
+
+
+def run_query(session: SparkSession, text: str) -> DataFrame:
+    """Run a query, and refuse any other statement before it can take effect."""
+    query = text.rstrip("; \t\r\n")
+    try:
+        # In Spark's grammar, nothing but a query can stand in parentheses.
+        return session.sql(f"({query}\n)")
+    except ParseException as error:
+        raise ValueError(f"only a single, well-formed query can be answered: {error}") from error
 
 
 def export_result(result: DataFrame, path: str) -> DataFrame:
     """Save a result in a new folder, as CSV files with a header, and return it as read back.
 
-    Nested values are saved as JSON text, and a repeated column name gets its position added.
+    Values that CSV cannot hold are saved as text: nested ones as JSON, bytes as hex digits. A
+    repeated column name gets its position added.
     """
     flat = _flattened(result)
     # A lone null would be an empty line, which is no record.
@@ -137,7 +195,7 @@ def export_result(result: DataFrame, path: str) -> DataFrame:
     return read_result(result.sparkSession, path, flat.schema)
 
 
-def read_result(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a saved result. Text comes back unchanged, except that empty text becomes null."""
     return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)
 
@@ -150,8 +208,16 @@ def _flattened(result: DataFrame) -> DataFrame:
             for index, name in enumerate(result.columns)
         ]
     )
-    nested = [field.name for field in result.schema if isinstance(field.dataType, _NESTED_TYPES)]
-    return result.withColumns({name: F.to_json(_identifier(name)) for name in nested})
+    as_text = {}
+    for field in result.schema:
+        column = F.col(_identifier(field.name))
+        if isinstance(field.dataType, _NESTED_TYPES):
+            as_text[field.name] = F.to_json(column)
+        elif isinstance(field.dataType, T.BinaryType):
+            as_text[field.name] = F.hex(column)
+        elif not isinstance(field.dataType, _CSV_TYPES):
+            as_text[field.name] = column.cast("string")
+    return result.withColumns(as_text)
 
 
 def _identifier(name: str) -> str:

@@ -1,5 +1,7 @@
 """Manifests of a landing zone: one row per upload, with its place, time and size."""
 
+import errno
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -7,18 +9,31 @@ from collections.abc import Iterator
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from loadbay import folders
 from loadbay.datasets import schema_of
 from loadbay.functions.object_keys import object_uri, split_uri
 from loadbay.lake import RAW_ZONE, Lake
 from loadbay.scratch import materialize
-from loadbay.sources.objects import locate, map_files, object_path, versioned_key
-from loadbay.sources.parts import gather, spread
+from loadbay.sources.objects import UNAVAILABLE, locate, map_files, object_path, versioned_key
+from loadbay.sources.parts import gather, spread, spread_by_size
 
 # A raw zone has a folder per dataset, and often one per day within that.
 FAN_OUT_LEVELS = 2
+# Object stores refuse longer keys.
+MAX_KEY_BYTES = 1024
+
+INVENTORY_SCHEMA = schema_of(
+    file_id=LongType(),
+    bucket=StringType(),
+    object_key=StringType(),
+    uploaded_at=TimestampType(),
+    path=StringType(),
+    size_bytes=LongType(),
+    modified_micros=LongType(),
+    digest=StringType(),
+)
 
 _FILE = schema_of(path=StringType(), size_bytes=LongType(), modified_micros=LongType())
 _ENTRY = schema_of(
@@ -32,34 +47,58 @@ def qualify_store(spark: SparkSession, store: str) -> str:
 
 
 def list_landing(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The manifest of everything waiting in the raw zones of a lake's buckets.
-
-    Where the store keeps an inventory, pass that to the jobs instead: it saves the listing and
-    has lasting upload ids.
-    """
+    """The manifest of everything waiting in the raw zones of a lake's buckets."""
     if lake.store.endswith("://") and not lake.buckets:
         raise ValueError(f"name the buckets to list in {lake.store}")
     store = qualify_store(spark, lake.store)
     buckets = list(lake.buckets) or folders.children(spark, store)
     zone = object_uri(F.col("path"), F.lit(RAW_ZONE), store)
     zones = _paths(spark, buckets).withColumn("path", zone)
-    return _walk(zones).select("*", F.inline(F.array(split_uri(F.col("path"), store))))
+    found = _walk(zones).select("*", F.inline(F.array(split_uri(F.col("path"), store))))
+    return _as_inventoried(found, lake)
 
 
 def find_uploads(places: DataFrame, lake: Lake) -> DataFrame:
-    """The manifest of the files that lie at the given `bucket` and `object_key` right now."""
+    """The manifest of the files that lie at the given `bucket` and `object_key` right now.
+
+    Nothing lies at a place that cannot be looked at, or whose name is too long to exist.
+    """
     store = qualify_store(places.sparkSession, lake.store)
 
     def look_at(bucket: str, object_key: str) -> Iterator[tuple]:
         uri = object_path(store, bucket, object_key)
-        filesystem, path = locate(uri)
-        if (found := filesystem.get_file_info(path)).is_file:
+        try:
+            filesystem, path = locate(uri)
+            found = filesystem.get_file_info(path)
+        except OSError as error:
+            too_long = error.errno == errno.ENAMETOOLONG or len(object_key.encode()) > MAX_KEY_BYTES
+            if too_long or isinstance(error, UNAVAILABLE):
+                return
+            raise
+        if found.is_file:
             yield uri, found.size, found.mtime_ns // 1000
 
     places = places.select("bucket", "object_key").dropna().distinct()
     if lake.buckets:
         places = places.where(F.col("bucket").isin(*lake.buckets))
-    return _save_manifest(map_files(spread(places), look_at, _FILE, keep=places.columns))
+    found = _save_manifest(map_files(spread(places), look_at, _FILE, keep=places.columns))
+    return _as_inventoried(found, lake)
+
+
+def _as_inventoried(found: DataFrame, lake: Lake) -> DataFrame:
+    """Describe files as the store's inventory does, if there is one.
+
+    A file that it lacks is a new upload if it is in the raw zone, and was moved by a job if not.
+    """
+    spark = found.sparkSession
+    if not (lake.inventory and folders.exists(spark, lake.inventory)):
+        return found
+    reader = spark.read.schema(INVENTORY_SCHEMA).option("recursiveFileLookup", "true")
+    inventory, version = reader.parquet(lake.inventory), _FILE.fieldNames()
+    in_raw = found.where(F.col("object_key").startswith(RAW_ZONE))
+    new = in_raw.join(inventory, version, "left_anti")
+    known = inventory.join(found, version, "left_semi")
+    return materialize(known.unionByName(new, allowMissingColumns=True))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -111,26 +150,27 @@ def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
     return map_files(entries, open_one, _ENTRY, keep=[])
 
 
-def restore_uploads(uploads: DataFrame, store: str) -> DataFrame:
+def restore_uploads(uploads: DataFrame, lake: Lake, *, versioned: bool = True) -> DataFrame:
     """Put a table of uploads with their `content` back into a store, and return its manifest.
 
     A key can have been uploaded more than once, so each file's name carries its upload's id, as
-    in a versioned bucket. The manifest has the original `object_key`.
+    in a versioned bucket. Without `versioned`, keys must be distinct and are used as they are.
+    The manifest has the original `object_key`, and is added to the lake's inventory if it has one.
     """
-    spark = uploads.sparkSession
-    store = qualify_store(spark, store)
+    store = qualify_store(uploads.sparkSession, lake.store)
 
     def write_one(file_id: int, bucket: str, object_key: str, content: bytes) -> Iterator[tuple]:
-        uri = object_path(store, bucket, versioned_key(object_key, file_id))
-        filesystem, path = locate(uri)
+        key = versioned_key(object_key, file_id) if versioned else object_key
+        filesystem, path = locate(uri := object_path(store, bucket, key))
         folder = posixpath.dirname(path)
         partial = f"{folder}/.{uuid.uuid4().hex}.partial"
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(partial, compression=None) as stream:
             stream.write(content)
         filesystem.move(partial, path)
-        yield uri, len(content)
+        modified_micros = filesystem.get_file_info(path).mtime_ns // 1000
+        yield uri, len(content), modified_micros, hashlib.sha256(content).hexdigest()
 
-    written = schema_of(path=StringType(), size_bytes=LongType())
-    keep = ["file_id", "bucket", "object_key", "uploaded_at"]
-    return materialize(gather(map_files(spread(uploads), write_one, written, keep)))
+    keep, written = INVENTORY_SCHEMA.fieldNames()[:4], INVENTORY_SCHEMA[4:]
+    manifest = gather(map_files(spread_by_size(uploads), write_one, written, keep))
+    return materialize(manifest, lake.inventory and f"{lake.inventory}/{uuid.uuid4().hex}")

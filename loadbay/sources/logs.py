@@ -1,23 +1,31 @@
 """Append-only logs with one folder per batch, so that a repeated batch adds nothing.
 
 A batch counts once Spark has put its success marker down. Readers never see half of one, and
-any number of writers can add batches at the same time.
+any number of writers can add batches at the same time. A log that is read again and again also
+keeps a summary, one compact copy of its older batches, so that reading it opens few folders.
 """
 
+import json
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay import folders
 from loadbay.datasets import LINEAGE, Dataset
 from loadbay.session import standard_timestamps
+from loadbay.sources.swaps import DataFolder
 from loadbay.sources.tables import no_rows
 
+MAX_RECENT_BATCHES = 24
+
 _MARKER = "_SUCCESS"
+_SUMMARIES, _COVERED = "_summaries", "batches.json"
 _PREFIX = "batch_id="
 _OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -32,9 +40,15 @@ def new_batch_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def epoch_id(epoch: int) -> str:
-    """The id of a stream's micro-batch, padded so that ids sort in the stream's order."""
-    return f"{epoch:012d}"
+def epoch_id(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """The id of a running stream's micro-batch. Ids sort by the checkpoint's age, then by epoch.
+
+    A replayed batch gets its id again, and a stream with another checkpoint never does.
+    """
+    metadata = f"{checkpoint}/metadata"
+    created = datetime.fromtimestamp(folders.modified_at(spark, metadata), timezone.utc)
+    stream = json.loads(folders.read_text(spark, metadata))["id"]
+    return f"{created:%Y%m%dT%H%M%S%f}-{stream[:8]}-{epoch:012d}"
 
 
 @dataclass(frozen=True)
@@ -46,14 +60,42 @@ class BatchLog:
     schema: StructType
     file_format: str = "parquet"
 
+    @property
+    def folder(self) -> DataFolder:
+        """The log as a folder of data files."""
+        return DataFolder(self.spark, *posixpath.split(self.path))
+
     def has(self, batch_id: str, marker: str = _MARKER) -> bool:
         """Whether this batch is completely written, or was given a `marker`."""
         return folders.exists(self.spark, f"{self._folder(batch_id)}/{marker}")
 
-    def batch_ids(self, marker: str = _MARKER) -> list[str]:
-        """The sorted ids of all complete batches, or of those that were given a `marker`."""
-        names = folders.subfolders_with(self.spark, self.path, marker)
-        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+    def batch_ids(self, marker: str = _MARKER, skip: Collection[str] = ()) -> list[str]:
+        """The sorted ids of all complete batches, or of those that were given a `marker`.
+
+        The batches in `skip` are left out, without a look into their folders.
+        """
+        names = folders.children(self.spark, self.path)
+        ids = {name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)} - set(skip)
+        complete = self.summarised_ids() if ids and marker == _MARKER else ()
+        return sorted(it for it in ids if it in complete or self.has(it, marker))
+
+    def recent_ids(self) -> list[str]:
+        """The sorted ids of the complete batches that the summary does not hold."""
+        return self.batch_ids(skip=self.summarised_ids())
+
+    def summarised_ids(self) -> set[str]:
+        """The ids of the batches that the summary holds."""
+        return self._summary()[1]
+
+    def summarise(self, batch_ids: Collection[str] | None = None) -> None:
+        """Add some recent batches, by default all, to the summary, once there are enough."""
+        batch_ids = self.recent_ids() if batch_ids is None else batch_ids
+        if len(batch_ids) >= MAX_RECENT_BATCHES:
+            covered = sorted({*batch_ids, *self.summarised_ids()})
+            path = f"{self.path}/{_SUMMARIES}/{new_batch_id()}"
+            with standard_timestamps(self.spark):
+                self.read(covered).hint("rebalance").write.parquet(f"{path}/rows")
+            folders.write_text(self.spark, f"{path}/{_COVERED}", json.dumps(covered))
 
     def mark(self, batch_id: str, marker: str) -> None:
         """Note that a consumer is done with a batch. Markers start with an underscore."""
@@ -70,13 +112,34 @@ class BatchLog:
         with standard_timestamps(rows.sparkSession):
             writer.mode("overwrite").save(self._folder(batch_id))
 
-    def read(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+    def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Exchange some of the log's files for `rows`, which stay in the batch of their `file`."""
+        batch_id = F.regexp_extract("file", f"^{_PREFIX}(.*)/", 1).alias("batch_id")
+        writer = rows.select(*self.schema.fieldNames(), batch_id).write.partitionBy("batch_id")
+        self.folder.swap(files, writer.format(self.file_format).options(**_OPTIONS).save)
+
+    def read(self, batch_ids: Collection[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are complete at this moment."""
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        wanted = set(self.batch_ids() if batch_ids is None else batch_ids)
+        summary, covered = self._summary() if len(wanted) > 1 else (None, set())
+        if not summary or not covered <= wanted:
+            return self._read_folders(wanted)
+        earlier = self.spark.read.schema(self.schema).parquet(f"{summary}/rows")
+        return earlier.unionByName(self._read_folders(wanted - covered))
+
+    def _read_folders(self, batch_ids: Collection[str]) -> DataFrame:
         if not batch_ids:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema).options(**_OPTIONS)
-        return reader.load([self._folder(batch_id) for batch_id in batch_ids])
+        return reader.load([self._folder(batch_id) for batch_id in sorted(batch_ids)])
+
+    def _summary(self) -> tuple[str | None, set[str]]:
+        """The folder of the newest complete summary, and the batches that it holds."""
+        for name in reversed(folders.children(self.spark, f"{self.path}/{_SUMMARIES}")):
+            path = f"{self.path}/{_SUMMARIES}/{name}"
+            if folders.exists(self.spark, f"{path}/{_COVERED}"):
+                return path, set(json.loads(folders.read_text(self.spark, f"{path}/{_COVERED}")))
+        return None, set()
 
     def _folder(self, batch_id: str) -> str:
         if not batch_id or set(batch_id) & set("/\\"):

@@ -17,11 +17,23 @@ MIN_TASK_BYTES = 128 << 10
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core some files. Their `content` is shuffled only if it is too little to split."""
+    """Give every core some files, for work that does not depend on their size."""
+    return files.repartition(core_count(files.sparkSession))
+
+
+def spread_by_size(files: DataFrame, total_bytes: int | None = None) -> DataFrame:
+    """Deal files to as many tasks as their `total_bytes` need, which are summed unless given.
+
+    Files that carry their `content` stay where the scan put them if that keeps every core busy.
+    """
     cores = core_count(files.sparkSession)
-    if "content" in files.columns and len(files.inputFiles()) >= cores:
-        return files
-    return files.repartition(cores)
+    if "content" in files.columns:
+        if files.select(F.spark_partition_id()).distinct().count() >= cores:
+            return files
+    if total_bytes is None:
+        total_bytes = _total_bytes(files)
+    busy_cores = min(cores, 1 + total_bytes // MIN_TASK_BYTES)
+    return files.repartition(max(math.ceil(total_bytes / MAX_TASK_BYTES), busy_cores))
 
 
 def gather(files: DataFrame) -> DataFrame:
@@ -42,16 +54,16 @@ def split_into_parts(files: DataFrame, total_bytes: int | None = None) -> DataFr
 
     The number of tasks follows the files' `total_bytes`, which are summed unless they are given.
     """
+    if total_bytes is None and "content" not in files.columns:
+        total_bytes = _total_bytes(files)
     part_no = F.explode(F.sequence(F.lit(0), F.col("part_count") - 1))
-    if "content" in files.columns:
-        return with_source(spread(files)).withColumn("part_no", part_no)
-    if total_bytes is None:
-        total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    busy_cores = min(core_count(files.sparkSession), 1 + total_bytes // MIN_TASK_BYTES)
-    tasks = max(math.ceil(total_bytes / MAX_TASK_BYTES), busy_cores)
-    return with_source(files).withColumn("part_no", part_no).repartition(tasks)
+    return with_source(spread_by_size(files.withColumn("part_no", part_no), total_bytes))
 
 
 def part_columns(files: DataFrame) -> list[str]:
     """The columns that tie a decoded row to its file and part."""
     return [*lineage_of(files), "part_no"]
+
+
+def _total_bytes(files: DataFrame) -> int:
+    return files.agg(F.sum("size_bytes")).first()[0] or 0

@@ -1,6 +1,7 @@
 """Curated tables: plain Parquet folders that any engine can read, with lineage on every row."""
 
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from loadbay import folders
 from loadbay.datasets import LINEAGE, Dataset
 from loadbay.operators.merging import enforce_schema
 from loadbay.session import session_settings, standard_timestamps
+from loadbay.sources.swaps import DataFolder
 
 # The folder name that Spark and Hive give the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # What the only partition of an unpartitioned table is called.
 WHOLE_TABLE = "*"
 
-_EMPTIED = "_EMPTIED"
 # Opening a file costs more than writing a small partition, so even those are dealt to all cores.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -26,6 +27,11 @@ def table_path(dataset: Dataset, processed: str) -> str:
     return f"{processed}/{dataset.table}"
 
 
+def table_folder(spark: SparkSession, dataset: Dataset, processed: str) -> DataFolder:
+    """A table as the folder whose files a merge exchanges."""
+    return DataFolder(spark, processed, dataset.table)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -43,6 +49,29 @@ def read_table(
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_files(
+    spark: SparkSession,
+    dataset: Dataset,
+    path: str,
+    files: Sequence[str] | None = None,
+    *,
+    sizes: bool = False,
+) -> DataFrame:
+    """The stored columns in some or all files of a folder, and the relative path of each `file`.
+
+    With `sizes`, a row also has its file's `bytes`.
+    """
+    if files == [] or not folders.exists(spark, path):
+        rows, file, size = no_rows(spark, dataset.stored_schema), F.lit(""), F.lit(0).cast("long")
+    else:
+        paths = [path] if files is None else [f"{path}/{file}" for file in files]
+        rows = spark.read.schema(dataset.stored_schema).option("basePath", path).parquet(*paths)
+        file = F.substring_index("_metadata.file_path", "/", -2 if dataset.partition_by else -1)
+        size = F.col("_metadata.file_size")
+    origin = [file.alias("file"), size.alias("bytes")] if sizes else [file.alias("file")]
+    return rows.select(*dataset.stored_schema.fieldNames(), *origin)
+
+
 def stored_form(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Check rows against the table's schema and give them all of its files' columns."""
     rows = enforce_schema(rows, dataset.schema)
@@ -56,51 +85,50 @@ def write_table(rows: DataFrame, path: str) -> None:
         rows.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, by: str) -> None:
-    """Make `rows` the whole content of a table partitioned by one column, nulls included."""
-    _write_by_partition(rows, path, by, "static")
-
-
-def overwrite_partitions(rows: DataFrame, path: str, by: str) -> None:
-    """Make `rows` the whole content of the partitions that they fall into."""
-    _write_by_partition(rows, path, by, "dynamic")
+def write_partitioned(rows: DataFrame, path: str, by: str, *, rebalance: bool = True) -> None:
+    """Make `rows` the whole content of a table partitioned by one column, nulls included.
 
-
-def _write_by_partition(rows: DataFrame, path: str, by: str, overwrite_mode: str) -> None:
+    Rebalancing gives a small partition one file, and splits a large one over many tasks.
+    """
     spark = rows.sparkSession
-    # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-    writer = rows.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
+    writer = (rows.hint("rebalance", by) if rebalance else rows).write.partitionBy(by)
     with standard_timestamps(spark), session_settings(spark, _WRITE_SETTINGS):
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
 
+def write_files(rows: DataFrame, dataset: Dataset, path: str, *, rebalance: bool = True) -> None:
+    """Write the stored columns of some rows to a folder, in the layout of their table."""
+    rows = rows.select(*dataset.stored_schema.fieldNames())
+    if dataset.partition_by:
+        write_partitioned(rows, path, dataset.partition_by, rebalance=rebalance)
+    else:
+        write_table(rows, path)
 
-def empty_partition(spark: SparkSession, dataset: Dataset, processed: str, partition: str) -> None:
-    """Overwrite a partition with no rows, which `overwrite_partitions` cannot express."""
-    path = f"{table_path(dataset, processed)}/{dataset.partition_by}={partition}"
-    write_table(no_rows(spark, dataset.stored_schema).drop(dataset.partition_by), path)
-    folders.touch(spark, f"{path}/{_EMPTIED}")
+
+def replace_table(rows: DataFrame, dataset: Dataset, processed: str) -> None:
+    """Make `rows`, one per key, the whole content of a table that nobody else is using."""
+    write_files(stored_form(rows, dataset), dataset, table_path(dataset, processed))
 
 
 def stored_partitions(spark: SparkSession, dataset: Dataset, processed: str) -> set[str]:
     """The partitions of a table that hold rows, told from its folders without reading a file."""
-    path, prefix = table_path(dataset, processed), f"{dataset.partition_by}="
-    names = set(folders.children(spark, path)) - set(folders.subfolders_with(spark, path, _EMPTIED))
-    return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    return set(map(partition_of, folders.data_files(spark, table_path(dataset, processed))))
 
 
-def replace_table(rows: DataFrame, dataset: Dataset, processed: str) -> None:
-    """Make `rows`, one per key, the whole content of a dataset's table, in its own layout."""
-    rows, path = stored_form(rows, dataset), table_path(dataset, processed)
-    if dataset.partition_by:
-        write_partitioned(rows, path, dataset.partition_by)
-    else:
-        write_table(rows, path)
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct values of `file`: no more than Spark lists anyway to plan a scan."""
+    return [row.file for row in rows.select("file").distinct().collect()]
+
+
+def partition_of(file: str) -> str:
+    """The partition that a file, given by its path within the table, belongs to."""
+    return posixpath.dirname(file).partition("=")[2] or WHOLE_TABLE
 
 
-def partitions_of(rows: DataFrame, by: str) -> set[str]:
-    """The folder names of the date partitions that hold rows; the calendar bounds their number."""
-    name = F.coalesce(F.col(by).cast("string"), F.lit(NULL_PARTITION))
-    return {row[0] for row in rows.select(by).distinct().select(name).collect()}
+def partition_name(dataset: Dataset) -> Column:
+    """The `partition` that a row belongs to."""
+    day = F.col(dataset.partition_by).cast("string") if dataset.partition_by else F.lit(WHOLE_TABLE)
+    return F.coalesce(day, F.lit(NULL_PARTITION)).alias("partition")
 
 
 def in_partitions(by: str, partitions: Iterable[str]) -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from loadbay.datasets import schema_of
 from loadbay.functions.times import utc_hour_start
 from loadbay.lake import Lake
-from loadbay.operators.admission import locate_uploads, named_uploads, route_arrivals
-from loadbay.plans.ingest import ingest
-from loadbay.scratch import materialize, scratch_folder
+from loadbay.operators.admission import route_arrivals
+from loadbay.plans.gate import gate_lock, inspect_arrivals, record_verdicts
+from loadbay.plans.ingest import ingest, quarantine
+from loadbay.plans.notices import send_notices
 from loadbay.sources.extracts import EVENT_SCHEMA
-from loadbay.sources.logs import BatchLog, epoch_id
+from loadbay.sources.logs import BatchLog
 from loadbay.streaming.runner import start_batches, start_stateful
 
 ARRIVAL_COUNT_SCHEMA = schema_of(
@@ -22,10 +23,25 @@ ARRIVAL_COUNT_SCHEMA = schema_of(
 )
 
 
-def stream_arrivals(spark: SparkSession, events_dir: str, file_format: str = "json") -> DataFrame:
-    """Follow a folder of event files (`event_id`, `event_time`, `payload`) as routed arrivals."""
-    events = spark.readStream.format(file_format).schema(EVENT_SCHEMA).load(events_dir)
-    return route_arrivals(events)
+def stream_arrivals(
+    spark: SparkSession, events_dir: str, separator: str = "\n", *, unwrap: bool = True
+) -> DataFrame:
+    """Follow a folder of text files as routed arrivals. Each event ends at a `separator`.
+
+    An event is the object store's own document, which has no id and counts as raised now. With
+    `unwrap` it may also be JSON with an `event_id`, an `event_time` and that document as `payload`.
+    """
+    texts = spark.readStream.text(events_dir, lineSep=separator, recursiveFileLookup=True)
+    event = F.struct(
+        F.lit(None).cast("long").alias("event_id"),
+        F.current_timestamp().alias("event_time"),
+        F.col("value").alias("payload"),
+    )
+    if unwrap:
+        wrapper = F.from_json("value", EVENT_SCHEMA, {"timeZone": "UTC"})
+        is_wrapped = wrapper["event_id"].isNotNull() & wrapper["event_time"].isNotNull()
+        event = F.when(is_wrapped, wrapper).otherwise(event)
+    return route_arrivals(texts.select(F.inline(F.array(event))))
 
 
 def stream_ingest(
@@ -34,21 +50,22 @@ def stream_ingest(
     checkpoint: str,
     inventory: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Ingest each upload once, as soon as any routed arrival names it.
+    """Give every routed arrival a verdict, ingest each upload once, and send a notice per load.
 
-    `inventory` gives the store's current manifest of uploads, if it keeps one. The outcome log
-    remembers which uploads are done and the tables' lineage keeps the later upload, so repeated,
-    late and shuffled events need no state in the stream.
+    `inventory` gives a manifest of every version of every key, by which an event finds the upload
+    of its own time. The logs remember which uploads are done and the tables' lineage keeps the
+    later upload, so repeated, late and shuffled events need no state in the stream.
     """
     spark = arrivals.sparkSession
 
-    def ingest_batch(batch: DataFrame, epoch: int) -> None:
-        named = named_uploads(*locate_uploads(batch, lake, inventory() if inventory else None))
-        with scratch_folder(spark, "arrivals") as scratch:
-            ingest(spark, lake, materialize(named, scratch))
+    def answer_batch(batch: DataFrame, batch_id: str) -> None:
+        with gate_lock(spark, lake):
+            located, files = inspect_arrivals(batch, lake, inventory() if inventory else None)
+            record_verdicts(located, files, quarantine(files, lake), lake, batch_id)
+        ingest(spark, lake, files)
+        send_notices(spark, lake)
 
-    places = arrivals.select("bucket", "object_key", "event_time").dropna()
-    return start_batches(places, ingest_batch, checkpoint)
+    return start_batches(arrivals.drop("payload"), answer_batch, checkpoint)
 
 
 def stream_arrival_counts(arrivals: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -64,9 +81,7 @@ def stream_arrival_counts(arrivals: DataFrame, output: str, checkpoint: str) ->
         .agg(F.count("*").alias("event_count"))
     )
     log = BatchLog(arrivals.sparkSession, output, ARRIVAL_COUNT_SCHEMA)
-    return start_stateful(
-        counts, lambda changed, epoch: log.put(changed, epoch_id(epoch)), checkpoint, "update"
-    )
+    return start_stateful(counts, log.put, checkpoint, "update")
 
 
 def read_arrival_counts(spark: SparkSession, output: str) -> DataFrame:

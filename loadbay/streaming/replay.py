@@ -16,28 +16,34 @@ _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(INSTALMENTS
 
 
 class Feed:
-    """An inbox that receives all rows of a table in instalments, in no particular order."""
+    """An inbox that receives all rows of a table in instalments, in no particular order.
 
-    def __init__(self, rows: DataFrame):
+    They come as Parquet or, given a `separator`, as the text of the table's only column.
+    """
+
+    def __init__(self, rows: DataFrame, separator: str | None = None):
         self._spark, self._schema = rows.sparkSession, rows.schema
         folder = new_folder(self._spark, "feed")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
         instalment = F.floor(F.rand(seed=0) * INSTALMENTS)
         writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
         with standard_timestamps(self._spark), session_settings(self._spark, _WITHOUT_SORTING):
-            writer.options(**SHORT_LIVED).parquet(self._waiting)
-        folders.make_folder(self._spark, self._inbox)
+            if separator:
+                writer.text(self._waiting, lineSep=separator)
+            else:
+                writer.options(**SHORT_LIVED).parquet(self._waiting)
+        folders.make_folder(self._spark, self.inbox)
 
     def stream(self) -> DataFrame:
-        """The inbox as a stream with the table's schema."""
+        """An inbox of Parquet files as a stream with the table's schema."""
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._inbox)
+        return reader.parquet(self.inbox)
 
     def deliver(self, instalment: int) -> None:
         """Put one instalment into the inbox."""
         source = f"{self._waiting}/instalment={instalment}"
         if folders.exists(self._spark, source):
-            folders.rename(self._spark, source, f"{self._inbox}/{instalment}")
+            folders.rename(self._spark, source, f"{self.inbox}/{instalment}")
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
@@ -46,13 +52,18 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     `start` is given one stream per table and must use the same checkpoint both times.
     """
     feeds = run_together(tables[0].sparkSession, *[partial(Feed, rows) for rows in tables])
+    drain(lambda: start(*[feed.stream() for feed in feeds]), *feeds)
+
+
+def drain(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
+    """`replay` for a job that reads the feeds' inboxes itself."""
     for instalments in (range(1), range(1, INSTALMENTS)):
         query = None
         try:
             for instalment in instalments:
                 for feed in feeds:
                     feed.deliver(instalment)
-                query = query or start(*[feed.stream() for feed in feeds])
+                query = query or start()
                 query.processAllAvailable()
         finally:
             if query:

@@ -9,9 +9,11 @@ from loadbay.datasets import ORDER_ITEMS, ORDERS, Dataset, schema_of
 from loadbay.functions.money import revenue
 from loadbay.functions.times import seconds_between
 from loadbay.operators.cleaning import current_rows, keyed_rows, rejected_rows, union_by_name
+from loadbay.operators.merging import upsert
 from loadbay.plans.upserts import create_or_upsert
-from loadbay.sources.logs import BatchLog, epoch_id, reject_log, write_rejects
-from loadbay.sources.tables import in_partitions, read_table
+from loadbay.scratch import materialize
+from loadbay.sources.logs import BatchLog, reject_log, write_rejects
+from loadbay.sources.tables import files_of, in_partitions, read_table
 from loadbay.streaming.runner import start_batches, start_stateful
 
 REVENUE_SCHEMA = schema_of(date=DateType(), order_count=LongType(), revenue=DoubleType())
@@ -25,7 +27,7 @@ def stream_upsert(
 ) -> StreamingQuery:
     """Merge every batch into the curated table. Late and replayed rows replace nothing newer."""
 
-    def merge(batch: DataFrame, epoch: int) -> None:
+    def merge(batch: DataFrame, batch_id: str) -> None:
         create_or_upsert(current_rows(batch, dataset), dataset, processed)
 
     return start_batches(rows, merge, checkpoint)
@@ -36,20 +38,32 @@ def stream_rejects(
 ) -> StreamingQuery:
     """Keep a dataset's reject log from a stream in which a file's rows may span batches.
 
-    Where only a file's first keyless row is logged, a later batch can bring an earlier row. The
-    stream then holds one row per file as state and keeps its one folder of the log equal to it.
+    Each batch adds a folder of its own. Where only a file's first keyless row is logged, a later
+    batch can bring an earlier row, and the log file with the outdated entry is then rewritten.
     """
-    rejects = rejected_rows(rows, dataset)
-    if dataset.dedup_first:
-        log = reject_log(rows.sparkSession, dataset, rejected)
-        return start_stateful(
-            rejects, lambda all_so_far, _: log.put(all_so_far, "stream"), checkpoint, "complete"
-        )
+    log = reject_log(rows.sparkSession, dataset, rejected)
 
-    def append(batch: DataFrame, epoch: int) -> None:
-        write_rejects(batch, dataset, rejected, f"stream-{epoch_id(epoch)}")
+    def append(batch: DataFrame, batch_id: str) -> None:
+        rejects = rejected_rows(batch, dataset).select(*log.schema.fieldNames())
+        if dataset.dedup_first and log.batch_ids():
+            rejects = materialize(rejects)
+            _correct_entries(log, rejects)
+            rejects = rejects.join(log.read(), "file_id", "left_anti")
+        write_rejects(rejects, dataset, rejected, batch_id)
 
-    return start_batches(rejects, append, checkpoint)
+    return start_batches(rows, append, checkpoint)
+
+
+def _correct_entries(log: BatchLog, rejects: DataFrame) -> None:
+    """Put rejects in place of the logged entries of their files that have a greater row number."""
+    with log.folder.steady():
+        logged = log.read().withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+    places = logged.select("file_id", F.col("row_no").alias("logged_no"), "file")
+    earlier = rejects.join(places, "file_id").where(F.col("row_no") < F.col("logged_no"))
+    corrections = materialize(earlier.drop("logged_no"))
+    if outgoing := files_of(corrections):
+        entries = upsert(logged.join(corrections, "file", "left_semi"), corrections, "file_id")
+        log.replace_files(outgoing, entries)
 
 
 def stream_daily_revenue(
@@ -62,21 +76,21 @@ def stream_daily_revenue(
     """
     spark = orders.sparkSession
     summaries = BatchLog(spark, output, REVENUE_SCHEMA)
-    summarised: set[int] = set()
+    previous_id = None
 
-    def update(batch: DataFrame, epoch: int) -> None:
+    def update(batch: DataFrame, batch_id: str) -> None:
+        nonlocal previous_id
         rewritten = create_or_upsert(current_rows(batch, ORDERS), ORDERS, processed)
         table = read_table(spark, ORDERS, processed)
         # The first batch after a start may be a replay, whose rows have already left their dates.
-        if rewritten is None or epoch - 1 not in summarised:
+        if rewritten is None or previous_id is None:
             summary = _sum_by_date(table)
         else:
             changed = in_partitions("date", rewritten)
-            kept = summaries.read([epoch_id(epoch - 1)]).where(~changed.eqNullSafe(True))
+            kept = summaries.read([previous_id]).where(~changed.eqNullSafe(True))
             summary = kept.unionByName(_sum_by_date(table.where(changed)))
-        summaries.put(summary, epoch_id(epoch))
-        summarised.clear()
-        summarised.add(epoch)
+        summaries.put(summary, batch_id)
+        previous_id = batch_id
 
     return start_batches(orders, update, checkpoint)
 
@@ -109,12 +123,7 @@ def stream_first_sightings(
         ]
     )
     log = BatchLog(items.sparkSession, output, FIRST_SEEN_SCHEMA)
-    return start_stateful(
-        _earliest(keyed_rows(sightings, ORDERS)),
-        lambda changed, epoch: log.put(changed, epoch_id(epoch)),
-        checkpoint,
-        "update",
-    )
+    return start_stateful(_earliest(keyed_rows(sightings, ORDERS)), log.put, checkpoint, "update")
 
 
 def _earliest(sightings: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.scratch import scratch_scope
 from loadbay.session import core_count, session_settings
+from loadbay.sources.logs import epoch_id
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, str], None]
 
 # State without a watermark grows with the number of keys, so it lives on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -21,12 +23,19 @@ _STATE_SETTINGS = {
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call `handle` for every micro-batch, resuming from `checkpoint` if it has progress.
+    """Call `handle` with every micro-batch and its id, resuming from `checkpoint`.
 
-    After a failure the last batch is handled again, so `handle` must be safe to repeat.
+    After a failure the last batch is handled again, under the same id, so `handle` must be safe
+    to repeat. No other stream uses that id. What `handle` materializes lasts for its batch.
     """
+    spark = stream.sparkSession
+
+    def handle_epoch(batch: DataFrame, epoch: int) -> None:
+        with scratch_scope(spark, "batch"):
+            handle(batch, epoch_id(spark, checkpoint, epoch))
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle_epoch).start()
 
 
 def start_stateful(

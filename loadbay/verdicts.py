@@ -13,6 +13,10 @@ OUTSIDE_RAW = "outside_raw"
 FAILED = "failed"
 LOADED = "loaded"
 
+# How the run of a loaded file ended.
+SUCCEEDED = "succeeded"
+UNARCHIVED = "unarchived"
+
 # The verdicts whose files are moved out of the landing zone.
 QUARANTINED = (INVALID_SCHEMA, PROCESSING_ERROR)
 
@@ -33,4 +37,5 @@ UNKNOWN_FOLDER_ERROR = "InvalidFileTypeError"
 
 def describe_fault(error: Exception) -> str:
     """The text that logs and notices give as the cause of a failure."""
-    return f"{type(error).__name__}: {error}"
+    without_stack = str(error).split("\n\tat ", 1)[0]
+    return f"{type(error).__name__}: {without_stack}"

@@ -1,10 +1,14 @@
 """Registered tables, analysts' SQL and saved answers."""
 
+from dataclasses import replace
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from loadbay import folders
 from loadbay.datasets import ORDERS
+from loadbay.plans.answers import answer as ask
 from loadbay.plans.upserts import create_or_upsert
 from loadbay.sources import catalog
 from tests.support.compare import assert_same_rows
@@ -57,3 +61,47 @@ def test_answers_that_csv_cannot_hold_as_they_are(spark, tmp_path):
 
     lone_nulls = frame(spark, [(None,), (7,), (None,)], "n int")
     assert_same_rows(catalog.export_result(lone_nulls, str(tmp_path / "nulls")), lone_nulls)
+
+
+def test_answers_of_types_that_csv_lacks_are_saved_as_text(spark, lake):
+    text = "SELECT NULL AS note, X'FF00' AS bytes, INTERVAL 2 DAYS AS span, parse_json('[1]') AS v;"
+    assert_same_rows(ask(spark, lake, text, "odd"), [(None, "FF00", "INTERVAL '2' DAY", "[1]")])
+
+
+def test_a_second_lake_cannot_take_over_the_names_of_the_first(spark, lake, tmp_path):
+    lake = replace(lake, root=str(tmp_path / "first läke"))
+    create_or_upsert(orders(spark, ("a", 1.0, 1)), ORDERS, lake.processed)
+    catalog.register_tables(spark, lake)
+    with pytest.raises(ValueError, match="use another database"):
+        catalog.register_tables(spark, replace(lake, root=str(tmp_path / "second")))
+    assert spark.table(catalog.table_name(lake, ORDERS)).count() == 1
+
+
+def test_statements_that_write_are_refused(spark, lake):
+    create_or_upsert(orders(spark, ("a", 1.0, 1)), ORDERS, lake.processed)
+    for text in (
+        "INSERT INTO orders SELECT * FROM orders",
+        "WITH copy AS (SELECT * FROM orders) INSERT INTO orders SELECT * FROM copy",
+        "FROM orders INSERT INTO orders SELECT *",
+        "SELECT 1); DROP TABLE orders; (SELECT 1",
+        "DROP TABLE orders",
+    ):
+        with pytest.raises(ValueError, match="only a single, well-formed query"):
+            ask(spark, lake, text, "refused")
+    counting = "WITH copy AS (SELECT * FROM orders) SELECT count(*) FROM copy -- all of them"
+    assert_same_rows(ask(spark, lake, counting, "count"), [(1,)])
+
+
+def test_an_answer_survives_a_merge_that_takes_its_files_away(spark, lake, monkeypatch):
+    create_or_upsert(orders(spark, ("a", 1.0, 1), ("b", 2.0, 1)), ORDERS, lake.processed)
+    run_query, corrections = catalog.run_query, [orders(spark, ("a", 5.0, 2))]
+
+    def plan_and_then_merge(session, text):
+        planned = run_query(session, text)
+        if corrections:
+            create_or_upsert(corrections.pop(), ORDERS, lake.processed)
+        return planned
+
+    monkeypatch.setattr(catalog, "run_query", plan_and_then_merge)
+    assert_same_rows(ask(spark, lake, "SELECT sum(total_amount) FROM orders", "sum"), [(7.0,)])
+    assert folders.children(spark, lake.results) == ["sum"]

@@ -59,6 +59,14 @@ def test_sql_as_of_an_earlier_instant(lake, run, delivery):
     assert "7.5" in run("sql", question, "--as-of", "2025-04-02")
 
 
+def test_rollback_then_compact(spark, lake, run, delivery):
+    put(lake.store, "drop/raw/orders/wrong.csv", orders_csv(("a", 7.5, 2)), hour(24))
+    run("ingest")
+    run("rollback", "orders", "--start", "2025-04-02", "--end", "2025-04-03")
+    assert "2025-04-01" in run("compact", "orders")
+    assert_loaded(spark, lake)
+
+
 def test_gate_then_dispatch(spark, lake, run, delivery):
     assert "admitted" in run("gate", "--events", delivery)
     assert "succeeded" in run("dispatch")

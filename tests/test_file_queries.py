@@ -5,11 +5,13 @@ import json
 import posixpath
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from loadbay.queries import ingestion, landing, streams
+from loadbay.queries import drills, ingestion, landing, streams
 from tests.support import plain_ingest as plain
 from tests.support.compare import assert_same_rows
+from tests.support.rows import hour
 
 STATUS_CODES = {
     "missing_details": 500,
@@ -139,10 +141,64 @@ def test_loading_files_together_equals_loading_them_in_turn(spark, data_dir, que
 
 
 def test_concurrent_file_loads(spark, data_dir):
-    expected = plain.table_rows(plain.announced(data_dir), "orders")
+    files = [upload for upload in plain.announced(data_dir) if upload.outcome != "outside_raw"]
+    tables = [plain.load(files, dataset) for dataset in plain.KEYS]
+    wins = Counter(row["file_id"] for table in tables for row in table.values())
+    expected = [
+        (f"{it.file_id}#1", it.file_id, it.dataset, it.outcome, *it.counts, wins[it.file_id])
+        for it in files
+    ]
     assert_same_rows(ingestion.concurrent_file_loads(spark, data_dir), expected)
 
 
+def test_sweep_unannounced_uploads(spark, data_dir):
+    announced, wins, expected = plain.announced(data_dir), Counter(), []
+    for dataset in plain.KEYS:
+        before = plain.load(announced, dataset)
+        for key, row in plain.load(plain.uploads(data_dir), dataset).items():
+            wins[row["file_id"], key in before] += 1
+    for upload in set(plain.uploads(data_dir)) - set(announced):
+        _, accepted, rejected, _ = counts = upload.counts
+        if upload.outcome == "loaded":
+            inserted, updated = wins[upload.file_id, False], wins[upload.file_id, True]
+            counts = (inserted, updated, accepted - inserted - updated, rejected)
+        if upload.outcome != "outside_raw":
+            place = (upload.file_id, upload.bucket, upload.object_key, upload.dataset)
+            expected.append((*place, upload.outcome, *counts, upload.destination))
+    assert_same_rows(ingestion.sweep_unannounced_uploads(spark, data_dir), expected)
+
+
+def test_retry_failed_files(spark, data_dir):
+    files = [it for it in plain.uploads(data_dir) if it.outcome in ("loaded", "failed")]
+    repaired_at, expected = files[len(files) * 2 // 3].uploaded_at if files else hour(0), []
+    for upload in files:
+        final = "succeeded" if upload.intact else "failed"
+        under_faults = {"orders": "failed", "products": "unarchived"} if upload.intact else {}
+        is_early = upload.uploaded_at < repaired_at
+        statuses = (under_faults.get(upload.dataset, final) if is_early else None, final)
+        tallies = (upload.counts[2] or 0, int(upload.intact))
+        expected.append((upload.file_id, upload.dataset, *statuses, *tallies, upload.destination))
+    assert_same_rows(drills.retry_failed_files(spark, data_dir, repaired_at), expected)
+
+
+def test_watch_store_events(spark, data_dir):
+    latest = {(it.bucket, it.object_key): it for it in plain.uploads(data_dir)}
+    events = {event.event_id: event for event in plain.events(data_dir)}
+    delivered = pq.read_table(f"{data_dir}/arrival_events.parquet")["event_id"].to_pylist()
+    places = Counter((events[number].bucket, events[number].object_key) for number in delivered)
+    expected = []
+    for place, event_count in places.items():
+        upload, notice = latest.get(place), (0, None, None, None)
+        if upload and upload.outcome == "failed":
+            notice = (1, "failed", None, None)
+        if upload and upload.outcome == "loaded":
+            message = f"Successfully processed file: s3://{upload.bucket}/{upload.object_key}"
+            notice = (1, "succeeded", upload.destination, message)
+        verdict = plain.Event(None, None, *place, upload).verdict
+        expected.append((*place, verdict, STATUS_CODES.get(verdict), event_count, *notice))
+    assert_same_rows(streams.watch_store_events(spark, data_dir), expected)
+
+
 def test_ingest_landing_zone(spark, data_dir):
     expected = [
         (upload.file_id, upload.dataset, upload.outcome, *upload.counts, upload.destination)

@@ -9,11 +9,12 @@ import pytest
 
 from loadbay.datasets import ORDERS, PRODUCTS
 from loadbay.plans import loads
-from loadbay.plans.dispatch import dispatch, notice_log
+from loadbay.plans.dispatch import dispatch
 from loadbay.plans.gate import admitted_log, gate
 from loadbay.plans.ingest import ARCHIVED, MERGED, RECORDED, ingest, outcome_log
+from loadbay.plans.notices import notice_log, send_notices
 from loadbay.session import run_together
-from loadbay.sources import catalog
+from loadbay.sources import catalog, logs
 from loadbay.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.files import DAMAGED_SHEET, csv_file, files_below, put, sheet, workbook
@@ -126,7 +127,7 @@ def test_a_stopped_dispatch_says_so_and_leaves_its_file(spark, lake, bucket, mon
     put(bucket, "raw/products/a.csv", products_csv("1"))
     gate(events(spark, {1: "raw/products/a.csv"}), lake)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(loads, "merge_while_locked", lambda *_: 1 / 0)
+        patch.setattr("loadbay.plans.ingest.archive_files", lambda *_: 1 / 0)
         dispatch(spark, lake)
 
     [notice] = json_lines(lake.notices)
@@ -176,3 +177,63 @@ def test_an_error_is_logged_and_the_next_run_makes_up_for_it(spark, lake, tmp_pa
 
     assert load("b").first().rows_accepted == 1
     assert summary(read_table(spark, ORDERS, lake.processed)) == [("a", 1.0, 1), ("b", 1.0, 1)]
+
+
+def test_a_rerun_after_a_failed_merge_repeats_no_row_or_reject(spark, lake, tmp_path, monkeypatch):
+    path = put(tmp_path, "a.csv", orders_csv(("a", 1.0, 1), (None, 2.0, 1)))
+    load = partial(loads.load_orders, spark, str(path), lake.processed, lake.rejected)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loads, "merge_while_locked", lambda *_: 1 / 0)
+        load()
+
+    assert_same_rows(load().select("rows_accepted", "rows_rejected"), [(1, 1)])
+    assert len(json_lines(lake.rejected)) == 1
+    assert loads.Loader(spark, ORDERS, lake.processed, lake.rejected).history().count() == 2
+    assert summary(read_table(spark, ORDERS, lake.processed)) == [("a", 1.0, 1)]
+
+
+def test_a_load_that_keeps_failing_holds_up_no_later_file(spark, lake, bucket, monkeypatch):
+    merge = loads.merge_while_locked
+
+    def choke_on_poison(batch, *arguments):
+        return merge(batch, *arguments) if batch.where("order_id = 'poison'").isEmpty() else 1 / 0
+
+    put(bucket, "raw/orders/old.csv", orders_csv(("poison", 1.0, 1), (None, 1.0, 1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "merge_while_locked", choke_on_poison)
+        assert "division by zero" in ingest(spark, lake).first().cause
+        put(bucket, "raw/orders/new.csv", orders_csv(("b", 2.0, 1)))
+        outcomes = ingest(spark, lake).select("attempt", "outcome")
+    assert_same_rows(outcomes, [(2, "failed"), (1, "loaded")])
+
+    assert_same_rows(ingest(spark, lake).select("attempt", "outcome"), [(3, "loaded")])
+    assert len(files_below(bucket / "archived")) == 2 and len(json_lines(lake.rejected)) == 1
+
+
+def test_success_is_announced_only_once_the_file_is_archived(spark, lake, bucket):
+    put(bucket, "raw/products/a.csv", products_csv("1"))
+    obstacle = put(bucket, "archived", b"a file where a folder should be")
+    gate(events(spark, {1: "raw/products/a.csv"}), lake)
+
+    def sent():
+        return dispatch(spark, lake).select("status", "archive_key", "table_rows")
+
+    assert_same_rows(sent(), [("unarchived", None, None)])
+    obstacle.unlink()
+    assert_same_rows(sent(), [("succeeded", "archived/raw/products/a.csv", 1)])
+    assert list(files_below(bucket)) == ["archived/raw/products/a.csv"]
+
+
+def test_a_run_opens_few_log_folders_however_many_there_are(spark, lake, bucket, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_RECENT_BATCHES", 2)
+    for number in range(5):
+        put(bucket, f"raw/products/{number}.csv", products_csv(str(number)))
+        put(bucket, f"raw/products/{number}.txt", b"")
+        assert ingest(spark, lake).count() == 2 and send_notices(spark, lake).count() == 1
+
+    loader = loads.Loader(spark, PRODUCTS, lake.processed, lake.rejected)
+    outcomes, notices = outcome_log(spark, lake), notice_log(spark, lake)
+    for log, rows in ((outcomes, 10), (notices, 5), (loader.log, 5)):
+        assert log.read().count() == rows
+        assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
+    assert loader.snapshot().count() == 5

@@ -1,6 +1,7 @@
 """Every query that has an SQL definition returns what DuckDB computes from it."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loadbay.queries.definitions import sql_definitions
 from loadbay.queries.index import all_queries
@@ -9,12 +10,25 @@ from tests.support.compare import assert_same_rows, plan_of
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all frames that are written, which is where many queries do their work."""
+    plans, make_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, frame):
+        plans.append(plan_of(frame))
+        make_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_sql(spark, data_dir, duck, name):
+def test_query_matches_its_sql(spark, data_dir, duck, name, written_plans):
     result = all_queries()[name](spark, data_dir)
     expected = duck.sql(DEFINITIONS[name]).to_arrow_table()
 
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan_of(result)
+        assert slow_step not in "".join([*written_plans, plan_of(result)])

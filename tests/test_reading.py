@@ -9,7 +9,7 @@ from loadbay.operators.admission import inspect_files
 from loadbay.scratch import materialize
 from loadbay.sources.deliveries import data_rows, failures, read_csv, read_files, read_xlsx
 from loadbay.sources.landing import find_uploads, list_files, list_landing
-from loadbay.sources.parts import PART_BYTES
+from loadbay.sources.parts import MAX_TASK_BYTES, PART_BYTES, spread_by_size
 from tests.support.compare import assert_same_rows
 from tests.support.files import DAMAGED_SHEET, csv_file, put, sheet, workbook
 from tests.support.rows import frame
@@ -44,6 +44,29 @@ def test_csv_fields_are_taken_as_written(spark, tmp_path):
     )
 
 
+def test_any_number_of_surplus_fields_is_ignored(spark, tmp_path):
+    record = '7,1,"Tea, ""fine""",cup' + "," * 21_000 + '"x,y"'
+    put(tmp_path, "a.csv", csv_file(HEADER) + f"{record}\n8,1,Tea,{'n' * 9000}".encode())
+    rows = data_rows(read_csv(manifest(spark, tmp_path), PRODUCTS.schema)).select(HEADER)
+    assert_same_rows(rows, [("7", "1", 'Tea, "fine"', "cup"), ("8", "1", "Tea", "n" * 9000)])
+
+
+def test_a_file_without_line_feeds_is_refused_in_bounded_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadbay.sources.objects.MAX_LINE_BYTES", 100)
+    put(tmp_path, "header.csv", b"x" * 500)
+    put(tmp_path, "body.csv", csv_file(HEADER) + b"x" * 500)
+    files = manifest(spark, tmp_path)
+    delivery = read_files(files.dropna(subset="header"), PRODUCTS.schema, part_bytes=TINY_PARTS)
+    causes = files.select("cause").dropna().union(delivery.select("cause"))
+    assert_same_rows(causes, [("LineTooLong: a line has more than 100 bytes",)] * 2)
+
+
+def test_the_number_of_tasks_follows_the_bytes(spark):
+    for size, tasks in ((10, 1), (MAX_TASK_BYTES // 2, 150)):
+        files = spark.range(300).withColumn("size_bytes", F.lit(size))
+        assert spread_by_size(files).rdd.getNumPartitions() == tasks
+
+
 def test_a_long_csv_file_is_numbered_through(spark, tmp_path):
     put(tmp_path, "a.csv", csv_file(HEADER, *[[number] for number in range(1, 2501)]))
     rows = read_csv(manifest(spark, tmp_path), PRODUCTS.schema).select("row_no", "product_id")

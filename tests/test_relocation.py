@@ -67,6 +67,16 @@ def test_a_new_upload_to_the_same_key_is_not_moved_in_place_of_the_listed_one(sp
     assert files_below(lake.store) == {"drop/raw/orders/a.csv": b"is not yet"}
 
 
+def test_another_file_of_the_same_size_is_not_taken_for_the_moved_one(spark, lake):
+    lost = put(lake.store, "drop/raw/orders/a.csv", b"today's", hour(2))
+    put(lake.store, "drop/archived/raw/orders/a.csv", b"earlier", hour(1))
+    files = list_landing(spark, lake)
+    lost.unlink()
+
+    receipt = archive_files(files, lake.store).first()
+    assert receipt.move_error and not receipt.stored_key
+
+
 def test_no_key_leads_outside_its_bucket(tmp_path):
     for key in ("../../x", "raw/../../x", "/x", "raw/" + "x" * 999):
         path = Path(object_path(str(tmp_path), "drop", key)).resolve()

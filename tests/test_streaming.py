@@ -6,32 +6,36 @@ from pathlib import Path
 import pytest
 
 from loadbay.datasets import ORDERS, PRODUCTS
+from loadbay.plans.gate import verdict_log
+from loadbay.plans.notices import notice_log
+from loadbay.scratch import shared_folder
 from loadbay.sources.logs import reject_log
 from loadbay.sources.tables import read_table
-from loadbay.streaming import rows
+from loadbay.streaming import arrivals, rows
+from tests.support.awkward_shop import payload
 from tests.support.compare import assert_same_rows
-from tests.support.rows import april, delivered_orders, frame, summary
+from tests.support.files import files_below, put
+from tests.support.rows import april, delivered_orders, frame, orders_csv, summary
 
 
 @pytest.fixture
 def run_every_batch_twice(spark, tmp_path):
-    inbox, checkpoint = str(tmp_path / "inbox"), tmp_path / "progress"
-
-    def drain(start, schema):
+    def drain(start, schema, inbox, checkpoint):
         query = start(spark.readStream.schema(schema).parquet(inbox), checkpoint=str(checkpoint))
         query.processAllAvailable()
         query.stop()
 
-    def forget_commit(epoch):
+    def forget_commit(checkpoint, epoch):
         for name in (str(epoch), f".{epoch}.crc"):
             Path(checkpoint, "commits", name).unlink(missing_ok=True)
 
-    def run(start, *batches):
+    def run(start, *batches, name="first"):
+        inbox, checkpoint = str(tmp_path / name / "inbox"), tmp_path / name / "progress"
         for epoch, batch in enumerate(batches):
             batch.coalesce(1).write.mode("append").parquet(inbox)
-            drain(start, batch.schema)
-            forget_commit(epoch)
-            drain(start, batch.schema)
+            drain(start, batch.schema, inbox, checkpoint)
+            forget_commit(checkpoint, epoch)
+            drain(start, batch.schema, inbox, checkpoint)
 
     return run
 
@@ -76,3 +80,37 @@ def test_every_keyless_product_is_logged_once(spark, lake, run_every_batch_twice
     )
     log = reject_log(spark, PRODUCTS, lake.rejected).read()
     assert_same_rows(log.select("row_no", "product_id"), [(1, None), (3, "")])
+
+
+def test_a_stream_with_a_new_checkpoint_adds_to_the_log(spark, lake, run_every_batch_twice):
+    start = partial(rows.stream_rejects, dataset=ORDERS, rejected=lake.rejected)
+    run_every_batch_twice(start, delivered_orders(spark, 1, (None, 1.0, 1)))
+    earlier = files_below(lake.rejected, "*.json")
+    run_every_batch_twice(start, delivered_orders(spark, 2, (None, 2.0, 1)), name="second")
+
+    assert earlier.items() < files_below(lake.rejected, "*.json").items()
+    log = reject_log(spark, ORDERS, lake.rejected).read()
+    assert_same_rows(log.select("file_id"), [(1,), (2,)])
+
+
+def test_every_bare_event_gets_a_verdict_and_none_stops_the_stream(spark, lake, tmp_path):
+    good = payload("drop", "raw/orders/a.csv")
+    # Deliberately corrupted events, made up for the test.
+    invalid = [f'{good},"x":1', f'{good},"complete":true}} junk', f'null,"event":{good}', ""]
+    absent = [payload("drop", f"raw/orders/{name}.csv") for name in ("gone", "deep/" * 2000)]
+    put(lake.store, "drop/raw/orders/a.csv", orders_csv(("a", 1.0, 1)))
+    scratch = set(files_below(shared_folder(spark)))
+
+    for number, events in enumerate([[good, *invalid, *absent], [good]]):
+        put(tmp_path, f"events/{number}.json", "\n".join(events).encode())
+        routed = arrivals.stream_arrivals(spark, str(tmp_path / "events"))
+        query = arrivals.stream_ingest(routed, lake, str(tmp_path / "progress"))
+        query.processAllAvailable()
+        query.stop()
+
+    assert_same_rows(
+        verdict_log(spark, lake).read().groupBy("verdict").count(),
+        [("admitted", 2), ("missing_details", 4), ("processing_error", 2)],
+    )
+    assert_same_rows(notice_log(spark, lake).read().select("status"), [("succeeded",)])
+    assert set(files_below(shared_folder(spark))) <= scratch

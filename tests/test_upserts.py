@@ -5,10 +5,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import folders
 from loadbay.datasets import ORDERS, PRODUCTS
 from loadbay.operators.cleaning import current_rows
 from loadbay.operators.merging import SchemaMismatch
-from loadbay.plans.upserts import create_or_upsert
+from loadbay.plans.upserts import create_or_upsert, offer_batches
 from loadbay.session import run_together
 from loadbay.sources import tables
 from tests.support.compare import assert_same_rows, plan_of
@@ -42,6 +43,42 @@ def test_only_partitions_that_rows_enter_or_leave_are_rewritten(spark, lake, mer
     assert not files_below(f"{lake.processed}/_staging")
 
 
+def test_inserts_rewrite_no_file_and_a_correction_only_its_own(spark, lake, merge, table):
+    def files():
+        return set(files_below(f"{lake.processed}/orders", "*.parquet").items())
+
+    merge(orders(spark, ("a", 1.0, 1), ("b", 2.0, 1)))
+    first = files()
+    merge(orders(spark, ("c", 3.0, 1), ("d", 4.0, 1)))
+    second = files() - first
+    assert first < files()
+
+    merge(orders(spark, ("c", 5.0, 1)))
+
+    assert first < files() and not second & files()
+    assert table() == [("a", 1.0, 1), ("b", 2.0, 1), ("c", 5.0, 1), ("d", 4.0, 1)]
+
+
+def test_a_batch_is_computed_once(spark, merge):
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_seen.add(len(batch))
+            yield batch
+
+    merge(orders(spark, ("a", 1.0, 1)))
+    merge(orders(spark, ("a", 2.0, 1), ("b", 2.0, 2)).mapInArrow(count_rows, ORDERS.schema))
+    assert rows_seen.value == 2
+
+
+def test_offered_batches_that_do_not_fit_are_passed_over(spark, lake):
+    batch = orders(spark, ("a", 1.0, 1))
+    offers = {"short": batch.drop("date"), "reordered": batch.select(batch.columns[::-1])}
+    report = offer_batches(spark, offers, ORDERS, lake.processed)
+    assert_same_rows(report, [("short", False, "date", 0), ("reordered", True, None, 1)])
+
+
 def test_a_row_can_move_into_and_out_of_the_null_date(spark, lake, merge, table):
     for day, partition in ((1, "2025-04-01"), (None, tables.NULL_PARTITION), (1, "2025-04-01")):
         merge(orders(spark, ("a", 1.0, day)))
@@ -70,13 +107,15 @@ def test_a_refused_batch_changes_nothing(spark, lake, merge):
 
 
 def test_the_next_merge_finishes_one_that_died_while_publishing(spark, merge, table, monkeypatch):
-    def lose_a_partition_and_die(rows, path, by):
-        tables.write_table(rows.drop(by).limit(0), f"{path}/{by}=2025-04-01")
+    move_all = folders.move_all
+
+    def lose_a_partition_and_die(*arguments):
+        move_all(*arguments)
         raise KeyboardInterrupt
 
     merge(orders(spark, ("a", 1.0, 1), ("bystander", 2.0, 1)))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(tables, "overwrite_partitions", lose_a_partition_and_die)
+        patch.setattr(folders, "move_all", lose_a_partition_and_die)
         merge(orders(spark, ("a", 3.0, 2)))
     assert table() == []
 
@@ -91,7 +130,7 @@ def test_simultaneous_merges_lose_no_row(spark, merge, table):
     assert table() == [*[(f"own {n}", 1.0, 1) for n in (1, 2, 3)], ("shared", 1.0, 3)]
 
 
-def test_an_unpartitioned_table_is_rewritten_whole(spark, lake):
+def test_an_unpartitioned_table_counts_as_one_partition(spark, lake):
     for rows in ([("7", "1", "Tea", "cup"), ("8", "1", "Tea", "pot")], [("7", None, None, None)]):
         rewritten = create_or_upsert(frame(spark, rows, PRODUCTS.schema), PRODUCTS, lake.processed)
     assert rewritten == {tables.WHOLE_TABLE}
