@@ -104,8 +104,8 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """Replace `text` by the `offset` and bytes of each `chunk`. An empty text has one chunk."""
     spaced = texts.withColumn("text", single_spaced(F.col("text")).cast("binary"))
     offsets = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(chunk_bytes))
-    cut = spaced.withColumn("offset", F.explode(offsets))
-    return cut.withColumn("chunk", F.substring("text", F.col("offset") + 1, chunk_bytes)).drop("text")
+    chunk = F.substring("text", F.col("offset") + 1, chunk_bytes)
+    return spaced.withColumn("offset", F.explode(offsets)).withColumn("chunk", chunk).drop("text")
 
 
 def _verdicts(

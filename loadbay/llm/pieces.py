@@ -120,7 +120,7 @@ class PieceModel:
         return pa.ListArray.from_arrays(offsets, ids)
 
     def _edges(self, text: bytes, columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The starts, ends and ids of a text's pieces, by the column of its word where each ends."""
+        """The starts, ends and ids of a text's pieces, by where in its word each one ends."""
         starts, found = occurrences(text, self._patterns)
         ends = starts + self._patterns.lengths[found]
         pieces = np.fromiter(self.scores, np.int32)[found]

@@ -113,6 +113,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    toxicity_severity,
+    sentencepiece_tokens,
+    simhash_components,
+    benchmark_contamination,
+    license_labels,
+    deduplicated_lines,
+    exact_duplicates,
+    quality_scores,
+    deduplicated_substrings,
+    balanced_shards,
+)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> Forest:
     """The quality classifier that a data folder's labelled documents teach."""
     docs = read_table(spark, data_dir, "documents")

@@ -22,7 +22,7 @@ def default_model(folder: str | None = None) -> PieceModel:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Per row: `doc_id`, `token_ids`, `n_tokens`, and `round_trip`, whether they decode to the text.
+    """Per row: `doc_id`, `token_ids`, `n_tokens`, and whether the `round_trip` gives the text.
 
     The ids are those of the SentencePiece library, with no start or end token. The exception is
     U+2581, which that reads as a space. Here it is spelt in bytes, so that every text survives.
@@ -37,7 +37,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     columns = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
-    return map_slices(docs.select(F.col("doc_id").cast("long"), text), encode, columns, _BATCH_BYTES)
+    texts = docs.select(F.col("doc_id").cast("long"), text)
+    return map_slices(texts, encode, columns, _BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -115,7 +115,8 @@ def _stack(rows: Iterable[tuple[list[int], list[float]]], n_columns: int) -> Spa
         columns += row_columns
         values += row_values
     numbers = np.repeat(np.arange(len(lengths)), np.array(lengths, np.intp))
-    return SparseRows(len(lengths), n_columns, numbers, np.array(columns, np.intp), np.array(values))
+    cells = numbers, np.array(columns, np.intp), np.array(values)
+    return SparseRows(len(lengths), n_columns, *cells)
 
 
 def _count_documents(batch: pa.RecordBatch) -> tuple:
