@@ -8,6 +8,7 @@ columns and empty input are treated as `loadbay.llm.corpus` describes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.llm.cli import run_job
 from loadbay.llm.corpus import read_table, settle
 from loadbay.llm.decontamination import decontaminate
 from loadbay.llm.line_dedup import dedup_lines
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_job({"pipeline": run})
