@@ -17,6 +17,7 @@ from loadbay.operators.cleaning import (
     COUNT_COLUMNS,
     batch_counts,
     current_rows,
+    keyed_rows,
     rejected_rows,
     union_by_name,
 )
@@ -40,7 +41,7 @@ LOAD_LOG_SCHEMA = schema_of(
     cause=StringType(),
     logged_at=TimestampType(),
 )
-_RECORDED, _MERGED = "_RECORDED", "_MERGED"
+_RECORDED, _MERGED, _FIRST = "_RECORDED", "_MERGED", "_CREATED_THE_TABLE"
 _EPOCH, _MICROSECOND = datetime(1970, 1, 1, tzinfo=timezone.utc), timedelta(microseconds=1)
 
 
@@ -130,7 +131,8 @@ class Loader:
             with self._logging_errors("merging"):
                 batch = current_rows(self.history(waiting), self.dataset)
                 note_inserts = partial(self._inserted.put, batch_id=waiting[-1])
-                merge_while_locked(batch, self.dataset, self.processed, note_inserts)
+                if merge_while_locked(batch, self.dataset, self.processed, note_inserts) is None:
+                    self._batches.mark(waiting[-1], _FIRST)
             for batch_id in waiting:
                 self._batches.mark(batch_id, _MERGED)
         logger.info("%s: merged %d batches", self.dataset.table, len(waiting))
@@ -142,7 +144,9 @@ class Loader:
 
     def inserted_keys(self, batch_ids: Sequence[str]) -> DataFrame:
         """The keys that the table lacked before the merges that ended with these batches."""
-        return self._inserted.read(list(filter(self._inserted.has, batch_ids)))
+        first = self.history([it for it in batch_ids if self._batches.has(it, _FIRST)])
+        noted = self._inserted.read(list(filter(self._inserted.has, batch_ids)))
+        return noted.union(keyed_rows(first, self.dataset).select(self.dataset.key).distinct())
 
     def adopt_table(self) -> None:
         """Begin the history with the rows that the table got from elsewhere. This is done once."""

@@ -46,7 +46,7 @@ def merge_while_locked(
 ) -> set[str] | None:
     """`create_or_upsert` for a caller that already holds the `table_lock`.
 
-    `on_inserts` is given the rows whose keys are new, before any of them shows in the table.
+    If the table exists, `on_inserts` is given the rows with new keys before any shows in it.
     """
     batch = tables.stored_form(source, dataset)
     table = tables.table_folder(source.sparkSession, dataset, processed)
@@ -54,13 +54,7 @@ def merge_while_locked(
         exists = folders.has_content(table.spark, table.path)
     if exists:
         return upsert_partitioned(source, dataset, processed, on_inserts)
-
-    def create(path: str) -> None:
-        tables.write_files(batch, dataset, path)
-        if on_inserts:
-            on_inserts(tables.read_files(table.spark, dataset, path))
-
-    table.swap([], create)
+    table.swap([], partial(tables.write_files, batch, dataset))
     return None
 
 
