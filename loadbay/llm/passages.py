@@ -19,20 +19,23 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.corpus import KEY, KEY_SCHEMA, broadcast_if_small, document_key, settle, text_bytes
+from loadbay.llm.corpus import KEY, KEY_SCHEMA, document_key, settle, text_bytes
 from loadbay.llm.tasks import map_rows, map_slices, rows_of, runs
 
+# Gives every window of so many words its home.
+Homes = Callable[[list[bytes], int], np.ndarray]
+
 _BLOCK_WORDS = 1024
+_MAX_PASSAGE_WINDOWS = 4096
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PASSAGE = f"{KEY_SCHEMA}, start int, n_words int, home long, digest binary, text binary"
+_PASSAGE = f"home long, {KEY_SCHEMA}, start int, n_words int, text binary"
 
 
-def shared_passages(docs: DataFrame, window: int, max_home_words: int) -> DataFrame:
+def shared_passages(docs: DataFrame, window: int) -> DataFrame:
     """Passages that hold, once each, all windows that occur more than once in the corpus.
 
-    Each has its document's `KEY`, the `start` of its `n_words` words, their `text` with single
-    spaces, its `digest`, and a `home`. A home whose distinct texts exceed `max_home_words` is
-    broken up, first by anchors and then, if need be, by single windows.
+    Each has a `home`, its document's `KEY`, the `start` of its `n_words` words, and their `text`
+    with single spaces.
     """
     texts = docs.select(*document_key(), text_bytes())
     columns = f"{KEY_SCHEMA}, anchor long, start int, stop int, recurs boolean"
@@ -42,30 +45,38 @@ def shared_passages(docs: DataFrame, window: int, max_home_words: int) -> DataFr
         F.min(block).alias("home"), F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
     )
     homes = settle(homes.where("occurrences > 1").drop("occurrences"))
-    routes = anchors.join(homes, "anchor").groupBy(KEY)
-    routes = routes.agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("runs"))
-    routes = settle(map_rows(routes, _join_runs, f"{KEY_SCHEMA}, routes array<array<long>>"))
+    ordered = F.flatten(F.sort_array(F.collect_set(F.array("start", "stop", "home"))))
+    routes = settle(anchors.join(homes, "anchor").groupBy(KEY).agg(ordered.alias("runs")))
+
+    def cut(doc_no, text_hash, text, own_runs):
+        starts, stops, homes = np.reshape(own_runs, (-1, 3)).T
+        breaks = (starts[1:] != stops[:-1]) | (homes[1:] != homes[:-1])
+        opens, closes = np.append(True, breaks), np.append(breaks, True)
+        joined = starts[opens], stops[closes], homes[opens]
+        return _passages((doc_no, text_hash, 0), text.split(), *joined, window)
+
+    return settle(map_rows(texts.join(routes, KEY), cut, _PASSAGE))
+
 
-    def cut(doc_no, text_hash, text, own_routes):
-        return _passages(doc_no, text_hash, 0, text.split(), own_routes, window)
+def recut(stretches: DataFrame, homes_of: Homes, window: int) -> DataFrame:
+    """Cut stretches of text, with their `KEY` and `start`, into passages by other homes."""
 
-    routed = texts.join(broadcast_if_small(routes, 48 * F.size("routes")), KEY)
-    passages = settle(map_rows(routed, cut, _PASSAGE))
-    for finer in (_anchors, _run_hashes):
-        crowded = settle(home_sizes(passages).where(F.col("words") > max_home_words).select("home"))
-        if crowded.isEmpty():
-            break
-        crowded = broadcast_if_small(crowded)
-        split = passages.join(crowded, "home", "left_semi").select(*KEY, "start", "text")
-        pieces = map_rows(split, partial(_recut, homes_of=finer, window=window), _PASSAGE)
-        passages = settle(pieces.unionByName(passages.join(crowded, "home", "left_anti")))
-    return passages
+    def cut(doc_no, text_hash, start, text):
+        homes = homes_of(words := text.split(), window)
+        starts, stops = runs(homes)
+        return _passages((doc_no, text_hash, start), words, starts, stops, homes[starts], window)
+
+    return settle(map_rows(stretches.select(*KEY, "start", "text"), cut, _PASSAGE))
+
+
+def by_anchor(words: list[bytes], window: int) -> np.ndarray:
+    """Homes that a few neighbouring windows share."""
+    return _anchor_places(words, window)[0]
 
 
-def home_sizes(passages: DataFrame) -> DataFrame:
-    """The `words` in the distinct passages of each `home`."""
-    distinct = passages.select("home", "digest", "n_words").distinct()
-    return distinct.groupBy("home").agg(F.sum("n_words").alias("words"))
+def by_window(words: list[bytes], window: int) -> np.ndarray:
+    """Homes that only equal windows share."""
+    return _run_hashes(words, window)
 
 
 def _run_hashes(words: list[bytes], size: int) -> np.ndarray:
@@ -87,10 +98,6 @@ def _anchor_places(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     return hashes[places], places
 
 
-def _anchors(words: list[bytes], window: int) -> np.ndarray:
-    return _anchor_places(words, window)[0]
-
-
 def _anchor_runs(batch, window: int) -> np.ndarray:
     """Each run of windows that share an anchor, and whether that `recurs` within the run."""
     found = [np.zeros((6, 0), np.int64)]
@@ -99,30 +106,15 @@ def _anchor_runs(batch, window: int) -> np.ndarray:
             anchors, places = _anchor_places(words, window)
             starts, stops = runs(anchors)
             key = np.full(len(starts), doc_no), np.full(len(starts), text_hash)
-            found.append([*key, anchors[starts], starts, stops, places[starts] != places[stops - 1]])
+            recurs = places[starts] != places[stops - 1]
+            found.append([*key, anchors[starts], starts, stops, recurs])
     return np.hstack(found)
 
 
-def _join_runs(doc_no: int, text_hash: int, ordered: list[dict]) -> Iterator[tuple]:
-    """Make one route, a start, stop and home, of adjacent runs that have the same home."""
-    routes = []
-    for run in ordered:
-        if routes and routes[-1][1:] == [run["start"], run["home"]]:
-            routes[-1][1] = run["stop"]
-        else:
-            routes.append([run["start"], run["stop"], run["home"]])
-    yield doc_no, text_hash, routes
-
-
-def _passages(doc_no, text_hash, offset: int, words: list[bytes], routes, window: int):
-    for start, stop, home in routes:
-        own = words[start : stop + window - 1]
-        text = b" ".join(own)
-        yield doc_no, text_hash, offset + start, len(own), home, xxhash.xxh3_128_digest(text), text
-
-
-def _recut(doc_no, text_hash, offset: int, text: bytes, homes_of: Callable, window: int):
-    homes = homes_of(words := text.split(), window)
-    starts, stops = runs(homes)
-    routes = zip(starts.tolist(), stops.tolist(), homes[starts].tolist())
-    return _passages(doc_no, text_hash, offset, words, routes, window)
+def _passages(place: tuple, words: list[bytes], starts, stops, homes, window) -> Iterator[tuple]:
+    """The passages that hold the windows from each start to its stop."""
+    doc_no, text_hash, offset = place
+    for start, stop, home in zip(starts.tolist(), stops.tolist(), homes.tolist()):
+        for first in range(start, stop, _MAX_PASSAGE_WINDOWS):
+            own = words[first : min(stop, first + _MAX_PASSAGE_WINDOWS) + window - 1]
+            yield home, doc_no, text_hash, offset + first, len(own), b" ".join(own)

@@ -3,10 +3,15 @@
 The corpus is its own reference. Its shared passages are dealt into shards of a bounded size, each
 shard becomes a suffix automaton, and the documents' passages stream through the automata of their
 shards. Their matching statistics give the maximal repeated spans.
+
+A passage that thousands of documents share, each with other words around it, would overflow its
+shard. Its earliest occurrences then stand for it, which settles nearly all its windows, and the
+undecided rest is dealt out again, more finely.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from functools import reduce
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +27,10 @@ from loadbay.llm.corpus import (
     settle,
     text_bytes,
 )
-from loadbay.llm.passages import home_sizes, shared_passages
+from loadbay.llm.passages import by_anchor, by_window, recut, shared_passages
 from loadbay.llm.suffix_automaton import SuffixAutomaton
-from loadbay.llm.tasks import arrow_schema, batch_of, map_rows, meet_shards, rows_of
+from loadbay.llm.tasks import arrow_schema, batch_of, map_rows, meet_shards, rows_of, runs
+from loadbay.operators.cleaning import top_per_group
 from loadbay.session import parallelism
 
 MIN_WORDS = 20
@@ -32,7 +38,9 @@ SHARD_WORDS = 100_000
 MAX_AUTOMATA_BYTES = 64 << 20
 
 _PLACE = [*KEY, "start"]
-_SPAN = f"{KEY_SCHEMA}, start int, stop int"
+# A repeated span, or a stretch of undecided windows with its text.
+_FINDING = f"{KEY_SCHEMA}, start int, stop int, text binary"
+_STAND_INS = 16
 _STREAMED_WORDS_PER_TASK = 400_000
 # What a stored automaton takes at most, with its two states and three moves for each word.
 _AUTOMATON_BYTES_PER_WORD = 80
@@ -56,20 +64,17 @@ def repeated_spans(
     """
     if min_words < 1:
         raise ValueError("a window needs at least one word")
-    passages = shared_passages(docs, min_words, shard_words)
-    words = home_sizes(passages).agg(F.sum("words")).first()[0] or 0
-    shards = max(ceil(words / shard_words), parallelism(docs.sparkSession))
-    shard = F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard")
-    passages = passages.select(shard, *_PLACE, "text", "n_words")
-
-    originals = passages.groupBy("shard", "text").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    reference = F.sort_array(F.collect_list(F.struct("place", "text"))).alias("reference")
-    references = settle(originals.groupBy("shard").agg(reference))
-    text_size = F.aggregate("reference.text", F.lit(0), lambda size, text: size + F.length(text))
-    reference_bytes = references.agg(F.sum(text_size)).first()[0] or 0
-    if reference_bytes + words * _AUTOMATON_BYTES_PER_WORD <= max_broadcast_bytes:
-        return _stream_past_broadcast(passages, references, min_words)
-    return _stream_past_copies(passages, references, min_words)
+    passages, spans = shared_passages(docs, min_words), []
+    for finer in (by_anchor, by_window, None):
+        max_home_words = shard_words if finer else inf
+        streamed, references, size = _shards(passages, shard_words, max_home_words)
+        stream = _stream_past_broadcast if size <= max_broadcast_bytes else _stream_past_copies
+        findings = settle(stream(streamed, references, min_words))
+        spans.append(findings.where(F.isnull("text")).drop("text"))
+        if not (undecided := findings.dropna()).count():
+            break
+        passages = recut(undecided, finer, min_words)
+    return reduce(DataFrame.union, spans)
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, **options) -> DataFrame:
@@ -92,23 +97,47 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, **options
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
+def _shards(
+    passages: DataFrame, shard_words: int, max_home_words: float
+) -> tuple[DataFrame, DataFrame, int]:
+    """The passages to stream, each shard's `reference`, and a bound on the bytes of all automata.
+
+    A passage `is_crowded` if its home is in the reference only with its earliest passages.
+    """
+    distinct = passages.groupBy("home", "n_words", "text")
+    originals = settle(distinct.agg(F.min(F.struct(*_PLACE)).alias("place")))
+    homes = originals.groupBy("home").agg((F.sum("n_words") > max_home_words).alias("is_crowded"))
+    crowded = broadcast_if_small(settle(homes.where("is_crowded")))
+    earliest = top_per_group(originals.join(crowded, "home"), ["home"], ["place"], _STAND_INS)
+    indexed = originals.join(crowded, "home", "left_anti").union(earliest.select(originals.columns))
+
+    words, size = indexed.agg(F.sum("n_words"), F.sum(F.length("text"))).fillna(0).first()
+    shards = max(ceil(words / shard_words), parallelism(passages.sparkSession))
+    shard = F.pmod(F.xxhash64("home"), F.lit(shards)).alias("shard")
+    reference = F.sort_array(F.collect_list(F.struct("place", "text"))).alias("reference")
+    flagged = passages.join(crowded, "home", "left")
+    return (
+        flagged.select(shard, *_PLACE, "text", "is_crowded", "n_words"),
+        settle(indexed.groupBy(shard).agg(reference)),
+        size + words * _AUTOMATON_BYTES_PER_WORD,
+    )
+
+
 def _build(reference: list[dict]) -> SuffixAutomaton:
     return SuffixAutomaton((tuple(it["place"].values()), it["text"].split()) for it in reference)
 
 
-def _matches(automaton: SuffixAutomaton, place: tuple, text: bytes, min_words: int):
-    """The spans of a passage that long enough matches cover."""
-    doc_no, text_hash, offset = place
-    start = stop = 0
-    for end, matched in enumerate(automaton.matching_statistics(place, text.split()), offset + 1):
-        if matched >= min_words:
-            if end - matched > stop:
-                if stop:
-                    yield doc_no, text_hash, start, stop
-                start = end - matched
-            stop = end
-    if stop:
-        yield doc_no, text_hash, start, stop
+def _findings(automaton: SuffixAutomaton, passage: tuple, min_words: int) -> Iterator[tuple]:
+    """A passage's runs of repeated windows and, in a crowded home, the runs between them."""
+    doc_no, text_hash, offset, text, is_crowded, _ = passage
+    words = text.split()
+    matched = np.fromiter(automaton.matching_statistics((doc_no, text_hash, offset), words), int)
+    is_repeat = matched[min_words - 1 :] >= min_words
+    for start, stop in zip(*runs(is_repeat)):
+        if is_repeat[start] or is_crowded:
+            stop += min_words - 1
+            undecided = None if is_repeat[start] else b" ".join(words[start:stop])
+            yield doc_no, text_hash, offset + start, offset + stop, undecided
 
 
 def _stream_past_broadcast(passages: DataFrame, references: DataFrame, min_words: int) -> DataFrame:
@@ -121,26 +150,26 @@ def _stream_past_broadcast(passages: DataFrame, references: DataFrame, min_words
     stored = dict(rows_of(automata.toArrow()))
     shared, opened = passages.sparkSession.sparkContext.broadcast(stored), {}
 
-    def match(shard, doc_no, text_hash, start, text):
+    def match(shard, *passage):
         if shard not in opened:
             opened.clear()
             opened[shard] = SuffixAutomaton.from_bytes(shared.value[shard])
-        return _matches(opened[shard], (doc_no, text_hash, start), text, min_words)
+        return _findings(opened[shard], passage, min_words)
 
-    return map_rows(passages.drop("n_words").sortWithinPartitions("shard"), match, _SPAN)
+    return map_rows(passages.sortWithinPartitions("shard"), match, _FINDING)
 
 
 def _stream_past_copies(passages: DataFrame, references: DataFrame, min_words: int) -> DataFrame:
-    schema = arrow_schema(_SPAN)
+    schema = arrow_schema(_FINDING)
 
     def match(own: pa.Table, stored: pa.Table) -> pa.Table:
         automaton = _build(stored["reference"][0].as_py())
-        rows = rows_of(own.select([*_PLACE, "text"]))
-        spans = (span for row in rows for span in _matches(automaton, row[:-1], row[-1], min_words))
-        return pa.table(batch_of(spans, schema))
+        rows = rows_of(own.drop_columns(["shard", "slice"]))
+        findings = (found for row in rows for found in _findings(automaton, row, min_words))
+        return pa.table(batch_of(findings, schema))
 
     load = F.col("n_words") / _STREAMED_WORDS_PER_TASK
-    return meet_shards(passages, references, load, match, _SPAN)
+    return meet_shards(passages, references, load, match, _FINDING)
 
 
 def _remove(doc_id: int | None, text: bytes, bounds: list[int] | None) -> Iterator[tuple]:
