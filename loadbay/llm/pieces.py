@@ -21,7 +21,7 @@ from loadbay.llm.tasks import runs
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _NO_PIECE = -1
-_LATTICE_BYTES = 1 << 19
+_LATTICE_BYTES = 384 << 10
 _REMEMBERED_PAIRS = 1 << 19
 
 

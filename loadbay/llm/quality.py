@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadbay.llm.boosting import Boosting, Forest
 from loadbay.llm.corpus import text_bytes
 from loadbay.llm.labels import MAX_TRAINING_ROWS, labelled_texts, one_per_id
-from loadbay.llm.tasks import map_rows
+from loadbay.llm.tasks import map_rows, use_small_batches
 
 MIN_SCORE = 0.3
 
@@ -82,11 +82,12 @@ def train_quality_model(
     return boosting.fit(rows, (sample["label"].to_numpy() > 0).astype(float))
 
 
-def _score(model: Forest) -> Column:
+def _score(docs: DataFrame, model: Forest) -> Column:
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
         return pa.array(model.predict(_matrix([text_statistics(text.as_py()) for text in texts])))
 
+    use_small_batches(docs.sparkSession)
     return quality_score(text_bytes())
 
 
@@ -95,9 +96,9 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
 
     Only the text counts, so repeated rows score alike. A null text scores as an empty one does.
     """
-    return docs.withColumn("score", _score(model))
+    return docs.withColumn("score", _score(docs, model))
 
 
 def keep_good_documents(docs: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, unchanged, that score at least `min_score`."""
-    return docs.where(_score(model) >= min_score)
+    return docs.where(_score(docs, model) >= min_score)

@@ -5,15 +5,27 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadbay.llm.corpus import broadcast_if_small, settle
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python `BATCH_BYTES` at a time from now on, unless it has its own limit.
+
+    Spark's default is sixteen times that, and a task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of columns written as in SQL."""
@@ -53,6 +65,7 @@ def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def map_rows(frame: DataFrame, work: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
     """The rows that `work` yields when it is called with each row's values."""
+    use_small_batches(frame.sparkSession)
     schema = arrow_schema(columns)
 
     def task(batches):
@@ -69,11 +82,13 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows of the arrays, one per column, that `work` makes of each slice."""
+    use_small_batches(frame.sparkSession)
     schema = arrow_schema(columns)
 
     def task(batches):
         for batch in slices(batches, max_bytes):
             yield pa.record_batch(list(work(batch)), names=schema.names).cast(schema)
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(task, columns)
 

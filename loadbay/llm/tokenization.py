@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.corpus import whole_text
 from loadbay.llm.pieces import PieceModel
-from loadbay.llm.tasks import map_slices
+from loadbay.llm.tasks import BATCH_BYTES, map_slices
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-# The larger a batch, the more of its words are repeats.
-_BATCH_BYTES = 12 << 20
-
 
 def default_model(folder: str | None = None) -> PieceModel:
     """The 32,000-piece model in a folder, by default the one that `TOKENIZER_DIR` names."""
@@ -38,7 +35,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     columns = "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
     texts = docs.select(F.col("doc_id").cast("long"), text)
-    return map_slices(texts, encode, columns, _BATCH_BYTES)
+    return map_slices(texts, encode, columns, BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
