@@ -11,10 +11,13 @@ Every operator takes a frame with `doc_id` and `text`, and they all share these
 - No rows in gives no rows out, with the usual columns.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.scratch import materialize
+from loadbay.scratch import materialize, new_folder, scratch_scope
 from loadbay.session import session_settings
 
 KEY = ["doc_no", "text_hash"]
@@ -56,10 +59,22 @@ def id_of(doc_no: Column) -> Column:
     return F.nullif(doc_no, F.lit(_NO_ID))
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a frame to the shared folder, and free the shuffle files that it took at once."""
     with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(frame)
+        return materialize(frame, path)
+
+
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step settle its result, and then remove the tables that it wrote on the way."""
+
+    @wraps(step)
+    def run(frame: DataFrame, *args, **options) -> DataFrame:
+        path = new_folder(frame.sparkSession, "result")
+        with scratch_scope(frame.sparkSession, "work"):
+            return settle(step(frame, *args, **options), path)
+
+    return run
 
 
 def broadcast_if_small(

@@ -22,6 +22,7 @@ from loadbay.llm.corpus import (
     kept_once,
     per_row,
     settle,
+    settled,
     single_spaced,
     whole_text,
 )
@@ -108,6 +109,7 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     return spaced.withColumn("offset", F.explode(offsets)).withColumn("chunk", chunk).drop("text")
 
 
+@settled
 def _verdicts(
     docs: DataFrame, chunk_bytes: int, polynomials: Sequence[tuple[int, int]]
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from loadbay.llm.corpus import (
     kept_once,
     per_row,
     settle,
+    settled,
     text_bytes,
 )
 from loadbay.llm.pigeonhole import hamming_links
@@ -66,6 +67,7 @@ def drop_near_duplicates(
     return kept_once(docs, _verdicts(docs, shingle_words, max_distance))
 
 
+@settled
 def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Texts are read once and never shuffled. Copies become one fingerprint before the search."""
     if shingle_words < 1:

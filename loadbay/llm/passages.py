@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.corpus import KEY, KEY_SCHEMA, document_key, settle, text_bytes
+from loadbay.llm.corpus import KEY, KEY_SCHEMA, document_key, settle, settled, text_bytes
 from loadbay.llm.tasks import map_rows, map_slices, rows_of, runs
 
 # Gives every window of so many words its home.
@@ -31,6 +31,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PASSAGE = f"home long, {KEY_SCHEMA}, start int, n_words int, text binary"
 
 
+@settled
 def shared_passages(docs: DataFrame, window: int) -> DataFrame:
     """Passages that hold, once each, all windows that occur more than once in the corpus.
 
@@ -55,7 +56,7 @@ def shared_passages(docs: DataFrame, window: int) -> DataFrame:
         joined = starts[opens], stops[closes], homes[opens]
         return _passages((doc_no, text_hash, 0), text.split(), *joined, window)
 
-    return settle(map_rows(texts.join(routes, KEY), cut, _PASSAGE))
+    return map_rows(texts.join(routes, KEY), cut, _PASSAGE)
 
 
 def recut(stretches: DataFrame, homes_of: Homes, window: int) -> DataFrame:

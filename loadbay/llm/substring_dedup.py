@@ -25,6 +25,7 @@ from loadbay.llm.corpus import (
     document_key,
     id_of,
     settle,
+    settled,
     text_bytes,
 )
 from loadbay.llm.passages import by_anchor, by_window, recut, shared_passages
@@ -47,6 +48,7 @@ _AUTOMATON_BYTES_PER_WORD = 80
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
+@settled
 def repeated_spans(
     docs: DataFrame,
     min_words: int = MIN_WORDS,

@@ -14,6 +14,7 @@ from loadbay.llm.corpus import settle, text_bytes
 from loadbay.llm.labels import MAX_TRAINING_ROWS, labelled_texts, one_per_id
 from loadbay.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from loadbay.llm.tasks import map_rows, map_slices, rows_of
+from loadbay.scratch import scratch_scope
 
 # Clean, mild, strong and severe.
 N_GRADES = 4
@@ -54,17 +55,18 @@ def train_toxicity_model(
     as far as they fit into a matrix of `max_cells` entries. Only that matrix is collected.
     Null labels are ignored. Without a toxic example, every text is clean.
     """
-    sample = settle(labelled_texts(docs, labels, label, max_rows))
-    telling = _telling_words(sample, min_evidence).limit(max_words).toArrow()
-    telling = telling.filter(telling["documents"].to_numpy().cumsum() <= max_cells)
-    vocabulary = {word: column for column, word in enumerate(telling["word"].to_pylist())}
-
-    examples = map_rows(
-        sample,
-        lambda doc_id, grade, text: [(doc_id, grade, *_features(text, vocabulary))],
-        "doc_id long, label int, columns array<int>, values array<double>",
-    )
-    table = one_per_id(examples).toArrow().sort_by("doc_id")
+    with scratch_scope(docs.sparkSession, "toxicity"):
+        sample = settle(labelled_texts(docs, labels, label, max_rows))
+        telling = _telling_words(sample, min_evidence).limit(max_words).toArrow()
+        telling = telling.filter(telling["documents"].to_numpy().cumsum() <= max_cells)
+        vocabulary = {word: column for column, word in enumerate(telling["word"].to_pylist())}
+        examples = map_rows(
+            sample,
+            lambda doc_id, grade, text: [(doc_id, grade, *_features(text, vocabulary))],
+            "doc_id long, label int, columns array<int>, values array<double>",
+        )
+        table = one_per_id(examples).toArrow().sort_by("doc_id")
+
     features = _stack(rows_of(table.select(["columns", "values"])), len(vocabulary))
     grades = table["label"].to_numpy().clip(0, n_grades - 1)
     if not grades.any():
