@@ -52,7 +52,9 @@ def component_roots(links: DataFrame, links_per_region: int = LINKS_PER_REGION)
     tree = map_slices(links, lambda batch: _two_level_tree(batch, regions).values(), _TREE)
     both_regions = F.explode(F.array_distinct(F.array("node_region", "parent_region")))
     while True:
-        dealt = tree.select("node", "parent", both_regions.alias("region")).groupBy("region")
+        # Many regions report the same links to a large component's root, so repeats go first.
+        distinct = tree.select("node", "parent", "node_region", "parent_region").distinct()
+        dealt = distinct.select("node", "parent", both_regions.alias("region")).groupBy("region")
         tree = settle(dealt.applyInArrow(relink, f"{_TREE}, at_home boolean, changed boolean"))
         if not tree.where("changed").count():
             return tree.where("at_home").select("node", "root")
