@@ -14,6 +14,8 @@ from loadbay.sources.objects import with_source
 PART_BYTES = {"csv": 32 << 20, "xlsx": 4 << 20}
 MAX_TASK_BYTES = 32 << 20
 MIN_TASK_BYTES = 128 << 10
+# Opening a file counts as so many bytes, so that many tiny files are spread out too.
+OPEN_COST_BYTES = 16 << 10
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -27,9 +29,8 @@ def spread_by_size(files: DataFrame, total_bytes: int | None = None) -> DataFram
     Files that carry their `content` stay where the scan put them if that keeps every core busy.
     """
     cores = core_count(files.sparkSession)
-    if "content" in files.columns:
-        if files.select(F.spark_partition_id()).distinct().count() >= cores:
-            return files
+    if "content" in files.columns and files.rdd.getNumPartitions() >= cores:
+        return files
     if total_bytes is None:
         total_bytes = _total_bytes(files)
     busy_cores = min(cores, 1 + total_bytes // MIN_TASK_BYTES)
@@ -66,4 +67,4 @@ def part_columns(files: DataFrame) -> list[str]:
 
 
 def _total_bytes(files: DataFrame) -> int:
-    return files.agg(F.sum("size_bytes")).first()[0] or 0
+    return files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0

@@ -237,3 +237,17 @@ def test_a_run_opens_few_log_folders_however_many_there_are(spark, lake, bucket,
         assert log.read().count() == rows
         assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
     assert loader.snapshot().count() == 5
+
+
+def test_a_file_that_could_not_be_opened_is_read_by_the_next_run(spark, lake, bucket, monkeypatch):
+    put(bucket, "raw/products/a.csv", products_csv("1", ""))
+
+    def deny(source):
+        raise PermissionError(source)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("loadbay.sources.csv_files.open_object", deny)
+        assert ingest(spark, lake).first().outcome == "failed"
+
+    assert_same_rows(ingest(spark, lake).select("outcome", "record_count"), [("loaded", 1)])
+    assert len(json_lines(lake.rejected)) == 1

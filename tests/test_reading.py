@@ -9,7 +9,7 @@ from loadbay.operators.admission import inspect_files
 from loadbay.scratch import materialize
 from loadbay.sources.deliveries import data_rows, failures, read_csv, read_files, read_xlsx
 from loadbay.sources.landing import find_uploads, list_files, list_landing
-from loadbay.sources.parts import MAX_TASK_BYTES, PART_BYTES, spread_by_size
+from loadbay.sources.parts import MAX_TASK_BYTES, OPEN_COST_BYTES, PART_BYTES, spread_by_size
 from tests.support.compare import assert_same_rows
 from tests.support.files import DAMAGED_SHEET, csv_file, put, sheet, workbook
 from tests.support.rows import frame
@@ -62,8 +62,8 @@ def test_a_file_without_line_feeds_is_refused_in_bounded_memory(spark, tmp_path,
 
 
 def test_the_number_of_tasks_follows_the_bytes(spark):
-    for size, tasks in ((10, 1), (MAX_TASK_BYTES // 2, 150)):
-        files = spark.range(300).withColumn("size_bytes", F.lit(size))
+    for count, size, tasks in ((3, 10, 1), (300, MAX_TASK_BYTES // 2 - OPEN_COST_BYTES, 150)):
+        files = spark.range(count).withColumn("size_bytes", F.lit(size))
         assert spread_by_size(files).rdd.getNumPartitions() == tasks
 
 

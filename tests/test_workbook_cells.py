@@ -24,6 +24,8 @@ def rows_in(*sheets: str, index: int = 0, **options) -> list:
         ('<c t="s"><v>2</v></c>', None),
         ('<c t="inlineStr"><is><r><t>a</t></r><r><t>&amp;b</t></r></is></c>', "a&b"),
         ('<c t="inlineStr"><is><t>a_x000D_b</t></is></c>', "a\rb"),
+        ('<c t="inlineStr"><is><t>_x2019__xD83D__xDE42_</t></is></c>', "’🙂"),
+        ('<c t="inlineStr"><is><t>_x005F_x0041_</t></is></c>', "_x0041_"),
         ('<c t="inlineStr"><is><t>007</t></is></c>', "007"),
         ('<c t="str"><f>A1&amp;"x"</f><v>7.0</v></c>', "7.0"),
         ("<c><f>3+4</f><v>7</v></c>", "7"),
