@@ -32,7 +32,7 @@ from loadbay.operators.joins import lookup
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 7
-MAX_INDEX_ROWS = 500_000
+MAX_INDEX_ROWS = 2_000_000
 
 # A fingerprint has 63 bits. Their votes are added in nine longs, as seven 9-bit counters each.
 _LANES = 9
@@ -40,8 +40,6 @@ _ONES = sum(1 << bit for bit in range(0, 63, _LANES))
 _EVERY_THIRD = sum(1 << bit for bit in range(0, 63, 3))
 _BLOCKS, _BLOCK_BITS = 4, 16
 _STRIDE = 4
-# Running counts start anew in each stretch of a document, before a counter could overflow.
-_STRETCH_WORDS = 2**_LANES - 1
 _MAX_WINDOW_WORDS = 192
 # All of Latin-1 but its letters and digits, and Unicode's blocks of punctuation and symbols. Listed
 # one by one, the former are a table lookup.
@@ -82,7 +80,7 @@ def benchmark_matches(
 
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     matches = verified.where(F.col("similarity") >= min_similarity).groupBy(*KEY, "item")
-    names = benchmark.select("item_id", _item(_words())).distinct()
+    names = benchmark.select("item_id", _words()).distinct().join(items, "words").drop("words")
     return lookup(matches.agg(best.alias("best")), names, "item", "inner").select(
         *KEY, "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word")
     )
@@ -115,14 +113,10 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), "").alias("words")
 
 
-def _item(words: Column) -> Column:
-    """Items with the same words are searched for as one."""
-    return F.sha2(F.array_join(words, " "), 256).alias("item")
-
-
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """A number for each distinct list of words. Items with the same are searched for as one."""
     worded = benchmark.select(_words()).where(F.size("words") >= shingle_words).distinct()
-    return settle(worded.select(_item(F.col("words")), "words"))
+    return settle(worded.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _upto(count: Column) -> Column:
@@ -207,11 +201,10 @@ def _index(items: DataFrame, stride: int, radius: int) -> DataFrame:
 def _windows(docs: DataFrame, stride: int, sizes: list[int]) -> DataFrame:
     """The `start`, `cells` and `fingerprint` of each window, beside its document's `words`.
 
-    Votes are accumulated once along the text, and a window's are the difference of two totals.
-    Stretches overlap by the largest window.
+    Votes are added up once, as running totals within stretches as long as the largest window. A
+    window takes the rest of its own stretch, or part of that, and perhaps the start of the next.
     """
-    words, n_cells = F.col("words"), F.floor(F.size("words") / stride).cast("int")
-    step = min(_STRETCH_WORDS // stride - sizes[-1], 8 * sizes[-1])
+    words, n_cells, step = F.col("words"), F.floor(F.size("words") / stride).cast("int"), sizes[-1]
 
     def hashes_of(cell: Column) -> Column:
         return F.array(*(F.xxhash64(words[cell * stride + place]) for place in range(stride)))
@@ -223,30 +216,30 @@ def _windows(docs: DataFrame, stride: int, sizes: list[int]) -> DataFrame:
         return F.array_prepend(totals, _add_votes(totals[0], tally))
 
     def running_totals(first: Column) -> Column:
-        cells = F.sequence(first, F.least(first + step + sizes[-1], n_cells) - 1)
+        cells = F.sequence(first, F.least(first + step, n_cells) - 1)
         tallies = F.transform(F.transform(cells, hashes_of), tally_of)
         return F.reverse(F.aggregate(tallies, F.array(_no_votes()), extended))
 
     firsts = F.transform(_upto(F.ceil(n_cells / step)), lambda stretch: stretch * step)
     totals, cell, cells = F.col("totals"), F.col("cell"), F.col("cells")
-    votes = [F.get("after", lane) - F.get("before", lane) for lane in range(_LANES)]
+    overhang = F.greatest(cell + cells - step, F.lit(0))
+    following = F.get("stretches", F.col("stretch") + F.least(overhang, F.lit(1)))
+    votes = [F.get("after", k) - F.get("before", k) + F.get("beyond", k) for k in range(_LANES)]
     # Outer explodes and a fingerprint that cannot be null keep Spark from adding filters, for
     # which it would compute both a second time.
     return (
         docs.select(*document_key(), _words())
         .withColumn("stretches", F.transform(firsts, running_totals))
-        .select(*KEY, "words", F.posexplode_outer("stretches").alias("stretch", "totals"))
-        .select("*", F.posexplode_outer(F.slice(totals, 1, step)).alias("cell", "before"))
+        .select("*", F.posexplode_outer("stretches").alias("stretch", "totals"))
+        .select("*", F.posexplode_outer(totals).alias("cell", "before"))
+        .where(cell < step)
+        .withColumn("start", (F.col("stretch") * step + cell) * stride)
         .withColumn("cells", F.explode(F.lit(sizes)))
-        .where(cell + cells < F.size(totals))
-        .withColumn("after", F.get(totals, cell + cells))
-        .select(
-            *KEY,
-            "words",
-            "cells",
-            ((F.col("stretch") * step + cell) * stride).alias("start"),
-            F.coalesce(_majority(votes, cells * stride), F.lit(0)).alias("fingerprint"),
-        )
+        .where(F.col("start") + cells * stride <= F.size(words))
+        .withColumn("after", F.get(totals, cell + cells - overhang))
+        .withColumn("beyond", F.get(following, overhang))
+        .withColumn("fingerprint", F.coalesce(_majority(votes, cells * stride), F.lit(0)))
+        .select(*KEY, "words", "cells", "start", "fingerprint")
     )
 
 
