@@ -24,6 +24,7 @@ from loadbay.llm.corpus import (
     document_key,
     id_of,
     settle,
+    settled,
     whole_text,
     without_documents,
 )
@@ -47,6 +48,7 @@ _LATIN_SIGNS = "".join(f"\\x{code:02X}" for code in range(256) if not chr(code).
 _BETWEEN_WORDS = rf"[{_LATIN_SIGNS}\u2000-\u303F]+"
 
 
+@settled
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
