@@ -78,7 +78,8 @@ def benchmark_matches(
     windows = _windows(docs, stride, sorted(rows_by_size))
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
     found = (_candidates(windows, index.where(part == n), radius) for n in range(passes))
-    verified = _verify(settle(reduce(DataFrame.union, found)), items, shingle_words)
+    # Many windows and blocks point to the same passage, which is verified only once.
+    verified = _verify(settle(reduce(DataFrame.union, found).distinct()), items, shingle_words)
 
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
     matches = verified.where(F.col("similarity") >= min_similarity).groupBy(*KEY, "item")
