@@ -28,7 +28,7 @@ from loadbay.scratch import materialize, scratch_folder, scratch_scope
 from loadbay.session import run_together
 from loadbay.sources import deliveries
 from loadbay.sources.landing import list_files
-from loadbay.sources.logs import BatchLog, new_batch_id, write_rejects
+from loadbay.sources.logs import BatchLog, new_batch_id, reject_log, write_rejects
 from loadbay.sources.parts import gather
 from loadbay.sources.tables import read_table
 from loadbay.verdicts import ADMITTED
@@ -189,7 +189,7 @@ class Loader:
             self._batches.put(deliveries.read_files(files, schema, work_folder=scratch), batch_id)
 
     def _account(self, rows: DataFrame, entries: DataFrame, batch_id: str) -> None:
-        rejects = rejected_rows(rows, self.dataset)
+        rejects = self._not_yet_logged(rejected_rows(rows, self.dataset), batch_id)
         run_together(
             self.spark,
             partial(write_rejects, rejects, self.dataset, self.rejected, batch_id),
@@ -197,6 +197,14 @@ class Loader:
         )
         logger.info("%s: counts of batch %s are in %s", self.dataset.table, batch_id, self.log.path)
 
+    def _not_yet_logged(self, rejects: DataFrame, batch_id: str) -> DataFrame:
+        """Leave out the rejects of runs that wrote them and stopped before they had recorded."""
+        log = reject_log(self.spark, self.dataset, self.rejected)
+        stopped = log.batch_ids(skip={batch_id, *self.recorded_batches()})
+        if not stopped:
+            return rejects
+        return rejects.join(log.read(stopped), ["file_id", "row_no"], "left_anti")
+
     def _add_to_log(self, entries: DataFrame, batch_id: str) -> None:
         self.log.add(entries.withColumn("logged_at", F.current_timestamp()), batch_id)
 

@@ -192,6 +192,21 @@ def test_a_rerun_after_a_failed_merge_repeats_no_row_or_reject(spark, lake, tmp_
     assert summary(read_table(spark, ORDERS, lake.processed)) == [("a", 1.0, 1)]
 
 
+def test_a_load_that_stopped_after_its_rejects_repeats_none(spark, lake, tmp_path, monkeypatch):
+    folder = tmp_path / "delivered"
+    put(folder, "a.csv", orders_csv(("a", 1.0, 1), (None, 2.0, 1)))
+    load = partial(loads.load_orders, spark, str(folder), lake.processed, lake.rejected)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(logs.BatchLog, "mark", lambda *_: 1 / 0)
+        load()
+    assert len(json_lines(lake.rejected)) == 1
+
+    put(folder, "b.csv", orders_csv(("b", 1.0, 1), (None, 3.0, 1)))
+    assert_same_rows(load().select("rows_accepted", "rows_rejected"), [(1, 1), (1, 1)])
+    assert sorted(reject["total_amount"] for reject in json_lines(lake.rejected)) == [2.0, 3.0]
+    assert loads.Loader(spark, ORDERS, lake.processed, lake.rejected).history().count() == 4
+
+
 def test_a_load_that_keeps_failing_holds_up_no_later_file(spark, lake, bucket, monkeypatch):
     merge = loads.merge_while_locked
 
