@@ -12,6 +12,8 @@ from loadbay.sources.objects import with_source
 
 # Larger files are cut into parts: a CSV file by bytes, a workbook, which is compressed, by sheets.
 PART_BYTES = {"csv": 32 << 20, "xlsx": 4 << 20}
+# Each part of a file given by `content` carries a copy of it, so such a file gets larger parts.
+MAX_CONTENT_PARTS = 16
 MAX_TASK_BYTES = 32 << 20
 MIN_TASK_BYTES = 128 << 10
 # Opening a file counts as so many bytes, so that many tiny files are spread out too.
@@ -31,10 +33,7 @@ def spread_by_size(files: DataFrame, total_bytes: int | None = None) -> DataFram
     cores = core_count(files.sparkSession)
     if "content" in files.columns and files.rdd.getNumPartitions() >= cores:
         return files
-    if total_bytes is None:
-        total_bytes = _total_bytes(files)
-    busy_cores = min(cores, 1 + total_bytes // MIN_TASK_BYTES)
-    return files.repartition(max(math.ceil(total_bytes / MAX_TASK_BYTES), busy_cores))
+    return _deal(files, _total_bytes(files) if total_bytes is None else total_bytes)
 
 
 def gather(files: DataFrame) -> DataFrame:
@@ -43,11 +42,12 @@ def gather(files: DataFrame) -> DataFrame:
 
 
 def count_parts(files: DataFrame, part_bytes: Mapping[str, int] = PART_BYTES) -> DataFrame:
-    """Add each file's `part_count`, by its `format`. Files given by `content` stay in one part."""
-    if "content" in files.columns:
-        return files.withColumn("part_count", F.lit(1).cast("long"))
+    """Add each file's `part_count`, by its `format`."""
     limit = F.when(F.col("format") == "csv", part_bytes["csv"]).otherwise(part_bytes["xlsx"])
-    return files.withColumn("part_count", F.greatest(F.ceil(F.col("size_bytes") / limit), F.lit(1)))
+    part_count = F.greatest(F.ceil(F.col("size_bytes") / limit), F.lit(1))
+    if "content" in files.columns:
+        part_count = F.least(part_count, F.lit(MAX_CONTENT_PARTS))
+    return files.withColumn("part_count", part_count)
 
 
 def split_into_parts(files: DataFrame, total_bytes: int | None = None) -> DataFrame:
@@ -55,10 +55,15 @@ def split_into_parts(files: DataFrame, total_bytes: int | None = None) -> DataFr
 
     The number of tasks follows the files' `total_bytes`, which are summed unless they are given.
     """
-    if total_bytes is None and "content" not in files.columns:
-        total_bytes = _total_bytes(files)
-    part_no = F.explode(F.sequence(F.lit(0), F.col("part_count") - 1))
-    return with_source(spread_by_size(files.withColumn("part_no", part_no), total_bytes))
+    parts = files.withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)))
+    if "content" not in files.columns:
+        return with_source(_deal(parts, total_bytes or _total_bytes(files)))
+    # A file's parts begin in the same task, so they move even where whole files need not.
+    is_cut = F.col("part_count") > 1
+    spread_out = spread_by_size(parts.where(~is_cut), total_bytes)
+    if cut_bytes := _total_bytes(parts.where(is_cut)):
+        spread_out = spread_out.unionByName(_deal(parts.where(is_cut), cut_bytes))
+    return with_source(spread_out)
 
 
 def part_columns(files: DataFrame) -> list[str]:
@@ -66,5 +71,10 @@ def part_columns(files: DataFrame) -> list[str]:
     return [*lineage_of(files), "part_no"]
 
 
+def _deal(files: DataFrame, total_bytes: int) -> DataFrame:
+    busy_cores = min(core_count(files.sparkSession), 1 + total_bytes // MIN_TASK_BYTES)
+    return files.repartition(max(math.ceil(total_bytes / MAX_TASK_BYTES), busy_cores))
+
+
 def _total_bytes(files: DataFrame) -> int:
     return files.agg(F.sum(F.col("size_bytes") + OPEN_COST_BYTES)).first()[0] or 0

@@ -9,7 +9,15 @@ from loadbay.operators.admission import inspect_files
 from loadbay.scratch import materialize
 from loadbay.sources.deliveries import data_rows, failures, read_csv, read_files, read_xlsx
 from loadbay.sources.landing import find_uploads, list_files, list_landing
-from loadbay.sources.parts import MAX_TASK_BYTES, OPEN_COST_BYTES, PART_BYTES, spread_by_size
+from loadbay.sources.parts import (
+    MAX_CONTENT_PARTS,
+    MAX_TASK_BYTES,
+    OPEN_COST_BYTES,
+    PART_BYTES,
+    count_parts,
+    split_into_parts,
+    spread_by_size,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.files import DAMAGED_SHEET, csv_file, put, sheet, workbook
 from tests.support.rows import frame
@@ -103,6 +111,29 @@ def test_files_give_all_their_rows_in_order_or_none(spark, tmp_path, part_bytes)
     assert_same_rows(failed, [("damaged.xlsx",), ("gone.csv",)])
 
 
+def test_large_files_given_by_content_are_shared_among_tasks(spark):
+    records = [(str(n), "1", "Tea", "cup") for n in range(1, 61)]
+    sheets = [sheet(HEADER, *records[start : start + 12]) for start in range(0, 60, 12)]
+    uploads = [
+        (1, "a.csv", csv_file(HEADER, *records)),
+        (2, "b.xlsx", workbook(*sheets)),
+        (3, "damaged.xlsx", workbook(*sheets, DAMAGED_SHEET)),
+    ]
+    given = frame(spark, uploads, "file_id long, object_key string, content binary").withColumns(
+        {"size_bytes": F.length("content").cast("long"), "dataset": F.lit(PRODUCTS.name)}
+    )
+    files = materialize(inspect_files(given).join(given.select("file_id", "content"), "file_id"))
+
+    delivery = read_files(files, PRODUCTS.schema, part_bytes=TINY_PARTS)
+
+    expected = [(file_id, int(record[0]), *record) for file_id in (1, 2) for record in records]
+    assert_same_rows(data_rows(delivery), expected)
+    assert_same_rows(failures(delivery).select("file_id"), [(3,)])
+    parts = split_into_parts(count_parts(files.where("file_id = 1"), TINY_PARTS))
+    assert parts.count() == MAX_CONTENT_PARTS
+    assert parts.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_listing_misses_no_file_in_the_raw_zones(spark, tmp_path):
     keys = ["raw/orders/_first.csv", "raw/orders/day/[1] 100%+é*.csv", "raw/.empty"]
     keys += [f"raw/{'deeper/' * depth}{n}.csv" for depth in range(5) for n in range(20)]
