@@ -1,8 +1,14 @@
-"""Toxicity as an expected severity, by ordinal regression on the words of a text."""
+"""Toxicity as an expected severity, by ordinal regression on the terms of a text.
+
+The terms are its words and their stems, the first few letters. Where a language inflects an insult,
+each form may be too rare to learn from while their common stem is not.
+"""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -18,15 +24,16 @@ from loadbay.scratch import scratch_scope
 
 # Clean, mild, strong and severe.
 N_GRADES = 4
+STEM_LETTERS = (5, 7)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-# Counted once for every document, which gives the size of each class. No word is empty.
+# Counted once for every document, which gives the size of each class. No term is empty.
 _EVERY_DOCUMENT = b""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words that are features, with their column numbers, and the regression on them."""
+    """The terms that are features, with their column numbers, and the regression on them."""
 
     vocabulary: Mapping[bytes, int]
     regression: OrdinalModel
@@ -40,7 +47,7 @@ def train_toxicity_model(
     n_grades: int = N_GRADES,
     graded: bool = False,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_words: int = 20_000,
+    max_terms: int = 20_000,
     max_cells: int = 2_000_000,
     min_evidence: float = 11.0,
     l2: float = 0.3,
@@ -50,16 +57,16 @@ def train_toxicity_model(
     With `graded`, labels are grades and are clipped to 0 .. `n_grades` - 1. Otherwise they only
     flag toxic texts, and those are graded in equal parts by how much telling language they hold.
 
-    The sample has at most `max_rows` documents. Features are the words that lean towards toxic
-    texts with a likelihood-ratio statistic of at least `min_evidence`: the strongest `max_words`,
+    The sample has at most `max_rows` documents. Features are the terms that lean towards toxic
+    texts with a likelihood-ratio statistic of at least `min_evidence`: the strongest `max_terms`,
     as far as they fit into a matrix of `max_cells` entries. Only that matrix is collected.
     Null labels are ignored. Without a toxic example, every text is clean.
     """
     with scratch_scope(docs.sparkSession, "toxicity"):
         sample = settle(labelled_texts(docs, labels, label, max_rows))
-        telling = _telling_words(sample, min_evidence).limit(max_words).toArrow()
+        telling = _telling_terms(sample, min_evidence).limit(max_terms).toArrow()
         telling = telling.filter(telling["documents"].to_numpy().cumsum() <= max_cells)
-        vocabulary = {word: column for column, word in enumerate(telling["word"].to_pylist())}
+        vocabulary = {term: column for column, term in enumerate(telling["term"].to_pylist())}
         examples = map_rows(
             sample,
             lambda doc_id, grade, text: [(doc_id, grade, *_features(text, vocabulary))],
@@ -86,7 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batch):
-        rows = (_features(text, model.vocabulary) for text in batch["text"].to_pylist())
+        terms_of = cache(_terms)
+        rows = (_features(text, model.vocabulary, terms_of) for text in batch["text"].to_pylist())
         above = model.regression.exceedance(_stack(rows, len(model.vocabulary)))
         grades = (above >= 0.5).sum(axis=1)
         return batch["doc_id"], above.sum(axis=1), grades, above[:, 0], grades > 0
@@ -102,12 +110,20 @@ def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 
-def _features(text: bytes, vocabulary: Mapping[bytes, int]) -> tuple[list[int], list[float]]:
-    """The root of each known word's count per hundred words. Short texts count as fifty longer."""
+def _terms(word: bytes) -> tuple[bytes, ...]:
+    """A word and its stems. Those end in a hyphen, which no word does."""
+    letters = word.decode()
+    return word, *[f"{letters[:n]}-".encode() for n in STEM_LETTERS if n <= len(letters)]
+
+
+def _features(
+    text: bytes, vocabulary: Mapping[bytes, int], terms_of: Callable[[bytes], tuple] = _terms
+) -> tuple[list[int], list[float]]:
+    """The root of each known term's count per hundred words. Short texts count as fifty longer."""
     words = _words(text)
-    counts = Counter(filter(vocabulary.__contains__, words))
+    counts = Counter(filter(vocabulary.__contains__, chain.from_iterable(map(terms_of, words))))
     values = [(100 * count / (len(words) + 50)) ** 0.5 for count in counts.values()]
-    return [vocabulary[word] for word in counts], values
+    return [vocabulary[term] for term in counts], values
 
 
 def _stack(rows: Iterable[tuple[list[int], list[float]]], n_columns: int) -> SparseRows:
@@ -122,21 +138,21 @@ def _stack(rows: Iterable[tuple[list[int], list[float]]], n_columns: int) -> Spa
 
 
 def _count_documents(batch: pa.RecordBatch) -> tuple:
-    everywhere, in_toxic = Counter(), Counter()
+    everywhere, in_toxic, terms_of = Counter(), Counter(), cache(_terms)
     for _, grade, text in rows_of(batch):
-        words = {_EVERY_DOCUMENT, *_words(text)}
-        everywhere.update(words)
+        terms = {_EVERY_DOCUMENT, *chain.from_iterable(map(terms_of, _words(text)))}
+        everywhere.update(terms)
         if grade > 0:
-            in_toxic.update(words)
-    return list(everywhere), list(everywhere.values()), [in_toxic[word] for word in everywhere]
+            in_toxic.update(terms)
+    return list(everywhere), list(everywhere.values()), [in_toxic[term] for term in everywhere]
 
 
-def _telling_words(sample: DataFrame, min_evidence: float) -> DataFrame:
-    """Words found in more toxic documents than chance explains, strongest evidence first."""
-    partial = map_slices(sample, _count_documents, "word binary, n long, toxic long", 8 << 20)
+def _telling_terms(sample: DataFrame, min_evidence: float) -> DataFrame:
+    """Terms found in more toxic documents than chance explains, strongest evidence first."""
+    partial = map_slices(sample, _count_documents, "term binary, n long, toxic long", 8 << 20)
     sums = F.sum("n").alias("documents"), F.sum("toxic").alias("toxic")
-    counts = settle(partial.groupBy("word").agg(*sums).where("toxic > 0"))
-    classes = counts.where(F.col("word") == F.lit(_EVERY_DOCUMENT)).first()
+    counts = settle(partial.groupBy("term").agg(*sums).where("toxic > 0"))
+    classes = counts.where(F.col("term") == F.lit(_EVERY_DOCUMENT)).first()
     share = (classes.toxic + 0.5) / (classes.documents + 1) if classes else 0.5
 
     documents, toxic = F.col("documents"), F.col("toxic")
@@ -148,8 +164,8 @@ def _telling_words(sample: DataFrame, min_evidence: float) -> DataFrame:
     log_odds = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
     return (
         counts.where((toxic > documents * share) & (evidence >= min_evidence))
-        .orderBy(evidence.desc(), "word")
-        .select("word", "documents", log_odds.alias("log_odds"))
+        .orderBy(evidence.desc(), "term")
+        .select("term", "documents", log_odds.alias("log_odds"))
     )
 
 

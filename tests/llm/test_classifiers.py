@@ -51,6 +51,17 @@ def test_severity_rises_with_the_grade(spark, graded):
     assert np.mean([abs(row.severity - grade.get(row.doc_id, 0)) for row in scores]) < 0.15
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    # The insult is made up for the test, and has another ending in every text.
+    rows = [(n, prose(n, 60, 300) + f" Grrölp{n}" * (n % 4 == 0)) for n in range(1000, 1300)]
+    known = labels(spark, [(n, int(n % 4 == 0)) for n in range(1000, 1200)])
+    model = train_toxicity_model(corpus(spark, rows), known, "label")
+
+    scores = score_toxicity(corpus(spark, rows[200:]), model)
+
+    assert_same_rows(scores.select("doc_id", "toxic"), [(n, n % 4 == 0) for n, _ in rows[200:]])
+
+
 def test_without_labels_everything_is_good_and_clean(spark):
     nothing, docs = corpus(spark, []), corpus(spark, ODD_ROWS)
     quality = train_quality_model(nothing, labels(spark, []), "label")
