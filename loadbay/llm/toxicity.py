@@ -5,10 +5,8 @@ each form may be too rare to learn from while their common stem is not.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
-from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -28,14 +26,14 @@ STEM_LETTERS = (5, 7)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 # Counted once for every document, which gives the size of each class. No term is empty.
-_EVERY_DOCUMENT = b""
+_EVERY_DOCUMENT = ""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The terms that are features, with their column numbers, and the regression on them."""
 
-    vocabulary: Mapping[bytes, int]
+    vocabulary: Mapping[str, int]
     regression: OrdinalModel
 
 
@@ -93,8 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(batch):
-        terms_of = cache(_terms)
-        rows = (_features(text, model.vocabulary, terms_of) for text in batch["text"].to_pylist())
+        rows = (_features(text, model.vocabulary) for text in batch["text"].to_pylist())
         above = model.regression.exceedance(_stack(rows, len(model.vocabulary)))
         grades = (above >= 0.5).sum(axis=1)
         return batch["doc_id"], above.sum(axis=1), grades, above[:, 0], grades > 0
@@ -106,22 +103,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
+def _words(text: bytes) -> list[str]:
+    return text.translate(_PUNCTUATION_TO_SPACE).decode(errors="replace").lower().split()
 
 
-def _terms(word: bytes) -> tuple[bytes, ...]:
-    """A word and its stems. Those end in a hyphen, which no word does."""
-    letters = word.decode()
-    return word, *[f"{letters[:n]}-".encode() for n in STEM_LETTERS if n <= len(letters)]
+def _terms(words: list[str]) -> list[str]:
+    """The words and their stems. Those end in a hyphen, which no word does."""
+    return words + [word[:n] + "-" for n in STEM_LETTERS for word in words if len(word) >= n]
 
 
-def _features(
-    text: bytes, vocabulary: Mapping[bytes, int], terms_of: Callable[[bytes], tuple] = _terms
-) -> tuple[list[int], list[float]]:
+def _features(text: bytes, vocabulary: Mapping[str, int]) -> tuple[list[int], list[float]]:
     """The root of each known term's count per hundred words. Short texts count as fifty longer."""
     words = _words(text)
-    counts = Counter(filter(vocabulary.__contains__, chain.from_iterable(map(terms_of, words))))
+    counts = Counter(filter(vocabulary.__contains__, _terms(words)))
     values = [(100 * count / (len(words) + 50)) ** 0.5 for count in counts.values()]
     return [vocabulary[term] for term in counts], values
 
@@ -138,9 +132,9 @@ def _stack(rows: Iterable[tuple[list[int], list[float]]], n_columns: int) -> Spa
 
 
 def _count_documents(batch: pa.RecordBatch) -> tuple:
-    everywhere, in_toxic, terms_of = Counter(), Counter(), cache(_terms)
+    everywhere, in_toxic = Counter(), Counter()
     for _, grade, text in rows_of(batch):
-        terms = {_EVERY_DOCUMENT, *chain.from_iterable(map(terms_of, _words(text)))}
+        terms = {_EVERY_DOCUMENT, *_terms(_words(text))}
         everywhere.update(terms)
         if grade > 0:
             in_toxic.update(terms)
@@ -149,7 +143,7 @@ def _count_documents(batch: pa.RecordBatch) -> tuple:
 
 def _telling_terms(sample: DataFrame, min_evidence: float) -> DataFrame:
     """Terms found in more toxic documents than chance explains, strongest evidence first."""
-    partial = map_slices(sample, _count_documents, "term binary, n long, toxic long", 8 << 20)
+    partial = map_slices(sample, _count_documents, "term string, n long, toxic long", 8 << 20)
     sums = F.sum("n").alias("documents"), F.sum("toxic").alias("toxic")
     counts = settle(partial.groupBy("term").agg(*sums).where("toxic > 0"))
     classes = counts.where(F.col("term") == F.lit(_EVERY_DOCUMENT)).first()
