@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.baskets import basket_lines, frequent_pairs
@@ -11,10 +11,12 @@ from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.joins import lookup
 from loadbay.operators.sequencing import scan_in_order
 from loadbay.scratch import materialize
-from loadbay.session import parallelism, run_together
+from loadbay.session import parallelism, run_together, tasks_for
 
 # Imagined buyers without a common purchase, who temper the rules of rarely bought products.
 SHRINKAGE = 10
+# The most products that a user may own and still be scored by a single task.
+MAX_OWNED_PER_TASK = 1000
 _PLACES_PER_ROW = 1000
 
 
@@ -36,55 +38,114 @@ def recommend_products(
     and must raise the chance of a purchase by `min_gain`. The defaults gave the most hits on a
     held-out week.
     """
-    owned = basket_lines(items.where(F.col("date") < cutoff), "user_id", "product_id")
-    users = materialize(owned.groupBy("basket").agg(F.count("*").alias("owned")))
+    spark = items.sparkSession
+    lines = basket_lines(items.where(F.col("date") < cutoff), "user_id", "product_id")
+    users, popular = run_together(
+        spark,
+        partial(materialize, lines.groupBy("basket").agg(F.count("*").alias("owned"))),
+        partial(_popularity, lines),
+    )
     user_count = users.count()
-    rules, popular = run_together(
-        items.sparkSession,
-        partial(_rules, owned, user_count, min_common_buyers, min_gain),
-        partial(_popularity, owned, user_count),
+    ids = popular.select("product", "product_id")
+    named = lookup(lines, users, "basket").withColumnRenamed("product", "product_id")
+    owned = materialize(lookup(named, ids, "product_id").drop("product_id"))
+    rules = _rules(owned.drop("owned"), user_count, min_common_buyers, min_gain)
+
+    def leads(whose: Column) -> DataFrame:
+        reached = lookup(owned.where(whose), rules.drop("uses"), "product")
+        fallbacks = _best_sellers(users.where(whose), popular, limit)
+        return union_by_name([reached, fallbacks.select("basket", "product", "buyers")])
+
+    # Rules reach a user's task as lists, and only the user's best products leave it. The lists
+    # of a guest or wholesale account are unpacked first, so that all tasks share its scoring.
+    is_ordinary = F.col("owned") <= MAX_OWNED_PER_TASK
+    rule_uses = rules.agg(F.sum("uses")).first()[0] or 0
+    tasks = tasks_for(spark, rule_uses + 2 * owned.count() + limit * user_count)
+    groups = [leads(is_ordinary).repartition(tasks, "basket"), leads(~is_ordinary)]
+    best = union_by_name([_best_scores(group, user_count, limit) for group in groups])
+    return lookup(best, ids, "product").select(
+        F.col("basket").alias("user_id"), "rank", "product_id", "score"
     )
 
-    rules = lookup(rules, popular.select(F.col("product").alias("target"), "popularity"), "target")
-    reached = lookup(lookup(owned, users, "basket"), rules, "product", "inner").withColumns(
-        {"product": F.col("target"), "gain": F.col("gain") / F.sqrt("owned")}
+
+def _best_scores(leads: DataFrame, user_count: int, limit: int) -> DataFrame:
+    """Rank each user's new products. A lead is a best seller, or an own product with its rules."""
+    products = F.concat(F.array("product"), F.coalesce("targets", F.array()))
+    is_lead, rule = F.col("pos") == 0, F.col("pos") - 1
+    offers = (
+        leads.select("*", F.posexplode(products).alias("pos", "target"))
+        .withColumns({name: F.get(name, rule) for name in ("target_buyers", "together")})
+        .select(
+            "basket",
+            F.col("target").alias("product"),
+            F.coalesce("target_buyers", "buyers").alias("buyers"),
+            (_gain(user_count) / F.sqrt("owned")).alias("gain"),
+            (is_lead & F.col("owned").isNotNull()).alias("is_owned"),
+        )
     )
-    fallbacks = _best_sellers(users, popular, limit)
-    score = F.max("popularity") + F.coalesce(F.sum("gain"), F.lit(0.0))
+    score = F.max("buyers") / user_count + F.coalesce(F.sum("gain"), F.lit(0.0))
     candidates = (
-        union_by_name([reached, fallbacks, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy(F.col("basket").alias("user_id"), F.col("product").alias("product_id"))
-        .agg(score.alias("score"), F.count("is_owned").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
+        offers.groupBy("basket", "product")
+        .agg(score.alias("score"), F.bool_or("is_owned").alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], limit)
-    return best.select("user_id", "rank", "product_id", "score")
+    return top_per_group(candidates, ["basket"], [F.desc("score"), "product"], limit)
+
+
+def _gain(user_count: int) -> Column:
+    """The gain in the chance that a user buys `target`, given that they bought `product`."""
+    buyers, target_buyers = F.col("buyers"), F.col("target_buyers")
+    # Both directions of a pair round alike.
+    expected = F.when(
+        F.col("product") < F.col("target"), buyers / user_count * target_buyers
+    ).otherwise(target_buyers / user_count * buyers)
+    return (F.col("together") - expected) / (buyers + SHRINKAGE)
 
 
 def _rules(owned: DataFrame, user_count: int, min_common: int, min_gain: float) -> DataFrame:
-    """The `gain` in the chance that a user buys `target`, given that they bought `product`."""
-    expected = F.col("baskets_a") / user_count * F.col("baskets_b")
+    """Per `product`, its rules' `targets`, their `target_buyers` and those it has `together`.
+
+    Parallel lists of counts pack much tighter than gains would. `uses` is how often the
+    product's rules apply to a user.
+    """
     directions = [
         F.struct(
             F.col(f"product_{one}").alias("product"),
+            F.col(f"baskets_{one}").alias("buyers"),
             F.col(f"product_{other}").alias("target"),
-            (F.col("surplus") / (F.col(f"baskets_{one}") + SHRINKAGE)).alias("gain"),
+            F.col(f"baskets_{other}").cast("int").alias("target_buyers"),
         )
         for one, other in ("ab", "ba")
     ]
+    listed = F.sort_array(F.collect_list(F.struct("together", "target_buyers", "target")))
     return materialize(
         frequent_pairs(owned, min_common)
-        .withColumn("surplus", F.col("together") - expected)
-        .select(F.inline(F.array(*directions)))
-        .where(F.col("gain") >= min_gain)
+        .select(F.col("together").cast("int"), F.inline(F.array(*directions)))
+        .where(_gain(user_count) >= min_gain)
+        .groupBy("product", "buyers")
+        .agg(listed.alias("rules"))
+        .select(
+            "product",
+            "buyers",
+            F.col("rules.target").alias("targets"),
+            "rules.target_buyers",
+            "rules.together",
+            (F.col("buyers") * F.size("rules")).alias("uses"),
+        )
     )
 
 
-def _popularity(owned: DataFrame, user_count: int) -> DataFrame:
-    """Each product's share of all buyers and its `place` by that share."""
-    products = owned.groupBy("product").agg((F.count("*") / user_count).alias("popularity"))
-    order = [F.desc("popularity"), F.col("product")]
-    return materialize(scan_in_order(products, [], order, totals={"place": F.lit(1)}))
+def _popularity(lines: DataFrame) -> DataFrame:
+    """Each `product_id` with its `buyers`, its `place` by those, and a number as `product`.
+
+    The numbers are in the order of the ids, so they break ties alike and are cheaper to move.
+    """
+    product_id = F.col("product").alias("product_id")
+    products = lines.groupBy(product_id).agg(F.count("*").alias("buyers"))
+    numbered = scan_in_order(products, [], ["product_id"], totals={"product": F.lit(1)})
+    numbered = numbered.withColumn("product", F.col("product").cast("int"))
+    order = [F.desc("buyers"), F.col("product")]
+    return materialize(scan_in_order(numbered, [], order, totals={"place": F.lit(1)}))
 
 
 def _best_sellers(users: DataFrame, popular: DataFrame, limit: int) -> DataFrame:

@@ -8,23 +8,28 @@ quadratic, and one guest account or wholesale order can hold most of the range.
 2. Each product defers its `min_baskets - 1` largest oversized baskets. A frequent pair must still
    meet in a basket that neither product deferred, which makes it a candidate (prefix filtering:
    Chaudhuri, Ganti and Kaushik, ICDE 2006). Deferred lines are never expanded, only looked up
-   for candidates, so a giant basket costs linear work and still counts.
+   for candidates, so a giant basket costs linear work and still counts. The look-up adds no more
+   baskets than the rarer product deferred, so a pair that lacks more than that is no candidate.
 3. The other lines are counted in blocks of about `block_size` products, so no row or task ever
    holds a whole large basket.
+4. Most pairs meet only once. A product's partners therefore travel as lists to the task that
+   counts them, and only candidates leave it. A best seller's baskets are shared by several tasks.
 """
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.cleaning import top_per_group, union_by_name
 from loadbay.operators.joins import lookup
+from loadbay.operators.sequencing import scan_in_order
 from loadbay.scratch import cut_lineage, materialize
-from loadbay.session import parallelism, run_together
+from loadbay.session import parallelism, tasks_for
 
 BLOCK_SIZE = 256
+# About the most baskets of one product that a single task counts.
+MAX_BASKETS_PER_TASK = 20_000
 
 
 class _Pairs(NamedTuple):
@@ -117,29 +122,33 @@ def _grow(branches: DataFrame) -> DataFrame:
 
 def _find_pairs(lines: DataFrame, min_baskets: int, block_size: int) -> tuple[DataFrame, _Pairs]:
     """The frequent products with their `baskets` and `member` number, and their pairs."""
-    supports = lines.groupBy("product").agg(F.count("*").alias("baskets"))
-    numbered = (
-        supports.where(F.col("baskets") >= min_baskets)
-        .orderBy("baskets", "product")
-        .withColumn("member", F.monotonically_increasing_id())
+    sizes = materialize(lines.groupBy("basket").agg(F.count("*").alias("size")))
+    oversized = materialize(sizes.where(F.col("size") > block_size))
+    deferrals = F.least(F.count("size"), F.lit(max(min_baskets - 1, 0)))
+    supports = (
+        lines.join(oversized, "basket", "left")
+        .groupBy("product")
+        .agg(F.count("*").alias("baskets"), deferrals.alias("deferrals"))
+        .where(F.col("baskets") >= min_baskets)
     )
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    members, oversized = run_together(
-        lines.sparkSession,
-        partial(materialize, numbered),
-        partial(materialize, sizes.where(F.col("size") > block_size)),
+    numbered = scan_in_order(supports, [], ["baskets", "product"], totals={"member": F.lit(1)})
+    members = materialize(numbered.withColumn("member", F.col("member").cast("int")))
+    shares = F.ceil(F.col("baskets") / MAX_BASKETS_PER_TASK).alias("shares")
+    holdings = lookup(lines, members, "product", "inner").select(
+        "basket", "member", "deferrals", shares
     )
-    holdings = lookup(lines, members, "product", "inner").select("basket", "member")
-    return members, _pair_up(holdings, oversized, min_baskets, block_size)
+    meeting_count = sizes.agg(F.sum(F.col("size") * F.least("size", F.lit(block_size)) / 2))
+    spark = lines.sparkSession
+    tasks = max(parallelism(spark), tasks_for(spark, meeting_count.first()[0] or 0))
+    return members, _pair_up(holdings, oversized, min_baskets, block_size, tasks)
 
 
 def _pair_up(
-    holdings: DataFrame, oversized: DataFrame, min_baskets: int, block_size: int
+    holdings: DataFrame, oversized: DataFrame, min_baskets: int, block_size: int, tasks: int
 ) -> _Pairs:
-    most_deferred = oversized.limit(min_baskets).count()
-    if not most_deferred:
-        meetings = _within_blocks(_blocks(holdings, "basket"))
-        return _Pairs(_count(meetings, min_baskets), meetings)
+    if oversized.isEmpty():
+        fans = _within_blocks(_blocks(holdings, tasks, "basket"))
+        return _Pairs(_candidates(fans, min_baskets, tasks).drop("deferrals"), _meetings(fans))
 
     large = cut_lineage(holdings.join(oversized, "basket"))
     deferred = top_per_group(large, ["member"], [F.desc("size"), F.col("basket")], min_baskets - 1)
@@ -147,57 +156,88 @@ def _pair_up(
         large.join(deferred, ["basket", "member"], "left_anti")
         .withColumn("blocks", F.ceil(F.col("size") / block_size))
         .withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks"))),
+        tasks,
         *("basket", "blocks", "block"),
     )
-    small_blocks = _blocks(holdings.join(oversized, "basket", "left_anti"), "basket")
-    meetings = _within_blocks(union_by_name([small_blocks, large_blocks])).unionByName(
+    small_blocks = _blocks(holdings.join(oversized, "basket", "left_anti"), tasks, "basket")
+    fans = _within_blocks(union_by_name([small_blocks, large_blocks])).unionByName(
         _across_blocks(large_blocks)
     )
-    candidates = cut_lineage(_count(meetings, min_baskets - most_deferred))
-    deferred_meetings = _look_up_deferred(candidates, deferred, large)
+    candidates = cut_lineage(_candidates(fans, min_baskets, tasks))
+    settled, unsettled = candidates.where("deferrals = 0"), candidates.where("deferrals > 0")
+    deferred_meetings = _look_up_deferred(unsettled, deferred, large)
     totals = (
-        union_by_name([candidates, _count(deferred_meetings, 1)])
+        union_by_name([unsettled, deferred_meetings.withColumn("together", F.lit(1))])
         .groupBy("a", "b")
         .agg(F.sum("together").alias("together"))
     )
     return _Pairs(
-        totals.where(F.col("together") >= min_baskets), meetings.unionByName(deferred_meetings)
+        totals.where(F.col("together") >= min_baskets).unionByName(settled.drop("deferrals")),
+        _meetings(fans).unionByName(deferred_meetings),
     )
 
 
-def _count(meetings: DataFrame, at_least: int) -> DataFrame:
-    counts = meetings.groupBy("a", "b").agg(F.count("*").alias("together"))
-    return counts.where(F.col("together") >= at_least)
+def _candidates(fans: DataFrame, min_baskets: int, tasks: int) -> DataFrame:
+    """The pairs that are frequent if they also meet in as many baskets as `a` deferred."""
+    may_be_frequent = F.col("together") + F.col("deferrals") >= min_baskets
+    # Share 0 is the whole of a product's baskets. In any other, counts are only partial.
+    part = F.pmod(F.xxhash64("basket"), F.col("shares")) + 1
+    share = F.when(F.col("shares") > 1, part).otherwise(0).alias("share")
+    return (
+        fans.select("a", share, "deferrals", "partners")
+        .repartition(tasks, "a", "share")
+        .withColumn("b", F.explode("partners"))
+        .groupBy("a", "share", "deferrals", "b")
+        .agg(F.count("*").alias("together"))
+        .where(may_be_frequent | (F.col("share") > 0))
+        .groupBy("a", "b", "deferrals")
+        .agg(F.sum("together").alias("together"))
+        .where(may_be_frequent)
+    )
+
+
+def _meetings(fans: DataFrame) -> DataFrame:
+    return fans.select("basket", "a", F.explode("partners").alias("b"))
 
 
-def _blocks(holdings: DataFrame, *keys: str) -> DataFrame:
+def _blocks(holdings: DataFrame, tasks: int, *keys: str) -> DataFrame:
     # A fixed task count, because blocks are much smaller than the work that they stand for.
-    spread = holdings.repartition(parallelism(holdings.sparkSession), *keys)
-    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list("member")).alias("members"))
+    entries = F.sort_array(F.collect_list(F.struct("member", "deferrals", "shares")))
+    return holdings.repartition(tasks, *keys).groupBy(*keys).agg(entries.alias("entries"))
+
+
+def _fans(entries: DataFrame, partners: Column) -> DataFrame:
+    """Each `entry` of a block as member `a`, with greater members that it meets as `partners`."""
+    fans = entries.select("basket", "entry.*", partners.alias("partners"))
+    return fans.withColumnRenamed("member", "a")
 
 
 def _within_blocks(blocks: DataFrame) -> DataFrame:
-    later = F.slice("members", F.col("pos") + 2, F.size("members"))
-    firsts = blocks.select("basket", "members", F.posexplode("members").alias("pos", "a"))
-    return firsts.select("basket", "a", F.explode(later).alias("b"))
+    entries = blocks.withColumn("members", F.col("entries.member")).select(
+        "basket", "members", F.posexplode("entries").alias("pos", "entry")
+    )
+    return _fans(entries, F.slice("members", F.col("pos") + 2, F.size("members")))
 
 
 def _across_blocks(blocks: DataFrame) -> DataFrame:
-    """Meetings between two blocks of a basket. Every two blocks are a join key of their own."""
+    """Fans between two blocks of a basket. Every two blocks are a join key of their own."""
     block, other = F.col("block"), F.col("other")
     copies = (
         blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where(block != other)
         .withColumn("tile", F.sort_array(F.array(block, other)))
         .repartition(parallelism(blocks.sparkSession), "basket", "tile")
     )
-    lower = copies.where(block < other).select("basket", "tile", F.col("members").alias("lower"))
-    upper = copies.where(block > other).select("basket", "tile", F.col("members").alias("upper"))
-    return (
-        lower.join(upper, ["basket", "tile"])
-        .select("basket", F.explode("lower").alias("x"), "upper")
-        .select("basket", "x", F.explode("upper").alias("y"))
-        .select("basket", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    near = copies.select("basket", "tile", "block", "entries")
+    far = copies.select(
+        "basket", "tile", block.alias("far_block"), F.col("entries.member").alias("members")
+    )
+    entries = (
+        near.join(far, ["basket", "tile"])
+        .where(block != F.col("far_block"))
+        .select("basket", "members", F.explode("entries").alias("entry"))
     )
+    return _fans(entries, F.filter("members", lambda member: member > F.col("entry.member")))
 
 
 def _look_up_deferred(candidates: DataFrame, deferred: DataFrame, large: DataFrame) -> DataFrame:
