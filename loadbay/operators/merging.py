@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.datasets import Dataset
 from loadbay.operators.cleaning import lineage_of, precedence
 
+# The consecutive rows of a file whose positions are listed together.
+_STRETCH_ROWS = 4096
+
 
 class SchemaMismatch(ValueError):
     """A batch does not fit its table. `column` names the first column at fault."""
@@ -39,14 +42,30 @@ def enforce_schema(batch: DataFrame, schema: StructType) -> DataFrame:
     return batch.select(*allowed)
 
 
-def unmatched(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The rows of `target` that upserting `source` leaves as they are."""
-    return target.join(source.select(key), key, "left_anti").select(*target.columns)
+def unmatched(
+    target: DataFrame, source: DataFrame, key: str, located: DataFrame | None = None
+) -> DataFrame:
+    """The rows of `target` that upserting `source` leaves as they are.
 
+    If the matched rows were already `located` by `locate_losers`, those lists are broadcast and
+    `target`, which then needs its `file` and `position`, is not shuffled.
+    """
+    if located is None:
+        return target.join(source.select(key), key, "left_anti").select(*target.columns)
+    stretch, offset = _stretch_and_offset(F.col("position"))
+    return (
+        target.withColumn("stretch", stretch)
+        .join(F.broadcast(located), ["file", "stretch"], "left")
+        .where(~F.array_contains("offsets", offset).eqNullSafe(True))
+        .select(*target.columns)
+    )
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+
+def upsert(
+    target: DataFrame, source: DataFrame, key: str, located: DataFrame | None = None
+) -> DataFrame:
     """Replace matched rows whole, nulls included, insert new keys and keep all other rows."""
-    return unmatched(target, source, key).unionByName(source)
+    return unmatched(target, source, key, located).unionByName(source)
 
 
 def match_keys(
@@ -55,12 +74,38 @@ def match_keys(
     """The `key` and `keep` columns of target rows that `source` has too, and `is_replaced`.
 
     Both frames have the same lineage columns and unique keys. With `by_lineage`, only a later
-    delivery replaces a row; a stored row of unknown origin is older than any delivery.
+    delivery replaces a row; a stored row of unknown origin is older than any delivery. Those of
+    `keep` that the source has come along as `source_<name>`.
+    """
+    lineage = lineage_of(source)
+    shared = [name for name in keep if name in source.columns]
+    ranks = [value.alias(f"offered_{name}") for name, value in zip(lineage, precedence(source))]
+    offers = source.select(key, *ranks, *[F.col(name).alias(f"source_{name}") for name in shared])
+    offered = F.struct(*[F.col(f"offered_{name}").alias(name) for name in lineage])
+    is_replaced = offered > F.struct(*precedence(source)) if by_lineage else F.lit(True)
+    return target.join(offers, key).select(
+        key, *keep, *[f"source_{name}" for name in shared], is_replaced.alias("is_replaced")
+    )
+
+
+def locate_losers(matches: DataFrame) -> DataFrame:
+    """Where the losing row of each match lies, from both sides' `file` and `position`.
+
+    One row lists the `offsets` in a `stretch` of a `file`, at two bytes each. The file is the
+    target's if `is_replaced`, and otherwise the source's.
     """
-    standing = F.struct(*precedence(source))
-    is_replaced = F.col("offered") > standing if by_lineage else F.lit(True)
-    matched = target.join(source.select(key, standing.alias("offered")), key)
-    return matched.select(key, *keep, is_replaced.alias("is_replaced"))
+    file, position = (
+        F.when(F.col("is_replaced"), F.col(name)).otherwise(F.col(f"source_{name}"))
+        for name in ("file", "position")
+    )
+    stretch, offset = _stretch_and_offset(position)
+    stretches = matches.groupBy("is_replaced", file.alias("file"), stretch.alias("stretch"))
+    return stretches.agg(F.collect_list(offset).alias("offsets"))
+
+
+def _stretch_and_offset(position: Column) -> tuple[Column, Column]:
+    offset = position % _STRETCH_ROWS
+    return position - offset, offset.cast("short")
 
 
 def preview_upsert(target: DataFrame, source: DataFrame, dataset: Dataset) -> DataFrame:

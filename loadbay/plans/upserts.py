@@ -2,6 +2,7 @@
 
 Parquet has no row-level update, so a merge rewrites the files that hold a replaced row, and adds
 files for the new keys. Every row is written once, in its final layout, and all other files stay.
+The rows that a rewritten file keeps are copied by the task that reads them, without a shuffle.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from loadbay import folders
 from loadbay.datasets import Dataset
 from loadbay.locks import exclusive
-from loadbay.operators.merging import SchemaMismatch, match_keys, unmatched, upsert
-from loadbay.scratch import materialize, scratch_scope
-from loadbay.session import run_together
+from loadbay.operators.merging import SchemaMismatch, locate_losers, match_keys, unmatched, upsert
+from loadbay.scratch import COMPACT, materialize, scratch_scope
+from loadbay.session import run_together, unsorted_writes
 from loadbay.sources import tables
 
+# Beyond this size of their positions, losing rows are removed by key, in a shuffle.
+MAX_LOCATED_BYTES = 32 * 2**20
+
 
 def table_lock(spark: SparkSession, dataset: Dataset, processed: str) -> AbstractContextManager:
     """The lock under which a table's writers take turns, whichever application they run in."""
@@ -74,27 +78,46 @@ def upsert_partitioned(
     with scratch_scope(spark, "merge"):
         batch, stored = run_together(
             spark,
-            partial(materialize, tables.stored_form(source, dataset)),
-            partial(tables.read_files, spark, dataset, table.path),
+            partial(materialize, tables.stored_form(source, dataset), options=COMPACT),
+            partial(tables.read_files, spark, dataset, table.path, positions=True),
         )
+        place = {"file": F.col("_metadata.file_name"), "position": F.col("_metadata.row_index")}
+        batch = batch.withColumns(place)
         by_lineage = "arrived_at" in source.columns
-        matches = materialize(match_keys(stored, batch, key, ["file"], by_lineage=by_lineage))
-        changes = unmatched(batch, matches.where(~F.col("is_replaced")), key)
-        outgoing = tables.files_of(matches.where("is_replaced"))
+        matches = materialize(match_keys(stored, batch, key, list(place), by_lineage=by_lineage))
+        outgoing, located = _survey(matches)
+        changes = unmatched(batch, matches.where(~F.col("is_replaced")), key, located)
         if not outgoing and changes.isEmpty():
             return set()
-        neighbours = tables.read_files(spark, dataset, table.path, outgoing).drop("file")
+        neighbours = tables.read_files(spark, dataset, table.path, outgoing, positions=True)
+
+        def write_rows(path: str) -> None:
+            if located is None:
+                tables.write_files(upsert(neighbours, changes, key), dataset, path)
+                return
+            rows = upsert(neighbours, tables.laid_out(changes, dataset), key, located)
+            with unsorted_writes(spark):
+                tables.write_files(rows, dataset, path, rebalance=False)
 
         def write(path: str) -> None:
-            jobs = [partial(tables.write_files, upsert(neighbours, changes, key), dataset, path)]
+            jobs = [partial(write_rows, path)]
             if on_inserts:
-                jobs.append(partial(on_inserts, unmatched(batch, matches, key)))
+                jobs.append(partial(on_inserts, unmatched(batch.drop(*place), matches, key)))
             run_together(spark, *jobs)
 
         incoming = table.swap(outgoing, write)
     return {tables.partition_of(file) for file in [*outgoing, *incoming]}
 
 
+def _survey(matches: DataFrame) -> tuple[list[str], DataFrame | None]:
+    """The table's files with a replaced row, and the losers' positions if they fit a broadcast."""
+    located = locate_losers(matches)
+    size = F.sum(F.octet_length("file") + 2 * F.size("offsets") + 64).alias("bytes")
+    files = located.groupBy("is_replaced", "file").agg(size).collect()
+    fits = sum(row.bytes for row in files) <= MAX_LOCATED_BYTES
+    return [row.file for row in files if row.is_replaced], located if fits else None
+
+
 def offer_batches(
     spark: SparkSession, batches: Mapping[str, DataFrame], dataset: Dataset, processed: str
 ) -> DataFrame:

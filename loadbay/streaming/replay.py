@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay import folders
-from loadbay.scratch import SHORT_LIVED, new_folder
-from loadbay.session import run_together, session_settings, standard_timestamps
+from loadbay.scratch import COMPACT, new_folder
+from loadbay.session import run_together, standard_timestamps, unsorted_writes
 
 INSTALMENTS = 3
-_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": str(INSTALMENTS + 1)}
 
 
 class Feed:
@@ -27,11 +26,11 @@ class Feed:
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
         instalment = F.floor(F.rand(seed=0) * INSTALMENTS)
         writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
-        with standard_timestamps(self._spark), session_settings(self._spark, _WITHOUT_SORTING):
+        with standard_timestamps(self._spark), unsorted_writes(self._spark):
             if separator:
                 writer.text(self._waiting, lineSep=separator)
             else:
-                writer.options(**SHORT_LIVED).parquet(self._waiting)
+                writer.options(**COMPACT).parquet(self._waiting)
         folders.make_folder(self._spark, self.inbox)
 
     def stream(self) -> DataFrame:

@@ -9,12 +9,14 @@ from loadbay import folders
 from loadbay.datasets import ORDERS, PRODUCTS
 from loadbay.operators.cleaning import current_rows
 from loadbay.operators.merging import SchemaMismatch
+from loadbay.plans import upserts
 from loadbay.plans.upserts import create_or_upsert, offer_batches
 from loadbay.session import run_together
 from loadbay.sources import tables
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.files import files_below
 from tests.support.rows import april, delivered_orders, frame, orders, summary
+from tests.support.shuffles import shuffled_bytes
 
 
 @pytest.fixture
@@ -59,6 +61,26 @@ def test_inserts_rewrite_no_file_and_a_correction_only_its_own(spark, lake, merg
     assert table() == [("a", 1.0, 1), ("b", 2.0, 1), ("c", 5.0, 1), ("d", 4.0, 1)]
 
 
+def test_rows_that_a_rewritten_file_keeps_are_not_shuffled(spark, merge, table):
+    stored = [(str(number), 1.0, 1) for number in range(20_000)]
+    merge(delivery(spark, 1, *stored))
+    assert shuffled_bytes(spark, lambda: merge(delivery(spark, 2, ("0", 2.0, 2)))) < len(stored)
+    assert table() == sorted([("0", 2.0, 2), *stored[1:]])
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 0], ids=["by position", "by key"])
+def test_a_batch_of_newer_older_and_new_rows(spark, merge, table, monkeypatch, max_bytes):
+    monkeypatch.setattr(upserts, "MAX_LOCATED_BYTES", max_bytes)
+    older = [(str(number), 1.0, 3) for number in range(0, 21_000, 3)]
+    stored = [(str(number), 2.0, number % 2 or None) for number in range(20_000)]
+    newer = [(str(number), None, 1) for number in range(1, 21_000, 3)]
+
+    merge(delivery(spark, 2, *stored))
+    merge(delivery(spark, 1, *older).union(delivery(spark, 3, *newer)))
+
+    assert table() == sorted({row[0]: row for row in older + stored + newer}.values())
+
+
 def test_a_batch_is_computed_once(spark, merge):
     rows_seen = spark.sparkContext.accumulator(0)
 
