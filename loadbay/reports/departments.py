@@ -13,7 +13,8 @@ from loadbay.operators.cleaning import (
     union_by_name,
 )
 from loadbay.operators.joins import as_of_join, lookup
-from loadbay.scratch import cut_lineage
+from loadbay.scratch import cut_lineage, materialize
+from loadbay.session import tasks_for
 
 # 2 ** 14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -33,17 +34,26 @@ def sales_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     A rollup with two distinct counts would shuffle every line nine times. Instead, each order's
     and each buyer's visits to a department and day are found once, and the first visit to a
     department and the first of all are flagged. The flags add up on every level.
+
+    There are nearly as many visits as lines, and they take far more room in a hash table than in
+    a shuffle. The lines are therefore counted at once, and their number sets that of the tasks.
     """
+    lines = materialize(
+        with_department(items, products).select("department", "date", "order_id", "user_id")
+    )
+    tasks = tasks_for(items.sparkSession, 2 * lines.count())
+    visit = ("kind", "visitor", "department", "date")
     visitors = F.create_map(F.lit("order"), F.col("order_id"), F.lit("buyer"), F.col("user_id"))
     # A visitor has at most one row here for each row of the result, however many lines it has.
     visits = Window.partitionBy("kind", "visitor").orderBy("department", "date")
     here, before = F.struct("department"), F.lag(F.struct("department")).over(visits)
     known = F.col("visitor").isNotNull()
     days = (
-        with_department(items, products)
-        .select("department", "date", F.explode(visitors).alias("kind", "visitor"))
-        .groupBy("kind", "visitor", "department", "date")
+        lines.select("department", "date", F.explode(visitors).alias("kind", "visitor"))
+        .repartition(tasks, *visit)
+        .groupBy(*visit)
         .agg(F.count("*").alias("items"))
+        .repartition(tasks, "kind", "visitor")
         .withColumns({"opens": ~before.eqNullSafe(here), "is_first": before.isNull()})
         .groupBy("kind", "department", "date")
         .agg(
